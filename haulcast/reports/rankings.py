@@ -1,0 +1,65 @@
+"""Work lists and breakdowns derived from the risk overview."""
+
+from collections.abc import Sequence
+from itertools import chain
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from haulcast.functions.arithmetic import share
+from haulcast.functions.dates import utc_day
+from haulcast.functions.risk import CRITICAL, HIGH, MEDIUM
+from haulcast.operators.ordering import number_within
+from haulcast.session import checkpoint
+
+# What each tier calls for, and within how many days of the score.
+TIER_ACTIONS = {
+    CRITICAL: ("inspect_now", 0),
+    HIGH: ("within_7_days", 7),
+    MEDIUM: ("within_30_days", 30),
+}
+ROUTINE_ACTION = "standard_cycle"
+
+
+def depot_queues(overview: DataFrame) -> DataFrame:
+    """The scored assets with their tier's action and due date, ranked by risk in their depot."""
+    tier = F.col("risk_tier")
+    actions = [F.when(tier == name, action) for name, (action, _) in TIER_ACTIONS.items()]
+    deadlines = [F.when(tier == name, days) for name, (_, days) in TIER_ACTIONS.items()]
+    tasks = overview.where(F.isnotnull("model_version")).select(
+        "asset_id",
+        "depot_location",
+        "risk_tier",
+        "predicted_probability",
+        F.coalesce(*actions, F.lit(ROUTINE_ACTION)).alias("action"),
+        F.date_add(utc_day("scored_at"), F.coalesce(*deadlines)).alias("due_date"),
+    )
+    riskiest_first = [F.desc_nulls_last("predicted_probability"), "asset_id"]
+    return number_within(tasks, ["depot_location"], riskiest_first, "depot_rank")
+
+
+def with_size_rank(summary: DataFrame) -> DataFrame:
+    """Add ``size_rank`` by descending ``asset_count``; groups of equal size share a rank."""
+    groups = checkpoint(summary)
+    # Sizes that add up to n take fewer than sqrt(2n) different values, whatever the number of
+    # groups. That bounds the window and the broadcast.
+    larger = Window.orderBy(F.desc("asset_count")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (
+        groups.groupBy("asset_count")
+        .count()
+        .select("asset_count", (F.zeroifnull(F.sum("count").over(larger)) + 1).alias("size_rank"))
+    )
+    return groups.join(F.broadcast(ranks), "asset_count").select(*summary.columns, "size_rank")
+
+
+def tier_shares(overview: DataFrame, breakdowns: Sequence[str]) -> DataFrame:
+    """Each tier's count and share, for the whole fleet and for each member of each breakdown."""
+    members = [(F.lit("fleet"), F.lit(None)), *[(F.lit(name), F.col(name)) for name in breakdowns]]
+    member = F.explode(F.create_map(*chain(*members))).alias("breakdown", "member")
+    member_total = F.sum("asset_count").over(Window.partitionBy("breakdown", "member"))
+    return (
+        overview.select(member, "risk_tier")
+        .groupBy("breakdown", "member", "risk_tier")
+        .agg(F.count("*").alias("asset_count"))
+        .withColumn("asset_share", share("asset_count", member_total))
+    )
