@@ -15,6 +15,7 @@ from haulcast.models.learners import Learner
 from haulcast.models.training import train
 from haulcast.operators.joins import Lookup
 from haulcast.operators.ordering import number_within
+from haulcast.operators.percentiles import interpolated_percentile, value_ladder
 from haulcast.session import checkpoint
 from haulcast.shipping.outcomes import ROUTE
 from haulcast.shipping.routes import TRANSIT_PERCENTILES
