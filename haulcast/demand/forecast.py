@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.demand import series
-from haulcast.demand.series import HORIZONS, SERIES
+from haulcast.demand.series import HORIZONS, SERIES, next_sum, past_sum, promoted_demand
 from haulcast.operators.regression import fit_ridge
 from haulcast.session import checkpoint
 
@@ -70,10 +70,6 @@ def demand_around(postings: DataFrame, origin: Column) -> DataFrame:
     return per_series.select(*SERIES, F.inline("periods"))
 
 
-def _promoted_demand() -> Column:
-    return F.when(F.col("promoted"), F.col("demand")).otherwise(0)
-
-
 def _inputs() -> dict[str, Column]:
     """The regression's inputs, from the trailing sums and the series' ``age`` in days."""
 
@@ -91,10 +87,12 @@ def _inputs() -> dict[str, Column]:
 
 def _examples(daily: DataFrame, origin: Column) -> DataFrame:
     """Every day whose next 30 days are known, with inputs, targets and weight."""
-    days = series.without_gaps(daily, origin)
-    days = days.withColumn("age", F.row_number().over(series.in_date_order()))
-    days = series.with_period_sums(days, F.col("demand"), RATE_DAYS, HORIZONS)
-    days = series.with_period_sums(days, _promoted_demand(), PROMOTION_DAYS, prefix="promoted_")
+    days = series.without_gaps(daily, origin).select(
+        "age",
+        *[past_sum(n).alias(f"past_{n}") for n in RATE_DAYS],
+        *[past_sum(n, "promoted_so_far").alias(f"promoted_past_{n}") for n in PROMOTION_DAYS],
+        *[next_sum(n).alias(f"next_{n}") for n in HORIZONS],
+    )
     known = days.where(F.isnotnull(f"next_{HORIZONS[-1]}")).withColumn("next_0", F.lit(0))
     targets = {
         stretch: (F.col(f"next_{end}") - F.col(f"next_{start}")) / (end - start) - F.col("rate_90")
@@ -115,5 +113,5 @@ def _sums_at_origin(daily: DataFrame, origin: Column) -> DataFrame:
     return daily.groupBy(*SERIES).agg(
         (F.max(days_ago) + 1).alias("age"),
         *[trailing(F.col("demand"), days).alias(f"past_{days}") for days in RATE_DAYS],
-        *[trailing(_promoted_demand(), n).alias(f"promoted_past_{n}") for n in PROMOTION_DAYS],
+        *[trailing(promoted_demand(), n).alias(f"promoted_past_{n}") for n in PROMOTION_DAYS],
     )

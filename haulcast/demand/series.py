@@ -5,7 +5,6 @@ series in a task however many postings it has.
 """
 
 import math
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -47,48 +46,60 @@ def daily_demand(postings: DataFrame, *also: Column) -> DataFrame:
 
 
 def without_gaps(daily: DataFrame, last_day: Column) -> DataFrame:
-    """One row per series and day from its first to ``last_day``; added days have no demand."""
-    next_posted = F.coalesce(F.lead("demand_date").over(in_date_order()), F.date_add(last_day, 1))
+    """One row per series and day from its first to ``last_day``; added days have no demand.
+
+    Rows also carry the series' ``age`` in days and the running totals ``demand_so_far`` and
+    ``promoted_so_far``, which are worked out on the few days with postings.
+    """
+    so_far = _in_date_order().rowsBetween(Window.unboundedPreceding, 0)
+    next_posted = F.coalesce(F.lead("demand_date").over(_in_date_order()), F.date_add(last_day, 1))
+    spans = daily.withColumns(
+        {
+            "days_covered": F.datediff(next_posted, "demand_date"),
+            "days_before": F.datediff("demand_date", F.min("demand_date").over(so_far)),
+            "demand_so_far": F.sum("demand").over(so_far),
+            "promoted_so_far": F.sum(promoted_demand()).over(so_far),
+        }
+    )
     is_posted = F.col("offset") == 0
-    return (
-        daily.withColumn("days_covered", F.datediff(next_posted, "demand_date"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("days_covered") - 1)))
-        .select(
-            *SERIES,
-            F.date_add("demand_date", "offset").alias("demand_date"),
-            F.when(is_posted, F.col("demand")).otherwise(0).alias("demand"),
-            (is_posted & F.col("promoted")).alias("promoted"),
-        )
+    return spans.withColumn("offset", F.expr("explode(sequence(0, days_covered - 1))")).select(
+        *SERIES,
+        F.date_add("demand_date", "offset").alias("demand_date"),
+        F.when(is_posted, F.col("demand")).otherwise(0).alias("demand"),
+        (is_posted & F.col("promoted")).alias("promoted"),
+        (F.col("days_before") + F.col("offset") + 1).alias("age"),
+        "demand_so_far",
+        "promoted_so_far",
     )
 
 
-def in_date_order() -> WindowSpec:
-    """The window over the days of one series."""
-    return Window.partitionBy(*SERIES).orderBy("demand_date")
+def promoted_demand() -> Column:
+    """A day's demand if it was on promotion, else 0."""
+    return F.when(F.col("promoted"), F.col("demand")).otherwise(0)
 
 
-def with_period_sums(
-    days: DataFrame, amount: Column, past: Iterable[int], ahead: Iterable[int] = (), prefix: str = ""
-) -> DataFrame:
-    """Add ``past_<n>`` and ``next_<n>`` sums to gap-free days; null where the future runs out.
+def past_sum(days: int, running: str = "demand_so_far") -> Column:
+    """The sum over gap-free days ending with this one. Its cost does not depend on ``days``."""
+    return F.col(running) - F.lag(running, days, 0).over(_in_date_order())
 
-    Each is the difference of two running totals, so its cost does not depend on its length.
-    """
-    days_so_far = in_date_order().rowsBetween(Window.unboundedPreceding, 0)
-    running = F.col("_running")
-    sums = {f"{prefix}past_{n}": running - F.lag(running, n, 0).over(in_date_order()) for n in past}
-    for n in ahead:
-        sums[f"{prefix}next_{n}"] = F.lead(running, n).over(in_date_order()) - running
-    totalled = days.withColumn("_running", F.sum(amount).over(days_so_far))
-    return totalled.withColumns(sums).drop("_running")
+
+def next_sum(days: int, running: str = "demand_so_far") -> Column:
+    """The sum over the gap-free days that follow this one; null if they run out."""
+    return F.lead(running, days).over(_in_date_order()) - F.col(running)
 
 
 def training_table(postings: DataFrame) -> DataFrame:
     """Gap-free daily demand with calendar features, trailing sums and the three targets."""
-    days = without_gaps(daily_demand(postings), last_demand_date(postings)).withColumns(
-        {"day_of_week": F.weekday("demand_date") + 1, "month_of_year": F.month("demand_date")}
+    return without_gaps(daily_demand(postings), last_demand_date(postings)).select(
+        *SERIES,
+        "demand_date",
+        "demand",
+        "promoted",
+        (F.weekday("demand_date") + 1).alias("day_of_week"),
+        F.month("demand_date").alias("month_of_year"),
+        *[past_sum(days).alias(f"past_{days}") for days in (7, 30)],
+        *[next_sum(days).alias(f"next_{days}") for days in HORIZONS],
     )
-    return with_period_sums(days, F.col("demand"), past=(7, 30), ahead=HORIZONS)
 
 
 def stock_levels(postings: DataFrame, lead_time_days: float, safety_factor: float) -> DataFrame:
@@ -116,3 +127,7 @@ def stock_levels(postings: DataFrame, lead_time_days: float, safety_factor: floa
         "on_hand_units",
         (F.col("on_hand_units") < settled(reorder_point)).alias("reorder"),
     )
+
+
+def _in_date_order() -> WindowSpec:
+    return Window.partitionBy(*SERIES).orderBy("demand_date")

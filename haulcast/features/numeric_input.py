@@ -6,16 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.functions.arithmetic import exact_mean
 from haulcast.operators.joins import Lookup
+from haulcast.operators.means import feature_means
 from haulcast.operators.ordering import number_within
 
 
 def fill_with_means(rows: DataFrame, training: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns as doubles, with null replaced by the training mean, or by 0 without one."""
-    means = [exact_mean(name, training.schema[name].dataType)["value"] for name in columns]
-    fills = {name: mean or 0.0 for name, mean in zip(columns, training.agg(*means).first())}
-    return rows.withColumns({name: F.col(name).cast("double") for name in columns}).fillna(fills)
+    means = dict(feature_means(training, columns).select("feature_name", "mean.value").collect())
+    filled = {name: f"coalesce(double({name}), {means.get(name) or 0.0!r}D)" for name in columns}
+    return rows.withColumns({name: F.expr(value) for name, value in filled.items()})
 
 
 def with_category_codes(

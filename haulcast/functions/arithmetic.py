@@ -7,8 +7,6 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType
 _WHOLE = "decimal(38,0)"
 _STORED_PLACES = 18
 
-MEAN_TYPE = f"struct<value: double, numerator: {_WHOLE}, denominator: {_WHOLE}>"
-
 
 def share(part: Column | str, whole: Column | str) -> Column:
     """The unrounded ratio of two counts or doubles; null where ``whole`` is zero or null."""
@@ -46,7 +44,7 @@ def sample_deviation(n: Column, total: Column, squares: Column) -> Column:
 
 
 def exact_mean(name: str, data_type: DataType) -> Column:
-    """Aggregate the mean of a numeric column as a :data:`MEAN_TYPE`.
+    """Aggregate the mean of a numeric column as ``struct<value, numerator, denominator>``.
 
     ``value`` is the mean as a double. The other two state it as a fraction of whole numbers,
     unless the column holds floating-point numbers.
@@ -74,7 +72,7 @@ def percent_change(current: Column, baseline: Column) -> Column:
     """The change between two means in percent, rounded half away from zero to two places.
 
     Doubles find the hundredth below the change, and the fractions decide whether it reaches the
-    half-way point. Null if a mean is null or the baseline is zero or not finite.
+    half-way point, unless they overflow. Null if a mean is null or the baseline zero or not finite.
     """
     base = F.when(F.abs(baseline["value"]) < float("inf"), baseline["value"])
     hundredths = F.try_divide(current["value"] - base, base) * 10_000
@@ -84,7 +82,7 @@ def percent_change(current: Column, baseline: Column) -> Column:
     scaled_current = F.try_multiply(current["numerator"], baseline["denominator"])
     gap = F.try_multiply(F.abs(F.try_subtract(scaled_current, scaled_base)), F.lit(20_000))
     half_way = F.try_multiply(F.abs(scaled_base), (2 * below + 1).try_cast(_WHOLE))
-    goes_up = F.coalesce(gap >= half_way, F.abs(hundredths) - below >= 0.5)
+    goes_up = F.coalesce(gap >= half_way, settled(F.abs(hundredths) - below) >= 0.5)
 
     # Adding zero turns a negative zero into a plain one.
     return F.signum(hundredths) * (below + goes_up.cast("int")) / 100 + 0.0

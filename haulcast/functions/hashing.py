@@ -18,11 +18,9 @@ def seeded_uniform(seed: int, *key: Column | str) -> Column:
 
 
 def fingerprint(columns: Iterable[str]) -> Column:
-    """The SHA-256 of the columns' values, as 64 hex digits.
+    """The SHA-256 of the columns as a JSON object, in 64 hex digits.
 
-    Each value is written behind its length and a null as a lone dash, so that no two different
-    rows share an encoding.
+    JSON names and quotes each value, so no two different rows share an encoding. Nulls are left
+    out, so adding a column does not change the fingerprints of rows that lack it.
     """
-    texts = [f"CAST(`{name}` AS STRING)" for name in columns]
-    encoded = [f"coalesce(concat(octet_length({text}), ':', {text}), '-')" for text in texts]
-    return F.sha2(F.expr(f"concat({', '.join(encoded)})"), 256)
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "true"}), 256)

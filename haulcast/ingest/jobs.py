@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from haulcast.clock import DEFAULT_NOW, as_utc, run_id
 from haulcast.ingest import curation, extract
-from haulcast.operators.merge import absent_rows
+from haulcast.operators.merge import absent_rows, one_per_key
 from haulcast.quality.rules import log_violations, violations
-from haulcast.schemas import LABEL
+from haulcast.schemas import LABEL, SNAPSHOT_KEY
 from haulcast.session import checkpoint
 from haulcast.sources.csv_lines import read_lines
 from haulcast.sources.inputs import open_log, read_history, read_table, read_to_update
@@ -152,12 +152,12 @@ def purge_retired_assets(
     Returns the surviving scores, each with ``retired`` and the asset's ``history_rows``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    stored_in = warehouse.root if warehouse.table(HISTORY).exists() else data_dir
-    history = read_history(spark, stored_in)
+    history = read_to_update(warehouse, data_dir, HISTORY)
     retained = checkpoint(curation.retained_assets(history, read_table(spark, data_dir, REVIEWS)))
 
     # Scores go first, so that a stop in between leaves no score without its asset.
     scores = warehouse.table(SCORES)
     scores.replace(read_to_update(warehouse, data_dir, SCORES).join(retained, "asset_id", "semi"))
-    warehouse.table(HISTORY).replace(history.join(retained, "asset_id", "semi"))
+    remaining = one_per_key(history, SNAPSHOT_KEY).join(retained, "asset_id", "semi")
+    warehouse.table(HISTORY).replace(remaining)
     return scores.read().join(retained, "asset_id")

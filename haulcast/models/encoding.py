@@ -44,20 +44,19 @@ class Encoder:
 
     @classmethod
     def learn(cls, training: DataFrame, inputs: Inputs) -> "Encoder":
-        """Measure the training rows in two aggregations."""
-        statistics = [
-            f"struct(avg(double({name})), if(min({name}) < max({name}), stddev({name}), 0))"
-            for name in inputs.numbers
-        ]
-        rows, mean_label, *measured = training.selectExpr(
-            "count(*)", f"avg(double({inputs.label}))", *statistics
-        ).first()
-        scales = {
-            name: [_repeatable(mean), _repeatable(deviation)]
-            for name, (mean, deviation) in zip(inputs.numbers, measured)
-        }
+        """Measure the training rows. One row per number and per level comes back from Spark."""
+        readings = ", ".join(f"double({name})" for name in (inputs.label, *inputs.numbers))
+        measured = (
+            training.selectExpr(f"posexplode(array({readings})) AS (place, x)")
+            .groupBy("place")
+            .agg(F.count("*"), F.avg("x"), F.expr("if(min(x) < max(x), stddev(x), 0)"))
+        )
+        rows, scales = 0, [[0.0, 0.0]] * (1 + len(inputs.numbers))
+        for place, rows, mean, deviation in measured.collect():
+            scales[place] = [_repeatable(mean), _repeatable(deviation)]
+        (mean_label, _), *of_numbers = scales
         levels = _frequent_levels(training, inputs, rows) if inputs.categories else {}
-        return cls(rows, _repeatable(mean_label), scales, levels, inputs.clip)
+        return cls(rows, mean_label, dict(zip(inputs.numbers, of_numbers)), levels, inputs.clip)
 
     def standardized(self) -> dict[str, str]:
         """SQL for each number's distance from its mean in standard deviations; 0 if unknown."""

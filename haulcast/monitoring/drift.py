@@ -2,29 +2,22 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from haulcast.functions.arithmetic import MEAN_TYPE, exact_mean, percent_change, stored_mean
+from haulcast.functions.arithmetic import percent_change, stored_mean
 from haulcast.functions.dates import instant
-from haulcast.operators.merge import latest_per_key, upsert
+from haulcast.operators.means import feature_means
+from haulcast.operators.merge import latest_per_key, one_per_key, upsert
+from haulcast.schemas import SNAPSHOT_KEY
 from haulcast.sources.warehouse import Table
 
 MONITORED_FEATURES = ("active_fault_code_count", "days_since_last_maintenance")
 THRESHOLD_PCT = 15.0
 
 
-def feature_means(rows: DataFrame, features: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
-    """One row per group and ``feature_name`` with its exact ``mean``, all from a single pass."""
-    entries = [(F.lit(name), exact_mean(name, rows.schema[name].dataType)) for name in features]
-    means = F.create_map(*chain(*entries)).cast(f"map<string, {MEAN_TYPE}>")
-    per_group = rows.groupBy(*group).agg(means.alias("means"))
-    return per_group.select(*group, F.explode("means").alias("feature_name", "mean"))
-
-
 def features_named_in(baseline: DataFrame, rows: DataFrame) -> list[str]:
     """The numeric columns of ``rows`` that the baseline monitors."""
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
@@ -35,9 +28,11 @@ def features_named_in(baseline: DataFrame, rows: DataFrame) -> list[str]:
 def refreshed_baseline(
     baseline: DataFrame, rows: DataFrame, features: Sequence[str] = MONITORED_FEATURES
 ) -> DataFrame:
-    """The baseline after upserting the features' means over ``rows``."""
-    means = feature_means(rows, features).selectExpr("feature_name", "mean.value AS baseline_mean")
-    return upsert(baseline, means, ["feature_name"])
+    """The baseline after upserting the features' means, which are null without any value."""
+    names = rows.sparkSession.tvf.explode(F.lit(list(features))).toDF("feature_name")
+    means = names.join(feature_means(rows, features), "feature_name", "left")
+    changes = means.selectExpr("feature_name", "mean.value AS baseline_mean")
+    return upsert(baseline, changes, ["feature_name"])
 
 
 def drift_against(
@@ -76,11 +71,15 @@ def drift_within_cohorts(
     features: Sequence[str] = MONITORED_FEATURES,
     threshold_pct: float = THRESHOLD_PCT,
 ) -> DataFrame:
-    """Each cohort of the newest snapshot against the same cohort in the earliest."""
+    """Each cohort of the newest snapshot against the same cohort in the earliest.
+
+    ``history`` may hold copies; they are dropped from these two snapshots only.
+    """
     first, last = history.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
     is_first, is_last = (F.col("snapshot_date") == F.lit(day) for day in (first, last))
+    compared = one_per_key(history.where(is_first | is_last), SNAPSHOT_KEY)
     paired = (
-        feature_means(history.where(is_first | is_last), features, [*cohort, "snapshot_date"])
+        feature_means(compared, features, [*cohort, "snapshot_date"])
         .groupBy(*cohort, "feature_name")
         .agg(
             F.max(F.when(is_first, F.col("mean"))).alias("baseline"),

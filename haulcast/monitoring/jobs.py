@@ -76,8 +76,8 @@ def drift_by_cohort(
     spark: SparkSession, data_dir: str, *, threshold_pct: float = THRESHOLD_PCT
 ) -> DataFrame:
     """Locate the drift of the monitored features by region and asset type."""
-    history = read_history(spark, data_dir)
-    return drift.drift_within_cohorts(history, ["region", "asset_type"], threshold_pct=threshold_pct)
+    history, cohort = read_table(spark, data_dir, HISTORY), ["region", "asset_type"]
+    return drift.drift_within_cohorts(history, cohort, threshold_pct=threshold_pct)
 
 
 def log_prediction_distribution(

@@ -19,8 +19,10 @@ def fit_ridge(
     rows cached as vectors and read twice per target. No rows give coefficients of zero.
     """
     columns = [*inputs, *targets]
-    products = [f"coalesce(sum({weight} * ({a} * {b})), 0D)" for a in inputs for b in columns]
-    sums = np.array(rows.selectExpr(*products).first()).reshape(len(inputs), len(columns))
+    # Sorting the factors makes mirrored products equal expressions, which Spark sums only once.
+    products = [" * ".join([weight, *sorted((a, b))]) for a in inputs for b in columns]
+    totals = rows.selectExpr(*[f"coalesce(sum({product}), 0D)" for product in products]).first()
+    sums = np.array(totals).reshape(len(inputs), len(columns))
     gram, moments = np.hsplit(sums, [len(inputs)])
     solution, *_ = np.linalg.lstsq(gram + penalty * np.eye(len(inputs)), moments, rcond=None)
     return {target: dict(zip(inputs, row)) for target, row in zip(targets, solution.T.tolist())}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haulcast.functions.arithmetic import share
 from haulcast.functions.hashing import fingerprint
+from haulcast.operators.merge import one_per_key
 from haulcast.quality import rules
 from haulcast.schemas import PERCENTAGES, SNAPSHOT_KEY, SOURCE_COLUMNS
 
@@ -58,7 +59,7 @@ def master_data_changes(history: DataFrame, columns: Sequence[str] = MASTER_COLU
     differing = [
         F.when(~F.col(name).eqNullSafe(F.lag(name).over(own_rows)), name) for name in columns
     ]
-    sightings = history.select(
+    sightings = one_per_key(history, SNAPSHOT_KEY).select(
         *SNAPSHOT_KEY,
         F.lag("snapshot_date").over(own_rows).alias("last_seen"),
         F.lead("snapshot_date").over(own_rows).alias("next_seen"),

@@ -18,7 +18,7 @@ from haulcast.quality.rules import (
     violations,
 )
 from haulcast.schemas import SNAPSHOT_KEY, SOURCE_COLUMNS
-from haulcast.sources.inputs import open_log, read_history, read_table
+from haulcast.sources.inputs import open_log, read_table
 from haulcast.sources.tables import ASSET_TYPES, HISTORY, LANDING, QUARANTINE, REVIEWS, SCORES
 from haulcast.sources.warehouse import Warehouse
 
@@ -87,7 +87,7 @@ def row_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the assets that entered, left or changed master data between curated snapshots."""
-    return audits.master_data_changes(read_history(spark, data_dir))
+    return audits.master_data_changes(read_table(spark, data_dir, HISTORY))
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,11 @@
-"""Publishing tables and views in the Spark catalog, one database per layer."""
+"""Publishing tables and views in the Spark catalog, one database per layer.
+
+``locations`` map a partition path, such as ``snapshot_date=2026-05-01``, to the folder that holds
+it. A table without partitions has one location, under the empty path. No data is ever moved.
+"""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -8,49 +13,84 @@ from pyspark.sql import SparkSession
 from haulcast.schemas import ddl
 from haulcast.sources.tables import TableSpec
 
+_REVISION = "haulcast.revision"
+
+
+def create_layer(spark: SparkSession, name: str, location: str) -> None:
+    """Create the database that is to hold the object ``name``, unless it exists."""
+    database = name.partition(".")[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(location)}")
+
+
+class Layout(NamedTuple):
+    """What a catalog entry shows. ``revision`` tells it from any other state of any table."""
+
+    home: str
+    revision: str
+    columns: Mapping[str, str]
+    locations: Mapping[str, str]
+
 
 def register_table(
-    spark: SparkSession,
-    name: str,
-    spec: TableSpec,
-    columns: Mapping[str, str],
-    home: str,
-    locations: Mapping[str, str],
+    spark: SparkSession, name: str, spec: TableSpec, layout: Layout, before: Layout | None = None
 ) -> None:
-    """Point the external table ``name`` at the given folder of each partition. No data moves.
+    """Make ``name`` an external table with this layout.
 
-    ``locations`` is keyed by partition path, which is empty for a table without partitions.
+    An entry that shows ``before`` is altered and stays readable. Any other is defined anew.
     """
-    create_layer(spark, name, home.rpartition("/")[0])
-    if spark.catalog.tableExists(name):
-        # Dropping an external table removes its name only; any other kind would lose its data.
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table, so it is left alone.")
-        spark.sql(f"DROP TABLE {name}")
-
-    layout = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+    shown = _revision_shown(spark, name)
+    if shown == layout.revision:
+        return
+    if before and shown == before.revision and before.columns == layout.columns:
+        _repoint(spark, name, before.locations, layout.locations)
+    else:
+        _define(spark, name, spec, layout)
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_REVISION} = {_quoted(layout.revision)})")
+
+
+def _revision_shown(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    # Dropping an external table or its partitions removes names only; other kinds would lose data.
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an external table, so it is left alone.")
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_REVISION)
+
+
+def _define(spark: SparkSession, name: str, spec: TableSpec, layout: Layout) -> None:
+    create_layer(spark, name, layout.home.rpartition("/")[0])
+    partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+    location = layout.locations.get("", layout.home)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
-        f"CREATE TABLE {name} ({ddl(columns)}) USING parquet {layout} "
-        f"LOCATION {_quoted(locations.get('', home))} COMMENT {_quoted(spec.description)}"
+        f"CREATE TABLE {name} ({ddl(layout.columns)}) USING parquet {partitioning} "
+        f"LOCATION {_quoted(location)} COMMENT {_quoted(spec.description)}"
     )
-    if spec.partition_by and locations:
-        partitions = [
-            f"PARTITION ({_partition_values(partition)}) LOCATION {_quoted(location)}"
-            for partition, location in locations.items()
-        ]
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+    if spec.partition_by:
+        _repoint(spark, name, {}, layout.locations)
 
 
-def create_layer(spark: SparkSession, name: str, location: str) -> None:
-    """Create the database that is to hold the object ``name``, unless it exists."""
-    database = name.partition(".")[0]
-    if not spark.catalog.databaseExists(database):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(location)}")
+def _repoint(
+    spark: SparkSession, name: str, before: Mapping[str, str], after: Mapping[str, str]
+) -> None:
+    changes = [
+        f"{_partition_clause(partition)} SET LOCATION {_quoted(location)}"
+        for partition, location in after.items()
+        if before.get(partition, location) != location
+    ]
+    if added := after.keys() - before.keys():
+        clauses = [f"{_partition_clause(each)} LOCATION {_quoted(after[each])}" for each in added]
+        changes.append(f"ADD IF NOT EXISTS {' '.join(clauses)}")
+    if gone := before.keys() - after.keys():
+        changes.append(f"DROP IF EXISTS {', '.join(map(_partition_clause, gone))}")
+    for change in changes:
+        spark.sql(f"ALTER TABLE {name} {change}")
 
 
-def _partition_values(partition: str) -> str:
-    pairs = [step.split("=", 1) for step in partition.split("/")]
-    return ", ".join(f"{column} = {_quoted(unquote(value))}" for column, value in pairs)
+def _partition_clause(partition: str) -> str:
+    pairs = [step.split("=", 1) for step in partition.split("/") if step]
+    values = ", ".join(f"{column} = {_quoted(unquote(value))}" for column, value in pairs)
+    return f"PARTITION ({values})" if values else ""
 
 
 def _quoted(text: str) -> str:

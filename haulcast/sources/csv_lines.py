@@ -13,8 +13,19 @@ from pyspark.sql import functions as F
 
 from haulcast.operators.ordering import number_within
 
-_FIELD = r'\G((?:[^",]++|"[^"]*+")*+),'
-_QUOTED_PART = r'"((?:[^"]++|"")*+)"'
+_QUOTE_COUNT = """octet_length(line_text) - octet_length(replace(line_text, '"'))"""
+
+# A field runs to the next comma outside quotes. Enclosing quotes go and doubled ones are halved.
+_FIELDS = r"""
+    transform(
+        regexp_extract_all(concat(line_text, ','), r'\G((?:[^",]++|"[^"]*+")*+),'),
+        field -> CASE
+            WHEN contains(field, '"')
+                THEN replace(regexp_replace(field, r'"((?:[^"]++|"")*+)"', '$1'), '""', '"')
+            WHEN field <> '' THEN field
+        END
+    )
+"""
 
 # How a value of each type has to be written.
 _WHOLE_NUMBER = r"^ *+[+-]?\d++ *+\z"
@@ -50,53 +61,31 @@ class CsvLayout:
     def parse(self, lines: DataFrame) -> DataFrame:
         """Replace ``line_text`` by the typed columns and ``problem``, null for a good line.
 
-        An unquoted empty field is null and a quoted one is empty text.
+        An unquoted empty field is null and a quoted one is empty text. The values of a line with a
+        problem mean nothing.
         """
         carried = [f"`{name}`" for name in lines.columns if name != "line_text"]
-        split = lines.selectExpr(
-            *carried,
-            "(octet_length(line_text) - octet_length(replace(line_text, '\"'))) % 2 AS open_quotes",
-            f"regexp_extract_all(concat(line_text, ','), r'{_FIELD}') AS fields",
-        )
-        texts = split.selectExpr(
-            *carried,
-            "open_quotes",
-            "size(fields) AS field_count",
-            *[f"{_unquoted(place)} AS `{name}`" for place, name in enumerate(self.columns)],
-        )
-        problems = [
-            "if(open_quotes > 0, 'a quote stays open', NULL)",
-            f"if(field_count <> {len(self.columns)}, concat(field_count, ' fields'), NULL)",
-            *[f"if(`{name}` IS NULL, '{name} is missing', NULL)" for name in self.required],
-            *[
-                f"if(length(`{name}`) > 1, '{name} exceeds one character', NULL)"
-                for name in self.single_character
-            ],
-            *[
-                f"if({_misfit(name, kind)}, '{name} is no {kind}', NULL)"
-                for name, kind in self.columns.items()
-                if kind != "string"
-            ],
-        ]
-        return texts.selectExpr(
+        text = {name: f"get(fields, {place})" for place, name in enumerate(self.columns)}
+        typed = {name: f"try_cast({text[name]} AS {kind})" for name, kind in self.columns.items()}
+
+        problems = {
+            "quotes % 2 = 1": "'a quote stays open'",
+            f"size(fields) <> {len(self.columns)}": "concat(size(fields), ' fields')",
+        }
+        for name in self.required:
+            problems[f"{text[name]} IS NULL"] = f"'{name} is missing'"
+        for name in self.single_character:
+            problems[f"length({text[name]}) > 1"] = f"'{name} exceeds one character'"
+        for name, kind in self.columns.items():
+            if kind != "string":
+                misspelt = f"{text[name]} NOT RLIKE r'{_SPELLING[kind.partition('(')[0]]}'"
+                unfit = f"{text[name]} IS NOT NULL AND ({misspelt} OR {typed[name]} IS NULL)"
+                problems[unfit] = f"'{name} is no {kind}'"
+        found = ", ".join(f"if({broken}, {problem}, NULL)" for broken, problem in problems.items())
+
+        split = lines.selectExpr(*carried, f"{_QUOTE_COUNT} AS quotes", f"{_FIELDS} AS fields")
+        return split.selectExpr(
             *carried,
-            *[f"{_typed(name, kind)} AS `{name}`" for name, kind in self.columns.items()],
-            f"coalesce({', '.join(problems)}) AS problem",
+            *[f"{value} AS `{name}`" for name, value in typed.items()],
+            f"get(array_compact(array({found})), 0) AS problem",
         )
-
-
-def _unquoted(place: int) -> str:
-    field = f"get(fields, {place})"
-    stripped = f"""replace(regexp_replace({field}, r'{_QUOTED_PART}', '$1'), '""', '"')"""
-    return f"""CASE WHEN contains({field}, '"') THEN {stripped} WHEN {field} <> '' THEN {field} END"""
-
-
-def _typed(name: str, kind: str) -> str:
-    if kind == "string":
-        return f"`{name}`"
-    spelling = _SPELLING[kind.partition("(")[0]]
-    return f"if(`{name}` RLIKE r'{spelling}', try_cast(`{name}` AS {kind}), NULL)"
-
-
-def _misfit(name: str, kind: str) -> str:
-    return f"`{name}` IS NOT NULL AND {_typed(name, kind)} IS NULL"

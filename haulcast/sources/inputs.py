@@ -7,6 +7,7 @@ the root of a warehouse, whose tables then take precedence; that is how jobs bui
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulcast.operators.merge import one_per_key
 from haulcast.schemas import SNAPSHOT_KEY, ddl
 from haulcast.sources.tables import DEMAND, HISTORY, MODEL_OUTPUTS, RUN, SHIPMENTS, TableSpec
 from haulcast.sources.warehouse import Table, Warehouse
@@ -59,14 +60,14 @@ def store_whole(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated history with one row per asset and snapshot date."""
-    return read_table(spark, data_dir, HISTORY).dropDuplicates(SNAPSHOT_KEY)
+    return one_per_key(read_table(spark, data_dir, HISTORY), SNAPSHOT_KEY)
 
 
 def read_current_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest curated snapshot with one row per asset."""
     history = read_table(spark, data_dir, HISTORY)
     newest = history.agg(F.max("snapshot_date")).scalar()
-    return history.where(F.col("snapshot_date") == newest).dropDuplicates(["asset_id"])
+    return one_per_key(history.where(F.col("snapshot_date") == newest), ["asset_id"])
 
 
 def read_model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +78,12 @@ def read_model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand postings, each once."""
-    return read_table(spark, data_dir, DEMAND).dropDuplicates(["posting_id"])
+    # The id is the key. Adding the text column lets Spark aggregate by hashing instead of sorting,
+    # and adding the date lets filters on it reach the scan.
+    key = ["posting_id", "center_name", "demand_date"]
+    return read_table(spark, data_dir, DEMAND).dropDuplicates(key)
 
 
 def read_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipments, each once."""
-    return read_table(spark, data_dir, SHIPMENTS).dropDuplicates(["shipment_id"])
+    return one_per_key(read_table(spark, data_dir, SHIPMENTS), ["shipment_id"])

@@ -130,9 +130,10 @@ class Table:
     def publish(self, name: str) -> None:
         """Register the table in the Spark catalog, where it follows every later write."""
         state = self._state()
-        self._register(name, state)
         if state.published_as != name:
-            self._record(replace(state, version=state.version + 1, published_as=name))
+            state = replace(state, version=state.version + 1, published_as=name)
+            self._record(state)
+        catalog.register_table(self.spark, name, self.spec, self._layout(state))
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for the storage's retention process to expire."""
@@ -175,14 +176,14 @@ class Table:
         runs = [*before.runs, run] if run else before.runs
         after = _State(before.version + 1, columns, folders, runs, before.published_as)
         self._record(after)
-        if after.published_as:
-            self._register(after.published_as, after)
-
-    def _register(self, name: str, state: _State) -> None:
-        locations = {_partition(each): f"{self._folder.path}/{each}" for each in state.folders}
-        catalog.register_table(
-            self.spark, name, self.spec, state.columns, self._folder.path, locations
-        )
+        if name := after.published_as:
+            shown, wanted = self._layout(before), self._layout(after)
+            catalog.register_table(self.spark, name, self.spec, wanted, before=shown)
+
+    def _layout(self, state: _State) -> catalog.Layout:
+        home = self._folder.path
+        locations = {_partition(each): f"{home}/{each}" for each in state.folders}
+        return catalog.Layout(home, f"{home}@{state.version}", state.columns, locations)
 
 
 def _partition(folder: str) -> str:

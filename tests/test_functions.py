@@ -91,10 +91,10 @@ def test_md5_is_read_as_a_signed_integer(spark):
 
 def test_fingerprints_tell_nearly_equal_rows_apart(spark):
     rows = [("ab", "c"), ("a", "bc"), ("abc", None), (None, "abc"), ("abc", ""), ("abc", "NULL")]
-    rows += [("abc", "-"), ("1:a", ""), ("", "1:a"), ("é", ""), ("é", ""), ("AB", "c")]
+    rows += [('ab","b":"c', None), ("", ""), ("é", ""), ("é", ""), ("AB", "c")]
     found = results(spark, "a string, b string", [*rows, rows[0]], fingerprint(["a", "b"]))
     assert len(set(found)) == len(rows) and found[0] == found[-1]
-    assert found[2] == hashlib.sha256(b"3:abc-").hexdigest()
+    assert found[2] == hashlib.sha256(b'{"a":"abc"}').hexdigest()
 
 
 def test_calendar_parts_are_utc(spark):
