@@ -65,5 +65,5 @@ def land_extract(
 ) -> None:
     """Replace the landing table by the accepted rows and store which files were rejected."""
     rows, rejected = accepted_rows(lines, snapshot_date, batch_id, now)
-    warehouse.table(REJECTED_FILES).replace(rejected)
+    warehouse.table(REJECTED_FILES).replace(rejected, run)
     warehouse.table(LANDING).replace(rows, run)

@@ -106,7 +106,7 @@ def curate_snapshots(
     dates = curation.snapshot_dates(landing)
     history = warehouse.table(HISTORY)
     curation.write_snapshots(history, admitted, dates)
-    return history.read().where(F.col("snapshot_date").isin(dates))
+    return history.read(dates)
 
 
 def backfill_snapshots(

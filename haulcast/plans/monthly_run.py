@@ -26,6 +26,7 @@ from haulcast.models.training import Classifier
 from haulcast.monitoring import drift
 from haulcast.monitoring.distribution import log_distribution
 from haulcast.operators.constraints import require_key
+from haulcast.operators.merge import one_per_key
 from haulcast.quality.rules import log_violations, violations
 from haulcast.reports import views
 from haulcast.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_KEY
@@ -93,7 +94,9 @@ class MonthlyRun:
     def curate(self) -> None:
         """Store the rows of the assets that the quarantine does not name."""
         quarantine = self.warehouse.table(tables.QUARANTINE).read()
-        admitted = without_quarantined(self._snapshot(tables.LANDING), quarantine)
+        # Repeated ids are quarantined anyway; dropping their repeats keeps the join free of skew.
+        landed = one_per_key(self._snapshot(tables.LANDING), ["asset_id"])
+        admitted = without_quarantined(landed, quarantine)
         history = self.warehouse.table(tables.HISTORY)
         write_snapshots(history, admitted.select(*SNAPSHOT_COLUMNS), [self.snapshot_date], self.run)
 
@@ -149,4 +152,4 @@ class MonthlyRun:
         return read_table(self.warehouse.spark, self.data_dir, spec)
 
     def _snapshot(self, spec: tables.TableSpec) -> DataFrame:
-        return self.warehouse.table(spec).read().where(F.col("snapshot_date") == self.snapshot_date)
+        return self.warehouse.table(spec).read([self.snapshot_date])

@@ -1,5 +1,6 @@
 """Jobs that check and audit the fleet's data."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -18,10 +19,21 @@ from haulcast.quality.rules import (
     violations,
 )
 from haulcast.schemas import SNAPSHOT_KEY, SOURCE_COLUMNS
+from haulcast.session import checkpoint, side_by_side
 from haulcast.sources.inputs import open_log, read_table
-from haulcast.sources.tables import ASSET_TYPES, HISTORY, LANDING, QUARANTINE, REVIEWS, SCORES
+from haulcast.sources.tables import (
+    ASSET_TYPES,
+    HISTORY,
+    LANDING,
+    QUARANTINE,
+    REVIEWS,
+    SCORES,
+    TableSpec,
+)
 from haulcast.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def run_quality_checks(
     spark: SparkSession,
@@ -51,18 +63,26 @@ def percentage_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.percentages_out_of_range(read_table(spark, data_dir, LANDING))
 
 
-def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the landed and curated keys that a strict write would refuse.
+def key_violations(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Enforce key and required type on the landing and curated tables, and list what breaks them.
 
-    A ``version_count`` of 1 means harmless copies; more means that the rows contradict each other.
-    The strict write itself is :func:`haulcast.ingest.curation.write_snapshots`.
+    Each table is stored in the warehouse only if it has no violation; otherwise nothing of it is
+    written. A ``version_count`` of 1 means plain copies, and more that rows contradict each other.
     """
-    landed, curated = (
-        audits.broken_keys(read_table(spark, data_dir, spec)).select(
-            F.lit(spec.name).alias("table_name"), "*"
-        )
-        for spec in (LANDING, HISTORY)
-    )
+    warehouse = Warehouse(spark, warehouse_dir)
+
+    def store_strictly(spec: TableSpec) -> DataFrame:
+        rows = read_table(spark, data_dir, spec)
+        broken = checkpoint(audits.broken_keys(rows))
+        if broken.isEmpty():
+            warehouse.table(spec).replace_partitions(rows)
+        else:
+            log.warning("%s breaks its constraints and is not stored.", spec.name)
+        return broken.select(F.lit(spec.name).alias("table_name"), "*")
+
+    landed, curated = side_by_side(spark, store_strictly, [LANDING, HISTORY])
     return landed.unionByName(curated)
 
 

@@ -5,7 +5,7 @@ lists the folders that make up the table, so readers see it before the write or
 in between. Nothing is overwritten or deleted. A table takes one writer at a time.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
@@ -72,10 +72,14 @@ class Table:
         """Whether the write of this run is part of the table."""
         return run in self._state().runs
 
-    def read(self) -> DataFrame:
-        """The table as it stands; later writes do not change the returned frame."""
+    def read(self, periods: Collection[date] | None = None) -> DataFrame:
+        """The table as it stands; later writes do not change the returned frame.
+
+        ``periods`` are dates of the leading partition column. Other folders are not even listed.
+        """
         state = self._state()
-        return self._scan(state.folders, state.columns or dict(self.spec.columns or {}))
+        folders = [each for each in state.folders if periods is None or _period(each) in periods]
+        return self._scan(folders, state.columns or dict(self.spec.columns or {}))
 
     def read_run(self, run: str) -> DataFrame:
         """The rows that a run appended."""
@@ -89,8 +93,7 @@ class Table:
 
     def periods_of(self, run: str) -> list[date]:
         """The dates of the leading partition column to which a run appended rows."""
-        leading = {each.split("/")[1] for each in self._state().folders if _is_of(each, run)}
-        return sorted(date.fromisoformat(each.split("=")[1]) for each in leading)
+        return sorted({_period(each) for each in self._state().folders if _is_of(each, run)})
 
     def replace(self, rows: DataFrame, run: str | None = None, check: Check | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
@@ -191,6 +194,10 @@ def _partition(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def _period(folder: str) -> date:
+    return date.fromisoformat(folder.split("/")[1].partition("=")[2])
+
+
 def _is_of(folder: str, run: str) -> bool:
     return folder.endswith(f"/{RUN}={run}")
 

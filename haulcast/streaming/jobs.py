@@ -16,6 +16,7 @@ from haulcast.quality.rules import ROW_RULES, breaks_any, key_verdicts, violatio
 from haulcast.reviews.feedback import REFUSED_REVIEWS, fold_verdicts, split_by_known_asset
 from haulcast.schemas import SNAPSHOT_KEY
 from haulcast.scoring.scores import merge_outputs, newest_outputs
+from haulcast.session import checkpoint
 from haulcast.shipping.carriers import WarningLimits, deliveries, weekly_warnings
 from haulcast.shipping.outcomes import with_outcomes
 from haulcast.sources import tables
@@ -42,7 +43,7 @@ def stream_ingest_snapshots(
     def curate(batch: DataFrame, run: str) -> None:
         arrived.append(batch, run)
         dates = arrived.periods_of(run)
-        landing = arrived.read().where(F.col("snapshot_date").isin(dates))
+        landing = arrived.read(dates)
         quarantine.replace_partitions(violations(landing, asset_types), dates)
         history.replace_partitions(clean_rows(landing, asset_types), dates)
 
@@ -67,8 +68,9 @@ def stream_feature_drift(
 
     def revise(batch: DataFrame, run: str) -> None:
         readings.append(batch, run)
-        distinct = readings.read().dropDuplicates(SNAPSHOT_KEY)
-        checks = drift_per_snapshot(baseline, distinct, readings.periods_of(run), threshold_pct)
+        dates = readings.periods_of(run)
+        distinct = readings.read(dates).dropDuplicates(SNAPSHOT_KEY)
+        checks = drift_per_snapshot(baseline, distinct, dates, threshold_pct)
         drift.replace(upsert(drift.read(), checks, ["snapshot_date", "feature_name"]))
 
     rows = stream_table(spark, data_dir, tables.HISTORY, pace.files_per_batch)
@@ -102,8 +104,7 @@ def stream_critical_alerts(
     def alert(batch: DataFrame, run: str) -> None:
         scores.append(batch, run)
         critical = scores.read_run(run).where(is_critical).groupBy(*SNAPSHOT_KEY).agg(highest)
-        raised = alerts.read().where(F.col("snapshot_date").isin(scores.periods_of(run)))
-        new = critical.join(raised, SNAPSHOT_KEY, "left_anti")
+        new = critical.join(alerts.read(scores.periods_of(run)), SNAPSHOT_KEY, "left_anti")
         alerts.append(new.withColumn("model_version", F.lit(version)), run)
 
     rows = stream_table(spark, data_dir, tables.LANDING, pace.files_per_batch)
@@ -140,13 +141,17 @@ def stream_score_upsert(
 def stream_review_feedback(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each curated asset's standing verdict current; set aside reviews of other assets."""
+    """Keep each curated asset's standing verdict current; set aside reviews of other assets.
+
+    The history is searched for its assets once, when the stream starts.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     verdicts = warehouse.table(kept.STANDING_VERDICTS)
+    curated = checkpoint(read_table(spark, data_dir, tables.HISTORY).select("asset_id").distinct())
 
     def fold(batch: DataFrame, run: str) -> None:
         named = batch.where(F.isnotnull("asset_id"))
-        known, unknown = split_by_known_asset(named, read_table(spark, data_dir, tables.HISTORY))
+        known, unknown = split_by_known_asset(named, curated)
         unnamed = batch.where(F.isnull("asset_id"))
         warehouse.table(REFUSED_REVIEWS).append(unknown.unionByName(unnamed), run)
         verdicts.replace(fold_verdicts(verdicts.read(), known), run)
@@ -170,8 +175,8 @@ def stream_carrier_warnings(
 
     def revise(batch: DataFrame, run: str) -> None:
         arrived.append(batch.withColumn("month_start", F.trunc("week_start", "month")), run)
-        touched = arrived.read().where(F.col("month_start").isin(arrived.periods_of(run)))
-        revised = weekly_warnings(touched.dropDuplicates(["shipment_id"]), limits)
+        touched = arrived.read(arrived.periods_of(run))
+        revised = weekly_warnings(touched.distinct(), limits)
         weeks.replace(upsert(weeks.read(), revised, ["carrier_name", "week_start"]))
 
     shipments = stream_table(spark, data_dir, tables.SHIPMENTS, pace.files_per_batch)
