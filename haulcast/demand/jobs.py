@@ -28,8 +28,9 @@ def demand_forecast(
     """Forecast and store the next 7, 14 and 30 days of demand per SKU and center and per center."""
     postings = read_postings(spark, data_dir)
     origin = series.last_demand_date(postings)
+    per_series = forecast.forecast_series(postings, origin)
     table = Warehouse(spark, warehouse_dir).table(FORECASTS)
-    table.replace_partitions(forecast.with_center_totals(forecast.forecast_series(postings, origin)))
+    table.replace_periods(forecast.with_center_totals(per_series))
     return table.read().where(F.col("origin_date") == origin)
 
 

@@ -36,6 +36,21 @@ def is_held_out() -> Column:
     return hash_split() != TRAIN
 
 
+def training_rows(features: DataFrame) -> DataFrame:
+    """The feature rows of the training split, labelled or not."""
+    return features.where(F.col("data_split") == TRAIN)
+
+
+def labelled_rows(features: DataFrame, *splits: str) -> DataFrame:
+    """The feature rows of the given splits whose outcome is known."""
+    return features.where(F.col("data_split").isin(*splits) & is_labelled())
+
+
+def held_out_rows(features: DataFrame) -> DataFrame:
+    """The feature rows on which a model can be measured: labelled and never trained on."""
+    return labelled_rows(features, VALIDATION, TEST)
+
+
 def split_by_time(validation_start: date, test_start: date) -> Column:
     """The period of a snapshot, or ``gap`` if its label looks into the next period."""
     if validation_start > test_start:

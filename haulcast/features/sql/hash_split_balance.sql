@@ -1,6 +1,6 @@
 WITH hashed AS (
     SELECT DISTINCT asset_id, snapshot_date, failure_within_30d,
-           (('0x' || left(md5(asset_id), 8))::BIGINT + 2147483648) % 4294967296 - 2147483648 AS hash
+           xor(('0x' || left(md5(asset_id), 8))::BIGINT, 2147483648) - 2147483648 AS hash
     FROM fleet_health
 )
 SELECT split_rule,

@@ -48,4 +48,5 @@ def top_contributions(model: Classifier, assets: DataFrame) -> DataFrame:
 def _coefficients(model: Classifier) -> dict[str, float]:
     if model.pipeline is None:
         return {}
-    return dict(zip(model.encoder.scales, model.pipeline.stages[-1].coefficients.toArray().tolist()))
+    weights = model.pipeline.stages[-1].coefficients.toArray().tolist()
+    return dict(zip(model.encoder.scales, weights))

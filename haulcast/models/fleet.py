@@ -1,10 +1,15 @@
 """What the failure models are trained on."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulcast.features.engineering import FLAGS, RATIOS, V1, FeatureVersion
-from haulcast.features.splits import hash_split
+from haulcast.features.splits import hash_split, training_rows
 from haulcast.models.encoding import Inputs
+from haulcast.models.learners import Learner
+from haulcast.models.registry import TrainingRun
 from haulcast.schemas import CATEGORIES, LABEL, MEASURES, SNAPSHOT_KEY
 from haulcast.session import checkpoint
 from haulcast.sources.inputs import read_history, read_table
@@ -34,3 +39,9 @@ def read_features(spark: SparkSession, data_dir: str, version: FeatureVersion =
     built = version.build(read_history(spark, data_dir), read_table(spark, data_dir, ASSET_TYPES))
     columns = built.selectExpr(*inputs.key, inputs.label, *inputs.numbers, *inputs.categories)
     return checkpoint(columns.withColumn("data_split", hash_split()))
+
+
+def training_through(features: DataFrame, last: date | None, learner: Learner) -> TrainingRun:
+    """A retraining on all snapshots up to ``last``. That date identifies it, not the clock."""
+    rows = training_rows(features).where(F.col("snapshot_date") <= F.lit(last))
+    return TrainingRun(f"through-{last}", rows, FLEET_INPUTS, learner)

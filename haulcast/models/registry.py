@@ -33,7 +33,7 @@ def version_number(version: str) -> int:
 
 
 class ModelRegistry:
-    """A project's models. Each kind of learner counts its versions from 1, and all stay loadable."""
+    """A project's models. Each kind of learner counts versions from 1, and all stay loadable."""
 
     def __init__(self, warehouse: Warehouse, project: str = FAILURE_PROJECT) -> None:
         self._spark = warehouse.spark
@@ -65,8 +65,8 @@ class ModelRegistry:
             model.pipeline.save(f"{self._root}/{folder}")
         journal = self._journal(family)
         number = journal.last_number() + 1
-        origin = _origin(run, model.inputs_name, model.learner)
-        journal.write(number, {"origin": origin, "encoder": asdict(model.encoder), "folder": folder})
+        origin, encoder = _origin(run, model.inputs_name, model.learner), asdict(model.encoder)
+        journal.write(number, {"origin": origin, "encoder": encoder, "folder": folder})
         return f"v{number}_{family}"
 
     def load(self, version: str) -> Classifier:
@@ -81,12 +81,12 @@ class ModelRegistry:
             PipelineModel.load(f"{self._root}/{folder}") if folder else None,
         )
 
-    def latest_learner(self, family: str) -> Learner | None:
-        """The settings of the family's newest version, if it has one."""
-        journal = self._journal(family)
+    def settings_in_use(self, default: Learner) -> Learner:
+        """The learner of the newest version of ``default``'s family, or ``default`` without one."""
+        journal = self._journal(default.family)
         if number := journal.last_number():
-            return learner_named(family, **journal.read(number)["origin"]["settings"])
-        return None
+            return learner_named(default.family, **journal.read(number)["origin"]["settings"])
+        return default
 
     def _find(self, run: str, inputs_name: str, learner: Learner) -> str | None:
         journal = self._journal(learner.family)

@@ -6,7 +6,7 @@ WITH outcomes AS (
 ),
 hashed AS (
     SELECT *,
-           (('0x' || left(md5(asset_id), 8))::BIGINT + 2147483648) % 4294967296 - 2147483648 AS hash,
+           xor(('0x' || left(md5(asset_id), 8))::BIGINT, 2147483648) - 2147483648 AS hash,
            hash % 100 BETWEEN 70 AND 84 AS in_validation, hash % 100 >= 85 AS in_test
     FROM outcomes
 ),

@@ -44,10 +44,9 @@ def drift_against(
 
 
 def drift_per_snapshot(
-    baseline: DataFrame, rows: DataFrame, dates: list[date], threshold_pct: float = THRESHOLD_PCT
+    baseline: DataFrame, means: DataFrame, dates: list[date], threshold_pct: float = THRESHOLD_PCT
 ) -> DataFrame:
-    """One check per baseline row for each of the snapshot ``dates`` that ``rows`` cover."""
-    means = feature_means(rows, features_named_in(baseline, rows), ["snapshot_date"])
+    """One check per baseline row and date, from the feature ``means`` of those snapshots."""
     each_date = F.explode(F.lit(dates).cast("array<date>"))
     expected = _stored(baseline).withColumn("snapshot_date", each_date)
     paired = expected.join(means, ["snapshot_date", "feature_name"], "left")

@@ -44,7 +44,7 @@ def upsert(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
     per_key = changes.groupBy(*key).agg(change.alias("_change"))
 
     is_changed = F.col("_change").isNotNull()
-    merged = target.join(per_key, list(key), "full_outer").withColumns(
-        {name: F.when(is_changed, F.col("_change")[name]).otherwise(F.col(name)) for name in updated}
-    )
-    return merged.select(*target.columns)
+    values = {
+        name: F.when(is_changed, F.col("_change")[name]).otherwise(F.col(name)) for name in updated
+    }
+    return target.join(per_key, list(key), "full_outer").withColumns(values).select(*target.columns)

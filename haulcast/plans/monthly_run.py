@@ -10,11 +10,10 @@ from datetime import date, datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from haulcast.clock import run_id
 from haulcast.features.engineering import V1
-from haulcast.features.splits import TRAIN
+from haulcast.features.splits import held_out_rows, training_rows
 from haulcast.functions.risk import TierCuts
 from haulcast.ingest.curation import without_quarantined, write_snapshots
 from haulcast.ingest.extract import land_extract
@@ -82,8 +81,8 @@ class MonthlyRun:
     def load(self) -> None:
         """Replace the landing table by the extract's faultless files."""
         if not self.warehouse.table(tables.LANDING).has_run(self.run):
-            lines = self._delivered(tables.EXTRACT_LINES)
-            land_extract(self.warehouse, lines, self.snapshot_date, self.batch_id, self.now, self.run)
+            lines, day = self._delivered(tables.EXTRACT_LINES), self.snapshot_date
+            land_extract(self.warehouse, lines, day, self.batch_id, self.now, self.run)
 
     def check(self) -> None:
         """Append the landed rows' violations to the quarantine."""
@@ -106,20 +105,23 @@ class MonthlyRun:
         if not table.has_run(self.run):
             rows = V1.build(self._snapshot(tables.HISTORY), self._delivered(tables.ASSET_TYPES))
             has_key = partial(require_key, key=SNAPSHOT_KEY)
-            table.replace_partitions(rows, [self.snapshot_date], self.run, has_key)
+            table.replace_periods(rows, [self.snapshot_date], self.run, has_key)
 
     def train(self) -> None:
         """Fit and save both models, and record their cards."""
-        held_out = self._snapshot(V1.table).where(F.col("data_split") != TRAIN)
+        held_out = held_out_rows(self._snapshot(V1.table))
         record_cards(self.warehouse, self._models, held_out, self.now)
 
     def score(self) -> None:
         """Store the champion's outputs for the snapshot and merge them into the score table."""
         (version, champion), *_ = self._models.items()
+        predicted = model_outputs(champion, version, self._snapshot(V1.table), self.now)
         outputs = self.warehouse.table(tables.MODEL_OUTPUTS)
-        outputs.append(model_outputs(champion, version, self._snapshot(V1.table), self.now), self.run)
+        outputs.append(predicted, self.run)
+
         scores = self.warehouse.table(tables.SCORES)
-        scores.replace(merge_outputs(scores.read(), outputs.read_run(self.run), self.cuts), self.run)
+        merged = merge_outputs(scores.read(), outputs.read_run(self.run), self.cuts)
+        scores.replace(merged, self.run)
 
     def monitor(self) -> None:
         """Check drift against the last training's baseline, renew it, and log the tiers."""
@@ -143,7 +145,7 @@ class MonthlyRun:
 
     @cached_property
     def _models(self) -> dict[str, Classifier]:
-        training = self._snapshot(V1.table).where(F.col("data_split") == TRAIN)
+        training = training_rows(self._snapshot(V1.table))
         learners = (self.champion, self.challenger)
         runs = [TrainingRun(self.run, training, FLEET_INPUTS, learner) for learner in learners]
         return ModelRegistry(self.warehouse).train_once(runs)

@@ -77,7 +77,7 @@ def key_violations(
         rows = read_table(spark, data_dir, spec)
         broken = checkpoint(audits.broken_keys(rows))
         if broken.isEmpty():
-            warehouse.table(spec).replace_partitions(rows)
+            warehouse.table(spec).replace_periods(rows)
         else:
             log.warning("%s breaks its constraints and is not stored.", spec.name)
         return broken.select(F.lit(spec.name).alias("table_name"), "*")

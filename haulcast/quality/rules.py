@@ -53,6 +53,14 @@ def violations(
 
     A row gives one violation for each rule it breaks; a repeated key gives one in all.
     """
+    repeated = landing.groupBy(*SNAPSHOT_KEY).count().where("count > 1")
+    return row_violations(landing, asset_types, rules).unionByName(as_duplicates(repeated))
+
+
+def row_violations(
+    landing: DataFrame, asset_types: DataFrame, rules: Sequence[Rule] = ROW_RULES
+) -> DataFrame:
+    """The violations that show in a row by itself, for all rules from one scan."""
     findings = [
         F.struct(
             F.lit(rule.name).alias("rule_violated"),
@@ -61,15 +69,19 @@ def violations(
         )
         for rule in rules
     ]
-    of_rows = (
+    return (
         with_asset_class(landing, asset_types)
         .where(breaks_any(rules))
         .select(*SNAPSHOT_KEY, F.inline(F.array(*findings)))
         .where("is_broken")
         .drop("is_broken")
     )
-    of_keys = landing.groupBy(*SNAPSHOT_KEY).count().where("count > 1")
-    return of_rows.union(of_keys.select(*SNAPSHOT_KEY, F.lit(DUPLICATE), F.lit(DUPLICATE_DETAIL)))
+
+
+def as_duplicates(repeated_keys: DataFrame) -> DataFrame:
+    """The violation that each repeated key gives."""
+    finding = {"rule_violated": F.lit(DUPLICATE), "detail": F.lit(DUPLICATE_DETAIL)}
+    return repeated_keys.select(*SNAPSHOT_KEY).withColumns(finding)
 
 
 def breaks_any(rules: Sequence[Rule]) -> Column:

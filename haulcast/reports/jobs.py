@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulcast.reports import rankings, views
 from haulcast.session import checkpoint, side_by_side
 from haulcast.sources import tables
-from haulcast.sources.inputs import read_current_assets, read_history, read_table, store_whole
+from haulcast.sources.inputs import read_current_assets, read_history, read_table
 from haulcast.sources.warehouse import Warehouse
 
 PUBLISHED_TABLES = (
@@ -85,7 +85,7 @@ def publish_report_layers(
     def store(spec: tables.TableSpec) -> None:
         is_history = spec is tables.HISTORY
         rows = read_history(spark, data_dir) if is_history else read_table(spark, data_dir, spec)
-        store_whole(warehouse, spec, rows)
+        warehouse.table(spec).replace(rows)
 
     side_by_side(spark, store, PUBLISHED_TABLES)
     view_names = views.publish(warehouse, PUBLISHED_TABLES)

@@ -18,6 +18,7 @@ from haulcast.operators.ordering import running_totals
 from haulcast.shipping.outcomes import ROUTE, all_totals
 
 _TOTALS = ["shipment_count", "timed", "late", "inspected", "damaged", "quoted", "billed"]
+_OFFER = ["reach", "carrier_name", "late_risk", "damage_risk", "unit_cost"]
 
 
 @dataclass(frozen=True)
@@ -77,15 +78,14 @@ def weekly_standings(shipments: DataFrame, policy: AllocationPolicy) -> DataFram
         .where(share("shipment_count", "all_shipment_count") >= policy.min_share)
         .withColumns({"late_risk": late_risk, "damage_risk": damage_risk, "unit_cost": unit_cost})
         .withColumn("reach", policy.headroom * (volume_so_far / F.sum("shipment_count").over(week)))
-        .select("week_start", "reach", "carrier_name", "late_risk", "damage_risk", "unit_cost")
+        .select("week_start", *_OFFER)
     )
 
 
 def assign_carriers(new: DataFrame, standings: DataFrame) -> DataFrame:
     """One carrier for each new shipment. In a week without standings the booked one stays."""
-    offers = standings.groupBy("week_start").agg(
-        F.sort_array(F.collect_list(F.struct(*standings.drop("week_start").columns))).alias("offers")
-    )
+    by_reach = F.sort_array(F.collect_list(F.struct(*_OFFER)))
+    offers = standings.groupBy("week_start").agg(by_reach.alias("offers"))
     bookings = new.select(
         "shipment_id",
         utc_day("shipped_at").alias("ship_date"),

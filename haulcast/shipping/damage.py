@@ -18,24 +18,17 @@ def damage_per_path(shipments: DataFrame) -> DataFrame:
         .groupBy(*_PATH, "damage_type")
         .agg(F.count("*").alias("cases"))
     )
-    totals = Lookup.of(
-        findings.groupingSets([_PATH, ["damage_type"]], *_PATH, "damage_type").agg(
-            F.sum("cases").alias("total")
-        )
-    )
-    per_path = totals.narrowed(
-        lambda rows: rows.where("damage_type IS NULL").selectExpr(*_PATH, "total AS inspected")
-    )
-    per_type = totals.narrowed(
-        lambda rows: rows.where("damage_type IS NOT NULL").selectExpr("damage_type", "total")
-    )
+    per_path = Lookup.of(findings.groupBy(*_PATH).agg(F.sum("cases").alias("inspected")))
+    network_share = share(F.sum("cases"), findings.agg(F.sum("cases")).scalar())
+    per_type = Lookup.of(findings.groupBy("damage_type").agg(network_share.alias("network_rate")))
+
     damage = findings.where(F.col("damage_type") != NO_DAMAGE)
     damage = per_path.join_to(damage, _PATH, spread_by=["damage_type"])
-    damage = per_type.join_to(damage, ["damage_type"], spread_by=_PATH)
-    case_rate = share("cases", "inspected")
-    network_rate = share("total", findings.agg(F.sum("cases")).scalar())
-    return damage.withColumns({"case_rate": case_rate, "lift": case_rate / network_rate}).drop(
-        "total"
+    return (
+        per_type.join_to(damage, ["damage_type"], spread_by=_PATH)
+        .withColumn("case_rate", share("cases", "inspected"))
+        .withColumn("lift", share("case_rate", "network_rate"))
+        .drop("network_rate")
     )
 
 
@@ -44,9 +37,8 @@ def handlers_against_paths(shipments: DataFrame, min_damaged: int, deviations: f
 
     Damage counts are taken to be Poisson, so one deviation is the root of the expected count.
     """
-    work = checkpoint(
-        shipments.where(F.isnotnull("was_damaged")).groupBy("handler_id", *_PATH).agg(*damage_counts())
-    )
+    inspected = shipments.where(F.isnotnull("was_damaged"))
+    work = checkpoint(inspected.groupBy("handler_id", *_PATH).agg(*damage_counts()))
     path_rates = work.groupBy(*_PATH).agg(share(F.sum("damaged"), F.sum("inspected")).alias("rate"))
     expected = F.col("expected_damaged")
     stands_out = F.col("damaged") > settled(expected + deviations * F.sqrt(expected))

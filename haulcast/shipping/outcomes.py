@@ -50,4 +50,5 @@ def cost_sums() -> list[Column]:
 
 def all_totals() -> list[Column]:
     """``shipment_count`` and all of the aggregates above."""
-    return [F.count("*").alias("shipment_count"), *lateness_counts(), *damage_counts(), *cost_sums()]
+    count = F.count("*").alias("shipment_count")
+    return [count, *lateness_counts(), *damage_counts(), *cost_sums()]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulcast.operators.merge import one_per_key
 from haulcast.schemas import SNAPSHOT_KEY, ddl
-from haulcast.sources.tables import DEMAND, HISTORY, MODEL_OUTPUTS, RUN, SHIPMENTS, TableSpec
+from haulcast.sources.tables import DEMAND, HISTORY, MODEL_OUTPUTS, SHIPMENTS, TableSpec
 from haulcast.sources.warehouse import Table, Warehouse
 
 ADOPTION_RUN = "adopted"
@@ -51,13 +51,6 @@ def open_log(warehouse: Warehouse, data_dir: str, spec: TableSpec) -> Table:
     return table
 
 
-def store_whole(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
-    """Make ``rows`` the content of a table, be it an appended one or not."""
-    if RUN in spec.partition_by:
-        rows = rows.withColumn(RUN, F.lit(ADOPTION_RUN))
-    warehouse.table(spec).replace(rows)
-
-
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated history with one row per asset and snapshot date."""
     return one_per_key(read_table(spark, data_dir, HISTORY), SNAPSHOT_KEY)

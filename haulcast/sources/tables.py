@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from haulcast.schemas import SNAPSHOT_COLUMNS
 
-# Appended tables keep each run's rows in a partition of their own, under this column.
+# A table that takes appends keeps each run's rows in a partition of their own, under this column.
 RUN = "run_id"
 
 
@@ -99,7 +99,7 @@ HISTORY = TableSpec(
     "fleet_health",
     "The asset snapshots that passed the quality rules.",
     SNAPSHOT_COLUMNS,
-    partition_by=("snapshot_date",),
+    partition_by=("snapshot_date", RUN),
     sort_by=("asset_type", "region"),
 )
 

@@ -5,6 +5,7 @@ lists the folders that make up the table, so readers see it before the write or
 in between. Nothing is overwritten or deleted. A table takes one writer at a time.
 """
 
+import re
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -32,7 +33,7 @@ class Warehouse:
         """
         self.spark = spark
         trial = f"trial_{unique_name()}"
-        self.root = root.rstrip("/") if root else f"{shared_folder(spark)}/haulcast/{trial}"
+        self.root = Folder(spark, str(root or f"{shared_folder(spark)}/haulcast/{trial}")).path
         self._catalog_prefix = "" if root else f"{trial}_"
 
     def table(self, spec: TableSpec) -> "Table":
@@ -56,7 +57,10 @@ class _State:
 
 
 class Table:
-    """One table. A write that names a ``run`` is skipped if that run has been stored already."""
+    """One table. A write that names a ``run`` is skipped if that run has been stored already.
+
+    A *period* is a date of the leading partition column, such as a snapshot date.
+    """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str) -> None:
         self.spark = spark
@@ -69,73 +73,80 @@ class Table:
         return self._journal.last_number() > 0
 
     def has_run(self, run: str) -> bool:
-        """Whether the write of this run is part of the table."""
+        """Whether this run has written to the table."""
         return run in self._state().runs
 
-    def read(self, periods: Collection[date] | None = None) -> DataFrame:
-        """The table as it stands; later writes do not change the returned frame.
+    def periods_of(self, run: str) -> list[date]:
+        """The periods to which a run appended rows."""
+        return sorted({_period(each) for each in self._state().folders if _is_of(each, run)})
 
-        ``periods`` are dates of the leading partition column. Other folders are not even listed.
-        """
-        state = self._state()
-        folders = [each for each in state.folders if periods is None or _period(each) in periods]
-        return self._scan(folders, state.columns or dict(self.spec.columns or {}))
+    def read(self, periods: Collection[date] | None = None) -> DataFrame:
+        """The table, or some periods of it, as it stands. Later writes do not change the frame."""
+        return self._read(lambda folder: periods is None or _period(folder) in periods)
 
     def read_run(self, run: str) -> DataFrame:
         """The rows that a run appended."""
-        state = self._state()
-        return self._scan([each for each in state.folders if _is_of(each, run)], state.columns)
+        return self._read(lambda folder: _is_of(folder, run))
 
     def read_without_run(self, run: str) -> DataFrame:
         """The rows that all other runs appended."""
-        state = self._state()
-        return self._scan([each for each in state.folders if not _is_of(each, run)], state.columns)
-
-    def periods_of(self, run: str) -> list[date]:
-        """The dates of the leading partition column to which a run appended rows."""
-        return sorted({_period(each) for each in self._state().folders if _is_of(each, run)})
+        return self._read(lambda folder: not _is_of(folder, run))
 
     def replace(self, rows: DataFrame, run: str | None = None, check: Check | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         state = self._state()
         if run not in state.runs:
+            rows = self._stamped(rows, run)
             self._commit(state, dict(rows.dtypes), self._write(rows, check), run)
 
-    def replace_partitions(
+    def replace_periods(
         self,
         rows: DataFrame,
         periods: Iterable[date] = (),
         run: str | None = None,
         check: Check | None = None,
     ) -> None:
-        """Replace the partitions that ``rows`` fall into and those of ``periods``; keep the rest.
-
-        Columns that are new to the table are added, and read as null in older partitions.
-        """
+        """Replace the periods that ``rows`` fall into, and ``periods`` even if none falls there."""
         state = self._state()
-        if run in state.runs:
-            return
-        columns = _extended(state.columns, dict(rows.dtypes))
-        written = self._write(rows, check)
-        replaced = {_partition(each) for each in written}
-        replaced.update(f"{self.spec.partition_by[0]}={period}" for period in periods)
-        kept = [each for each in state.folders if _partition(each) not in replaced]
-        self._commit(state, columns, kept + written, run)
+        if run not in state.runs:
+            rows = self._stamped(rows, run)
+            columns = _widened(state.columns, dict(rows.dtypes))
+            written = self._write(rows, check)
+            replaced = {*periods, *map(_period, written)}
+            kept = [each for each in state.folders if _period(each) not in replaced]
+            self._commit(state, columns, kept + written, run)
 
     def append(self, rows: DataFrame, run: str) -> None:
-        """Add a run's rows, once. Rows without the table's serial column get unused ids."""
-        serial = self.spec.serial
-        if serial and serial not in rows.columns:
-            last_used = self.read().agg(F.zeroifnull(F.max(serial))).scalar()
-            rows = rows.select((last_used + 1 + F.monotonically_increasing_id()).alias(serial), "*")
-        self.replace_partitions(rows.withColumn(RUN, F.lit(run)), run=run)
+        """Add a run's rows. Rows that lack the table's serial column get unused ids."""
+        state, serial = self._state(), self.spec.serial
+        if run not in state.runs:
+            if serial and serial not in rows.columns:
+                first_unused = self.read().agg(F.zeroifnull(F.max(serial)) + 1).scalar()
+                rows = rows.withColumn(serial, first_unused + F.monotonically_increasing_id())
+            rows = self._stamped(rows, run)
+            columns = _widened(state.columns, dict(rows.dtypes))
+            self._commit(state, columns, state.folders + self._write(rows), run)
+
+    def withdraw(self, keys: DataFrame, periods: Collection[date]) -> None:
+        """Take the rows with these keys out of the periods, rewriting only partitions with one."""
+        state = self._state()
+        searched = [each for each in state.folders if _period(each) in periods]
+        found = self._scan(searched, state.columns).join(keys, keys.columns, "left_semi")
+        hit = {
+            "/".join(f"{name}={value}" for name, value in row.asDict().items())
+            for row in found.select(*self.spec.partition_by).distinct().collect()
+        }
+        if rewritten := [each for each in searched if _partition(each) in hit]:
+            remaining = self._scan(rewritten, state.columns).join(keys, keys.columns, "left_anti")
+            kept = [each for each in state.folders if _partition(each) not in hit]
+            self._commit(state, state.columns, kept + self._write(remaining), run=None)
 
     def publish(self, name: str) -> None:
         """Register the table in the Spark catalog, where it follows every later write."""
         state = self._state()
         if state.published_as != name:
             state = replace(state, version=state.version + 1, published_as=name)
-            self._record(state)
+            self._journal.write(state.version, asdict(state))
         catalog.register_table(self.spark, name, self.spec, self._layout(state))
 
     def superseded_folders(self) -> list[str]:
@@ -145,25 +156,33 @@ class Table:
         return [f"{self._folder.path}/{each}" for each in present if each not in in_use]
 
     def _state(self) -> _State:
-        number = self._journal.last_number()
-        return _State(**self._journal.read(number)) if number else _State()
-
-    def _record(self, state: _State) -> None:
-        self._journal.write(state.version, asdict(state))
+        if number := self._journal.last_number():
+            return _State(**self._journal.read(number))
+        run_column = {RUN: "string"} if RUN in self.spec.partition_by else {}
+        return _State(columns={**(self.spec.columns or {}), **run_column})
 
-    def _pattern(self, write: str) -> str:
-        return "/".join([write, *(f"{name}=*" for name in self.spec.partition_by)])
+    def _read(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        state = self._state()
+        return self._scan(list(filter(is_wanted, state.folders)), state.columns).drop(RUN)
 
     def _scan(self, folders: list[str], columns: dict[str, str]) -> DataFrame:
-        visible = [name for name in columns if name != RUN]
         if not folders:
-            nulls = [f"CAST(NULL AS {columns[name]}) AS `{name}`" for name in visible]
-            return self.spark.range(0).selectExpr(*nulls)
+            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self._folder.path)
         paths = [f"{self._folder.path}/{each}" for each in folders]
-        return reader.parquet(*paths).selectExpr(*[f"`{name}`" for name in visible])
+        return reader.parquet(*paths).selectExpr(*[f"`{name}`" for name in columns])
+
+    def _stamped(self, rows: DataFrame, run: str | None) -> DataFrame:
+        if run and not re.fullmatch(r"[\w.-]+", run):
+            raise ValueError(f"A run id names a folder, so {run!r} cannot be one.")
+        has_runs = RUN in self.spec.partition_by
+        return rows.withColumn(RUN, F.lit(run or "replaced")) if has_runs else rows
+
+    def _pattern(self, write: str) -> str:
+        return "/".join([write, *(f"{name}=*" for name in self.spec.partition_by)])
 
-    def _write(self, rows: DataFrame, check: Check | None) -> list[str]:
+    def _write(self, rows: DataFrame, check: Check | None = None) -> list[str]:
         write = f"write={unique_name()}"
         if self.spec.sort_by:
             rows = rows.sortWithinPartitions(*self.spec.partition_by, *self.spec.sort_by)
@@ -178,7 +197,7 @@ class Table:
     ) -> None:
         runs = [*before.runs, run] if run else before.runs
         after = _State(before.version + 1, columns, folders, runs, before.published_as)
-        self._record(after)
+        self._journal.write(after.version, asdict(after))
         if name := after.published_as:
             shown, wanted = self._layout(before), self._layout(after)
             catalog.register_table(self.spark, name, self.spec, wanted, before=shown)
@@ -202,8 +221,9 @@ def _is_of(folder: str, run: str) -> bool:
     return folder.endswith(f"/{RUN}={run}")
 
 
-def _extended(stored: dict[str, str], incoming: dict[str, str]) -> dict[str, str]:
+def _widened(stored: dict[str, str], incoming: dict[str, str]) -> dict[str, str]:
+    """The columns after a write. New ones are added and read as null in older files."""
     retyped = [name for name, kind in incoming.items() if stored.get(name, kind) != kind]
     if retyped:
         raise TypeError(f"Columns {retyped} are stored with another type.")
-    return {**stored, **incoming} if incoming.keys() <= stored.keys() else {**incoming, **stored}
+    return stored if incoming.keys() <= stored.keys() else {**incoming, **stored}

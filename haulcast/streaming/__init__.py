@@ -1,6 +1 @@
-"""Incremental jobs whose final tables equal the batch result, however the rows arrive.
-
-No row is ever too late, so none of them uses a watermark. What has to be remembered per asset is
-kept as state or in the result table. What has to be remembered per row is kept in a table divided
-by date, of which a micro-batch reads only the dates that it touches.
-"""
+"""Incremental jobs whose final tables equal the batch result, however late the rows arrive."""

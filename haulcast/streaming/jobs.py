@@ -5,16 +5,24 @@ from pyspark.sql import functions as F
 
 from haulcast.features.engineering import with_row_features
 from haulcast.functions.risk import STANDARD_CUTS, TierCuts
-from haulcast.ingest.curation import clean_rows
+from haulcast.ingest.curation import rows_with_keys, snapshot_dates
 from haulcast.models.fleet import SINGLE_ROW_INPUTS
 from haulcast.models.learners import Learner, Logistic
 from haulcast.models.registry import ModelRegistry, TrainingRun
 from haulcast.models.training import PROBABILITY
 from haulcast.monitoring.drift import THRESHOLD_PCT, drift_per_snapshot, features_named_in
+from haulcast.operators.means import feature_means
 from haulcast.operators.merge import upsert
-from haulcast.quality.rules import ROW_RULES, breaks_any, key_verdicts, violations, with_asset_class
+from haulcast.quality.rules import (
+    ROW_RULES,
+    as_duplicates,
+    breaks_any,
+    key_verdicts,
+    row_violations,
+    with_asset_class,
+)
 from haulcast.reviews.feedback import REFUSED_REVIEWS, fold_verdicts, split_by_known_asset
-from haulcast.schemas import SNAPSHOT_KEY
+from haulcast.schemas import LABEL, SNAPSHOT_KEY
 from haulcast.scoring.scores import merge_outputs, newest_outputs
 from haulcast.session import checkpoint
 from haulcast.shipping.carriers import WarningLimits, deliveries, weekly_warnings
@@ -23,7 +31,7 @@ from haulcast.sources import tables
 from haulcast.sources.inputs import read_history, read_table, read_to_update, stream_table
 from haulcast.sources.warehouse import Warehouse
 from haulcast.streaming import tables as kept
-from haulcast.streaming.runner import Pace, run_stream
+from haulcast.streaming.runner import Pace, run_stream, without_copies
 
 
 def stream_ingest_snapshots(
@@ -31,25 +39,32 @@ def stream_ingest_snapshots(
 ) -> DataFrame:
     """Check and curate landing rows as they arrive, and return the verdict on each key.
 
-    Each batch has its snapshot dates judged again, so a late duplicate withdraws the row that was
-    curated before it.
+    A batch appends its clean rows. Stored rows are rewritten only where a late duplicate withdraws
+    one that was curated before.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     asset_types = read_table(spark, data_dir, tables.ASSET_TYPES)
-    arrived = warehouse.table(kept.ARRIVED_SNAPSHOTS)
+    arrivals = warehouse.table(kept.ARRIVALS)
     quarantine = warehouse.table(kept.SNAPSHOT_QUARANTINE)
     history = warehouse.table(tables.HISTORY)
 
     def curate(batch: DataFrame, run: str) -> None:
-        arrived.append(batch, run)
-        dates = arrived.periods_of(run)
-        landing = arrived.read(dates)
-        quarantine.replace_partitions(violations(landing, asset_types), dates)
-        history.replace_partitions(clean_rows(landing, asset_types), dates)
+        arrivals.append(batch.select(*kept.ARRIVALS.columns), run)
+        dates, arrived = arrivals.periods_of(run), arrivals.read_run(run)
+        new_rows = arrived.groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias("new_rows"))
+        all_verdicts = key_verdicts(arrivals.read(dates), asset_types)
+        verdicts = checkpoint(all_verdicts.join(new_rows, SNAPSHOT_KEY))
+
+        now_repeated = verdicts.where("landed_rows > 1 AND landed_rows - new_rows <= 1")
+        found = row_violations(arrived, asset_types).unionByName(as_duplicates(now_repeated))
+        quarantine.append(found, run)
+        if not history.has_run(run):
+            history.withdraw(verdicts.select(*SNAPSHOT_KEY), dates)
+            history.append(rows_with_keys(batch, verdicts.where("clean")), run)
 
     rows = stream_table(spark, data_dir, tables.LANDING, pace.files_per_batch)
     run_stream(rows, warehouse, "ingest", curate, pace)
-    return key_verdicts(arrived.read(), asset_types).withColumnRenamed("clean", "curated")
+    return key_verdicts(arrivals.read(), asset_types).withColumnRenamed("clean", "curated")
 
 
 def stream_feature_drift(
@@ -57,25 +72,29 @@ def stream_feature_drift(
     data_dir: str,
     *,
     threshold_pct: float = THRESHOLD_PCT,
+    copy_horizon: str | None = None,
     warehouse_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep a drift check of every snapshot up to date as its curated rows arrive."""
+    """Keep a drift check of every snapshot up to date as its curated rows arrive.
+
+    The stream's state holds the keys seen, for ``copy_horizon`` if given, and exact running sums.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     baseline = read_table(spark, data_dir, tables.BASELINE)
-    readings = warehouse.table(kept.MONITORED_READINGS)
     drift = warehouse.table(kept.SNAPSHOT_DRIFT)
 
-    def revise(batch: DataFrame, run: str) -> None:
-        readings.append(batch, run)
-        dates = readings.periods_of(run)
-        distinct = readings.read(dates).dropDuplicates(SNAPSHOT_KEY)
-        checks = drift_per_snapshot(baseline, distinct, dates, threshold_pct)
+    def revise(changed: DataFrame, _run: str) -> None:
+        means = checkpoint(changed)
+        checks = drift_per_snapshot(baseline, means, snapshot_dates(means), threshold_pct)
         drift.replace(upsert(drift.read(), checks, ["snapshot_date", "feature_name"]))
 
     rows = stream_table(spark, data_dir, tables.HISTORY, pace.files_per_batch)
-    monitored = rows.select(*SNAPSHOT_KEY, *features_named_in(baseline, rows))
-    run_stream(monitored, warehouse, "drift", revise, pace)
+    # Some column has to be averaged for a snapshot to show, even if the baseline names none.
+    features = features_named_in(baseline, rows) or [LABEL]
+    distinct = without_copies(rows.select(*SNAPSHOT_KEY, *features), SNAPSHOT_KEY, copy_horizon)
+    running_means = feature_means(distinct, features, ["snapshot_date"])
+    run_stream(running_means, warehouse, "drift", revise, pace, output_mode="update")
     return drift.read()
 
 
@@ -166,19 +185,22 @@ def stream_carrier_warnings(
     data_dir: str,
     *,
     limits: WarningLimits = WarningLimits(),
+    copy_horizon: str | None = None,
     warehouse_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Warn about carriers from their weekly lateness and damage as shipment records arrive."""
+    """Warn about carriers from their weekly lateness and damage as shipment records arrive.
+
+    The stream's state holds the ids seen, for ``copy_horizon`` if given, and each week's counts.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    arrived, weeks = warehouse.table(kept.ARRIVED_DELIVERIES), warehouse.table(kept.CARRIER_WEEKS)
+    weeks = warehouse.table(kept.CARRIER_WEEKS)
 
-    def revise(batch: DataFrame, run: str) -> None:
-        arrived.append(batch.withColumn("month_start", F.trunc("week_start", "month")), run)
-        touched = arrived.read(arrived.periods_of(run))
-        revised = weekly_warnings(touched.distinct(), limits)
-        weeks.replace(upsert(weeks.read(), revised, ["carrier_name", "week_start"]))
+    def revise(changed: DataFrame, _run: str) -> None:
+        weeks.replace(upsert(weeks.read(), changed, ["carrier_name", "week_start"]))
 
     shipments = stream_table(spark, data_dir, tables.SHIPMENTS, pace.files_per_batch)
-    run_stream(deliveries(with_outcomes(shipments)), warehouse, "carriers", revise, pace)
+    delivered = without_copies(deliveries(with_outcomes(shipments)), ["shipment_id"], copy_horizon)
+    warnings = weekly_warnings(delivered, limits)
+    run_stream(warnings, warehouse, "carriers", revise, pace, output_mode="update")
     return weeks.read()

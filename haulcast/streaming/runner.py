@@ -1,12 +1,17 @@
 """Running a stream so that it resumes after a stop without losing or repeating rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulcast.sources.warehouse import Warehouse
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -19,6 +24,18 @@ class Pace:
     interval: str | None = None
 
 
+def without_copies(stream: DataFrame, key: Sequence[str], horizon: str | None) -> DataFrame:
+    """The first row of each key.
+
+    Every key is remembered for good, unless copies are known to follow within a ``horizon`` such as
+    ``"30 days"``. That counts from a row's arrival, so no row is ever refused for being old.
+    """
+    if horizon is None:
+        return stream.dropDuplicates(list(key))
+    timed = stream.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
+    return timed.dropDuplicatesWithinWatermark(list(key)).drop("_arrived")
+
+
 def run_stream(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -33,14 +50,28 @@ def run_stream(
     again under the same run id, which lets ``store`` skip the writes that it had finished.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .foreachBatch(lambda batch, number: store(batch, f"{name}-{number}"))
         .trigger(**trigger)
-        .start()
     )
+    with _state_on_disk(stream.sparkSession):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start streams with their state in RocksDB and not on the heap, unless the session chose."""
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING)

@@ -1,15 +1,14 @@
 """The tables that the streams keep."""
 
-from haulcast.schemas import SNAPSHOT_COLUMNS
 from haulcast.sources.tables import RUN, TableSpec
 
 _SNAPSHOT_KEY = {"asset_id": "string", "snapshot_date": "date"}
 
-ARRIVED_SNAPSHOTS = TableSpec(
+ARRIVALS = TableSpec(
     "raw",
-    "arrived_snapshots",
-    "Every landing row that the ingest stream has received.",
-    SNAPSHOT_COLUMNS,
+    "snapshot_arrivals",
+    "The key and the checked columns of every landing row that the ingest stream has received.",
+    {**_SNAPSHOT_KEY, "asset_type": "string", "utilization_rate_pct": "decimal(5,1)"},
     partition_by=("snapshot_date", RUN),
 )
 SNAPSHOT_QUARANTINE = TableSpec(
@@ -17,15 +16,9 @@ SNAPSHOT_QUARANTINE = TableSpec(
     "snapshot_quarantine",
     "The violations among the rows that have arrived, by snapshot date.",
     {**_SNAPSHOT_KEY, "rule_violated": "string", "detail": "string"},
-    partition_by=("snapshot_date",),
-)
-
-MONITORED_READINGS = TableSpec(
-    "monitoring",
-    "monitored_readings",
-    "The monitored features of every curated row that the drift stream has received.",
     partition_by=("snapshot_date", RUN),
 )
+
 SNAPSHOT_DRIFT = TableSpec(
     "monitoring",
     "snapshot_drift",
@@ -68,12 +61,6 @@ STANDING_VERDICTS = TableSpec(
     },
 )
 
-ARRIVED_DELIVERIES = TableSpec(
-    "monitoring",
-    "arrived_deliveries",
-    "The outcome of every delivery that the warning stream has received, by the month of its week.",
-    partition_by=("month_start", RUN),
-)
 CARRIER_WEEKS = TableSpec(
     "monitoring",
     "carrier_weeks",

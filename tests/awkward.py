@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pyarrow as pa
 
+from haulcast.schemas import SNAPSHOT_KEY
 from haulcast.sources import tables
 from haulcast.sources.tables import TableSpec
 from tests.support import at, deliver, sample
@@ -30,24 +31,31 @@ ODD_VALUES = {
     "segments": [[], [None]],
 }
 
-# Per table: the columns that stay as they are, the hot column, and whether rows may be copied.
+# Per table: its hot column, and the columns that stay as they are.
 SHAPES = [
-    (tables.LANDING, ["asset_id", "snapshot_date"], "depot_location", True),
-    (tables.HISTORY, ["asset_id", "snapshot_date", "asset_type"], "days_since_last_maintenance", True),
-    (tables.QUARANTINE, ["quarantine_id"], "asset_id", False),
-    (tables.SCORES, ["asset_id", "model_version"], "predicted_probability", False),
-    (tables.MODEL_OUTPUTS, ["asset_id", "snapshot_date", "model_version", "scored_at"], "raw_score", True),
-    (tables.REVIEWS, ["review_id"], "asset_id", False),
-    (tables.DRIFT_LOG, ["check_id"], "checked_at", False),
-    (tables.DEMAND, ["posting_id", "sku_id", "center_name", "demand_date", "posted_at"], "sku_id", True),
-    (tables.SHIPMENTS, ["shipment_id", "shipped_at"], "handler_id", True),
+    (tables.LANDING, "depot_location", SNAPSHOT_KEY),
+    (tables.HISTORY, "days_since_last_maintenance", [*SNAPSHOT_KEY, "asset_type"]),
+    (tables.QUARANTINE, "asset_id", ["quarantine_id"]),
+    (tables.SCORES, "predicted_probability", ["asset_id", "model_version"]),
+    (tables.MODEL_OUTPUTS, "raw_score", [*SNAPSHOT_KEY, "model_version", "scored_at"]),
+    (tables.REVIEWS, "asset_id", ["review_id"]),
+    (tables.DRIFT_LOG, "checked_at", ["check_id"]),
+    (tables.DEMAND, "sku_id", ["posting_id", "sku_id", "center_name", "demand_date", "posted_at"]),
+    (tables.SHIPMENTS, "handler_id", ["shipment_id", "shipped_at"]),
+]
+WITH_COPIES = [
+    tables.LANDING,
+    tables.HISTORY,
+    tables.MODEL_OUTPUTS,
+    tables.DEMAND,
+    tables.SHIPMENTS,
 ]
 
 
 def write_awkward_tables(source_dir: str, folder: Path) -> str:
     """Write the awkward tables into ``folder`` and return it."""
     chance = random.Random(7)
-    for spec, untouched, hot, has_copies in SHAPES:
+    for spec, hot, untouched in SHAPES:
         table = sample(source_dir, spec)
         rows = _distinct(spec, table.to_pylist(), untouched)
         for row in rows:
@@ -58,7 +66,7 @@ def write_awkward_tables(source_dir: str, folder: Path) -> str:
             row[hot] = rows[0][hot]
         if spec is tables.DEMAND:
             _age_postings(rows)
-        if has_copies:
+        if spec in WITH_COPIES:
             rows += [rows[1]] * (len(rows) // 2) + rows[::20]
         chance.shuffle(rows)
         for part in range(3):

@@ -40,7 +40,8 @@ def is_held_out(asset_id: str) -> bool:
 
 def arrow_table(columns: Mapping[str, str] | str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """A typed table from dicts or tuples; decimals may be written as numbers or text."""
-    schema = to_arrow_schema(StructType.fromDDL(columns if isinstance(columns, str) else ddl(columns)))
+    definition = columns if isinstance(columns, str) else ddl(columns)
+    schema = to_arrow_schema(StructType.fromDDL(definition))
     decimals = [field.name for field in schema if pa.types.is_decimal(field.type)]
     records = [dict(row if isinstance(row, Mapping) else zip(schema.names, row)) for row in rows]
     for record in records:
@@ -108,7 +109,8 @@ def roc_auc(labels: pd.Series, scores: pd.Series) -> float:
     known = labels.notna()
     is_one = labels[known].astype(bool)
     ones, zeros = is_one.sum(), (~is_one).sum()
-    return (scores[known].astype(float).rank()[is_one].sum() - ones * (ones + 1) / 2) / (ones * zeros)
+    ranks = scores[known].astype(float).rank()
+    return (ranks[is_one].sum() - ones * (ones + 1) / 2) / (ones * zeros)
 
 
 @contextmanager

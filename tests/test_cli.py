@@ -26,7 +26,8 @@ def test_options_become_typed_arguments():
     arguments += ["--snapshot-date", "2026-07-01", "--cuts", '{"critical": 0.7}']
     arguments += ["--champion", '{"max_depth": 4}']
     options = cli.build_parser().parse_args(arguments)
-    assert (options.now, options.snapshot_date, options.batch_id) == (at("2026-07-01 06:00"), JULY, 3)
+    assert options.now == at("2026-07-01 06:00")
+    assert (options.snapshot_date, options.batch_id) == (JULY, 3)
     assert (options.cuts, options.champion) == (TierCuts(critical=0.7), BoostedTrees(max_depth=4))
 
 

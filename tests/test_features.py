@@ -32,7 +32,7 @@ def assert_within_one_percent_of_rank(values: pd.Series, estimates: list[float])
 
 def test_z_score_is_null_in_a_constant_or_single_cohort(spark):
     cohorts = {"spread": [1, 2, 3, None], "constant": [4, 4], "single": [7]}
-    rows = [(f"{kind}{n}", kind, v) for kind, values in cohorts.items() for n, v in enumerate(values)]
+    rows = [(f"{kind}{n}", kind, v) for kind in cohorts for n, v in enumerate(cohorts[kind])]
     assets = frame(spark, "asset_id string, kind string, faults int", rows)
     scores = tuples(with_z_score(assets, "faults", ["kind"], "z").dropna(), "faults", "z")
     assert scores == [(1, Decimal(-1)), (2, Decimal(0)), (3, Decimal(1))]

@@ -83,7 +83,9 @@ def test_the_main_model_is_300_trees_of_depth_6():
         learner_named("forest")
 
 
-@pytest.mark.parametrize("job", [jobs.train_logistic_challenger, jobs.train_svm, jobs.train_neural_net])
+@pytest.mark.parametrize(
+    "job", [jobs.train_logistic_challenger, jobs.train_svm, jobs.train_neural_net]
+)
 def test_learners_rank_and_calibrate_held_out_assets(spark, small_dir, labelled, job):
     predicted = job(spark, small_dir).toPandas()
     assert len(predicted) == labelled.held_out.sum()
@@ -101,7 +103,7 @@ def test_trees_ignore_outcomes_audit_columns_and_row_order(spark, small_dir, his
     changed_dir = deliver(tmp_path, ASSET_TYPES, sample(small_dir, ASSET_TYPES))
 
     original, again = (
-        jobs.train_boosted_trees(spark, data_dir, settings={"n_estimators": 5})
+        jobs.train_failure_model(spark, data_dir, algorithm="trees", settings={"n_estimators": 5})
         for data_dir in (small_dir, changed_dir)
     )
     assert_same_rows(again.drop(LABEL), original.drop(LABEL))
@@ -116,8 +118,8 @@ def test_a_reloaded_model_predicts_the_same_for_any_row(spark, toy_rows, learner
     assert [registry.save(model, run) for run in ("a", "a")] == [f"v1_{learner.family}"] * 2
     reloaded = registry.load(f"v1_{learner.family}")
 
-    strange = toy_rows.withColumns({"wear": F.lit(None), "kind": F.lit("new"), "unused": F.lit(1.0)})
-    rows = toy_rows.unionByName(strange)
+    unseen = {"wear": F.lit(None), "kind": F.lit("new"), "unused": F.lit(1.0)}
+    rows = toy_rows.unionByName(toy_rows.withColumns(unseen))
     assert reloaded.learner == learner
     assert_same_rows(reloaded.predict(rows), model.predict(rows))
     assert reloaded.predict(rows).where(F.col(PROBABILITY).between(0, 1)).count() == 800
@@ -133,7 +135,7 @@ def test_without_both_labels_the_model_is_constant(spark, toy_rows, kept):
 def test_cards_are_measured_stored_once_and_can_be_approved(spark, small_dir, labelled, tmp_path):
     for _ in range(2):
         cards = jobs.register_model_cards(
-            spark, small_dir, learners=[FEW_TREES, Logistic()], warehouse_dir=str(tmp_path)
+            spark, small_dir, champion=FEW_TREES, warehouse_dir=str(tmp_path)
         ).toPandas()
     held_out = labelled[labelled.held_out]
     assert sorted(cards.model_version) == ["v1_logistic", "v1_trees"]
@@ -141,10 +143,12 @@ def test_cards_are_measured_stored_once_and_can_be_approved(spark, small_dir, la
     assert set(cards.held_out_rows) == {len(held_out)}
     assert set(cards.held_out_failures) == {held_out[LABEL].sum()}
 
-    predicted = jobs.train_logistic_challenger(spark, small_dir, warehouse_dir=str(tmp_path)).toPandas()
+    challenger = jobs.train_logistic_challenger(spark, small_dir, warehouse_dir=str(tmp_path))
+    predicted = challenger.toPandas()
+    is_right = (predicted[PROBABILITY] > 0.5) == predicted[LABEL]
     card = cards.set_index("model_version").loc["v1_logistic"]
     assert card.roc_auc == pytest.approx(roc_auc(predicted[LABEL], predicted[PROBABILITY]))
-    assert card.accuracy == pytest.approx(((predicted[PROBABILITY] > 0.5) == predicted[LABEL]).mean())
+    assert card.accuracy == pytest.approx(is_right.mean())
 
     stored = Warehouse(spark, str(tmp_path)).table(MODEL_CARDS).read().toPandas()
     assert len(stored) == stored.model_id.nunique() == 2
@@ -189,7 +193,8 @@ def test_feedback_corrects_training_labels_only(spark, small_dir, labelled, tmp_
 
 
 def test_feature_versions_give_different_good_models(spark, small_dir, tmp_path):
-    compared = jobs.compare_feature_versions(spark, small_dir, warehouse_dir=str(tmp_path)).toPandas()
+    result = jobs.compare_feature_versions(spark, small_dir, warehouse_dir=str(tmp_path))
+    compared = result.toPandas()
     assert not compared.probability_v1.equals(compared.probability_v2)
     registry = ModelRegistry(Warehouse(spark, str(tmp_path)))
     for version in (V1, V2):
@@ -238,7 +243,8 @@ def test_top_feature_is_right_and_the_only_change(spark, small_dir, history, new
     explained = tuples(top_contributing_feature(spark, small_dir, warehouse_dir=str(tmp_path)))
     assert len(explained) == len(current)
     for (_, name, amount, _), amounts in zip(explained, standardize(current) * weights[:-1]):
-        assert [amount, amounts[MEASURES.index(name)]] == pytest.approx([max(amounts)] * 2, abs=5e-3)
+        assert amount == pytest.approx(max(amounts), abs=5e-3)
+        assert amount == pytest.approx(amounts[MEASURES.index(name)], abs=5e-3)
 
     names = {asset_id: name for asset_id, name, _, has_score in explained if has_score}
     scores = tuples(sample(small_dir, SCORES))

@@ -75,21 +75,25 @@ def test_predictions_use_only_what_is_known_at_dispatch(spark, small_dir, tmp_pa
 
 
 def test_without_history_the_promise_is_the_forecast(spark, tmp_path):
-    sent = {"shipped_at": at("2026-07-02 00:00")}
-    rows = [{"shipment_id": 1, "promised_at": at("2026-07-02 10:00"), **sent}, {"shipment_id": 2, **sent}]
+    rows = [
+        {"shipment_id": 1, "shipped_at": at("2026-07-02"), "promised_at": at("2026-07-02 10:00")},
+        {"shipment_id": 2, "shipped_at": at("2026-07-02")},
+    ]
     bands = jobs.transit_quantile_forecast(spark, deliver(tmp_path, SHIPMENTS, rows))
     assert_same_rows(bands, [(1, None, 10.0, 10.0, 10.0), (2, None, 0.0, 0.0, 0.0)])
 
 
 def test_fastest_routes_equal_floyd_warshall(spark, small_dir):
     minutes = defaultdict(list)
-    for row in {row["shipment_id"]: row for row in sample(small_dir, SHIPMENTS).to_pylist()}.values():
+    by_id = {row["shipment_id"]: row for row in sample(small_dir, SHIPMENTS).to_pylist()}
+    for row in by_id.values():
         for leg in row["segments"] or []:
             link = (leg["from_hub"], leg["to_hub"])
             if None not in link and (leg["travel_minutes"] or 0) > 0:
                 minutes[link].append(leg["travel_minutes"])
     best = {
-        link: (sorted(times)[math.ceil(9 * len(times) / 10) - 1], 1) for link, times in minutes.items()
+        link: (sorted(times)[math.ceil(9 * len(times) / 10) - 1], 1)
+        for link, times in minutes.items()
     }
     for via, start, end in product({hub for link in minutes for hub in link}, repeat=3):
         if (start, via) in best and (via, end) in best:

@@ -27,7 +27,7 @@ def warehouse(spark, tmp_path):
 def run_roughly(spark, small_dir, tmp_path, warehouse, monkeypatch):
     """Run a stream on shuffled thirds of its table, with a stop and a replay in the second."""
 
-    def run(job, streamed, *static):
+    def run(job, streamed, *static, **options):
         for spec in static:
             deliver(tmp_path, spec, sample(small_dir, spec))
         rows = sample(small_dir, streamed)
@@ -37,17 +37,17 @@ def run_roughly(spark, small_dir, tmp_path, warehouse, monkeypatch):
 
         run_stream, batches = jobs.run_stream, count(1)
 
-        def stop_after_storing_twice(stream, target, name, store, *rest, **options):
+        def stop_in_the_second_batch(stream, target, name, store, *rest, **mode):
             def store_then_stop(batch, run_id):
                 store(batch, run_id)
                 if next(batches) == 2:
                     raise InterruptedError("stopped for the test")
 
-            run_stream(stream, target, name, store_then_stop, *rest, **options)
+            run_stream(stream, target, name, store_then_stop, *rest, **mode)
 
-        options = {"warehouse_dir": warehouse.root, "pace": Pace(files_per_batch=1)}
+        options.update(warehouse_dir=warehouse.root, pace=Pace(files_per_batch=1))
         with monkeypatch.context() as patch:
-            patch.setattr(jobs, "run_stream", stop_after_storing_twice)
+            patch.setattr(jobs, "run_stream", stop_in_the_second_batch)
             with pytest.raises(StreamingQueryException, match="stopped for the test"):
                 job(spark, str(tmp_path), **options)
         deliver(tmp_path, streamed, rows.take(order[2::3]))
@@ -69,6 +69,12 @@ def test_the_stored_table_equals_the_batch_result(small_dir, run_roughly, job, i
     assert_same_rows(run_roughly(job, *inputs), run_sql(small_dir, oracle_for(job)))
 
 
+def test_a_copy_horizon_drops_copies_but_no_old_rows(small_dir, run_roughly):
+    job = jobs.stream_carrier_warnings
+    weeks = run_roughly(job, tables.SHIPMENTS, copy_horizon="1 day")
+    assert_same_rows(weeks, run_sql(small_dir, oracle_for(job)))
+
+
 def test_ingest_keeps_history_and_quarantine_in_step(small_dir, run_roughly, warehouse):
     job = jobs.stream_ingest_snapshots
     verdicts = run_roughly(job, tables.LANDING, tables.ASSET_TYPES)
@@ -112,6 +118,6 @@ def test_each_critical_asset_is_alerted_once(spark, small_dir, run_roughly, ware
         GROUP BY ALL
         """,
     )
-    assert tuples(scored, *SNAPSHOT_KEY, "scored_rows") == tuples(valid, *SNAPSHOT_KEY, "scored_rows")
+    assert_same_rows(scored.select(*SNAPSHOT_KEY, "scored_rows"), valid.drop_columns(LABEL))
     outcomes = scored.toPandas().merge(valid.to_pandas())
     assert roc_auc(outcomes[LABEL], outcomes.predicted_probability) > 0.75

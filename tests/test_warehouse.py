@@ -55,7 +55,7 @@ def test_a_table_can_be_rebuilt_from_itself_while_it_is_read(spark, warehouse):
 def test_only_the_given_partitions_are_replaced(spark, warehouse):
     table = warehouse.table(DATED)
     table.replace(dated(spark, (1, JUNE), (2, JULY), (3, AUGUST)))
-    table.replace_partitions(dated(spark, (20, JULY)), periods=[AUGUST])
+    table.replace_periods(dated(spark, (20, JULY)), periods=[AUGUST])
     assert tuples(table.read()) == [(1, JUNE), (20, JULY)]
 
 
@@ -63,17 +63,18 @@ def test_a_date_filter_prunes_partitions(spark, warehouse, capsys):
     table = warehouse.table(DATED)
     table.replace(dated(spark, (1, JUNE), (2, JULY)))
     table.read().where(F.col("day") == JULY).explain("formatted")
-    [pruning] = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
+    plan = capsys.readouterr().out
+    [pruning] = [line for line in plan.splitlines() if "PartitionFilters" in line]
     assert "2026-07-01" in pruning
 
 
 def test_new_columns_extend_the_table_but_types_are_fixed(spark, warehouse):
     table = warehouse.table(DATED)
     table.replace(dated(spark, (1, JUNE)))
-    table.replace_partitions(dated(spark, (2, JULY)).withColumn("note", F.lit("new")))
+    table.replace_periods(dated(spark, (2, JULY)).withColumn("note", F.lit("new")))
     assert tuples(table.read(), "n", "note") == [(1, None), (2, "new")]
     with pytest.raises(TypeError):
-        table.replace_partitions(dated(spark, (3, AUGUST)).withColumn("n", F.lit("three")))
+        table.replace_periods(dated(spark, (3, AUGUST)).withColumn("n", F.lit("three")))
 
 
 def test_appends_are_numbered_and_happen_once(spark, warehouse):
@@ -86,6 +87,16 @@ def test_appends_are_numbered_and_happen_once(spark, warehouse):
     assert tuples(table.read_run("second"), "n") == [(1,), (2,), (3,)]
 
 
+def test_a_withdrawal_rewrites_only_the_partitions_it_hits(spark, warehouse):
+    table = warehouse.table(TableSpec("lab", "days", "Numbers by day.", partition_by=("day", RUN)))
+    table.append(dated(spark, (1, JUNE), (2, JUNE), (1, JULY)), "first")
+    table.append(dated(spark, (3, JUNE)), "second")
+    table.withdraw(dated(spark, (1, JUNE), (9, JULY)), [JUNE, JULY])
+    assert tuples(table.read()) == [(1, JULY), (2, JUNE), (3, JUNE)]
+    [superseded] = table.superseded_folders()
+    assert superseded.endswith("day=2026-06-01/run_id=first")
+
+
 def test_a_journal_number_is_taken_once(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     for number in range(1, 12):
@@ -115,12 +126,12 @@ def test_published_tables_follow_later_writes(spark, warehouse):
     assert tuples(spark.table("lab.dated")) == [(1, JUNE), (2, JULY)]
 
     plain.replace(numbers(spark, 5))
-    by_day.replace_partitions(dated(spark, (20, JULY), (30, AUGUST)), periods=[JUNE])
+    by_day.replace_periods(dated(spark, (20, JULY), (30, AUGUST)), periods=[JUNE])
     assert tuples(spark.table("lab.plain")) == [(5,)]
     assert tuples(spark.table("lab.dated")) == [(20, JULY), (30, AUGUST)]
     assert spark.catalog.getTable("lab.plain").description == PLAIN.description
 
-    by_day.replace_partitions(dated(spark, (1, JUNE)).withColumn("note", F.lit("new")))
+    by_day.replace_periods(dated(spark, (1, JUNE)).withColumn("note", F.lit("new")))
     assert tuples(spark.table("lab.dated"), "n", "note") == [(1, "new"), (20, None), (30, None)]
 
 
