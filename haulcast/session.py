@@ -54,7 +54,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def unique_name() -> str:
     """A name for a new folder that no other run uses."""
-    return uuid.uuid4().hex[:16]
+    # The letter matters. Spark tries to read partition folder names as numbers, and takes minutes
+    # over hex digits that happen to spell one with a huge exponent, such as 123456e123456789.
+    return f"x{uuid.uuid4().hex[:16]}"
 
 
 def side_by_side[Item, Result](

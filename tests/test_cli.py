@@ -9,7 +9,7 @@ from haulcast import cli
 from haulcast.functions.risk import TierCuts
 from haulcast.models.learners import BoostedTrees
 from haulcast.reports.jobs import sample_scores
-from haulcast.session import CHECKPOINT_SETTING, shared_folder
+from haulcast.session import CHECKPOINT_SETTING, shared_folder, unique_name
 from tests.support import JULY, assert_same_rows, at
 
 
@@ -52,3 +52,7 @@ def test_a_cluster_uses_the_folder_that_it_names():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster_session({}, []))
+
+
+def test_folder_names_never_spell_a_number():
+    assert not any(unique_name()[0].isdigit() for _ in range(100))

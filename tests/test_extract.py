@@ -85,16 +85,17 @@ def plainly_read_files(data_dir: str) -> dict[str, dict[int, tuple | None]]:
 
 
 def parse(spark, lines):
-    numbered = frame(spark, "line_no int, line_text string", enumerate(lines))
-    return [row[1:] for row in tuples(LAYOUT.parse(numbered))]
+    return LAYOUT.parse(frame(spark, "line_no int, line_text string", enumerate(lines)))
 
 
 def test_good_lines_are_typed(spark):
-    assert parse(spark, GOOD_LINES) == [(*values, None) for values in GOOD_LINES.values()]
+    expected = [(number, *values, None) for number, values in enumerate(GOOD_LINES.values())]
+    assert tuples(parse(spark, GOOD_LINES)) == expected
 
 
 def test_bad_lines_name_their_problem(spark):
-    assert [row[-1] for row in parse(spark, BAD_LINES)] == list(BAD_LINES.values())
+    found = tuples(parse(spark, BAD_LINES), "line_no", "problem")
+    assert found == list(enumerate(BAD_LINES.values()))
 
 
 def test_report_and_bad_lines_equal_a_plain_reader(spark, small_dir):
