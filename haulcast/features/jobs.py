@@ -1,18 +1,15 @@
 """Jobs that build feature tables and split the curated history."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from haulcast.features import splits
-from haulcast.features.engineering import V1, V2, FeatureVersion, with_approximate_quintile
+from haulcast.features.engineering import V1, V2, with_approximate_quintile
 from haulcast.features.numeric_input import fill_with_means, with_category_codes
-from haulcast.functions.hashing import seeded_uniform
-from haulcast.operators.constraints import require_key
+from haulcast.features.store import rebuild_features
 from haulcast.schemas import CATEGORIES, LABEL, MEASURES, SNAPSHOT_KEY
-from haulcast.sources.inputs import read_history, read_table
-from haulcast.sources.tables import ASSET_TYPES
+from haulcast.sources.inputs import read_history
 from haulcast.sources.warehouse import Warehouse
 
 
@@ -20,17 +17,15 @@ def build_feature_table(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild feature version 1: flags, ratios, cohort z-score, maintenance quintile and split."""
-    features = V1.build(read_history(spark, data_dir), read_table(spark, data_dir, ASSET_TYPES))
-    return _store(Warehouse(spark, warehouse_dir), V1, features)
+    return rebuild_features(Warehouse(spark, warehouse_dir), data_dir, V1)
 
 
 def build_feature_table_v2(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Rebuild feature version 2: lifetime cost ratio, z-score by class, age quintile by type."""
-    features = V2.build(read_history(spark, data_dir), read_table(spark, data_dir, ASSET_TYPES))
-    added = features.select(*SNAPSHOT_KEY, "asset_class", *V2.engineered)
-    return _store(Warehouse(spark, warehouse_dir), V2, added)
+    columns = [*SNAPSHOT_KEY, "asset_class", *V2.engineered]
+    return rebuild_features(Warehouse(spark, warehouse_dir), data_dir, V2, *columns)
 
 
 def approx_recency_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +53,10 @@ def temporal_split(
 
 
 def random_holdout(
-    spark: SparkSession, data_dir: str, *, test_share: float = 0.15, seed: int = 42
+    spark: SparkSession, data_dir: str, *, test_share: float = 0.15, seed: int = splits.DEFAULT_SEED
 ) -> DataFrame:
     """Mark a random test sample of the curated rows that the same seed always repeats."""
-    is_test = (seeded_uniform(seed, *SNAPSHOT_KEY) < test_share).alias("is_test")
+    is_test = splits.is_drawn_for_test(test_share, seed).alias("is_test")
     return read_history(spark, data_dir).select(*SNAPSHOT_KEY, "asset_type", LABEL, is_test)
 
 
@@ -74,9 +69,3 @@ def prepare_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = with_category_codes(filled, training, CATEGORIES, SNAPSHOT_KEY)
     codes = [f"{name}_code" for name in CATEGORIES]
     return coded.select(*SNAPSHOT_KEY, LABEL, "held_out", *MEASURES, *codes)
-
-
-def _store(warehouse: Warehouse, version: FeatureVersion, features: DataFrame) -> DataFrame:
-    table = warehouse.table(version.table)
-    table.replace(features, check=partial(require_key, key=SNAPSHOT_KEY))
-    return table.read()

@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulcast.functions.arithmetic import share
-from haulcast.functions.hashing import md5_int32
-from haulcast.schemas import LABEL, LABEL_HORIZON_DAYS
+from haulcast.functions.hashing import md5_int32, seeded_uniform
+from haulcast.schemas import LABEL, LABEL_HORIZON_DAYS, SNAPSHOT_KEY
 
 TRAIN, VALIDATION, TEST, GAP = "train", "validation", "test", "gap"
 
 # Of 100 hash buckets, the first that belongs to validation and the first that belongs to test.
 VALIDATION_FROM, TEST_FROM = 70, 85
 
+DEFAULT_SEED = 42
+
 
 def is_labelled(label: str = LABEL) -> Column:
     """Whether the row's outcome is known."""
@@ -36,6 +38,11 @@ def is_held_out() -> Column:
     return hash_split() != TRAIN
 
 
+def is_drawn_for_test(test_share: float, seed: int = DEFAULT_SEED) -> Column:
+    """A random draw per asset and snapshot that the same seed always repeats."""
+    return seeded_uniform(seed, *SNAPSHOT_KEY) < test_share
+
+
 def training_rows(features: DataFrame) -> DataFrame:
     """The feature rows of the training split, labelled or not."""
     return features.where(F.col("data_split") == TRAIN)

@@ -31,7 +31,7 @@ def import_csv_files(
 ) -> DataFrame:
     """Store the numbered lines of the ``*.csv`` files in ``data_dir`` as the extract to load."""
     table = Warehouse(spark, warehouse_dir).table(EXTRACT_LINES)
-    table.replace(read_lines(spark, f"{data_dir}/*.csv"))
+    table.replace(read_lines(spark, data_dir))
     return table.read()
 
 

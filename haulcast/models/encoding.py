@@ -45,18 +45,10 @@ class Encoder:
     @classmethod
     def learn(cls, training: DataFrame, inputs: Inputs) -> "Encoder":
         """Measure the training rows. One row per number and per level comes back from Spark."""
-        readings = ", ".join(f"double({name})" for name in (inputs.label, *inputs.numbers))
-        measured = (
-            training.selectExpr(f"posexplode(array({readings})) AS (place, x)")
-            .groupBy("place")
-            .agg(F.count("*"), F.avg("x"), F.expr("if(min(x) < max(x), stddev(x), 0)"))
-        )
-        rows, scales = 0, [[0.0, 0.0]] * (1 + len(inputs.numbers))
-        for place, rows, mean, deviation in measured.collect():
-            scales[place] = [_repeatable(mean), _repeatable(deviation)]
-        (mean_label, _), *of_numbers = scales
+        rows, scales = _scales(training, [inputs.label, *inputs.numbers])
+        mean_label, _ = scales.pop(inputs.label)
         levels = _frequent_levels(training, inputs, rows) if inputs.categories else {}
-        return cls(rows, mean_label, dict(zip(inputs.numbers, of_numbers)), levels, inputs.clip)
+        return cls(rows, mean_label, scales, levels, inputs.clip)
 
     def standardized(self) -> dict[str, str]:
         """SQL for each number's distance from its mean in standard deviations; 0 if unknown."""
@@ -84,6 +76,26 @@ class Encoder:
         return array_to_vector(F.expr(f"array({', '.join(self.components(one_hot))})"))
 
 
+def _scales(training: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, Sequence[float]]]:
+    """The number of rows, and each column's mean and deviation; 0 where these are undefined."""
+    values = ", ".join(f"double({name})" for name in columns)
+    measured = (
+        training.selectExpr(f"posexplode(array({values})) AS (place, value)")
+        .groupBy("place")
+        .agg(
+            F.count("*").alias("rows"),
+            F.avg("value").alias("mean"),
+            # Rounding leaves a constant column a tiny deviation, so constancy is tested apart.
+            F.when(F.min("value") < F.max("value"), F.stddev("value")).alias("deviation"),
+        )
+        .collect()
+    )
+    scales = dict.fromkeys(columns, (0.0, 0.0))
+    for row in measured:
+        scales[columns[row.place]] = (_repeatable(row.mean), _repeatable(row.deviation))
+    return (measured[0].rows if measured else 0), scales
+
+
 def _frequent_levels(training: DataFrame, inputs: Inputs, rows: int) -> dict[str, dict[str, float]]:
     frequent = (
         training.unpivot([inputs.label], list(inputs.categories), "category", "level")

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from haulcast.features.engineering import FLAGS, RATIOS, V1, FeatureVersion
 from haulcast.features.splits import hash_split, training_rows
+from haulcast.features.store import compute_features, stored_features
 from haulcast.models.encoding import Inputs
 from haulcast.models.learners import Learner
 from haulcast.models.registry import TrainingRun
 from haulcast.schemas import CATEGORIES, LABEL, MEASURES, SNAPSHOT_KEY
 from haulcast.session import checkpoint
-from haulcast.sources.inputs import read_history, read_table
-from haulcast.sources.tables import ASSET_TYPES
 
 
 def inputs_of(version: FeatureVersion) -> Inputs:
@@ -31,14 +30,17 @@ SINGLE_ROW_INPUTS = Inputs(
 
 
 def read_features(spark: SparkSession, data_dir: str, version: FeatureVersion = V1) -> DataFrame:
-    """Key, label, ``data_split`` and model inputs of the whole history, computed once.
+    """Key, label, ``data_split`` and model inputs of the whole history.
 
+    They come from the stored feature table if that is current, and are otherwise computed once.
     Unlabelled rows are included: cohort features must not depend on which labels are known.
     """
     inputs = inputs_of(version)
-    built = version.build(read_history(spark, data_dir), read_table(spark, data_dir, ASSET_TYPES))
-    columns = built.selectExpr(*inputs.key, inputs.label, *inputs.numbers, *inputs.categories)
-    return checkpoint(columns.withColumn("data_split", hash_split()))
+    columns = [*inputs.key, inputs.label, *inputs.numbers, *inputs.categories]
+    rows = stored_features(spark, data_dir, version)
+    if rows is None or not set(columns) <= set(rows.columns):
+        rows = checkpoint(compute_features(spark, data_dir, version).selectExpr(*columns))
+    return rows.selectExpr(*columns).withColumn("data_split", hash_split())
 
 
 def training_through(features: DataFrame, last: date | None, learner: Learner) -> TrainingRun:

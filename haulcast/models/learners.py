@@ -75,7 +75,7 @@ class Logistic:
     one_hot: ClassVar[bool] = True
 
     l2_penalty: float = 1.0
-    max_iterations: int = 50
+    max_iterations: int = 20
     tolerance: float = 1e-4
 
     def fit(self, examples: Examples) -> PipelineModel:
@@ -99,7 +99,7 @@ class SupportVectors:
     one_hot: ClassVar[bool] = True
 
     regularization: float = 0.01
-    max_iterations: int = 25
+    max_iterations: int = 15
 
     def fit(self, examples: Examples) -> PipelineModel:
         """Separate equally weighted labels, then calibrate on the rows at their true frequency."""

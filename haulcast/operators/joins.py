@@ -46,8 +46,9 @@ class Lookup:
         return cls(computed, _size_in_bytes(computed) <= int(limit))
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "Lookup":
-        """A filtered or renamed part of this lookup, which needs no new measurement."""
-        return Lookup(narrow(self.rows), self.fits_broadcast)
+        """A filtered part of this lookup. It is measured only if the whole is too large."""
+        part = narrow(self.rows)
+        return Lookup(part, fits_broadcast=True) if self.fits_broadcast else Lookup.of(part)
 
     def join_to(
         self, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"

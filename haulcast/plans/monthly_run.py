@@ -7,13 +7,14 @@ started again therefore skips what is stored and goes on with the first stage th
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from haulcast.clock import run_id
 from haulcast.features.engineering import V1
 from haulcast.features.splits import held_out_rows, training_rows
+from haulcast.features.store import require_snapshot_key
 from haulcast.functions.risk import TierCuts
 from haulcast.ingest.curation import without_quarantined, write_snapshots
 from haulcast.ingest.extract import land_extract
@@ -24,7 +25,6 @@ from haulcast.models.registry import ModelRegistry, TrainingRun
 from haulcast.models.training import Classifier
 from haulcast.monitoring import drift
 from haulcast.monitoring.distribution import log_distribution
-from haulcast.operators.constraints import require_key
 from haulcast.operators.merge import one_per_key
 from haulcast.quality.rules import log_violations, violations
 from haulcast.reports import views
@@ -104,11 +104,10 @@ class MonthlyRun:
         table = self.warehouse.table(V1.table)
         if not table.has_run(self.run):
             rows = V1.build(self._snapshot(tables.HISTORY), self._delivered(tables.ASSET_TYPES))
-            has_key = partial(require_key, key=SNAPSHOT_KEY)
-            table.replace_periods(rows, [self.snapshot_date], self.run, has_key)
+            table.replace_periods(rows, [self.snapshot_date], self.run, require_snapshot_key)
 
     def train(self) -> None:
-        """Fit and save both models, and record their cards."""
+        """Fit both models on the feature snapshots so far, save them and record their cards."""
         held_out = held_out_rows(self._snapshot(V1.table))
         record_cards(self.warehouse, self._models, held_out, self.now)
 
@@ -145,7 +144,8 @@ class MonthlyRun:
 
     @cached_property
     def _models(self) -> dict[str, Classifier]:
-        training = training_rows(self._snapshot(V1.table))
+        stored = self.warehouse.table(V1.table).read()
+        training = training_rows(stored).where(stored.snapshot_date <= self.snapshot_date)
         learners = (self.champion, self.challenger)
         runs = [TrainingRun(self.run, training, FLEET_INPUTS, learner) for learner in learners]
         return ModelRegistry(self.warehouse).train_once(runs)

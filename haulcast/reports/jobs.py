@@ -77,8 +77,8 @@ def publish_report_layers(
 ) -> DataFrame:
     """Store the tables by layer, publish them and the report views, and count what readers get.
 
-    This is also how a warehouse takes over the tables of an earlier system. Afterwards readers
-    query ``curated.fleet_health``, ``bi.vw_asset_risk_overview`` and so on by name.
+    This is also how a warehouse takes over the tables of an earlier system; its own tables are
+    published where they lie. Readers then query ``curated.fleet_health`` and so on by name.
     """
     warehouse = Warehouse(spark, warehouse_dir)
 
@@ -87,7 +87,9 @@ def publish_report_layers(
         rows = read_history(spark, data_dir) if is_history else read_table(spark, data_dir, spec)
         warehouse.table(spec).replace(rows)
 
-    side_by_side(spark, store, PUBLISHED_TABLES)
+    in_place = Warehouse(spark, data_dir).root == warehouse.root
+    held = [spec for spec in PUBLISHED_TABLES if in_place and warehouse.table(spec).exists()]
+    side_by_side(spark, store, [spec for spec in PUBLISHED_TABLES if spec not in held])
     view_names = views.publish(warehouse, PUBLISHED_TABLES)
 
     objects = [(spec.layer, spec.name, "table") for spec in PUBLISHED_TABLES]

@@ -1,8 +1,4 @@
-"""Publishing tables and views in the Spark catalog, one database per layer.
-
-``locations`` map a partition path, such as ``snapshot_date=2026-05-01``, to the folder that holds
-it. A table without partitions has one location, under the empty path. No data is ever moved.
-"""
+"""Publishing tables and views in the Spark catalog, one database per layer. No data is moved."""
 
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -16,14 +12,12 @@ from haulcast.sources.tables import TableSpec
 _REVISION = "haulcast.revision"
 
 
-def create_layer(spark: SparkSession, name: str, location: str) -> None:
-    """Create the database that is to hold the object ``name``, unless it exists."""
-    database = name.partition(".")[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(location)}")
-
-
 class Layout(NamedTuple):
-    """What a catalog entry shows. ``revision`` tells it from any other state of any table."""
+    """What a catalog entry shows. ``revision`` tells it from any other state of any table.
+
+    ``locations`` maps a partition path, such as ``snapshot_date=2026-05-01``, to its folder. A
+    table without partitions has one location, under the empty path.
+    """
 
     home: str
     revision: str
@@ -31,6 +25,12 @@ class Layout(NamedTuple):
     locations: Mapping[str, str]
 
 
+def create_layer(spark: SparkSession, name: str, location: str) -> None:
+    """Create the database that is to hold the object ``name``, unless it exists."""
+    database = name.partition(".")[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(location)}")
+
+
 def register_table(
     spark: SparkSession, name: str, spec: TableSpec, layout: Layout, before: Layout | None = None
 ) -> None:

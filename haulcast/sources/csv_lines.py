@@ -38,9 +38,9 @@ _SPELLING = {
 }
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as ``(file_name, line_no, line_text)``. Large files are read in parallel."""
-    lines = spark.read.text(path).select(
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's CSV files as ``(file_name, line_no, line_text)``; large ones are split."""
+    lines = spark.read.text(folder, pathGlobFilter="*.csv").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place_in_block"),

@@ -54,6 +54,7 @@ class _State:
     folders: list[str] = field(default_factory=list)
     runs: list[str] = field(default_factory=list)
     published_as: str | None = None
+    built_from: str | None = None
 
 
 class Table:
@@ -72,6 +73,14 @@ class Table:
         """Whether the table has ever been written."""
         return self._journal.last_number() > 0
 
+    def revision(self) -> str:
+        """A name for the table's present state, which changes with every write."""
+        return self._layout(self._state()).revision
+
+    def built_from(self) -> str | None:
+        """The sources that the last write named, if it replaced the whole table."""
+        return self._state().built_from
+
     def has_run(self, run: str) -> bool:
         """Whether this run has written to the table."""
         return run in self._state().runs
@@ -92,12 +101,18 @@ class Table:
         """The rows that all other runs appended."""
         return self._read(lambda folder: not _is_of(folder, run))
 
-    def replace(self, rows: DataFrame, run: str | None = None, check: Check | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        run: str | None = None,
+        check: Check | None = None,
+        built_from: str | None = None,
+    ) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
         state = self._state()
         if run not in state.runs:
             rows = self._stamped(rows, run)
-            self._commit(state, dict(rows.dtypes), self._write(rows, check), run)
+            self._commit(state, dict(rows.dtypes), self._write(rows, check), run, built_from)
 
     def replace_periods(
         self,
@@ -139,7 +154,7 @@ class Table:
         if rewritten := [each for each in searched if _partition(each) in hit]:
             remaining = self._scan(rewritten, state.columns).join(keys, keys.columns, "left_anti")
             kept = [each for each in state.folders if _partition(each) not in hit]
-            self._commit(state, state.columns, kept + self._write(remaining), run=None)
+            self._commit(state, state.columns, kept + self._write(remaining))
 
     def publish(self, name: str) -> None:
         """Register the table in the Spark catalog, where it follows every later write."""
@@ -193,10 +208,15 @@ class Table:
         return written
 
     def _commit(
-        self, before: _State, columns: dict[str, str], folders: list[str], run: str | None
+        self,
+        before: _State,
+        columns: dict[str, str],
+        folders: list[str],
+        run: str | None = None,
+        built_from: str | None = None,
     ) -> None:
         runs = [*before.runs, run] if run else before.runs
-        after = _State(before.version + 1, columns, folders, runs, before.published_as)
+        after = _State(before.version + 1, columns, folders, runs, before.published_as, built_from)
         self._journal.write(after.version, asdict(after))
         if name := after.published_as:
             shown, wanted = self._layout(before), self._layout(after)

@@ -52,8 +52,10 @@ def stream_ingest_snapshots(
         arrivals.append(batch.select(*kept.ARRIVALS.columns), run)
         dates, arrived = arrivals.periods_of(run), arrivals.read_run(run)
         new_rows = arrived.groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias("new_rows"))
-        all_verdicts = key_verdicts(arrivals.read(dates), asset_types)
-        verdicts = checkpoint(all_verdicts.join(new_rows, SNAPSHOT_KEY))
+        judged = key_verdicts(arrivals.read(dates), asset_types)
+        # For a small batch Spark moves the semi join to the scan, so other keys are not shuffled.
+        of_batch = judged.join(new_rows, SNAPSHOT_KEY, "left_semi")
+        verdicts = checkpoint(of_batch.join(new_rows, SNAPSHOT_KEY))
 
         now_repeated = verdicts.where("landed_rows > 1 AND landed_rows - new_rows <= 1")
         found = row_violations(arrived, asset_types).unionByName(as_duplicates(now_repeated))

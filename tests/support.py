@@ -1,9 +1,10 @@
 """Building small tables and comparing results."""
 
 import hashlib
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -104,6 +105,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert len(left) == len(right) and all(map(_is_same, left, right)), f"{left} != {right}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain("formatted")`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def roc_auc(labels: pd.Series, scores: pd.Series) -> float:
     """The area under the ROC curve over the rows that have a label."""
     known = labels.notna()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from haulcast.clock import DEFAULT_NOW
 from haulcast.features.engineering import V1, V2
+from haulcast.features.jobs import random_holdout
 from haulcast.models import training_jobs as jobs
 from haulcast.models.encoding import Inputs
 from haulcast.models.learners import BoostedTrees, Logistic, learner_named
@@ -94,6 +95,12 @@ def test_learners_rank_and_calibrate_held_out_assets(spark, small_dir, labelled,
     assert predicted[PROBABILITY].mean() == pytest.approx(predicted[LABEL].mean(), abs=0.03)
 
 
+def test_a_random_test_share_replaces_the_stored_split(spark, tiny_dir):
+    predicted = jobs.train_failure_model(spark, tiny_dir, algorithm="logistic", test_share=0.3)
+    drawn = random_holdout(spark, tiny_dir, test_share=0.3).where(f"is_test AND {LABEL} IN (0, 1)")
+    assert tuples(predicted, *SNAPSHOT_KEY) == tuples(drawn, *SNAPSHOT_KEY)
+
+
 def test_trees_ignore_outcomes_audit_columns_and_row_order(spark, small_dir, history, tmp_path):
     changed = history.assign(days_to_next_failure_or_censor=None, load_batch_id=7)
     changed.loc[changed.held_out, LABEL] = 1 - changed[LABEL]

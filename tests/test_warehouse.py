@@ -13,7 +13,7 @@ from haulcast.sources.files import Journal
 from haulcast.sources.inputs import read_table
 from haulcast.sources.tables import HISTORY, RUN, TableSpec
 from haulcast.sources.warehouse import Warehouse
-from tests.support import AUGUST, JULY, JUNE, asset, frame, tuples
+from tests.support import AUGUST, JULY, JUNE, asset, frame, plan_of, tuples
 
 PLAIN = TableSpec("lab", "plain", "Anyone's numbers.", {"n": "bigint"})
 DATED = TableSpec("lab", "dated", "Numbers by day.", partition_by=("day",))
@@ -59,11 +59,10 @@ def test_only_the_given_partitions_are_replaced(spark, warehouse):
     assert tuples(table.read()) == [(1, JUNE), (20, JULY)]
 
 
-def test_a_date_filter_prunes_partitions(spark, warehouse, capsys):
+def test_a_date_filter_prunes_partitions(spark, warehouse):
     table = warehouse.table(DATED)
     table.replace(dated(spark, (1, JUNE), (2, JULY)))
-    table.read().where(F.col("day") == JULY).explain("formatted")
-    plan = capsys.readouterr().out
+    plan = plan_of(table.read().where(F.col("day") == JULY))
     [pruning] = [line for line in plan.splitlines() if "PartitionFilters" in line]
     assert "2026-07-01" in pruning
 
