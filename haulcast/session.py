@@ -20,6 +20,20 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine the fixed cost of each Spark job outweighs the data. These settings lower it.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.broadcast.blockSize": "256k",
+    "spark.buffer.pageSize": "2m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     app_name: str = "haulcast", settings: Mapping[str, str] | None = None

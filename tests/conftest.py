@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from haulcast.operators.joins import BROADCAST_LIMIT_SETTING
-from haulcast.session import build_session
+from haulcast.session import SINGLE_MACHINE_SETTINGS, build_session
 from tests.support import session_settings
 
 
@@ -17,12 +17,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "haulcast tests",
         {
+            **SINGLE_MACHINE_SETTINGS,
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
