@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulcast.clock import DEFAULT_NOW, run_id
 from haulcast.reports.jobs import asset_risk_overview
 from haulcast.reviews import feedback
-from haulcast.sources.inputs import read_history, read_table
+from haulcast.sources.inputs import read_delivered, read_history, read_table
 from haulcast.sources.tables import HISTORY, REVIEWS
 from haulcast.sources.warehouse import Warehouse
 
@@ -25,7 +25,7 @@ def capture_reviews(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     accepted, refused = feedback.split_by_known_asset(
-        read_table(spark, data_dir, REVIEWS), read_table(spark, data_dir, HISTORY)
+        read_delivered(spark, data_dir, REVIEWS), read_table(spark, data_dir, HISTORY)
     )
     for spec, rows in ((feedback.REFUSED_REVIEWS, refused), (REVIEWS, accepted)):
         log = warehouse.table(spec)

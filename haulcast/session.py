@@ -4,10 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -27,7 +31,6 @@ SINGLE_MACHINE_SETTINGS = {
     ),
     "spark.broadcast.blockSize": "256k",
     "spark.buffer.pageSize": "2m",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.sql.ui.explainMode": "simple",
@@ -73,7 +76,7 @@ def unique_name() -> str:
     return f"x{uuid.uuid4().hex[:16]}"
 
 
-def side_by_side[Item, Result](
+def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:
     """Submit independent Spark work concurrently and return the results in order.

@@ -19,13 +19,18 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     """A table with all its rows, copies included."""
     stored = Warehouse(spark, data_dir).table(spec)
     if not stored.exists():
-        return spark.read.schema(ddl(spec.columns)).parquet(f"{data_dir}/{spec.name}.parquet")
+        return read_delivered(spark, data_dir, spec)
     rows = stored.read()
     absent = {name: kind for name, kind in spec.columns.items() if name not in rows.columns}
     nulls = {name: F.lit(None).cast(kind) for name, kind in absent.items()}
     return rows.withColumns(nulls).select(*spec.columns)
 
 
+def read_delivered(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """The rows in ``<name>.parquet``, whether or not a warehouse there has the table as well."""
+    return spark.read.schema(ddl(spec.columns)).parquet(f"{data_dir}/{spec.name}.parquet")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,17 +26,34 @@ class Pace:
 
 
 def without_copies(stream: DataFrame, key: Sequence[str], horizon: str | None) -> DataFrame:
-    """The first row of each key.
+    """The first row of each key, for a stream whose rows with equal keys are copies.
 
     Every key is remembered for good, unless copies are known to follow within a ``horizon`` such as
     ``"30 days"``. That counts from a row's arrival, so no row is ever refused for being old.
     """
+    rows = thin_copies(stream)
     if horizon is None:
-        return stream.dropDuplicates(list(key))
-    timed = stream.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
+        return rows.dropDuplicates(list(key))
+    timed = rows.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
     return timed.dropDuplicatesWithinWatermark(list(key)).drop("_arrived")
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no such first step, and would send every copy of a hot row to
+    the one task that holds its key.
+    """
+
+    # Defined here so that it is shipped by value and executors need not have this package.
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
+
+
 def run_stream(
     stream: DataFrame,
     warehouse: Warehouse,

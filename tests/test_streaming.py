@@ -14,7 +14,7 @@ from haulcast.sources import tables
 from haulcast.sources.warehouse import Warehouse
 from haulcast.streaming import jobs
 from haulcast.streaming import tables as kept
-from haulcast.streaming.runner import Pace
+from haulcast.streaming.runner import Pace, thin_copies
 from tests.support import JUNE, assert_same_rows, asset, deliver, roc_auc, run_sql, sample, tuples
 
 
@@ -75,6 +75,12 @@ def test_a_copy_horizon_drops_copies_but_no_old_rows(small_dir, run_roughly):
     assert_same_rows(weeks, run_sql(small_dir, oracle_for(job)))
 
 
+def test_copies_of_a_hot_row_are_thinned_before_any_shuffle(spark):
+    rows = spark.range(0, 30_000, 1, 2).selectExpr("if(id % 1000 = 0, id, NULL) AS key")
+    keys = tuples(thin_copies(rows))
+    assert set(keys) == set(tuples(rows)) and len(keys) < 40
+
+
 def test_ingest_keeps_history_and_quarantine_in_step(small_dir, run_roughly, warehouse):
     job = jobs.stream_ingest_snapshots
     verdicts = run_roughly(job, tables.LANDING, tables.ASSET_TYPES)
