@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.demand import forecast, series
-from haulcast.demand.series import HORIZONS, SERIES
+from haulcast.demand.series import HORIZONS, LEAD_TIME_DAYS, SAFETY_FACTOR, SERIES
 from haulcast.sources.inputs import read_postings
 from haulcast.sources.tables import TableSpec
 from haulcast.sources.warehouse import Warehouse
@@ -47,7 +47,30 @@ def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def safety_stock_triggers(
-    spark: SparkSession, data_dir: str, *, lead_time_days: float = 7, safety_factor: float = 1.65
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lead_time_days: float = LEAD_TIME_DAYS,
+    safety_factor: float = SAFETY_FACTOR,
 ) -> DataFrame:
     """Recommend safety stock and a reorder point per SKU and center, and flag stock below it."""
     return series.stock_levels(read_postings(spark, data_dir), lead_time_days, safety_factor)
+
+
+def replenishment_orders(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cover_days: int = 14,
+    safety_factor: float = SAFETY_FACTOR,
+) -> DataFrame:
+    """Recommend how many units each center should order of each SKU to last ``cover_days``.
+
+    These are the days until the order after this one arrives. Unknown stock gives a null order.
+    """
+    if cover_days not in HORIZONS:
+        raise ValueError(f"Demand is forecast for {HORIZONS} days, not for {cover_days}.")
+    postings = read_postings(spark, data_dir)
+    forecasts = forecast.forecast_series(postings, series.last_demand_date(postings))
+    levels = series.stock_levels(postings, cover_days, safety_factor)
+    return series.order_quantities(levels, forecasts.where(F.col("horizon_days") == cover_days))

@@ -15,6 +15,10 @@ SERIES = ["sku_id", "center_name"]
 HORIZONS = (7, 14, 30)
 HISTORY_DAYS = 730
 
+LEAD_TIME_DAYS = 7
+# Standard deviations of lead-time demand to keep in reserve; this covers 95% of order cycles.
+SAFETY_FACTOR = 1.65
+
 
 def last_demand_date(postings: DataFrame) -> Column:
     """The table's last demand date as a literal, so that filters on it reach the scan."""
@@ -129,5 +133,19 @@ def stock_levels(postings: DataFrame, lead_time_days: float, safety_factor: floa
     )
 
 
+def order_quantities(levels: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Per series, the whole units that top stock up to its forecast plus its safety stock."""
+    shortfall = F.col("forecast_units") + F.col("safety_stock") - F.col("on_hand_units")
+    order_units = F.when(shortfall < 0, 0).otherwise(F.ceil(settled(shortfall)))
+    return forecasts.join(levels, SERIES).select(
+        *SERIES,
+        "origin_date",
+        "forecast_units",
+        "safety_stock",
+        "on_hand_units",
+        order_units.alias("order_units"),
+    )
+
+
 def _in_date_order() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("demand_date")

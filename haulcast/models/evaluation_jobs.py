@@ -41,6 +41,13 @@ def performance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.held_out_trend(_read_outcomes(spark, data_dir))
 
 
-def _read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_performance(
+    spark: SparkSession, data_dir: str, *, cohort: str = "asset_type"
+) -> DataFrame:
+    """Show for which asset types, or other cohorts, a version misses failures or misjudges risk."""
+    return evaluation.held_out_by_cohort(_read_outcomes(spark, data_dir, cohort), cohort)
+
+
+def _read_outcomes(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
     outputs = read_model_outputs(spark, data_dir)
-    return evaluation.outcomes_of(outputs, read_history(spark, data_dir))
+    return evaluation.outcomes_of(outputs, read_history(spark, data_dir), *kept)

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.reports import rankings, views
+from haulcast.reports import planning, views
 from haulcast.session import checkpoint, side_by_side
 from haulcast.sources import tables
 from haulcast.sources.inputs import read_current_assets, read_history, read_table
@@ -35,7 +35,7 @@ def asset_risk_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count current assets and average their risk by region, type and tier, ranked by size."""
     summary = spark.sql(views.RISK_TIER_SUMMARY, overview=asset_risk_overview(spark, data_dir))
-    return rankings.with_size_rank(summary)
+    return planning.with_size_rank(summary)
 
 
 def model_quality_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +63,19 @@ def sample_scores(spark: SparkSession, data_dir: str, *, count: int = 20) -> Dat
 
 def maintenance_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each depot's assets by failure risk, with the action and due date of their tier."""
-    return rankings.depot_queues(asset_risk_overview(spark, data_dir))
+    return planning.depot_queues(asset_risk_overview(spark, data_dir))
 
 
 def risk_tier_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the tier distribution of the whole fleet and by region, asset type and depot."""
     overview = asset_risk_overview(spark, data_dir)
-    return rankings.tier_shares(overview, ["region", "asset_type", "depot_location"])
+    return planning.tier_shares(overview, ["region", "asset_type", "depot_location"])
+
+
+def depot_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each depot's failures, downtime and repair cost in the next 30 days."""
+    scores = read_table(spark, data_dir, tables.SCORES)
+    return planning.expected_losses(read_current_assets(spark, data_dir), scores)
 
 
 def publish_report_layers(

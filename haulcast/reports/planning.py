@@ -1,4 +1,4 @@
-"""Work lists and breakdowns derived from the risk overview."""
+"""Work lists, breakdowns and estimates for planning maintenance."""
 
 from collections.abc import Sequence
 from itertools import chain
@@ -63,3 +63,25 @@ def tier_shares(overview: DataFrame, breakdowns: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("asset_count"))
         .withColumn("asset_share", share("asset_count", member_total))
     )
+
+
+def expected_losses(assets: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per depot, the failures that the scores add up to, priced at the depot's own last year."""
+    hours, events = F.col("downtime_hours_last_12m"), F.col("downtime_events_last_12m")
+    is_timed = F.isnotnull(hours) & (events > 0)
+    hours_per_event = share(
+        F.sum(F.when(is_timed, hours)).cast("double"), F.sum(F.when(is_timed, events))
+    )
+    repair_cost = F.avg(F.col("avg_repair_cost_last_12m_usd").cast("double"))
+    failures = F.sum(F.col("predicted_probability").cast("double"))
+    return (
+        assets.join(scores, "asset_id", "left")
+        .groupBy("depot_location")
+        .agg(
+            F.count("*").alias("asset_count"),
+            F.count("predicted_probability").alias("scored_assets"),
+            failures.alias("expected_failures"),
+            (failures * hours_per_event).alias("expected_downtime_hours"),
+            (failures * repair_cost).alias("expected_repair_cost_usd"),
+        )
+    )

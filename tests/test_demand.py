@@ -71,3 +71,11 @@ def test_new_ended_and_returning_series_get_sane_forecasts(spark, tmp_path):
         weekly.select("sku_id", "forecast_units"),
         [(1, 14.0), (2, 0.0), (3, 0.0), (4, 0.0), (None, 14.0)],
     )
+
+
+def test_orders_top_stock_up_to_forecast_demand(spark, tmp_path):
+    stock = {1: 12, 2: 500, 3: None}
+    steady = postings(*[(sku, days, 3) for sku in stock for days in range(20)])
+    counted = [(*row[:6], stock[row[1]], row[7]) for row in steady]
+    orders = jobs.replenishment_orders(spark, deliver(tmp_path, DEMAND, counted))
+    assert tuples(orders, "sku_id", "order_units") == [(1, 14 * 3 - 12), (2, 0), (3, None)]
