@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulcast.features.engineering import FeatureVersion
+from haulcast.operators.clustering import clustered_by_snapshot
 from haulcast.operators.constraints import require_key
 from haulcast.schemas import SNAPSHOT_KEY
 from haulcast.sources.inputs import read_history, read_table
@@ -27,7 +28,7 @@ def rebuild_features(
     sources = _source_revisions(warehouse.spark, data_dir)
     features = compute_features(warehouse.spark, data_dir, version).select(*(columns or ["*"]))
     table = warehouse.table(version.table)
-    table.replace(features, check=require_snapshot_key, built_from=sources)
+    table.replace(clustered_by_snapshot(features), check=require_snapshot_key, built_from=sources)
     return table.read()
 
 

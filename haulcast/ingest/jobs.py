@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from haulcast.clock import DEFAULT_NOW, as_utc, run_id
 from haulcast.ingest import curation, extract
+from haulcast.operators.clustering import clustered_by_snapshot
 from haulcast.operators.merge import absent_rows, one_per_key
 from haulcast.quality.rules import log_violations, violations
 from haulcast.schemas import LABEL, SNAPSHOT_KEY
@@ -124,7 +125,7 @@ def backfill_snapshots(
     """
     history = Warehouse(spark, warehouse_dir).table(HISTORY)
     if not history.exists():
-        history.replace(read_history(spark, data_dir))
+        history.replace(clustered_by_snapshot(read_history(spark, data_dir)))
 
     landing = read_table(spark, data_dir, LANDING)
     asset_types = read_table(spark, data_dir, ASSET_TYPES)
@@ -159,5 +160,5 @@ def purge_retired_assets(
     scores = warehouse.table(SCORES)
     scores.replace(read_to_update(warehouse, data_dir, SCORES).join(retained, "asset_id", "semi"))
     remaining = one_per_key(history, SNAPSHOT_KEY).join(retained, "asset_id", "semi")
-    warehouse.table(HISTORY).replace(remaining)
+    warehouse.table(HISTORY).replace(clustered_by_snapshot(remaining))
     return scores.read().join(retained, "asset_id")

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulcast.operators.clustering import clustered_by_snapshot
 from haulcast.reports import planning, views
 from haulcast.session import checkpoint, side_by_side
 from haulcast.sources import tables
@@ -89,8 +90,10 @@ def publish_report_layers(
     warehouse = Warehouse(spark, warehouse_dir)
 
     def store(spec: tables.TableSpec) -> None:
-        is_history = spec is tables.HISTORY
-        rows = read_history(spark, data_dir) if is_history else read_table(spark, data_dir, spec)
+        if spec is tables.HISTORY:
+            rows = clustered_by_snapshot(read_history(spark, data_dir))
+        else:
+            rows = read_table(spark, data_dir, spec)
         warehouse.table(spec).replace(rows)
 
     in_place = Warehouse(spark, data_dir).root == warehouse.root

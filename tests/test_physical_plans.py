@@ -5,10 +5,11 @@ import re
 import pytest
 
 from haulcast.features.jobs import temporal_split
+from haulcast.ingest.jobs import curate_snapshots
 from haulcast.monitoring.jobs import drift_by_cohort
 from haulcast.reports.jobs import model_quality_backtest, sample_scores
 from haulcast.shipping.jobs import best_carrier_per_route, carrier_scorecard
-from tests.support import plan_of
+from tests.support import plan_of, session_settings
 
 
 @pytest.mark.parametrize("job", [temporal_split, carrier_scorecard])
@@ -34,3 +35,9 @@ def test_date_filters_reach_the_scan(spark, tiny_dir):
 def test_a_top_list_needs_no_full_sort(spark, tiny_dir):
     plan = plan_of(sample_scores(spark, tiny_dir))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
+def test_a_wide_job_does_not_write_a_file_per_task_and_date(spark, tiny_dir, as_if_large):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "201"}):
+        curated = curate_snapshots(spark, tiny_dir)
+    assert len(curated.inputFiles()) == curated.select("snapshot_date").distinct().count()
