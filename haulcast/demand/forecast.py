@@ -52,7 +52,10 @@ def with_center_totals(forecasts: DataFrame) -> DataFrame:
 
 
 def demand_around(postings: DataFrame, origin: Column) -> DataFrame:
-    """Per series and horizon, the demand of that many days after the origin and up to it."""
+    """Per series and horizon, the demand of that many days after the origin and up to it.
+
+    Only postings within the longest horizon are read, so a series without any has no rows.
+    """
     days_after = F.datediff("demand_date", origin)
 
     def demand_between(first: int, last: int) -> Column:
@@ -66,7 +69,9 @@ def demand_around(postings: DataFrame, origin: Column) -> DataFrame:
         )
         for horizon in HORIZONS
     ]
-    per_series = postings.groupBy(*SERIES).agg(F.array(*periods).alias("periods"))
+    reach = max(HORIZONS)
+    is_near = F.col("demand_date").between(F.date_sub(origin, reach), F.date_add(origin, reach))
+    per_series = postings.where(is_near).groupBy(*SERIES).agg(F.array(*periods).alias("periods"))
     return per_series.select(*SERIES, F.inline("periods"))
 
 

@@ -41,7 +41,8 @@ def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     key = [*SERIES, "horizon_days"]
     return (
         forecast.forecast_series(postings, origin)
-        .join(forecast.demand_around(postings, origin), key)
+        .join(forecast.demand_around(postings, origin), key, "left")
+        .fillna(0, ["actual_units", "naive_units"])
         .select(*key, "origin_date", "actual_units", "naive_units", "forecast_units")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from haulcast.clock import DEFAULT_NOW, as_utc, run_id
 from haulcast.ingest import curation, extract
 from haulcast.operators.clustering import clustered_by_snapshot
-from haulcast.operators.merge import absent_rows, one_per_key
+from haulcast.operators.merge import absent_rows
 from haulcast.quality.rules import log_violations, violations
 from haulcast.schemas import LABEL, SNAPSHOT_KEY
 from haulcast.session import checkpoint
@@ -159,6 +159,7 @@ def purge_retired_assets(
     # Scores go first, so that a stop in between leaves no score without its asset.
     scores = warehouse.table(SCORES)
     scores.replace(read_to_update(warehouse, data_dir, SCORES).join(retained, "asset_id", "semi"))
-    remaining = one_per_key(history, SNAPSHOT_KEY).join(retained, "asset_id", "semi")
+    kept_keys = history.select(*SNAPSHOT_KEY).distinct().join(retained, "asset_id", "semi")
+    remaining = curation.rows_with_keys(history, kept_keys)
     warehouse.table(HISTORY).replace(clustered_by_snapshot(remaining))
     return scores.read().join(retained, "asset_id")

@@ -42,7 +42,10 @@ ROW_RULES = (MISSING_TYPE, INVALID_UTILIZATION, UNKNOWN_TYPE)
 
 
 def with_asset_class(rows: DataFrame, asset_types: DataFrame) -> DataFrame:
-    """Add ``asset_class``, which is null for a type that the master data lacks."""
+    """Add ``asset_class``, which is null for a type that the master data lacks.
+
+    There is no hint: Spark broadcasts the master data after checking the size of its files.
+    """
     return rows.join(asset_types, "asset_type", "left").selectExpr(*rows.columns, "asset_class")
 
 

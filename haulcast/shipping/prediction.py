@@ -68,7 +68,8 @@ def damage_priorities(shipments: DataFrame, cutoff: datetime, learner: Learner)
         {"fragile": F.col("fragile").cast("int"), "damage_label": F.col("was_damaged").cast("int")}
     )
     is_new = F.col("shipped_at") >= instant(cutoff)
-    model = train(parcels.where(~is_new), DAMAGE_INPUTS, learner)
+    columns = [*_KEY, DAMAGE_INPUTS.label, *DAMAGE_INPUTS.numbers, *DAMAGE_INPUTS.categories]
+    model = train(checkpoint(parcels.where(~is_new).select(*columns)), DAMAGE_INPUTS, learner)
     predicted = model.predict(parcels.where(is_new), "damage_probability").select(
         "shipment_id",
         "origin_hub",

@@ -84,4 +84,5 @@ def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipments, each once."""
-    return one_per_key(read_table(spark, data_dir, SHIPMENTS), ["shipment_id"])
+    # The id is the key. Adding the time lets filters on it reach the scan.
+    return one_per_key(read_table(spark, data_dir, SHIPMENTS), ["shipment_id", "shipped_at"])

@@ -165,7 +165,10 @@ class Table:
         catalog.register_table(self.spark, name, self.spec, self._layout(state))
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses, for the storage's retention process to expire."""
+        """Folders that the table no longer uses, for the storage's retention process to expire.
+
+        Ask while no job is writing the table, since an unfinished write looks the same.
+        """
         in_use = set(self._state().folders)
         present = self._folder.matching(self._pattern("write=*"))
         return [f"{self._folder.path}/{each}" for each in present if each not in in_use]

@@ -105,18 +105,19 @@ def stream_critical_alerts(
     data_dir: str,
     *,
     learner: Learner = Logistic(),
+    model_name: str = "alerts",
     cuts: TierCuts = STANDARD_CUTS,
     warehouse_dir: str | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Score landing rows as they arrive and raise one alert per Critical asset and snapshot.
 
-    The model is fitted on the history when the stream first starts and loaded again after a stop.
-    It sees only the row itself, so a score does not depend on what else has arrived.
+    A model is fitted on the history the first time its ``model_name`` is used, and only loaded from
+    then on. It sees nothing but the row itself, so a score does not depend on what else arrived.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     history = with_row_features(read_history(spark, data_dir))
-    training = TrainingRun("alerts", history, SINGLE_ROW_INPUTS, learner)
+    training = TrainingRun(model_name, history, SINGLE_ROW_INPUTS, learner)
     [(version, model)] = ModelRegistry(warehouse).train_once([training]).items()
     scores, alerts = warehouse.table(kept.ARRIVAL_SCORES), warehouse.table(kept.CRITICAL_ALERTS)
     highest = F.max(PROBABILITY).alias(PROBABILITY)

@@ -8,6 +8,7 @@ import pytest
 from haulcast import cli
 from haulcast.functions.risk import TierCuts
 from haulcast.models.learners import BoostedTrees
+from haulcast.quality.rules import Rule
 from haulcast.reports.jobs import sample_scores
 from haulcast.session import CHECKPOINT_SETTING, shared_folder, unique_name
 from tests.support import JULY, assert_same_rows, at
@@ -31,6 +32,12 @@ def test_options_become_typed_arguments():
     assert (options.cuts, options.champion) == (TierCuts(critical=0.7), BoostedTrees(max_depth=4))
 
 
+def test_rules_are_given_as_a_json_list():
+    rules = '[{"name": "old", "broken_when": "asset_age_years > 40", "detail": "asset_age_years"}]'
+    options = cli.build_parser().parse_args(["quality_violations", "data", "--rules", rules])
+    assert options.rules == [Rule("old", "asset_age_years > 40", "asset_age_years")]
+
+
 def test_the_command_line_runs_on_the_real_clock():
     options = cli.build_parser().parse_args(["check_feature_drift", "data"])
     assert abs(options.now - datetime.now(UTC)) < timedelta(minutes=1)

@@ -48,7 +48,7 @@ def test_the_forecast_beats_repeating_the_last_period(spark, small_dir):
 
 def test_the_backtest_does_not_see_the_days_it_forecasts(spark, tmp_path):
     def backtest(name: str, future_quantity: int):
-        past = [(1, days, 2 + days % 3) for days in range(30, 120)]
+        past = [(1, days, 2 + days % 3) for days in range(30, 120)] + [(3, 100, 4)]
         future = [(1, 0, future_quantity), (1, 29, future_quantity), (2, 5, 1)]
         return jobs.demand_forecast_backtest(
             spark, deliver(tmp_path / name, DEMAND, postings(*past, *future))
@@ -60,6 +60,7 @@ def test_the_backtest_does_not_see_the_days_it_forecasts(spark, tmp_path):
         (1, 7, 500, 20),
         (1, 14, 500, 41),
         (1, 30, 1000, 90),
+        *[(3, horizon, 0, 0) for horizon in (7, 14, 30)],
     ]
 
 
