@@ -50,6 +50,10 @@ class Lookup:
         part = narrow(self.rows)
         return Lookup(part, fits_broadcast=True) if self.fits_broadcast else Lookup.of(part)
 
+    def as_join_side(self) -> DataFrame:
+        """The rows for a join without hot keys: broadcast if they fit, and else shuffled."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+
     def join_to(
         self, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
     ) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Any one row of each key, for tables whose rows with equal keys are copies.
+def one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = ()
+) -> DataFrame:
+    """The first row of each key in ``order``, or any one where rows with equal keys are copies.
 
     Spark applies a row-number limit before the shuffle too, so each task sends at most one copy of
     a hot key. On wide rows this takes half the time of ``dropDuplicates``, which aggregates every
     column, and unlike ``distinct`` it lets unused columns be pruned from the scan.
     """
-    copy = F.row_number().over(Window.partitionBy(*key).orderBy(key[0]))
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy(*order or key[:1]))
     return rows.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 

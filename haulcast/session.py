@@ -1,6 +1,5 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -49,26 +48,35 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may go without one; it is given a temporary folder.
+    Where that is unset, a folder inside Spark's SQL warehouse is used, which is shared as well.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="haulcast-")
+    in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/haulcast-scratch"
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or in_warehouse
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/haulcast/{unique_name()}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: readers prune columns, and the planner knows the size."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def unique_name() -> str:
     """A name for a new folder that no other run uses."""
     # The letter matters. Spark tries to read partition folder names as numbers, and takes minutes

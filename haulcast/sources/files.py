@@ -30,12 +30,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all."""
         draft, target = self._locate(f"draft-{unique_name()}"), self._locate(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
@@ -68,7 +68,7 @@ class Journal:
 
     def write(self, number: int, record: dict[str, Any]) -> None:
         """Add a record; fails if its number is taken."""
-        self._folder.create_text(_file_name(number), json.dumps(record))
+        self._folder.create(_file_name(number), json.dumps(record).encode())
 
     def _has(self, number: int) -> bool:
         return bool(self._folder.matching(_file_name(number)))

@@ -3,8 +3,6 @@
 from datetime import UTC, datetime, timedelta
 from types import SimpleNamespace
 
-import pytest
-
 from haulcast import cli
 from haulcast.functions.risk import TierCuts
 from haulcast.models.learners import BoostedTrees
@@ -19,7 +17,8 @@ def cluster_session(settings: dict[str, str], chosen: list[str]) -> SimpleNamesp
     context = SimpleNamespace(
         master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
     )
-    return SimpleNamespace(sparkContext=context, conf=settings)
+    warehouse = {"spark.sql.warehouse.dir": "hdfs:///warehouse/"}
+    return SimpleNamespace(sparkContext=context, conf=warehouse | settings)
 
 
 def test_options_become_typed_arguments():
@@ -57,8 +56,9 @@ def test_a_cluster_uses_the_folder_that_it_names():
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(cluster_session({}, []))
+    chosen = []
+    assert [shared_folder(cluster_session({}, chosen))] == chosen
+    assert chosen == ["hdfs:///warehouse/haulcast-scratch"]
 
 
 def test_folder_names_never_spell_a_number():
