@@ -4,9 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-STEM_LETTERS = 4
+STEM_LETTERS = (4, 6)
 
-COUNTS_TYPE = "terms array<int>, counts array<int>"
+COUNTS_TYPE = "terms array<int>, counts array<int>, words int"
 
 
 def distinct_terms(texts: pa.Array) -> pa.ListArray:
@@ -18,23 +18,24 @@ def distinct_terms(texts: pa.Array) -> pa.ListArray:
 
 
 def term_counts(texts: pa.Array, vocabulary: pa.Array) -> pa.StructArray:
-    """The places in ``vocabulary`` of the terms that each text has, and how often it has them."""
-    bounds, *values = _counted(len(texts), *_words(texts), vocabulary)
+    """Per text: the places in ``vocabulary`` of its terms, their counts, and its number of words."""
+    rows, codes, spellings = _words(texts)
+    bounds, *values = _counted(len(texts), rows, codes, spellings, vocabulary)
     lists = [pa.ListArray.from_arrays(bounds, each) for each in values]
-    return pa.StructArray.from_arrays(lists, ["terms", "counts"])
+    words = np.bincount(rows, minlength=len(texts)).astype(np.int32)
+    return pa.StructArray.from_arrays([*lists, words], ["terms", "counts", "words"])
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
-    """The text and the code of every word, and what each code is as a word and as a stem."""
+    """The text and the code of every word, and what each code is as a word and as each stem."""
     cleaned = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " ")
-    split = pc.ascii_split_whitespace(cleaned.cast(pa.string()))
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(cleaned.cast(pa.string())))
     coded = split.flatten().dictionary_encode()
     words, lengths = coded.dictionary, pc.utf8_length(coded.dictionary)
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), "*", "")
-    spellings = [
-        pc.if_else(pc.greater(lengths, 0), words, None),
-        pc.if_else(pc.greater_equal(lengths, STEM_LETTERS), stems, None),
-    ]
+    spellings = [pc.if_else(pc.greater(lengths, 0), words, None)]
+    for letters in STEM_LETTERS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, letters), "*", "")
+        spellings.append(pc.if_else(pc.greater_equal(lengths, letters), stems, None))
     return pc.list_parent_indices(split).to_numpy(), coded.indices.to_numpy(), spellings
 
 

@@ -1,11 +1,13 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
 Texts are TF-IDF vectors over the terms that tell toxic examples from clean ones; over all terms,
-neighbours would share a topic rather than a tone. A block-max index finds the exact nearest
-examples by cosine. They vote with weights that fall with distance, and the vote is calibrated on
-how each example would be judged by all the others.
+neighbours would share a topic rather than a tone. One more dimension stands for the rest of the
+text, so that a rude word in a long text lies apart from an outburst. A block-max index finds the
+exact nearest examples by cosine. They vote with weights that fall with distance, and the vote is
+calibrated on how each example would be judged by all the others.
 """
 
+import math
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -97,7 +99,7 @@ class ToxicityModel:
         """The score and the evidence for each text."""
         vectors = unit_vectors(term_counts(texts, self.vocabulary), self.idf)
         found = [self.index.nearest(*vector, self.neighbours) for vector in vectors]
-        shown = [terms[np.argsort(-weights)[:_TERMS_SHOWN]] for terms, weights in vectors]
+        shown = [terms[np.argsort(-weights[:-1])[:_TERMS_SHOWN]] for terms, weights in vectors]
         examples, cosines = map(np.concatenate, zip(*found))
         neighbours = pa.StructArray.from_arrays(
             [self.example_ids[examples], self.is_toxic[examples], cosines],
@@ -116,13 +118,13 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Index the examples in the order of their main term, which makes block maxima tight."""
         vectors = unit_vectors(examples["counted"].combine_chunks(), idf)
-        main_terms = [terms[weights.argmax()] if len(terms) else -1 for terms, weights in vectors]
-        labels = examples["label"].to_numpy()
-        order = np.lexsort((labels, examples["text_hash"].to_numpy(), main_terms))
+        main_terms = [terms[weights[:-1].argmax()] if len(terms) else -1 for terms, weights in vectors]
+        rests, labels = [weights[-1:].sum() for _, weights in vectors], examples["label"].to_numpy()
+        order = np.lexsort((labels, examples["text_hash"].to_numpy(), rests, main_terms))
         empty = (np.empty(0, np.int32), np.empty(0))
         terms, weights = map(np.concatenate, zip(empty, *vectors))
         numbers = np.repeat(np.argsort(order), [len(each) for each, _ in vectors])
-        index = BlockMaxIndex.of(numbers, terms, weights, len(vocabulary))
+        index = BlockMaxIndex.of(numbers, terms, weights, len(vocabulary) + 1)
         ids = examples["doc_id"].to_numpy().astype(np.int64)
         return cls(vocabulary, idf, index, ids[order], labels[order], neighbours)
 
@@ -154,13 +156,20 @@ class ToxicityModel:
 
 
 def unit_vectors(counted: pa.StructArray, idf: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each text's terms and their weights ``(1 + log count) * idf``, scaled to length one."""
+    """Each text's dimensions and their weights, scaled to length one.
+
+    A term weighs ``(1 + log count) * idf``. The last dimension weighs the root of the number of
+    words, as that many different words of weight one would. A text without terms has no vector.
+    """
     terms, counts = (counted.field(name).flatten().to_numpy() for name in ("terms", "counts"))
-    lengths = pc.list_value_length(counted.field("terms")).to_numpy()
-    weights, rows = (1 + np.log(counts)) * idf[terms], np.repeat(np.arange(len(counted)), lengths)
-    weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-    bounds = bounds_of(lengths).tolist()
-    return [(terms[start:end], weights[start:end]) for start, end in zip(bounds, bounds[1:])]
+    weights, rests = (1 + np.log(counts)) * idf[terms], np.sqrt(counted.field("words").to_numpy())
+    bounds = bounds_of(pc.list_value_length(counted.field("terms")).to_numpy())
+    vectors = [(terms[:0], weights[:0])] * len(counted)
+    for row in np.flatnonzero(np.diff(bounds)):
+        own = slice(bounds[row], bounds[row + 1])
+        vector = np.append(weights[own], rests[row])
+        vectors[row] = np.append(terms[own], len(idf)), vector / np.linalg.norm(vector)
+    return vectors
 
 
 def _grouped(values: pa.Array, groups: list[np.ndarray]) -> pa.ListArray:
@@ -171,8 +180,8 @@ def _grouped(values: pa.Array, groups: list[np.ndarray]) -> pa.ListArray:
 def _telling_terms(examples: DataFrame, limit: int) -> pa.Array:
     """The terms whose presence depends on the label by more than chance explains.
 
-    Among ``n`` unrelated terms, the G statistic of rank ``r`` stays below about ``2 log(n / r)``
-    (Foster and Stine, 1999), so the ranking is cut where it last lies above that.
+    Among ``n`` unrelated terms, the largest G statistic is about ``2 log n`` (Foster and George,
+    1994), so a term has to exceed that. Of those that do, the ``limit`` strongest are taken.
     """
     total, toxic = examples.agg(F.count("*"), F.count_if("label")).first()
     terms_of = text_function(examples.sparkSession, distinct_terms, "array<string>")
@@ -194,11 +203,9 @@ def _telling_terms(examples: DataFrame, limit: int) -> pa.Array:
         + cell(toxic - in_toxic, total - present, toxic)
         + cell(clean - present + in_toxic, total - present, clean)
     )
-    ranked = presence.select("term", statistic.alias("g")).orderBy(F.desc("g"), "term")
-    ranked = ranked.limit(limit).toArrow()
-    by_chance = 2 * np.log1p(presence.count() / np.arange(1, len(ranked) + 1))
-    above = np.flatnonzero(ranked["g"].to_numpy() > by_chance)
-    return pa.array(ranked["term"].to_pylist()[: above.max(initial=-1) + 1], pa.string())
+    telling = presence.where(statistic > 2 * math.log1p(presence.count()))
+    strongest = telling.orderBy(statistic.desc(), "term").limit(limit).collect()
+    return pa.array([row.term for row in strongest], pa.string())
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary_size: int) -> np.ndarray:
@@ -212,8 +219,9 @@ def _inverse_frequencies(docs: DataFrame, vocabulary_size: int) -> np.ndarray:
 
 
 def _within_postings(vectors: DataFrame, limit: int) -> DataFrame:
-    """The examples that, in the order of a hash, hold at most ``limit`` terms together."""
-    sizes = vectors.select("text_hash", F.size("counted.terms").alias("size")).toArrow()
+    """The examples that, in the order of a hash, have at most ``limit`` postings together."""
+    terms = F.size("counted.terms")
+    sizes = vectors.select("text_hash", (terms + F.least(terms, F.lit(1))).alias("size")).toArrow()
     sizes = sizes.sort_by("text_hash")
     beyond = sizes["text_hash"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > limit]
     return vectors.where(F.col("text_hash") < int(beyond[0])) if len(beyond) else vectors
