@@ -29,7 +29,7 @@ _QUOTED = re.compile(
     """,
     re.VERBOSE | re.DOTALL,
 )
-_BARE = re.compile(r"""(?:\$\{\w++\}|[^\s"'`,;<>(){}\[\]])++(?![(\[])""")
+_BARE = re.compile(r"""(?:\$\{\w++\}|[^\s"'`,;<>(){}\[\]])++""")
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\.\.?|\|\|)\s*+|[ \t]++(?=["'])""")
 _PLACEHOLDER = re.compile(r"[$#]?\{([\w.]++)\}|\$([A-Za-z_]\w*+)")
 _STATEMENT_END = re.compile(r"[ \t]*+(?:[\r\n;#]|//|\Z)")
@@ -45,7 +45,10 @@ class Assignment(NamedTuple):
 
 
 class Flow(NamedTuple):
-    """A literal and the most sensitive name it reaches, ``hops`` assignments after its own."""
+    """A literal and the most sensitive name it reaches, ``hops`` assignments after its own.
+
+    It ``is_piece`` if it is joined with other text on the way.
+    """
 
     start: int
     end: int
@@ -53,6 +56,7 @@ class Flow(NamedTuple):
     target: str
     sensitivity: float
     hops: int
+    is_piece: bool
 
 
 def assignments(text: str) -> list[Assignment]:
@@ -70,28 +74,32 @@ def assignments(text: str) -> list[Assignment]:
 def literal_flows(text: str, sensitivity_of: Callable[[str], float]) -> Iterator[Flow]:
     """The literals that reach a name of some sensitivity, directly or through other names."""
     found = assignments(text)
-    reached = [(sensitivity_of(each.name), 0, each.name) for each in found]
+    reached = [(sensitivity_of(each.name), 0, each.name, False) for each in found]
     # Values flow forwards only, so one pass backwards carries each target to all its sources.
     for index in reversed(range(len(found))):
-        sensitivity, hops, target = reached[index]
-        for source in found[index].reads:
+        (sensitivity, hops, target, is_piece), (_, literals, reads) = reached[index], found[index]
+        is_piece |= len(literals) + len(reads) > 1
+        for source in reads:
             if sensitivity > reached[source][0]:
-                reached[source] = (sensitivity, hops + 1, target)
+                reached[source] = (sensitivity, hops + 1, target, is_piece)
         if sensitivity:
-            for start, end in found[index].literals:
-                yield Flow(start, end, text[start:end], target, sensitivity, hops)
+            for start, end in literals:
+                yield Flow(start, end, text[start:end], target, sensitivity, hops, is_piece)
 
 
 def _read_value(target: re.Match, latest: dict[str, int], into: Assignment) -> int:
     """Read the terms of a concatenation, and return where to look for the next assignment.
 
     The search goes on inside quoted terms, where connection strings hide assignments of their own.
+    A call or an index is no constant, and ends the reading.
     """
     text, position = target.string, target.end()
     resume = position
     while term := _QUOTED.match(text, position) or _BARE.match(text, position):
         if term.re is _QUOTED:
             _read_literal(text, *term.span(term.lastindex), latest, into)
+        elif text.startswith(("(", "["), term.end()):
+            return term.end()
         elif (name := term[0].lstrip("$*")) in latest:
             into.reads.append(latest[name])
         elif position == target.end() and _is_bare_literal(target, term):
