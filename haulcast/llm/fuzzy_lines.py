@@ -17,7 +17,8 @@ from haulcast.operators.joins import Lookup
 from haulcast.operators.merge import one_per_key
 from haulcast.session import staged
 
-_IN_WORDS = r"\p{L}\p{M}\p{N}"
+# A run of characters between words, unless it is a single space already.
+_UNTIDY_GAP = r"(?U)\P{Alnum}(?:\P{Alnum}++|(?<! ))"
 _PLACE = ["lacks_id", "doc_id", "text_hash", "line_no"]
 
 
@@ -40,11 +41,11 @@ def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8)
 
 def normalised(line: Column) -> Column:
     """A line's words in lower case, with one space between them."""
-    return F.trim(F.regexp_replace(F.lower(line), rf"[^{_IN_WORDS}]{{2,}}|[^ {_IN_WORDS}]", " "))
+    return F.trim(F.regexp_replace(F.lower(line), _UNTIDY_GAP, " "))
 
 
 def _has_word(line: Column) -> Column:
-    return line.rlike(f"[{_IN_WORDS}]")
+    return line.rlike(r"(?U)\p{Alnum}")
 
 
 def _document_of(place: str) -> Column:

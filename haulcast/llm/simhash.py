@@ -47,21 +47,19 @@ def close_fingerprints(distinct: DataFrame, count: int, max_bits: int) -> DataFr
     """All pairs ``one < other`` of about ``count`` fingerprints that differ in few bits, once."""
     masks = pigeonhole_masks(count, max_bits)
     tables = distinct.select("fingerprint", F.explode(F.lit(masks).cast("array<long>")))
-    one, other, mask = F.col("one"), F.col("other"), F.col("mask")
+    one, other, mask, other_mask = map(F.col, ["one", "other", "mask", "other_mask"])
     differing = one.bitwiseXOR(other)
     first_equal = F.coalesce(*[F.when(differing.bitwiseAND(each) == 0, each) for each in masks])
-    return (
-        tables.toDF("one", "mask")
-        .join(
-            tables.toDF("other", "other_mask"),
-            (mask == F.col("other_mask"))
-            & (one.bitwiseAND(mask) == other.bitwiseAND(F.col("other_mask")))
-            & (F.bit_count(differing) <= max_bits)
-            & (one < other)
-            & (mask == first_equal),
-        )
-        .select("one", "other")
+    # The masks are compared apart from the join key, because a key of one number is radix-sorted.
+    is_close = (
+        (one.bitwiseAND(mask) == other.bitwiseAND(other_mask))
+        & (F.bit_count(differing) <= max_bits)
+        & (one < other)
+        & (mask == first_equal)
+        & (other_mask == first_equal)
     )
+    pairs = tables.toDF("one", "mask").join(tables.toDF("other", "other_mask"), is_close)
+    return pairs.select("one", "other")
 
 
 def pigeonhole_masks(count: int, max_bits: int) -> list[int]:
