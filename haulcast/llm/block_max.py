@@ -53,7 +53,7 @@ class BlockMaxIndex:
         ceilings = np.bincount(blocks, factors * self.largest_of_cell[cells])
         waiting = np.argsort(-ceilings, kind="stable")[: np.count_nonzero(ceilings)]
 
-        examples, products, at_once = np.empty(0, np.int64), np.empty(0), 2
+        examples, products, at_once = np.empty(0, np.int64), np.empty(0), 4
         while len(waiting):
             opened, waiting, at_once = waiting[:at_once], waiting[at_once:], 4 * at_once
             slot_of_block = np.full(len(ceilings), -1)
@@ -65,7 +65,8 @@ class BlockMaxIndex:
                 slots * BLOCK + self.place_in_block[postings],
                 np.repeat(factors[is_open], lengths) * self.weights[postings],
             )
-            hit = np.flatnonzero(sums)
+            needed = np.partition(sums, -count)[-count] if len(sums) > count else 0
+            hit = np.flatnonzero((sums >= needed) & (sums > 0))
             examples = np.concatenate([examples, opened[hit // BLOCK] * BLOCK + hit % BLOCK])
             products = np.concatenate([products, sums[hit]])
             best = np.lexsort((examples, -products))[:count]

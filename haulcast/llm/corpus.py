@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.operators.merge import one_per_key
-from haulcast.session import checkpoint
+from haulcast.session import checkpoint, staged
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
@@ -66,4 +66,4 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFra
 
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     digested = texts.withColumn("text_hash", F.xxhash64("text"))
-    return checkpoint(one_per_key(digested, ["text_hash", "label"], ["doc_id"]))
+    return staged(one_per_key(digested, ["text_hash", "label"], ["doc_id"]))

@@ -14,13 +14,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulcast.llm.arrays import bounds_of
 from haulcast.llm.block_max import BlockMaxIndex
 from haulcast.llm.calibration import Calibration
 from haulcast.llm.corpus import labelled_examples
+from haulcast.llm.minhash import SKETCH_TYPE, MinHash
 from haulcast.llm.terms import COUNTS_TYPE, distinct_terms, term_counts
 from haulcast.llm.workers import text_function
 from haulcast.session import checkpoint
@@ -37,13 +38,15 @@ _VERDICT_TYPE = (
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How many examples vote, and the bounds on the model, which is broadcast.
+    """How many examples vote, which terms count, and the bounds on the model, which is broadcast.
 
+    A term has to be ``min_lift`` times as frequent in toxic examples as in clean ones.
     Examples are a sample of the labelled rows: at most ``max_examples``, and fewer if they would
     hold over ``max_postings`` terms together. At some 30 bytes a posting, that bounds the model.
     """
 
     neighbours: int = 15
+    min_lift: float = 4.0
     max_examples: int = 50_000
     max_terms: int = 20_000
     max_postings: int = 3_000_000
@@ -71,8 +74,8 @@ class ToxicityModel:
         at all, every score is below one half.
         """
         known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("label"))
-        examples = labelled_examples(docs, known, settings.max_examples)
-        vocabulary = _telling_terms(examples, settings.max_terms)
+        examples = _without_variants(labelled_examples(docs, known, settings.max_examples))
+        vocabulary = _telling_terms(examples, settings)
         counted = text_function(
             docs.sparkSession, partial(term_counts, vocabulary=vocabulary), COUNTS_TYPE
         )("text")
@@ -177,11 +180,22 @@ def _grouped(values: pa.Array, groups: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, values)
 
 
-def _telling_terms(examples: DataFrame, limit: int) -> pa.Array:
-    """The terms whose presence depends on the label by more than chance explains.
+def _without_variants(examples: DataFrame) -> DataFrame:
+    """One of each group of similar examples, or every word of a much copied one would seem toxic."""
+    rough = MinHash(band_rows=4, miss_probability=0.01)
+    bands = text_function(examples.sparkSession, rough.sketch, SKETCH_TYPE)("text")["bands"]
+    first = F.min("text_hash").over(Window.partitionBy("label", "band"))
+    banded = examples.select("label", "text_hash", F.explode(bands).alias("band"))
+    variants = banded.withColumn("first", first).where("text_hash != first")
+    variants = checkpoint(variants.select("label", "text_hash").distinct())
+    return examples.join(F.broadcast(variants), variants.columns, "left_anti")
+
+
+def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
+    """The terms that mark toxic examples strongly, and by more than chance explains.
 
     Among ``n`` unrelated terms, the largest G statistic is about ``2 log n`` (Foster and George,
-    1994), so a term has to exceed that. Of those that do, the ``limit`` strongest are taken.
+    1994), so a term has to exceed that. Of those that do, the strongest are taken.
     """
     total, toxic = examples.agg(F.count("*"), F.count_if("label")).first()
     terms_of = text_function(examples.sparkSession, distinct_terms, "array<string>")
@@ -203,8 +217,9 @@ def _telling_terms(examples: DataFrame, limit: int) -> pa.Array:
         + cell(toxic - in_toxic, total - present, toxic)
         + cell(clean - present + in_toxic, total - present, clean)
     )
-    telling = presence.where(statistic > 2 * math.log1p(presence.count()))
-    strongest = telling.orderBy(statistic.desc(), "term").limit(limit).collect()
+    is_marked = in_toxic * float(clean) >= settings.min_lift * (present - in_toxic) * toxic
+    telling = presence.where(is_marked & (statistic > 2 * math.log1p(presence.count())))
+    strongest = telling.orderBy(statistic.desc(), "term").limit(settings.max_terms).collect()
     return pa.array([row.term for row in strongest], pa.string())
 
 

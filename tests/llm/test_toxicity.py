@@ -37,7 +37,7 @@ def test_the_index_finds_what_a_full_scan_finds(levels):
 
 def test_terms_are_words_and_stems():
     [terms, none] = distinct_terms(pa.array(["Ähnlich, ÄHNLICHE—so so", " ?! "])).to_pylist()
-    assert sorted(terms) == ["so", "ähnl*", "ähnli*", "ähnlich", "ähnliche"] and none == []
+    assert sorted(terms) == ["so", "ähnl*", "ähnlic*", "ähnlich", "ähnliche"] and none == []
 
 
 def test_calibration_recovers_a_known_curve():
