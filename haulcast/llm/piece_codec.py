@@ -8,8 +8,9 @@ the longest piece that fits the one before, and step back where none does.
 import re
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
-from itertools import accumulate
+from functools import partial
+from itertools import accumulate, pairwise
+from string import punctuation
 
 import ahocorasick
 import numpy as np
@@ -19,12 +20,13 @@ import pyarrow.compute as pc
 from haulcast.llm.arrays import bounds_of
 from haulcast.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
-# Words and pairs of pieces that a worker remembers, about 70 MB of each, and the longest such word.
-REMEMBERED = 2**19
+# The words that a worker remembers, about 70 MB, and the followers that it remembers of a piece.
+REMEMBERED_WORDS = 2**19
+_REMEMBERED_PIECES = 2**12
+_REMEMBERED_FOLLOWERS = 2**10
 _LONGEST_REMEMBERED = 48
 
-# No piece reaches from a word into the next, so each is encoded with the spaces before it.
-_WORD = re.compile(" *[^ ]+| +")
+_CLOSERS = punctuation + "\n"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -50,8 +52,15 @@ class PieceCodec:
         for text in self._next_shorter:
             self._automaton.add_word(text, (len(text) - 1, text))
         self._automaton.make_automaton()
-        self._fits = lru_cache(REMEMBERED)(self._merges_into_itself)
-        self._word_ids = _WordMemory(self._ids_of_word)
+        self._fits = _Memory(self._followers_of, _REMEMBERED_PIECES)
+        self._piece_ids = _Memory(self._ids_of_piece, 2 * len(spelled))
+        self._word_ids = _Memory(self._ids_of_word, REMEMBERED_WORDS)
+
+        # No piece reaches from a word into the next, so each is encoded with the spaces before it.
+        # Closing punctuation is cut off as well, except after characters that a piece joins it to.
+        joined = {left for text in self._id_of for left, right in pairwise(text) if right in _CLOSERS}
+        closers, joined = re.escape(_CLOSERS), re.escape("".join(joined))
+        self._word = re.compile(f" *+[^ {closers}]++(?<![ {joined}])| *+[^ ]++| +")
 
         shown = {CONTROL: "", UNKNOWN: model.unknown_surface}
         surfaces = [
@@ -88,7 +97,7 @@ class PieceCodec:
         fits, next_shorter = self._fits, self._next_shorter.get
         while True:
             end = position + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and (not pieces or fits(pieces[-1], piece)):
+            if not failed[end >> 3] >> (end & 7) & 1 and (not pieces or fits[pieces[-1]][piece]):
                 pieces.append(piece)
                 if end == len(word):
                     return pieces
@@ -101,9 +110,10 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without begin and end ids."""
-        prefix, ids_of = " " * self._model.adds_prefix, self._word_ids.__getitem__
+        prefix = " " * self._model.adds_prefix
+        words_of, ids_of = self._word.findall, self._word_ids.__getitem__
         encoded = [
-            b"".join(map(ids_of, _WORD.findall(text and prefix + text.replace(SPACE_MARK, " "))))
+            b"".join(map(ids_of, words_of(text and prefix + text.replace(SPACE_MARK, " "))))
             for text in texts.to_pylist()
         ]
         bounds = bounds_of([len(ids) // 4 for ids in encoded]).astype(np.int32)
@@ -128,33 +138,39 @@ class PieceCodec:
             texts.append(text.removeprefix(" ") if has_prefix else text)
         return pa.array(texts, pa.string())
 
+    def _followers_of(self, left: str) -> "_Memory":
+        return _Memory(partial(self._merges_into_itself, left), _REMEMBERED_FOLLOWERS)
+
     def _merges_into_itself(self, left: str, right: str) -> bool:
         return self.merge(left + right) == [left, right]
 
     def _ids_of_word(self, word: str) -> bytes:
-        """A word's ids as packed 32-bit numbers. A character with no piece becomes its bytes."""
-        ids = array("i")
-        for piece in self.backtrack(word):
-            if piece in self._id_of:
-                ids.append(self._id_of[piece])
-            else:
-                ids.extend(self._id_of_byte[byte] for byte in piece.encode())
-        return ids.tobytes()
-
-
-class _WordMemory(dict):
-    """Encoded words, forgotten all at once when there are too many. A hit runs no Python code."""
-
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
-        self._encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
+        return b"".join(map(self._piece_ids.__getitem__, self.backtrack(word)))
+
+    def _ids_of_piece(self, piece: str) -> bytes:
+        """Ids as packed 32-bit numbers. A character that is no piece becomes its bytes."""
+        if piece in self._id_of:
+            return array("i", [self._id_of[piece]]).tobytes()
+        return array("i", [self._id_of_byte[byte] for byte in piece.encode()]).tobytes()
+
+
+class _Memory(dict):
+    """A bounded number of a function's results. Unlike with ``lru_cache``, a hit is one lookup."""
+
+    __slots__ = ("_function", "_limit")
+
+    def __init__(self, function: Callable[[str], object], limit: int) -> None:
+        self._function, self._limit = function, limit
+
+    def __missing__(self, key: str) -> object:
+        result = self._function(key)
+        if len(self) >= self._limit:
+            # Frequent keys are met early, so it is the later half that makes room.
+            for _ in range(self._limit // 2):
+                self.popitem()
+        if len(key) <= _LONGEST_REMEMBERED:
+            self[key] = result
+        return result
 
 
 def _as_text(content: bytes) -> str:
