@@ -1,9 +1,10 @@
 """The time of a run.
 
-Jobs never read the wall clock. They take ``now``, stamp their rows with it and derive their run id
-from it, so calling a job again with the same ``now`` is a retry and not a second run.
+Jobs never read the wall clock. They take ``now`` and stamp their rows with it. Calling a job again
+with the same ``now``, inputs and settings is a retry and not a second run.
 """
 
+import hashlib
 from datetime import UTC, datetime
 
 # The as-of time of a job that is given none. Scheduled runs pass their own.
@@ -15,6 +16,7 @@ def as_utc(now: datetime) -> datetime:
     return now.astimezone(UTC) if now.tzinfo else now.replace(tzinfo=UTC)
 
 
-def run_id(step: str, now: datetime) -> str:
-    """The id under which ``step`` stores its work for the run at ``now``."""
-    return f"{step}-{as_utc(now):%Y%m%dT%H%M%S}"
+def run_id(step: str, now: datetime, *basis: object) -> str:
+    """The id under which ``step`` stores its work at ``now``. Another ``basis`` is another run."""
+    digest = f"-{hashlib.sha256(repr(basis).encode()).hexdigest()[:12]}" if basis else ""
+    return f"{step}-{as_utc(now):%Y%m%dT%H%M%S}{digest}"

@@ -12,7 +12,9 @@ from haulcast.functions.dates import instant
 from haulcast.operators.means import feature_means
 from haulcast.operators.merge import latest_per_key, one_per_key, upsert
 from haulcast.schemas import SNAPSHOT_KEY
-from haulcast.sources.warehouse import Table
+from haulcast.sources.inputs import read_current_assets, read_table, take_over
+from haulcast.sources.tables import BASELINE, DRIFT_LOG
+from haulcast.sources.warehouse import Table, Warehouse
 
 MONITORED_FEATURES = ("active_fault_code_count", "days_since_last_maintenance")
 THRESHOLD_PCT = 15.0
@@ -93,6 +95,15 @@ def log_checks(drift_log: Table, checks: DataFrame, now: datetime, run: str) ->
     return drift_log.read_run(run).drop("check_id")
 
 
+def check_newest_snapshot(
+    warehouse: Warehouse, data_dir: str, threshold_pct: float, now: datetime, run: str
+) -> DataFrame:
+    """Compare the newest snapshot of ``data_dir`` with its baseline, and log the checks."""
+    baseline = read_table(warehouse.spark, data_dir, BASELINE)
+    checks = drift_against(baseline, read_current_assets(warehouse.spark, data_dir), threshold_pct)
+    return log_checks(take_over(warehouse, data_dir, DRIFT_LOG), checks, now, run)
+
+
 def standing_checks(drift_log: DataFrame) -> DataFrame:
     """Each feature's latest check, with ``retrain`` true on all rows if any of them is flagged."""
     checks = drift_log.select("feature_name", "check_id", "checked_at", "pct_change", "drift_flag")

@@ -6,18 +6,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.clock import DEFAULT_NOW, run_id
+from haulcast.clock import DEFAULT_NOW
 from haulcast.monitoring import distribution, drift, profiles
 from haulcast.monitoring.drift import MONITORED_FEATURES, THRESHOLD_PCT
 from haulcast.operators.ordering import first_listed
 from haulcast.schemas import MEASURES
 from haulcast.sources.inputs import (
-    open_log,
     read_current_assets,
     read_history,
     read_model_outputs,
     read_table,
     read_to_update,
+    run_over,
 )
 from haulcast.sources.tables import BASELINE, DISTRIBUTION_LOG, DRIFT_LOG, HISTORY, SCORES
 from haulcast.sources.warehouse import Warehouse
@@ -48,10 +48,9 @@ def check_feature_drift(
     now: datetime = DEFAULT_NOW,
 ) -> DataFrame:
     """Compare the newest snapshot with every baseline mean, log the checks and return them."""
-    drift_log = open_log(Warehouse(spark, warehouse_dir), data_dir, DRIFT_LOG)
-    baseline = read_table(spark, data_dir, BASELINE)
-    checks = drift.drift_against(baseline, read_current_assets(spark, data_dir), threshold_pct)
-    return drift.log_checks(drift_log, checks, now, run_id("drift", now))
+    warehouse = Warehouse(spark, warehouse_dir)
+    run = run_over(warehouse, data_dir, [HISTORY, BASELINE], "drift", now, float(threshold_pct))
+    return drift.check_newest_snapshot(warehouse, data_dir, threshold_pct, now, run)
 
 
 def latest_drift_checks(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
@@ -88,9 +87,9 @@ def log_prediction_distribution(
     now: datetime = DEFAULT_NOW,
 ) -> DataFrame:
     """Log how many assets each risk tier holds and their mean failure probability."""
-    log = Warehouse(spark, warehouse_dir).table(DISTRIBUTION_LOG)
-    scores = read_table(spark, data_dir, SCORES)
-    return distribution.log_distribution(log, scores, now, run_id("distribution", now))
+    warehouse, scores = Warehouse(spark, warehouse_dir), read_table(spark, data_dir, SCORES)
+    run = run_over(warehouse, data_dir, [SCORES], "distribution", now)
+    return distribution.log_distribution(warehouse.table(DISTRIBUTION_LOG), scores, now, run)
 
 
 def latest_prediction_distribution(

@@ -2,15 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-# Up to this many tasks, one file per task and date is cheaper than another shuffle.
-FEW_WRITERS = 200
-
 
 def clustered_by_snapshot(rows: DataFrame) -> DataFrame:
-    """Bring each snapshot's rows together before a wide job writes many snapshots at once.
+    """Bring each snapshot's rows together before a job writes many snapshots at once.
 
     Every task would otherwise write a sliver of every date. Spark splits a large date into tasks of
     the advised size, so the files come out even.
     """
-    writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.hint("rebalance", "snapshot_date") if writers > FEW_WRITERS else rows
+    return rows.hint("rebalance", "snapshot_date")

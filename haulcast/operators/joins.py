@@ -40,10 +40,14 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
-        """Compute ``rows`` and compare their size with the session's broadcast limit."""
+        """Compute ``rows`` and measure them."""
+        return cls.stored(checkpoint(rows))
+
+    @classmethod
+    def stored(cls, rows: DataFrame) -> "Lookup":
+        """Compare the size of rows that lie in files with the session's broadcast limit."""
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        computed = checkpoint(rows)
-        return cls(computed, _size_in_bytes(computed) <= int(limit))
+        return cls(rows, _size_in_bytes(rows) <= int(limit))
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "Lookup":
         """A filtered part of this lookup. It is measured only if the whole is too large."""

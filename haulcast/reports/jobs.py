@@ -96,7 +96,7 @@ def publish_report_layers(
             rows = read_table(spark, data_dir, spec)
         warehouse.table(spec).replace(rows)
 
-    in_place = Warehouse(spark, data_dir).root == warehouse.root
+    in_place = warehouse.lies_in(data_dir)
     held = [spec for spec in PUBLISHED_TABLES if in_place and warehouse.table(spec).exists()]
     side_by_side(spark, store, [spec for spec in PUBLISHED_TABLES if spec not in held])
     view_names = views.publish(warehouse, PUBLISHED_TABLES)

@@ -7,6 +7,7 @@ publishing fills them with catalog names.
 from collections.abc import Iterable
 
 from haulcast.sources import catalog
+from haulcast.sources.changes import fold_in_changes
 from haulcast.sources.tables import DRIFT_LOG, HISTORY, QUARANTINE, SCORES, TableSpec
 from haulcast.sources.warehouse import Warehouse
 
@@ -64,6 +65,7 @@ def publish(warehouse: Warehouse, tables: Iterable[TableSpec]) -> list[str]:
         return warehouse.catalog_name(spec.layer, spec.name)
 
     for spec in tables:
+        fold_in_changes(warehouse, spec)
         warehouse.table(spec).publish(name_of(spec))
 
     history = name_of(HISTORY)

@@ -1,10 +1,7 @@
 """Jobs that store and use people's verdicts."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from haulcast.clock import DEFAULT_NOW, run_id
 from haulcast.reports.jobs import asset_risk_overview
 from haulcast.reviews import feedback
 from haulcast.sources.inputs import read_delivered, read_history, read_table
@@ -13,11 +10,7 @@ from haulcast.sources.warehouse import Warehouse
 
 
 def capture_reviews(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    warehouse_dir: str | None = None,
-    now: datetime = DEFAULT_NOW,
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Append the submitted reviews to the permanent log, each once, and return the log.
 
@@ -29,7 +22,7 @@ def capture_reviews(
     )
     for spec, rows in ((feedback.REFUSED_REVIEWS, refused), (REVIEWS, accepted)):
         log = warehouse.table(spec)
-        log.append(rows.join(log.read(), "review_id", "left_anti"), run_id("capture", now))
+        log.append(rows.join(log.read(), "review_id", "left_anti"))
     return warehouse.table(REVIEWS).read()
 
 

@@ -71,7 +71,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: readers prune columns, and the planner knows the size."""
+    """Like ``checkpoint``, but as Parquet: readers prune it, and the planner knows its size."""
     path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

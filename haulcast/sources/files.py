@@ -22,6 +22,10 @@ class Folder:
         found = self._files.globStatus(self._locate(pattern)) or []
         return sorted(each.getPath().toString().removeprefix(f"{self.path}/") for each in found)
 
+    def has_file(self, name: str) -> bool:
+        """Whether ``name`` is a file, and not a folder or missing."""
+        return self._files.isFile(self._locate(name))
+
     def read_text(self, name: str) -> str:
         """The content of a file."""
         stream = self._files.open(self._locate(name))
@@ -50,6 +54,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
 
     def last_number(self) -> int:
         """The number of the newest record, or 0 if there is none."""

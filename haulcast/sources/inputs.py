@@ -4,11 +4,18 @@
 the root of a warehouse, whose tables then take precedence; that is how jobs build on each other.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulcast.clock import run_id
+from haulcast.operators.clustering import clustered_by_snapshot
 from haulcast.operators.merge import one_per_key
 from haulcast.schemas import SNAPSHOT_KEY, ddl
+from haulcast.sources.changes import pending_changes, read_with_changes
+from haulcast.sources.files import Folder
 from haulcast.sources.tables import DEMAND, HISTORY, MODEL_OUTPUTS, SHIPMENTS, TableSpec
 from haulcast.sources.warehouse import Table, Warehouse
 
@@ -17,15 +24,46 @@ ADOPTION_RUN = "adopted"
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """A table with all its rows, copies included."""
-    stored = Warehouse(spark, data_dir).table(spec)
-    if not stored.exists():
+    warehouse = Warehouse(spark, data_dir)
+    if not warehouse.table(spec).exists():
         return read_delivered(spark, data_dir, spec)
-    rows = stored.read()
+    rows = read_with_changes(warehouse, spec)
     absent = {name: kind for name, kind in spec.columns.items() if name not in rows.columns}
     nulls = {name: F.lit(None).cast(kind) for name, kind in absent.items()}
     return rows.withColumns(nulls).select(*spec.columns)
 
 
+def has_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
+    """Whether the table is there to be read, delivered or stored."""
+    delivered = Folder(spark, str(data_dir)).matching(f"{spec.name}.parquet")
+    return bool(delivered) or Warehouse(spark, data_dir).table(spec).exists()
+
+
+def revision_of(spark: SparkSession, data_dir: str, spec: TableSpec) -> str:
+    """A name for what ``read_table`` would read now. No row is read to find it."""
+    warehouse = Warehouse(spark, data_dir)
+    if (stored := warehouse.table(spec)).exists():
+        return (pending_changes(warehouse, spec) if spec.key else stored).revision()
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = listing.load(f"{data_dir}/{spec.name}.parquet")
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
+def run_over(
+    warehouse: Warehouse,
+    data_dir: str,
+    inputs: Sequence[TableSpec],
+    step: str,
+    now: datetime,
+    *settings: object,
+) -> str:
+    """A run id that only a true retry shares: same time, same settings and unchanged inputs."""
+    # Nothing is ever retried in a trial warehouse.
+    listed = [] if warehouse.is_trial else inputs
+    revisions = [revision_of(warehouse.spark, data_dir, spec) for spec in listed]
+    return run_id(step, now, *revisions, *settings)
+
+
 def read_delivered(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """The rows in ``<name>.parquet``, whether or not a warehouse there has the table as well."""
     return spark.read.schema(ddl(spec.columns)).parquet(f"{data_dir}/{spec.name}.parquet")
@@ -38,32 +76,51 @@ def stream_table(
     reader = spark.readStream.schema(ddl(spec.columns))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path would have to be a folder; written as a pattern it may be a single file too.
-    return reader.parquet(f"{data_dir}/{spec.name}[.]parquet")
+    # A stream's plain path has to be a folder, so a single file is named by a pattern.
+    is_file = Folder(spark, str(data_dir)).has_file(f"{spec.name}.parquet")
+    path = f"{data_dir}/{spec.name}{'[.]' if is_file else '.'}parquet"
+    return reader.parquet(path).selectExpr(*spec.columns)
 
 
 def read_to_update(warehouse: Warehouse, data_dir: str, spec: TableSpec) -> DataFrame:
     """The rows that a merge starts from: the warehouse's, or the delivered ones the first time."""
-    table = warehouse.table(spec)
-    return table.read() if table.exists() else read_table(warehouse.spark, data_dir, spec)
+    if warehouse.table(spec).exists():
+        return read_with_changes(warehouse, spec)
+    return read_table(warehouse.spark, data_dir, spec)
+
+
+def take_over(warehouse: Warehouse, data_dir: str, spec: TableSpec) -> Table:
+    """A table of the warehouse, which starts with the rows of ``data_dir`` if that has any."""
+    spark, table = warehouse.spark, warehouse.table(spec)
+    if not table.exists() and has_table(spark, data_dir, spec):
+        rows = read_table(spark, data_dir, spec)
+        if spec is HISTORY:
+            rows = clustered_by_snapshot(one_per_key(rows, SNAPSHOT_KEY))
+        table.replace(rows, ADOPTION_RUN)
+    return table
 
 
-def open_log(warehouse: Warehouse, data_dir: str, spec: TableSpec) -> Table:
-    """An appended table of the warehouse, which takes over the delivered rows the first time."""
-    table = warehouse.table(spec)
-    if not table.exists():
-        table.append(read_table(warehouse.spark, data_dir, spec), ADOPTION_RUN)
-    return table
+def open_to_extend(warehouse: Warehouse, data_dir: str, spec: TableSpec) -> Table:
+    """A table that a job adds to without reading it. Later jobs need its earlier rows too.
+
+    No job comes after a trial, which is therefore spared the copy.
+    """
+    return warehouse.table(spec) if warehouse.is_trial else take_over(warehouse, data_dir, spec)
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated history with one row per asset and snapshot date."""
-    return one_per_key(read_table(spark, data_dir, HISTORY), SNAPSHOT_KEY)
+    rows = read_table(spark, data_dir, HISTORY)
+    # Every job that writes the stored history enforces its key; delivered files may hold copies.
+    is_stored = Warehouse(spark, data_dir).table(HISTORY).exists()
+    return rows if is_stored else one_per_key(rows, SNAPSHOT_KEY)
 
 
 def read_current_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest curated snapshot with one row per asset."""
     history = read_table(spark, data_dir, HISTORY)
+    if (stored := Warehouse(spark, data_dir).table(HISTORY)).exists():
+        return history.where(F.col("snapshot_date") == max(stored.periods(), default=None))
     newest = history.agg(F.max("snapshot_date")).scalar()
     return one_per_key(history.where(F.col("snapshot_date") == newest), ["asset_id"])
 

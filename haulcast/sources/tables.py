@@ -15,7 +15,8 @@ class TableSpec:
 
     ``columns`` is left out where they follow from the job that builds the table. ``serial`` names
     an id column that is filled when rows are appended. Sorting by ``sort_by`` lets readers skip
-    row groups when they filter on those columns.
+    row groups when they filter on those columns. A table with a ``key`` can take changed rows
+    without being rewritten; see ``sources/changes.py``.
     """
 
     layer: str
@@ -25,6 +26,7 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     serial: str | None = None
+    key: tuple[str, ...] = ()
 
 
 EXTRACT_LINES = TableSpec(
@@ -38,7 +40,7 @@ LANDING = TableSpec(
     "fleet_health_snapshot",
     "Typed but unchecked fleet extracts, meant to hold each asset once per snapshot date.",
     SNAPSHOT_COLUMNS,
-    partition_by=("snapshot_date",),
+    partition_by=("snapshot_date", RUN),
 )
 DEMAND = TableSpec(
     "raw",
@@ -87,6 +89,22 @@ SHIPMENTS = TableSpec(
         ),
     },
 )
+CARRIER_OFFERS = TableSpec(
+    "raw",
+    "carrier_offers",
+    "The capacity that carriers offer on a lane for one day, and its rates.",
+    {
+        "offer_id": "bigint",
+        "carrier_name": "string",
+        "origin_hub": "string",
+        "destination_hub": "string",
+        "via_hub": "string",
+        "service_date": "date",
+        "capacity_parcels": "int",
+        "base_rate_usd": "decimal(10,2)",
+        "rate_per_kg_usd": "decimal(6,2)",
+    },
+)
 
 ASSET_TYPES = TableSpec(
     "curated",
@@ -124,6 +142,19 @@ MODEL_CARDS = TableSpec(
     partition_by=(RUN,),
     serial="model_id",
 )
+SIGNOFFS = TableSpec(
+    "models",
+    "model_signoffs",
+    "Approvers' sign-offs of model versions, as they were submitted.",
+    {
+        "signoff_id": "bigint",
+        "project_name": "string",
+        "model_version": "string",
+        "approver_name": "string",
+        "risk_classification": "string",
+        "signed_at": "timestamp",
+    },
+)
 
 MODEL_OUTPUTS = TableSpec(
     "predictions",
@@ -151,6 +182,7 @@ SCORES = TableSpec(
         "top_contributing_feature": "string",
         "scored_at": "timestamp",
     },
+    key=("asset_id",),
 )
 REVIEWS = TableSpec(
     "predictions",
@@ -171,13 +203,14 @@ REVIEWS = TableSpec(
 QUARANTINE = TableSpec(
     "monitoring",
     "dq_quarantine",
-    "Every violation of a quality rule. An asset named here is kept out of the curated history.",
+    "Every violation of a quality rule. It bars the asset from its date on, or always if undated.",
     {
         "quarantine_id": "bigint",
         "asset_id": "string",
         "rule_violated": "string",
         "detail": "string",
         "quarantined_at": "timestamp",
+        "snapshot_date": "date",
     },
     partition_by=(RUN,),
     serial="quarantine_id",
@@ -218,3 +251,5 @@ DISTRIBUTION_LOG = TableSpec(
     partition_by=(RUN,),
     serial="log_id",
 )
+
+BY_NAME = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec)}

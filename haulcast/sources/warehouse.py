@@ -34,12 +34,17 @@ class Warehouse:
         self.spark = spark
         trial = f"trial_{unique_name()}"
         self.root = Folder(spark, str(root or f"{shared_folder(spark)}/haulcast/{trial}")).path
+        self.is_trial = not root
         self._catalog_prefix = "" if root else f"{trial}_"
 
     def table(self, spec: TableSpec) -> "Table":
         """The table with this definition, whether or not it has been written yet."""
         return Table(self.spark, spec, f"{self.root}/{spec.layer}/{spec.name}")
 
+    def lies_in(self, folder: str) -> bool:
+        """Whether this is the warehouse whose root is ``folder``."""
+        return Folder(self.spark, str(folder)).path == self.root
+
     def catalog_name(self, layer: str, name: str) -> str:
         """The SQL name under which an object of this warehouse is published."""
         return f"{self._catalog_prefix}{layer}.{name}"
@@ -68,10 +73,19 @@ class Table:
         self.spec = spec
         self._folder = Folder(spark, path)
         self._journal = Journal(spark, f"{path}/_journal")
+        self.journal_path = self._journal.path
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
-        return self._journal.last_number() > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._journal.last_number()
+
+    def is_published(self) -> bool:
+        """Whether readers can query the table through the catalog."""
+        return self._state().published_as is not None
 
     def revision(self) -> str:
         """A name for the table's present state, which changes with every write."""
@@ -85,9 +99,14 @@ class Table:
         """Whether this run has written to the table."""
         return run in self._state().runs
 
+    def periods(self, of_run: Callable[[str], bool] = lambda run: True) -> list[date]:
+        """The periods that hold rows, or rows of the runs that ``of_run`` accepts."""
+        folders = self._state().folders
+        return sorted({_period(each) for each in folders if of_run(each.rpartition("=")[2])})
+
     def periods_of(self, run: str) -> list[date]:
         """The periods to which a run appended rows."""
-        return sorted({_period(each) for each in self._state().folders if _is_of(each, run)})
+        return self.periods(run.__eq__)
 
     def read(self, periods: Collection[date] | None = None) -> DataFrame:
         """The table, or some periods of it, as it stands. Later writes do not change the frame."""
@@ -97,9 +116,15 @@ class Table:
         """The rows that a run appended."""
         return self._read(lambda folder: _is_of(folder, run))
 
-    def read_without_run(self, run: str) -> DataFrame:
-        """The rows that all other runs appended."""
-        return self._read(lambda folder: not _is_of(folder, run))
+    def read_changes(self, versions: Iterable[int]) -> tuple[DataFrame, DataFrame]:
+        """The rows that the writes with these numbers added, and those that they removed."""
+        added, removed = [], []
+        for version in versions:
+            before, after = (set(self._state(each).folders) for each in (version - 1, version))
+            added += sorted(after - before)
+            removed += sorted(before - after)
+        columns = self._state().columns
+        return self._scan(added, columns).drop(RUN), self._scan(removed, columns).drop(RUN)
 
     def replace(
         self,
@@ -131,16 +156,17 @@ class Table:
             kept = [each for each in state.folders if _period(each) not in replaced]
             self._commit(state, columns, kept + written, run)
 
-    def append(self, rows: DataFrame, run: str) -> None:
-        """Add a run's rows. Rows that lack the table's serial column get unused ids."""
+    def append(self, rows: DataFrame, run: str | None = None) -> None:
+        """Add rows. Those that lack the table's serial column get unused ids."""
         state, serial = self._state(), self.spec.serial
         if run not in state.runs:
             if serial and serial not in rows.columns:
                 first_unused = self.read().agg(F.zeroifnull(F.max(serial)) + 1).scalar()
                 rows = rows.withColumn(serial, first_unused + F.monotonically_increasing_id())
-            rows = self._stamped(rows, run)
-            columns = _widened(state.columns, dict(rows.dtypes))
-            self._commit(state, columns, state.folders + self._write(rows), run)
+            rows = self._stamped(rows, run or unique_name())
+            columns, written = _widened(state.columns, dict(rows.dtypes)), self._write(rows)
+            if written or run:
+                self._commit(state, columns, state.folders + written, run)
 
     def withdraw(self, keys: DataFrame, periods: Collection[date]) -> None:
         """Take the rows with these keys out of the periods, rewriting only partitions with one."""
@@ -173,8 +199,8 @@ class Table:
         present = self._folder.matching(self._pattern("write=*"))
         return [f"{self._folder.path}/{each}" for each in present if each not in in_use]
 
-    def _state(self) -> _State:
-        if number := self._journal.last_number():
+    def _state(self, version: int | None = None) -> _State:
+        if number := self.version() if version is None else version:
             return _State(**self._journal.read(number))
         run_column = {RUN: "string"} if RUN in self.spec.partition_by else {}
         return _State(columns={**(self.spec.columns or {}), **run_column})

@@ -2,12 +2,14 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from haulcast.operators.joins import BROADCAST_LIMIT_SETTING
 from haulcast.session import SINGLE_MACHINE_SETTINGS, build_session
+from haulcast.sources.warehouse import Warehouse
 from tests.support import session_settings
 
 
@@ -55,3 +57,8 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))

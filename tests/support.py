@@ -3,6 +3,7 @@
 import hashlib
 import io
 import math
+import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
@@ -22,6 +23,8 @@ from haulcast.sources.tables import TableSpec
 
 JUNE, JULY, AUGUST = date(2026, 6, 1), date(2026, 7, 1), date(2026, 8, 1)
 
+_PRINTING = threading.Lock()
+
 
 def at(text: str) -> datetime:
     """A UTC time written in ISO format."""
@@ -65,7 +68,10 @@ def deliver(data_dir: Path, spec: TableSpec, rows: Iterable[Mapping | Sequence]
     folder = data_dir / f"{spec.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(spec.columns, rows)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    name = f"part-{len(list(folder.iterdir())):03d}.parquet"
+    # A running stream must not see the file before it is whole.
+    pq.write_table(table, folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
     return str(data_dir)
 
 
@@ -107,7 +113,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as ``explain("formatted")`` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
 

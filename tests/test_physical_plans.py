@@ -9,7 +9,7 @@ from haulcast.ingest.jobs import curate_snapshots
 from haulcast.monitoring.jobs import drift_by_cohort
 from haulcast.reports.jobs import model_quality_backtest, sample_scores
 from haulcast.shipping.jobs import best_carrier_per_route, carrier_scorecard
-from tests.support import plan_of, session_settings
+from tests.support import plan_of
 
 
 @pytest.mark.parametrize("job", [temporal_split, carrier_scorecard])
@@ -37,7 +37,6 @@ def test_a_top_list_needs_no_full_sort(spark, tiny_dir):
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
 
-def test_a_wide_job_does_not_write_a_file_per_task_and_date(spark, tiny_dir, as_if_large):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "201"}):
-        curated = curate_snapshots(spark, tiny_dir)
+def test_a_job_does_not_write_a_file_per_task_and_date(spark, tiny_dir, as_if_large):
+    curated = curate_snapshots(spark, tiny_dir)
     assert len(curated.inputFiles()) == curated.select("snapshot_date").distinct().count()
