@@ -47,12 +47,17 @@ def accepted_rows(
     """The typed and stamped rows of the faultless files, and the report of the other files."""
     rejected = Lookup.of(file_report(lines).where("NOT loadable"))
     accepted = rejected.join_to(lines, ["file_name"], spread_by=["line_no"], how="left_anti")
+    return stamped_rows(accepted, snapshot_date, batch_id, now), rejected.rows
+
+
+def stamped_rows(lines: DataFrame, snapshot_date: date, batch_id: int, now: datetime) -> DataFrame:
+    """The landing rows that the lines of faultless files hold."""
     stamps = {
         "load_batch_id": F.lit(batch_id).cast("bigint"),
         "loaded_at": instant(now),
         "snapshot_date": F.lit(snapshot_date),
     }
-    return parse_data_lines(accepted).drop("problem").withColumns(stamps), rejected.rows
+    return parse_data_lines(lines).drop("problem").withColumns(stamps)
 
 
 def land_extract(
@@ -61,9 +66,14 @@ def land_extract(
     snapshot_date: date,
     batch_id: int,
     now: datetime,
-    run: str | None = None,
+    run: str,
 ) -> None:
-    """Replace the landing table by the accepted rows and store which files were rejected."""
-    rows, rejected = accepted_rows(lines, snapshot_date, batch_id, now)
-    warehouse.table(REJECTED_FILES).replace(rejected, run)
-    warehouse.table(LANDING).replace(rows, run)
+    """Replace the landing table by the accepted rows and store which files were rejected.
+
+    Nothing is written if the landing table is what this run made of it.
+    """
+    if warehouse.table(LANDING).built_from() != run:
+        rows, rejected = accepted_rows(lines, snapshot_date, batch_id, now)
+        if warehouse.table(REJECTED_FILES).built_from() != run:
+            warehouse.table(REJECTED_FILES).replace(rejected, built_from=run)
+        warehouse.table(LANDING).replace(rows, built_from=run)

@@ -1,20 +1,22 @@
 """Jobs that load extracts and maintain the master data and the curated history."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.clock import DEFAULT_NOW, as_utc, run_id
-from haulcast.ingest import curation, extract
+from haulcast.clock import DEFAULT_NOW, as_utc
+from haulcast.functions.dates import utc_day
+from haulcast.ingest import curation, extract, gate
 from haulcast.operators.clustering import clustered_by_snapshot
 from haulcast.operators.merge import absent_rows
-from haulcast.quality.rules import log_violations, violations
+from haulcast.quality.rules import ROW_RULES, Rule, log_violations, violations, with_listings
 from haulcast.schemas import LABEL, SNAPSHOT_KEY
 from haulcast.session import checkpoint
 from haulcast.sources.csv_lines import read_lines
-from haulcast.sources.inputs import open_log, read_history, read_table, read_to_update
+from haulcast.sources.inputs import open_to_extend, read_table, read_to_update, run_over, take_over
 from haulcast.sources.tables import (
     ASSET_TYPES,
     EXTRACT_LINES,
@@ -23,6 +25,7 @@ from haulcast.sources.tables import (
     QUARANTINE,
     REVIEWS,
     SCORES,
+    SHIPMENTS,
 )
 from haulcast.sources.warehouse import Warehouse
 
@@ -65,7 +68,9 @@ def load_csv_extract(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     lines = read_table(spark, data_dir, EXTRACT_LINES)
-    extract.land_extract(warehouse, lines, snapshot_date or as_utc(now).date(), batch_id, now)
+    day = snapshot_date or as_utc(now).date()
+    run = run_over(warehouse, data_dir, [EXTRACT_LINES], "load", now, day, batch_id)
+    extract.land_extract(warehouse, lines, day, batch_id, now, run)
     return warehouse.table(LANDING).read().drop("snapshot_date")
 
 
@@ -89,27 +94,44 @@ def curate_snapshots(
     *,
     warehouse_dir: str | None = None,
     now: datetime = DEFAULT_NOW,
+    rules: Sequence[Rule] = ROW_RULES,
 ) -> DataFrame:
-    """Log the landing table's violations, then curate the rows of assets never quarantined.
+    """Log the landing table's violations, then curate the rows that the quarantine does not bar.
 
-    A violation bars its asset from that snapshot on. Returns the curated rows of the landed dates.
+    A violation bars its asset from that snapshot on, so running again at any time changes nothing.
+    Returns the curated rows of the landed dates.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     landing = read_table(spark, data_dir, LANDING)
-    asset_types = read_table(spark, data_dir, ASSET_TYPES)
-    checks = run_id("checks", now)
-    quarantine = open_log(warehouse, data_dir, QUARANTINE)
-    log_violations(quarantine, violations(landing, asset_types), now, checks)
+    checked = with_listings(landing, rules, data_dir)
+    quarantine = take_over(warehouse, data_dir, QUARANTINE)
+    found = violations(checked, read_table(spark, data_dir, ASSET_TYPES), rules)
+    log_violations(quarantine, found, now)
 
-    # This run's own entries carry no snapshot date and would also bar an asset's earlier rows.
-    earlier_entries = quarantine.read_without_run(checks)
-    admitted = curation.never_barred_rows(landing, asset_types, earlier_entries)
     dates = curation.snapshot_dates(landing)
-    history = warehouse.table(HISTORY)
-    curation.write_snapshots(history, admitted, dates)
+    history = open_to_extend(warehouse, data_dir, HISTORY)
+    curation.write_snapshots(history, curation.unbarred_rows(landing, quarantine.read()), dates)
     return history.read(dates)
 
 
+def curate_shipments(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    now: datetime = DEFAULT_NOW,
+    rules: Sequence[Rule] = gate.SHIPMENT_RULES,
+) -> DataFrame:
+    """Check shipments against declared rules, quarantine the violations and curate the rest."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    judged = gate.curate_source(warehouse, data_dir, SHIPMENTS, ["shipment_id"], rules, now)
+    return (
+        judged.groupBy("shipment_id", utc_day("shipped_at").alias("ship_date"), "rules")
+        .agg(F.count("*").alias("landed_rows"))
+        .selectExpr("shipment_id", "ship_date", "landed_rows", "rules", "rules IS NULL AS curated")
+    )
+
+
 def backfill_snapshots(
     spark: SparkSession,
     data_dir: str,
@@ -117,22 +139,22 @@ def backfill_snapshots(
     warehouse_dir: str | None = None,
     now: datetime = DEFAULT_NOW,
     dates_per_step: int = 12,
+    rules: Sequence[Rule] = ROW_RULES,
 ) -> DataFrame:
     """Work a backlog of landed extracts into the history, oldest first, and total the result.
 
     Each landed date replaces that date of the history by its clean rows. Dates are stored in steps,
     and a run that is started again skips the steps it has finished.
     """
-    history = Warehouse(spark, warehouse_dir).table(HISTORY)
-    if not history.exists():
-        history.replace(clustered_by_snapshot(read_history(spark, data_dir)))
-
-    landing = read_table(spark, data_dir, LANDING)
+    warehouse = Warehouse(spark, warehouse_dir)
+    history = take_over(warehouse, data_dir, HISTORY)
+    landing = with_listings(read_table(spark, data_dir, LANDING), rules, data_dir)
     asset_types = read_table(spark, data_dir, ASSET_TYPES)
+    run = run_over(warehouse, data_dir, [LANDING, ASSET_TYPES], "backfill", now, *rules)
     for dates in batched(curation.snapshot_dates(landing), dates_per_step):
         extracts = landing.where(F.col("snapshot_date").between(dates[0], dates[-1]))
-        step = run_id(f"backfill-{dates[0]}-{dates[-1]}", now)
-        curation.write_snapshots(history, curation.clean_rows(extracts, asset_types), dates, step)
+        clean = curation.clean_rows(extracts, asset_types, rules)
+        curation.write_snapshots(history, clean, dates, f"{run}-{dates[0]}-{dates[-1]}")
 
     return (
         history.read()
@@ -150,16 +172,22 @@ def purge_retired_assets(
 ) -> DataFrame:
     """Remove retired assets from the history along with their scores, unless they have reviews.
 
-    Returns the surviving scores, each with ``retired`` and the asset's ``history_rows``.
+    Only the snapshots that hold such an asset are rewritten. Returns the surviving scores, each
+    with ``retired`` and the asset's ``history_rows``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    history = read_to_update(warehouse, data_dir, HISTORY)
+    history, scores = (read_to_update(warehouse, data_dir, spec) for spec in (HISTORY, SCORES))
     retained = checkpoint(curation.retained_assets(history, read_table(spark, data_dir, REVIEWS)))
 
     # Scores go first, so that a stop in between leaves no score without its asset.
-    scores = warehouse.table(SCORES)
-    scores.replace(read_to_update(warehouse, data_dir, SCORES).join(retained, "asset_id", "semi"))
-    kept_keys = history.select(*SNAPSHOT_KEY).distinct().join(retained, "asset_id", "semi")
-    remaining = curation.rows_with_keys(history, kept_keys)
-    warehouse.table(HISTORY).replace(clustered_by_snapshot(remaining))
-    return scores.read().join(retained, "asset_id")
+    score_table, history_table = warehouse.table(SCORES), warehouse.table(HISTORY)
+    if not (score_table.exists() and scores.join(retained, "asset_id", "anti").isEmpty()):
+        score_table.replace(scores.join(retained, "asset_id", "semi"))
+    keys = history.select(*SNAPSHOT_KEY).distinct()
+    if history_table.exists():
+        purged = checkpoint(keys.join(retained, "asset_id", "anti"))
+        history_table.withdraw(purged, curation.snapshot_dates(purged))
+    else:
+        remaining = curation.rows_with_keys(history, keys.join(retained, "asset_id", "semi"))
+        history_table.replace(clustered_by_snapshot(remaining))
+    return read_to_update(warehouse, data_dir, SCORES).join(retained, "asset_id")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.clock import DEFAULT_NOW, run_id
+from haulcast.clock import DEFAULT_NOW
 from haulcast.functions.hashing import fingerprint
 from haulcast.operators.constraints import orphan_keys
 from haulcast.quality import audits
@@ -17,10 +17,11 @@ from haulcast.quality.rules import (
     log_violations,
     recent_violation_counts,
     violations,
+    with_listings,
 )
 from haulcast.schemas import SNAPSHOT_KEY, SOURCE_COLUMNS
 from haulcast.session import checkpoint, side_by_side
-from haulcast.sources.inputs import open_log, read_table
+from haulcast.sources.inputs import read_table, take_over
 from haulcast.sources.tables import (
     ASSET_TYPES,
     HISTORY,
@@ -44,9 +45,9 @@ def run_quality_checks(
     rules: Sequence[Rule] = ROW_RULES,
 ) -> DataFrame:
     """Quarantine the landing table's violations and count those of the last hour per rule."""
-    quarantine = open_log(Warehouse(spark, warehouse_dir), data_dir, QUARANTINE)
+    quarantine = take_over(Warehouse(spark, warehouse_dir), data_dir, QUARANTINE)
     found = quality_violations(spark, data_dir, rules=rules)
-    log_violations(quarantine, found, now, run_id("checks", now))
+    log_violations(quarantine, found, now, again=True)
     return recent_violation_counts(quarantine.read(), now)
 
 
@@ -54,7 +55,7 @@ def quality_violations(
     spark: SparkSession, data_dir: str, *, rules: Sequence[Rule] = ROW_RULES
 ) -> DataFrame:
     """List every violation in the landing table with its detail, without logging it."""
-    landing = read_table(spark, data_dir, LANDING)
+    landing = with_listings(read_table(spark, data_dir, LANDING), rules, data_dir)
     return violations(landing, read_table(spark, data_dir, ASSET_TYPES), rules)
 
 

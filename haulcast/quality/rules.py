@@ -1,6 +1,6 @@
 """The rules that a landed row must pass before it is curated."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -8,17 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.dates import instant
+from haulcast.operators.joins import Lookup, join_null_safe
 from haulcast.schemas import SNAPSHOT_KEY
+from haulcast.sources.inputs import read_table
+from haulcast.sources.tables import BY_NAME
 from haulcast.sources.warehouse import Table
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A rule on single rows, as SQL over the landing columns and the type's ``asset_class``."""
+    """A rule on single rows, as SQL over their columns; fleet rows also have ``asset_class``.
+
+    With ``listed_in="table.column"``, the SQL can ask ``column_is_listed``: whether the row's value
+    of that column occurs in that table.
+    """
 
     name: str
     broken_when: str
     detail: str
+    listed_in: str | None = None
 
     def is_broken(self) -> Column:
         """True for a row that breaks the rule; an unknown outcome passes."""
@@ -36,10 +44,15 @@ INVALID_UTILIZATION = Rule(
     "invalid_utilization_pct", outside_percent_range("utilization_rate_pct"), "utilization_rate_pct"
 )
 UNKNOWN_TYPE = Rule("unknown_asset_type", "asset_class IS NULL", "asset_type")
+INVALID_BRAKE_WEAR = Rule(
+    "invalid_brake_wear_pct", outside_percent_range("brake_wear_pct"), "brake_wear_pct"
+)
 DUPLICATE, DUPLICATE_DETAIL = "duplicate_asset_id", "count>1"
 
 ROW_RULES = (MISSING_TYPE, INVALID_UTILIZATION, UNKNOWN_TYPE)
 
+_NO_RULE = Rule("", "false", "NULL")
+
 
 def with_asset_class(rows: DataFrame, asset_types: DataFrame) -> DataFrame:
     """Add ``asset_class``, which is null for a type that the master data lacks.
@@ -49,6 +62,19 @@ def with_asset_class(rows: DataFrame, asset_types: DataFrame) -> DataFrame:
     return rows.join(asset_types, "asset_type", "left").selectExpr(*rows.columns, "asset_class")
 
 
+def with_listings(
+    rows: DataFrame, rules: Sequence[Rule], data_dir: str, key: Sequence[str] = SNAPSHOT_KEY
+) -> DataFrame:
+    """Add the ``..._is_listed`` columns that the rules ask for. Null is never listed."""
+    for listing in sorted({rule.listed_in for rule in rules if rule.listed_in}):
+        table, column = listing.split(".")
+        values = read_table(rows.sparkSession, data_dir, BY_NAME[table]).select(column)
+        flag = f"{column}_is_listed"
+        listed = Lookup.of(values.dropna().distinct().withColumn(flag, F.lit(True)))
+        rows = listed.join_to(rows, [column], spread_by=key).fillna({flag: False})
+    return rows
+
+
 def violations(
     landing: DataFrame, asset_types: DataFrame, rules: Sequence[Rule] = ROW_RULES
 ) -> DataFrame:
@@ -63,22 +89,22 @@ def violations(
 def row_violations(
     landing: DataFrame, asset_types: DataFrame, rules: Sequence[Rule] = ROW_RULES
 ) -> DataFrame:
-    """The violations that show in a row by itself, for all rules from one scan."""
-    findings = [
+    """The violations that show in a landed row by itself."""
+    return findings(with_asset_class(landing, asset_types), SNAPSHOT_KEY, rules)
+
+
+def findings(rows: DataFrame, key: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
+    """The key, ``rule_violated`` and ``detail`` of each rule that a row breaks, from one scan."""
+    outcomes = [
         F.struct(
             F.lit(rule.name).alias("rule_violated"),
             F.expr(rule.detail).cast("string").alias("detail"),
             rule.is_broken().alias("is_broken"),
         )
-        for rule in rules
+        for rule in rules or [_NO_RULE]
     ]
-    return (
-        with_asset_class(landing, asset_types)
-        .where(breaks_any(rules))
-        .select(*SNAPSHOT_KEY, F.inline(F.array(*findings)))
-        .where("is_broken")
-        .drop("is_broken")
-    )
+    found = rows.where(breaks_any(rules)).select(*key, F.inline(F.array(*outcomes)))
+    return found.where("is_broken").drop("is_broken")
 
 
 def as_duplicates(repeated_keys: DataFrame) -> DataFrame:
@@ -89,7 +115,14 @@ def as_duplicates(repeated_keys: DataFrame) -> DataFrame:
 
 def breaks_any(rules: Sequence[Rule]) -> Column:
     """True for a row that breaks at least one of the rules."""
-    return F.expr(" OR ".join(f"({rule.broken_when})" for rule in rules)).eqNullSafe(True)
+    conditions = [f"({rule.broken_when})" for rule in rules or [_NO_RULE]]
+    return F.expr(" OR ".join(conditions)).eqNullSafe(True)
+
+
+def rule_names(broken: Mapping[str, Column]) -> Column:
+    """The names whose condition holds, in order and with commas between; null if none does."""
+    names = F.concat_ws(",", *[F.when(broken[name], name) for name in sorted(broken)])
+    return F.when(names != "", names)
 
 
 def key_verdicts(
@@ -98,22 +131,30 @@ def key_verdicts(
     """One row per asset and snapshot date: ``landed_rows``, the broken ``rules`` and ``clean``."""
     broken = {rule.name: F.bool_or(rule.is_broken()) for rule in rules}
     broken[DUPLICATE] = F.count("*") > 1
-    names = F.concat_ws(",", *[F.when(broken[name], name) for name in sorted(broken)])
     return (
         with_asset_class(landing, asset_types)
         .groupBy(*SNAPSHOT_KEY)
         .agg(
             F.count("*").alias("landed_rows"),
-            F.when(names != "", names).alias("rules"),
-            (names == "").alias("clean"),
+            rule_names(broken).alias("rules"),
+            rule_names(broken).isNull().alias("clean"),
         )
     )
 
 
-def log_violations(quarantine: Table, found: DataFrame, now: datetime, run: str) -> None:
-    """Append a run's violations to the quarantine."""
-    entries = found.select("asset_id", "rule_violated", "detail")
-    quarantine.append(entries.withColumn("quarantined_at", instant(now)), run)
+def log_violations(quarantine: Table, found: DataFrame, now: datetime, again: bool = False) -> None:
+    """Append the findings that the quarantine lacks.
+
+    With ``again``, findings from other times are logged anew, as the record of one more check.
+    """
+    entries = found.withColumn("quarantined_at", instant(now))
+    if quarantine.exists():
+        logged = quarantine.read()
+        if again:
+            logged = logged.where(F.col("quarantined_at") == instant(now))
+        logged = logged.select(*found.columns).distinct()
+        entries = join_null_safe(entries, logged, found.columns, "left_anti")
+    quarantine.append(entries)
 
 
 def recent_violation_counts(

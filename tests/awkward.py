@@ -42,6 +42,8 @@ SHAPES = [
     (tables.DRIFT_LOG, "checked_at", ["check_id"]),
     (tables.DEMAND, "sku_id", ["posting_id", "sku_id", "center_name", "demand_date", "posted_at"]),
     (tables.SHIPMENTS, "handler_id", ["shipment_id", "shipped_at"]),
+    (tables.MODEL_CARDS, "trained_at", ["model_id", "project_name", "model_version", "algorithm"]),
+    (tables.SIGNOFFS, "project_name", ["signoff_id"]),
 ]
 WITH_COPIES = [
     tables.LANDING,
@@ -72,7 +74,7 @@ def write_awkward_tables(source_dir: str, folder: Path) -> str:
         for part in range(3):
             deliver(folder, spec, pa.Table.from_pylist(rows[part::3], table.schema))
 
-    for spec in (tables.ASSET_TYPES, tables.BASELINE):
+    for spec in (tables.ASSET_TYPES, tables.BASELINE, tables.CARRIER_OFFERS):
         deliver(folder, spec, sample(source_dir, spec))
     odd_baselines = [
         ("load_factor_pct", float("nan")),
