@@ -1,4 +1,8 @@
-"""Turning rows into feature vectors, with everything learned from the training rows."""
+"""Turning rows into feature vectors, with everything learned from the training rows.
+
+A number becomes its distance from the mean. A category becomes the smoothed mean label of its
+value. Every value has one, however many there are: they stay in a table that is joined to the rows.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,17 +11,23 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A category value is a level of its own from this share of the training rows, so a column has at
-# most 50 levels however many values it holds. Rarer and unseen values share the remaining level.
-LEVEL_SHARE = 0.02
+from haulcast.operators.joins import Lookup
+
+# A value's mean label is smoothed as if it had this many more rows at the mean of all rows.
+PRIOR_ROWS = 20
+# A training row is encoded from the other folds, or its own label would be among its inputs.
+FOLDS = 5
+
+LEVEL_COLUMNS = "_level string, _effect double, _fold_effects array<double>"
 
 
 @dataclass(frozen=True)
 class Inputs:
     """The columns that a model sees. Nothing outside this list can leak into it.
 
-    ``key`` identifies a row. Numbers count at most ``clip`` standard deviations from their mean, so
-    that one faulty reading cannot dominate a score.
+    ``key`` identifies a row, and rows that share its first column are never split between folds.
+    Numbers count at most ``clip`` standard deviations from their mean, so that one faulty reading
+    cannot dominate a score.
     """
 
     name: str
@@ -27,94 +37,99 @@ class Inputs:
     categories: Sequence[str] = ()
     clip: float | None = 6.0
 
+    def digest(self) -> Column:
+        """Aggregate rows to a number that changes with any value that a model would see."""
+        columns = ", ".join([*self.key, self.label, *self.numbers, *self.categories])
+        return F.expr(f"coalesce(bit_xor(xxhash64({columns})), 0)")
 
-@dataclass(frozen=True)
-class Encoder:
-    """The training rows' statistics.
 
-    ``scales`` holds each number's mean and standard deviation, and ``levels`` the mean label of
-    each level of each category.
-    """
+@dataclass(frozen=True)
+class Statistics:
+    """What is known of the training rows: ``scales`` holds each number's mean and deviation."""
 
     rows: int
+    digest: int
     mean_label: float
+    label_deviation: float
     scales: dict[str, Sequence[float]]
-    levels: dict[str, dict[str, float]]
-    clip: float | None
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """The inputs, their statistics, and the ``effect`` of each ``level`` of the categories."""
+
+    inputs: Inputs
+    statistics: Statistics
+    levels: Lookup | None
 
     @classmethod
     def learn(cls, training: DataFrame, inputs: Inputs) -> "Encoder":
-        """Measure the training rows. One row per number and per level comes back from Spark."""
-        rows, scales = _scales(training, [inputs.label, *inputs.numbers])
-        mean_label, _ = scales.pop(inputs.label)
-        levels = _frequent_levels(training, inputs, rows) if inputs.categories else {}
-        return cls(rows, mean_label, scales, levels, inputs.clip)
+        """Measure the training rows. Only one row of statistics comes back from Spark."""
+        columns = [inputs.label, *inputs.numbers]
+        moments = [F.expr(f"array(avg(double({n})), stddev(double({n})))") for n in columns]
+        rows, digest, *measured = training.agg(F.count("*"), inputs.digest(), *moments).first()
+        scales = {name: _repeatable(*pair) for name, pair in zip(columns, measured)}
+        label_scale = scales.pop(inputs.label)
+        levels = Lookup.of(_levels(training, inputs, *label_scale)) if inputs.categories else None
+        return cls(inputs, Statistics(rows, digest, *label_scale, scales), levels)
 
     def standardized(self) -> dict[str, str]:
         """SQL for each number's distance from its mean in standard deviations; 0 if unknown."""
-        expressions = {}
-        for name, (mean, deviation) in self.scales.items():
+        expressions, clip = {}, self.inputs.clip
+        for name, (mean, deviation) in self.statistics.scales.items():
             distance = f"coalesce((double({name}) - {mean!r}D) / {deviation!r}D, 0D)"
-            if self.clip:
-                distance = f"least(greatest({distance}, -{self.clip!r}D), {self.clip!r}D)"
+            if clip:
+                distance = f"least(greatest({distance}, -{clip!r}D), {clip!r}D)"
             expressions[name] = distance if deviation else "0D"
         return expressions
 
-    def components(self, one_hot: bool) -> list[str]:
-        """SQL for each vector component; a category is one flag per level or the level's label."""
-        components = list(self.standardized().values())
-        for name, levels in self.levels.items():
-            if one_hot:
-                components += [f"double({name} <=> {_text(level)})" for level in levels]
-            elif levels:
-                cases = [f"WHEN {_text(level)} THEN {mean!r}D" for level, mean in levels.items()]
-                components.append(f"CASE {name} {' '.join(cases)} ELSE {self.mean_label!r}D END")
-        return components
-
-    def vector(self, one_hot: bool) -> Column:
-        """The feature vector of a row. It is complete whatever the row holds."""
-        return array_to_vector(F.expr(f"array({', '.join(self.components(one_hot))})"))
-
-
-def _scales(training: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, Sequence[float]]]:
-    """The number of rows, and each column's mean and deviation; 0 where these are undefined."""
-    values = ", ".join(f"double({name})" for name in columns)
-    measured = (
-        training.selectExpr(f"posexplode(array({values})) AS (place, value)")
-        .groupBy("place")
-        .agg(
-            F.count("*").alias("rows"),
-            F.avg("value").alias("mean"),
-            # Rounding leaves a constant column a tiny deviation, so constancy is tested apart.
-            F.when(F.min("value") < F.max("value"), F.stddev("value")).alias("deviation"),
-        )
-        .collect()
+    def encode(self, rows: DataFrame, out_of_fold: bool = False) -> DataFrame:
+        """Add the vector ``features``. Null is a level too, and an unseen level has no effect."""
+        key = self.inputs.key
+        effect = f"_fold_effects[{_fold(self.inputs)}]" if out_of_fold else "_effect"
+        effects = [f"_effect_of_{name}" for name in self.inputs.categories]
+        for category, name in zip(self.inputs.categories, effects):
+            keyed = rows.selectExpr("*", f"{_level(category)} AS _level")
+            rows = self.levels.join_to(keyed, ["_level"], spread_by=key).selectExpr(
+                "* EXCEPT (_level, _effect, _fold_effects)", f"coalesce({effect}, 0D) AS {name}"
+            )
+        components = ", ".join([*self.standardized().values(), *effects])
+        vector = array_to_vector(F.expr(f"array({components})"))
+        return rows.withColumn("features", vector).drop(*effects)
+
+
+def _levels(training: DataFrame, inputs: Inputs, mean: float, deviation: float) -> DataFrame:
+    """Per level, how far its smoothed mean label lies from the mean, also without each fold."""
+    levels = ", ".join(map(_level, inputs.categories))
+    per_fold = (
+        training.selectExpr(f"double({inputs.label}) AS _label", f"{_fold(inputs)} AS _fold", "*")
+        .selectExpr(f"explode(array({levels})) AS _level", "_fold", "_label")
+        .groupBy("_level", "_fold")
+        .agg(F.count("*").alias("size"), F.sum("_label").alias("total"))
     )
-    scales = dict.fromkeys(columns, (0.0, 0.0))
-    for row in measured:
-        scales[columns[row.place]] = (_repeatable(row.mean), _repeatable(row.deviation))
-    return (measured[0].rows if measured else 0), scales
-
-
-def _frequent_levels(training: DataFrame, inputs: Inputs, rows: int) -> dict[str, dict[str, float]]:
-    frequent = (
-        training.unpivot([inputs.label], list(inputs.categories), "category", "level")
-        .dropna(subset=["level"])
-        .groupBy("category", "level")
-        .agg(F.count("*").alias("rows"), F.avg(inputs.label).alias("mean_label"))
-        .where(F.col("rows") >= LEVEL_SHARE * rows)
+
+    def effect(among: str) -> str:
+        size, total = (f"sum(if({among}, {name}, 0))" for name in ("size", "total"))
+        smoothed = f"({total} - {size} * {mean!r}D) / ({size} + {PRIOR_ROWS})"
+        return f"{smoothed} / {deviation or 1.0!r}D"
+
+    without_fold = ", ".join(effect(f"_fold != {fold}") for fold in range(FOLDS))
+    return per_fold.groupBy("_level").agg(
+        F.expr(f"{effect('true')} AS _effect"), F.expr(f"array({without_fold}) AS _fold_effects")
     )
-    levels = {name: {} for name in inputs.categories}
-    for row in sorted(frequent.collect()):
-        levels[row.category][row.level] = _repeatable(row.mean_label)
-    return levels
 
 
-def _repeatable(statistic: float | None) -> float:
-    """The statistic without its last digits, which vary with the order of summation."""
-    return float(f"{statistic or 0.0:.12g}")
+def _level(category: str) -> str:
+    """SQL for a value's name among the levels of all categories, such as ``region=North``."""
+    return f"concat_ws('=', '{category}', {category})"
+
+
+def _fold(inputs: Inputs) -> str:
+    return f"pmod(hash('fold', {inputs.key[0]}), {FOLDS})"
 
 
-def _text(value: str) -> str:
-    """A SQL string literal that is safe whatever characters the value holds."""
-    return f"string(X'{value.encode().hex()}')"
+def _repeatable(mean: float | None, deviation: float | None) -> tuple[float, float]:
+    """The statistics without their last digits, which vary with the order of summation."""
+    mean, deviation = (float(f"{each or 0.0:.12g}") for each in (mean, deviation))
+    # Rounding leaves a constant column a tiny deviation.
+    return mean, deviation if deviation > 1e-12 * abs(mean) else 0.0

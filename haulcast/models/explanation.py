@@ -11,7 +11,7 @@ from haulcast.models.training import Classifier, train
 from haulcast.schemas import LABEL, MEASURES, SNAPSHOT_KEY
 
 MEASURE_INPUTS = Inputs("source_measures", SNAPSHOT_KEY, LABEL, MEASURES, clip=None)
-CONVERGED_LOGISTIC = Logistic(max_iterations=1_000, tolerance=1e-9)
+CONVERGED_LOGISTIC = Logistic(tolerance=1e-9)
 
 
 def fit_explainer(history: DataFrame) -> Classifier:
@@ -49,4 +49,4 @@ def _coefficients(model: Classifier) -> dict[str, float]:
     if model.pipeline is None:
         return {}
     weights = model.pipeline.stages[-1].coefficients.toArray().tolist()
-    return dict(zip(model.encoder.scales, weights))
+    return dict(zip(model.encoder.inputs.numbers, weights))

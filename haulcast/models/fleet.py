@@ -12,7 +12,7 @@ from haulcast.models.encoding import Inputs
 from haulcast.models.learners import Learner
 from haulcast.models.registry import TrainingRun
 from haulcast.schemas import CATEGORIES, LABEL, MEASURES, SNAPSHOT_KEY
-from haulcast.session import checkpoint
+from haulcast.session import staged
 
 
 def inputs_of(version: FeatureVersion) -> Inputs:
@@ -39,7 +39,7 @@ def read_features(spark: SparkSession, data_dir: str, version: FeatureVersion =
     columns = [*inputs.key, inputs.label, *inputs.numbers, *inputs.categories]
     rows = stored_features(spark, data_dir, version)
     if rows is None or not set(columns) <= set(rows.columns):
-        rows = checkpoint(compute_features(spark, data_dir, version).selectExpr(*columns))
+        rows = staged(compute_features(spark, data_dir, version).selectExpr(*columns))
     return rows.selectExpr(*columns).withColumn("data_split", hash_split())
 
 

@@ -1,5 +1,7 @@
 """The four kinds of classifier, each a set of settings and the MLlib stages it fits."""
 
+import logging
+import math
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple, Protocol
 
@@ -11,26 +13,39 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
 )
 from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
+_NEGLIGIBLE_LOSS = 1e-5
+
 
 class Examples(NamedTuple):
-    """Training rows as ``label`` and ``features``, with what a learner has to know about them."""
+    """Training rows as ``label`` and ``features``, with what a learner has to know about them.
+
+    ``is_validation`` marks the tenth of them on which a learner can tell when to stop.
+    """
 
     vectors: DataFrame
     rows: int
     width: int
     mean_label: float
 
+    def with_validation(self) -> DataFrame:
+        """The vectors. If they are too few to have both labels on both sides, each is on both."""
+        if self.vectors.select("label", "is_validation").distinct().count() == 4:
+            return self.vectors
+        return self.vectors.withColumn("is_validation", F.explode(F.lit([False, True])))
+
 
 class Learner(Protocol):
     """A way to fit a model whose ``probability`` column holds the chance of each label."""
 
     family: ClassVar[str]
     description: ClassVar[str]
-    one_hot: ClassVar[bool]
 
     def fit(self, examples: Examples) -> PipelineModel:
         """Fit the model on examples of both labels."""
@@ -38,11 +53,14 @@ class Learner(Protocol):
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees. The defaults are those of the main failure model."""
+    """Gradient-boosted trees. The defaults are those of the main failure model.
+
+    With a ``min_gain``, boosting ends before ``n_estimators`` once a tree lowers the validation
+    loss by less than that share of it.
+    """
 
     family: ClassVar[str] = "trees"
     description: ClassVar[str] = "gradient-boosted trees"
-    one_hot: ClassVar[bool] = False
 
     n_estimators: int = 300
     max_depth: int = 6
@@ -50,6 +68,7 @@ class BoostedTrees:
     subsample: float = 0.8
     colsample: float = 0.8
     min_leaf_rows: int = 20
+    min_gain: float | None = None
     seed: int = 42
 
     def fit(self, examples: Examples) -> PipelineModel:
@@ -63,20 +82,22 @@ class BoostedTrees:
             minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
         )
-        return PipelineModel([trees.fit(examples.vectors)])
+        if self.min_gain is None:
+            return PipelineModel([trees.fit(examples.vectors)])
+        trees.setParams(validationIndicatorCol="is_validation", validationTol=self.min_gain)
+        return PipelineModel([trees.fit(examples.with_validation())])
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """Logistic regression with an L2 penalty."""
+    """Logistic regression with an L2 penalty, fitted until it converges within ``tolerance``."""
 
     family: ClassVar[str] = "logistic"
     description: ClassVar[str] = "L2-regularized logistic regression"
-    one_hot: ClassVar[bool] = True
 
     l2_penalty: float = 1.0
-    max_iterations: int = 20
-    tolerance: float = 1e-4
+    tolerance: float = 1e-5
+    max_iterations: int = 1_000
 
     def fit(self, examples: Examples) -> PipelineModel:
         """Minimize the summed log loss plus ``l2_penalty`` times half the squared coefficients."""
@@ -87,7 +108,9 @@ class Logistic:
             maxIter=self.max_iterations,
             tol=self.tolerance,
         )
-        return PipelineModel([regression.fit(examples.vectors)])
+        model = regression.fit(examples.vectors)
+        _warn_unless_converged(self, model.summary.totalIterations)
+        return PipelineModel([model])
 
 
 @dataclass(frozen=True)
@@ -96,10 +119,10 @@ class SupportVectors:
 
     family: ClassVar[str] = "svm"
     description: ClassVar[str] = "linear support vector machine with Platt scaling"
-    one_hot: ClassVar[bool] = True
 
     regularization: float = 0.01
-    max_iterations: int = 15
+    tolerance: float = 1e-4
+    max_iterations: int = 1_000
 
     def fit(self, examples: Examples) -> PipelineModel:
         """Separate equally weighted labels, then calibrate on the rows at their true frequency."""
@@ -112,13 +135,16 @@ class SupportVectors:
             predictionCol="side",
             regParam=self.regularization,
             maxIter=self.max_iterations,
+            tol=self.tolerance,
         )
         margin = VectorSlicer(inputCol="margins", outputCol="margin", indices=[1])
         rising_curve = LogisticRegression(
             featuresCol="margin", lowerBoundsOnCoefficients=Matrices.dense(1, 1, [1e-6]), tol=1e-5
         )
         weighted = examples.vectors.withColumn("weight", 0.5 / label_share)
-        return Pipeline(stages=[separator, margin, rising_curve]).fit(weighted)
+        model = Pipeline(stages=[separator, margin, rising_curve]).fit(weighted)
+        _warn_unless_converged(self, model.stages[0].summary().totalIterations)
+        return model
 
 
 @dataclass(frozen=True)
@@ -127,26 +153,38 @@ class NeuralNet:
 
     family: ClassVar[str] = "neural_net"
     description: ClassVar[str] = "multilayer perceptron"
-    one_hot: ClassVar[bool] = False
 
     hidden_units: int = 12
-    max_iterations: int = 30
+    validate_every: int = 10
+    max_iterations: int = 1_000
     seed: int = 42
 
     def fit(self, examples: Examples) -> PipelineModel:
-        """Fit with L-BFGS. The network has no penalty; stopping early is what restrains it."""
+        """Fit with L-BFGS while the validation loss falls. Nothing else restrains the network."""
+        vectors = examples.with_validation()
         network = MultilayerPerceptronClassifier(
             layers=[examples.width, self.hidden_units, 2],
-            maxIter=self.max_iterations,
+            maxIter=self.validate_every,
             seed=self.seed,
         )
-        return PipelineModel([network.fit(examples.vectors)])
+        chance_of_label = vector_to_array("probability")[F.col("label").cast("int")]
+        log_loss = F.avg(-F.log(F.greatest(chance_of_label, F.lit(1e-15))))
+        best, least_loss, iterations = None, math.inf, 0
+        while iterations < self.max_iterations:
+            model = network.fit(vectors.where("NOT is_validation"))
+            [loss] = model.transform(vectors.where("is_validation")).agg(log_loss).first()
+            if loss >= least_loss - _NEGLIGIBLE_LOSS:
+                break
+            best, least_loss, iterations = model, loss, iterations + self.validate_every
+            network.setInitialWeights(model.weights)
+        _warn_unless_converged(self, iterations)
+        return PipelineModel([best])
 
 
 LEARNERS = {kind.family: kind for kind in (BoostedTrees, Logistic, SupportVectors, NeuralNet)}
 
-# For jobs that fit often: a twentieth of the main model's passes over the data.
-COMPACT_TREES = BoostedTrees(n_estimators=30, max_depth=3, learning_rate=0.3)
+# For jobs that fit often: shallow trees with long steps, for as long as they help on validation.
+VALIDATED_TREES = BoostedTrees(max_depth=3, learning_rate=0.3, min_gain=1e-4)
 
 
 def learner_named(algorithm: str, **settings: float) -> Learner:
@@ -154,3 +192,8 @@ def learner_named(algorithm: str, **settings: float) -> Learner:
     if algorithm not in LEARNERS:
         raise ValueError(f"Unknown algorithm {algorithm!r}; choose from {sorted(LEARNERS)}.")
     return LEARNERS[algorithm](**settings)
+
+
+def _warn_unless_converged(learner: Logistic | SupportVectors | NeuralNet, iterations: int) -> None:
+    if iterations >= learner.max_iterations:
+        log.warning("The %s had not converged after %d steps.", learner.description, iterations)

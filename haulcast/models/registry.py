@@ -1,15 +1,18 @@
 """Saved models, addressed by project and version, such as ``v2_trees``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from haulcast.models.encoding import Encoder, Inputs
+from haulcast.features.splits import is_labelled
+from haulcast.models.encoding import LEVEL_COLUMNS, Encoder, Inputs, Statistics
 from haulcast.models.learners import Learner, learner_named
 from haulcast.models.training import Classifier, train
+from haulcast.operators.joins import Lookup
 from haulcast.session import side_by_side, unique_name
 from haulcast.sources.files import Journal
 from haulcast.sources.warehouse import Warehouse
@@ -19,12 +22,22 @@ FAILURE_PROJECT = "asset_failure_risk"
 
 @dataclass(frozen=True)
 class TrainingRun:
-    """A model to train once: its run id, training rows, inputs and learner."""
+    """A model to train once: its run id, training rows, inputs and learner.
+
+    A saved model stands in for it only if it was fitted on the same rows, or if it is ``pinned`` to
+    its run id. A ``stand_in`` fills a gap, and later retraining does not take over its settings.
+    """
 
     run: str
     rows: DataFrame
     inputs: Inputs
     learner: Learner
+    pinned: bool = False
+    stand_in: bool = False
+
+    def digest(self) -> int:
+        """The digest of the rows that a fit would use."""
+        return self.rows.where(is_labelled(self.inputs.label)).agg(self.inputs.digest()).first()[0]
 
 
 def version_number(version: str) -> int:
@@ -44,7 +57,7 @@ class ModelRegistry:
 
         They are fitted concurrently and numbered in the order given.
         """
-        versions = [self._find(each.run, each.inputs.name, each.learner) for each in runs]
+        versions = [self._saved_for(each) for each in runs]
         missing = [place for place, version in enumerate(versions) if version is None]
         fitted = side_by_side(
             self._spark,
@@ -52,49 +65,65 @@ class ModelRegistry:
             [runs[place] for place in missing],
         )
         for place, model in zip(missing, fitted):
-            versions[place] = self.save(model, runs[place].run)
+            versions[place] = self.save(model, runs[place].run, runs[place].stand_in)
         return dict(zip(versions, side_by_side(self._spark, self.load, versions)))
 
-    def save(self, model: Classifier, run: str) -> str:
+    def save(self, model: Classifier, run: str, stand_in: bool = False) -> str:
         """Store the model as the next version, unless this run stored it before."""
-        if saved := self._find(run, model.inputs_name, model.learner):
+        family, encoder = model.learner.family, model.encoder
+        origin = _origin(run, model.inputs_name, model.learner)
+        if saved := self._find(family, origin, encoder.statistics.digest.__eq__):
             return saved
-        family = model.learner.family
         folder = f"{family}/{unique_name()}" if model.pipeline else None
         if model.pipeline:
-            model.pipeline.save(f"{self._root}/{folder}")
+            model.pipeline.save(f"{self._root}/{folder}/pipeline")
+            if encoder.levels:
+                encoder.levels.rows.write.parquet(f"{self._root}/{folder}/levels")
+        record = {"origin": origin, "folder": folder, "stand_in": stand_in}
+        record |= {"inputs": asdict(encoder.inputs), "statistics": asdict(encoder.statistics)}
         journal = self._journal(family)
         number = journal.last_number() + 1
-        origin, encoder = _origin(run, model.inputs_name, model.learner), asdict(model.encoder)
-        journal.write(number, {"origin": origin, "encoder": encoder, "folder": folder})
+        journal.write(number, record)
         return f"v{number}_{family}"
 
     def load(self, version: str) -> Classifier:
         """The model that was saved under this version."""
         family = version.partition("_")[2]
         record = self._journal(family).read(version_number(version))
-        origin, folder = record["origin"], record["folder"]
-        return Classifier(
-            learner_named(family, **origin["settings"]),
-            origin["inputs"],
-            Encoder(**record["encoder"]),
-            PipelineModel.load(f"{self._root}/{folder}") if folder else None,
-        )
+        inputs, pipeline, levels = Inputs(**record["inputs"]), None, None
+        if folder := record["folder"]:
+            pipeline = PipelineModel.load(f"{self._root}/{folder}/pipeline")
+            if inputs.categories:
+                reader = self._spark.read.schema(LEVEL_COLUMNS)
+                levels = Lookup.stored(reader.parquet(f"{self._root}/{folder}/levels"))
+        encoder = Encoder(inputs, Statistics(**record["statistics"]), levels)
+        return Classifier(learner_named(family, **record["origin"]["settings"]), encoder, pipeline)
 
     def settings_in_use(self, default: Learner) -> Learner:
-        """The learner of the newest version of ``default``'s family, or ``default`` without one."""
-        journal = self._journal(default.family)
-        if number := journal.last_number():
-            return learner_named(default.family, **journal.read(number)["origin"]["settings"])
+        """The newest learner of ``default``'s family that was no stand-in, or else ``default``."""
+        for _, record in self._newest_first(default.family):
+            if not record["stand_in"]:
+                return learner_named(default.family, **record["origin"]["settings"])
         return default
 
-    def _find(self, run: str, inputs_name: str, learner: Learner) -> str | None:
-        journal = self._journal(learner.family)
-        for number in range(journal.last_number(), 0, -1):
-            if journal.read(number)["origin"] == _origin(run, inputs_name, learner):
-                return f"v{number}_{learner.family}"
+    def _saved_for(self, training: TrainingRun) -> str | None:
+        origin = _origin(training.run, training.inputs.name, training.learner)
+        digest = cache(training.digest)
+        return self._find(
+            training.learner.family, origin, lambda saved: training.pinned or saved == digest()
+        )
+
+    def _find(self, family: str, origin: dict, has_rows: Callable[[int], bool]) -> str | None:
+        for number, record in self._newest_first(family):
+            if record["origin"] == origin and has_rows(record["statistics"]["digest"]):
+                return f"v{number}_{family}"
         return None
 
+    def _newest_first(self, family: str) -> Iterator[tuple[int, dict[str, Any]]]:
+        journal = self._journal(family)
+        for number in range(journal.last_number(), 0, -1):
+            yield number, journal.read(number)
+
     def _journal(self, family: str) -> Journal:
         return Journal(self._spark, f"{self._root}/{family}/_journal")
 

@@ -26,64 +26,68 @@ class Classifier:
     """A fitted model. Without a ``pipeline`` it predicts the share of ones in its training rows."""
 
     learner: Learner
-    inputs_name: str
     encoder: Encoder
     pipeline: PipelineModel | None
 
+    @property
+    def inputs_name(self) -> str:
+        """The name of the inputs that the model expects."""
+        return self.encoder.inputs.name
+
     @property
     def train_rows(self) -> int:
         """The number of rows that the model was fitted on."""
-        return self.encoder.rows
+        return self.encoder.statistics.rows
 
     def predict(self, rows: DataFrame, name: str = PROBABILITY) -> DataFrame:
-        """Add the probability of label 1 to every row of a table or stream."""
+        """Add the probability of label 1 to every row."""
         if self.pipeline is None:
-            return rows.withColumn(name, F.lit(self.encoder.mean_label))
-        vectors = rows.withColumn("features", self.encoder.vector(self.learner.one_hot))
-        predicted = self.pipeline.transform(vectors)
+            return rows.withColumn(name, F.lit(self.encoder.statistics.mean_label))
+        predicted = self.pipeline.transform(self.encoder.encode(rows))
         working_columns = set(predicted.columns) - set(rows.columns)
         return predicted.withColumn(name, vector_to_array("probability")[1]).drop(*working_columns)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded training rows, which several learners with the same encoding can share."""
+    """Encoded training rows, which several learners can share."""
 
-    inputs: Inputs
     encoder: Encoder
     examples: Examples
 
     @classmethod
-    def prepare(cls, training: DataFrame, inputs: Inputs, one_hot: bool) -> "TrainingSet":
+    def prepare(cls, training: DataFrame, inputs: Inputs) -> "TrainingSet":
         """Encode the rows and lay them out by their key alone.
 
         Learners sample rows by position, so this layout makes a model the same on any cluster and
         for any order of the input. The checkpoint lets a long fit survive the loss of an executor.
         """
         encoder = Encoder.learn(training, inputs)
+        rows, mean_label = encoder.statistics.rows, encoder.statistics.mean_label
         label = F.col(inputs.label).cast("double").alias("label")
+        is_validation = F.pmod(F.hash(F.lit("validation"), inputs.key[0]), F.lit(10)) == 0
         vectors = (
-            training.select(*inputs.key, label, encoder.vector(one_hot).alias("features"))
-            .repartition(_task_count(encoder.rows), *inputs.key)
+            encoder.encode(training, out_of_fold=True)
+            .select(*inputs.key, label, "features", is_validation.alias("is_validation"))
+            .repartition(_task_count(rows), *inputs.key)
             .sortWithinPartitions(*inputs.key)
             .drop(*inputs.key)
         )
-        width = len(encoder.components(one_hot))
-        examples = Examples(checkpoint(vectors), encoder.rows, width, encoder.mean_label)
-        return cls(inputs, encoder, examples)
+        width = len(inputs.numbers) + len(inputs.categories)
+        return cls(encoder, Examples(checkpoint(vectors), rows, width, mean_label))
 
     def fit(self, learner: Learner) -> Classifier:
         """Fit one classifier."""
-        if 0 < self.encoder.mean_label < 1:
-            return Classifier(learner, self.inputs.name, self.encoder, learner.fit(self.examples))
-        log.warning("%s: the training rows lack a label, so scores are constant.", self.inputs.name)
-        return Classifier(learner, self.inputs.name, self.encoder, None)
+        if 0 < self.examples.mean_label < 1:
+            return Classifier(learner, self.encoder, learner.fit(self.examples))
+        name = self.encoder.inputs.name
+        log.warning("%s: the training rows lack a label, so scores are constant.", name)
+        return Classifier(learner, self.encoder, None)
 
 
 def train(rows: DataFrame, inputs: Inputs, learner: Learner) -> Classifier:
     """Fit ``learner`` on those rows whose label is 0 or 1."""
-    labelled = rows.where(is_labelled(inputs.label))
-    return TrainingSet.prepare(labelled, inputs, learner.one_hot).fit(learner)
+    return TrainingSet.prepare(rows.where(is_labelled(inputs.label)), inputs).fit(learner)
 
 
 def _task_count(rows: int) -> int:

@@ -4,19 +4,18 @@ Stages hand over through warehouse tables, and each write carries the run's id.
 started again therefore skips what is stored and goes on with the first stage that is not.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from haulcast.clock import run_id
 from haulcast.features.engineering import V1
 from haulcast.features.splits import held_out_rows, training_rows
 from haulcast.features.store import require_snapshot_key
 from haulcast.functions.risk import TierCuts
-from haulcast.ingest.curation import without_quarantined, write_snapshots
+from haulcast.ingest.curation import unbarred_rows, write_snapshots
 from haulcast.ingest.extract import land_extract
 from haulcast.models.cards import record_cards
 from haulcast.models.fleet import FLEET_INPUTS
@@ -25,13 +24,13 @@ from haulcast.models.registry import ModelRegistry, TrainingRun
 from haulcast.models.training import Classifier
 from haulcast.monitoring import drift
 from haulcast.monitoring.distribution import log_distribution
-from haulcast.operators.merge import one_per_key
-from haulcast.quality.rules import log_violations, violations
+from haulcast.quality.rules import ROW_RULES, Rule, log_violations, violations, with_listings
 from haulcast.reports import views
-from haulcast.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_KEY
+from haulcast.schemas import SNAPSHOT_KEY
 from haulcast.scoring.scores import merge_outputs, model_outputs
 from haulcast.sources import tables
-from haulcast.sources.inputs import open_log, read_table
+from haulcast.sources.changes import read_with_changes
+from haulcast.sources.inputs import open_to_extend, read_table, run_over, take_over
 from haulcast.sources.warehouse import Warehouse
 
 PUBLISHED_TABLES = (
@@ -59,11 +58,14 @@ class MonthlyRun:
     champion: Learner
     challenger: Learner
     cuts: TierCuts
+    rules: Sequence[Rule] = ROW_RULES
 
-    @property
+    @cached_property
     def run(self) -> str:
         """The id under which every stage stores its work."""
-        return run_id(f"extract-{self.snapshot_date}", self.now)
+        inputs, step = [tables.EXTRACT_LINES, tables.ASSET_TYPES], f"extract-{self.snapshot_date}"
+        settings = (self.batch_id, self.champion, self.challenger, self.cuts, *self.rules)
+        return run_over(self.warehouse, self.data_dir, inputs, step, self.now, *settings)
 
     def stages(self) -> list[Callable[[], None]]:
         """The stages in the order in which they have to run."""
@@ -80,24 +82,28 @@ class MonthlyRun:
 
     def load(self) -> None:
         """Replace the landing table by the extract's faultless files."""
-        if not self.warehouse.table(tables.LANDING).has_run(self.run):
+        if self.warehouse.lies_in(self.data_dir):
+            # From its first write on, a stored table hides the delivered one beside it.
+            for spec in (tables.SCORES, tables.MODEL_OUTPUTS, tables.BASELINE, tables.DRIFT_LOG):
+                take_over(self.warehouse, self.data_dir, spec)
+        if not self._is_curated():
             lines, day = self._delivered(tables.EXTRACT_LINES), self.snapshot_date
             land_extract(self.warehouse, lines, day, self.batch_id, self.now, self.run)
 
     def check(self) -> None:
         """Append the landed rows' violations to the quarantine."""
-        quarantine = open_log(self.warehouse, self.data_dir, tables.QUARANTINE)
-        found = violations(self._snapshot(tables.LANDING), self._delivered(tables.ASSET_TYPES))
-        log_violations(quarantine, found, self.now, self.run)
+        if not self._is_curated():
+            quarantine = take_over(self.warehouse, self.data_dir, tables.QUARANTINE)
+            landed = with_listings(self._snapshot(tables.LANDING), self.rules, self.data_dir)
+            found = violations(landed, self._delivered(tables.ASSET_TYPES), self.rules)
+            log_violations(quarantine, found, self.now)
 
     def curate(self) -> None:
-        """Store the rows of the assets that the quarantine does not name."""
+        """Store the rows that the quarantine does not bar."""
         quarantine = self.warehouse.table(tables.QUARANTINE).read()
-        # Repeated ids are quarantined anyway; dropping their repeats keeps the join free of skew.
-        landed = one_per_key(self._snapshot(tables.LANDING), ["asset_id"])
-        admitted = without_quarantined(landed, quarantine)
-        history = self.warehouse.table(tables.HISTORY)
-        write_snapshots(history, admitted.select(*SNAPSHOT_COLUMNS), [self.snapshot_date], self.run)
+        admitted = unbarred_rows(self._snapshot(tables.LANDING), quarantine)
+        history = open_to_extend(self.warehouse, self.data_dir, tables.HISTORY)
+        write_snapshots(history, admitted, [self.snapshot_date], self.run)
 
     def build_features(self) -> None:
         """Store the snapshot's rows of feature version 1."""
@@ -109,7 +115,7 @@ class MonthlyRun:
     def train(self) -> None:
         """Fit both models on the feature snapshots so far, save them and record their cards."""
         held_out = held_out_rows(self._snapshot(V1.table))
-        record_cards(self.warehouse, self._models, held_out, self.now)
+        record_cards(self.warehouse, self.data_dir, self._models, held_out, self.now)
 
     def score(self) -> None:
         """Store the champion's outputs for the snapshot and merge them into the score table."""
@@ -118,9 +124,9 @@ class MonthlyRun:
         outputs = self.warehouse.table(tables.MODEL_OUTPUTS)
         outputs.append(predicted, self.run)
 
-        scores = self.warehouse.table(tables.SCORES)
-        merged = merge_outputs(scores.read(), outputs.read_run(self.run), self.cuts)
-        scores.replace(merged, self.run)
+        scores = read_with_changes(self.warehouse, tables.SCORES)
+        merged = merge_outputs(scores, outputs.read_run(self.run), self.cuts)
+        self.warehouse.table(tables.SCORES).replace(merged, self.run)
 
     def monitor(self) -> None:
         """Check drift against the last training's baseline, renew it, and log the tiers."""
@@ -150,6 +156,9 @@ class MonthlyRun:
         runs = [TrainingRun(self.run, training, FLEET_INPUTS, learner) for learner in learners]
         return ModelRegistry(self.warehouse).train_once(runs)
 
+    def _is_curated(self) -> bool:
+        return self.warehouse.table(tables.HISTORY).has_run(self.run)
+
     def _delivered(self, spec: tables.TableSpec) -> DataFrame:
         return read_table(self.warehouse.spark, self.data_dir, spec)
 

@@ -16,11 +16,12 @@ def checklist(
     recall_gate: DataFrame,
 ) -> DataFrame:
     """One row per check with the number of ``open_items`` that keep it from passing."""
+    dirty_rows = F.zeroifnull(F.sum(F.when(~F.col("clean"), F.col("landed_rows"))))
     unscored = F.count_if(F.isnull("predicted_probability"))
     critical = F.count_if(F.col("risk_tier") == CRITICAL)
     no_model_is_fit = F.count_if(F.col("chosen") & F.col("meets_floor")) == 0
     checks = [
-        _check("landed_rows_are_clean", key_verdicts, F.count_if(~F.col("clean"))),
+        _check("landed_rows_are_clean", key_verdicts, dirty_rows),
         _check("current_assets_are_scored", overview, unscored),
         _check("critical_assets_are_reviewed", unreviewed, critical),
         _check("no_feature_has_drifted", standing_checks, F.count_if("drift_flag")),

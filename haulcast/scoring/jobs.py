@@ -9,12 +9,13 @@ from haulcast.clock import DEFAULT_NOW, run_id
 from haulcast.features.engineering import V1
 from haulcast.functions.dates import instant
 from haulcast.functions.risk import STANDARD_CUTS, TierCuts, risk_tier
+from haulcast.models.approval import version_in_force
 from haulcast.models.explanation import fit_explainer, top_contributions
 from haulcast.models.fleet import FLEET_INPUTS, read_features
-from haulcast.models.learners import COMPACT_TREES, Learner
+from haulcast.models.learners import VALIDATED_TREES, Learner
 from haulcast.models.registry import ModelRegistry, TrainingRun
 from haulcast.operators.merge import upsert
-from haulcast.scoring.scores import merge_outputs, model_outputs, newest_outputs
+from haulcast.scoring.scores import model_outputs, newest_outputs, store_scores
 from haulcast.session import checkpoint
 from haulcast.sources.inputs import read_current_assets, read_history, read_table, read_to_update
 from haulcast.sources.tables import ASSET_TYPES, MODEL_OUTPUTS, SCORES
@@ -26,19 +27,20 @@ def score_fleet(
     data_dir: str,
     *,
     version: str | None = None,
-    learner: Learner = COMPACT_TREES,
+    learner: Learner = VALIDATED_TREES,
     cuts: TierCuts = STANDARD_CUTS,
     warehouse_dir: str | None = None,
     now: datetime = DEFAULT_NOW,
 ) -> DataFrame:
     """Score every asset of the newest snapshot with a saved model and merge the scores.
 
-    Without a ``version``, ``learner`` is first fitted on the earlier snapshots and saved.
+    The ``version`` defaults to the approved one that is in force. Only if there is none is
+    ``learner`` first fitted on the earlier snapshots and saved.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    registry = ModelRegistry(warehouse)
-    if version:
-        model = registry.load(version)
+    models_home = Warehouse(spark, warehouse_dir or data_dir)
+    if version := version or version_in_force(models_home):
+        model = ModelRegistry(models_home).load(version)
         asset_types = read_table(spark, data_dir, ASSET_TYPES)
         current = V1.build(read_current_assets(spark, data_dir), asset_types)
     else:
@@ -46,9 +48,9 @@ def score_fleet(
         newest = F.lit(features.agg(F.max("snapshot_date")).first()[0])
         earlier = features.where(F.col("snapshot_date") < newest)
         current = features.where(F.col("snapshot_date") == newest)
-        run = TrainingRun(run_id("score", now), earlier, FLEET_INPUTS, learner)
-        [(version, model)] = registry.train_once([run]).items()
-    return _merge(warehouse, data_dir, model_outputs(model, version, current, now), cuts)
+        run = TrainingRun(run_id("score", now), earlier, FLEET_INPUTS, learner, stand_in=True)
+        [(version, model)] = ModelRegistry(warehouse).train_once([run]).items()
+    return store_scores(warehouse, data_dir, model_outputs(model, version, current, now), cuts)
 
 
 def upsert_failure_scores(
@@ -62,7 +64,7 @@ def upsert_failure_scores(
     """Merge each asset's newest raw model output into the score table."""
     outputs = newest_outputs(read_table(spark, data_dir, MODEL_OUTPUTS))
     stamped = outputs.withColumn("scored_at", instant(now))
-    return _merge(Warehouse(spark, warehouse_dir), data_dir, stamped, cuts)
+    return store_scores(Warehouse(spark, warehouse_dir), data_dir, stamped, cuts)
 
 
 def retier_scores(
@@ -99,9 +101,3 @@ def top_contributing_feature(
     changes = explained.where("has_score").select("asset_id", "top_contributing_feature")
     warehouse.table(SCORES).replace(upsert(scores, changes, ["asset_id"]))
     return explained
-
-
-def _merge(warehouse: Warehouse, data_dir: str, outputs: DataFrame, cuts: TierCuts) -> DataFrame:
-    table = warehouse.table(SCORES)
-    table.replace(merge_outputs(read_to_update(warehouse, data_dir, SCORES), outputs, cuts))
-    return table.read()

@@ -6,7 +6,7 @@ Each function learns from the shipments before a cutoff and predicts those shipp
 from datetime import datetime
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.dates import hours_between, instant, utc_day, utc_hour
@@ -25,7 +25,10 @@ _BOOKING_NUMBERS = ["log_planned_hours", "weather_index"]
 _BOOKING_CATEGORIES = ["carrier_name", "service_level", "time_of_day", *ROUTE]
 _PARCEL_NUMBERS = ["length_cm", "width_cm", "height_cm", "weight_kg", "fragile"]
 
-TRANSIT_INPUTS = Inputs("booking", _KEY, "log_hours", _BOOKING_NUMBERS, _BOOKING_CATEGORIES)
+# A carrier's band is drawn towards the network's as if that rested on this many of its shipments.
+_PRIOR_SHIPMENTS = 20
+
+TRANSIT_INPUTS = Inputs("booking", _KEY, "log_overrun", _BOOKING_NUMBERS, _BOOKING_CATEGORIES)
 LATENESS_INPUTS = Inputs("booking", _KEY, "late_label", _BOOKING_NUMBERS, _BOOKING_CATEGORIES)
 DAMAGE_INPUTS = Inputs(
     "handling",
@@ -39,19 +42,24 @@ DAMAGE_INPUTS = Inputs(
 def transit_quantiles(shipments: DataFrame, cutoff: datetime) -> DataFrame:
     """Each new shipment's 10th, 50th and 90th percentile of transit time.
 
-    A regression places the logarithm of the time, and the percentiles of the carrier's own
-    residuals spread it, so an erratic carrier gets a wider band.
+    A regression places the logarithm of the time against the planned time, and the percentiles of
+    the carrier's own residuals spread it, so an erratic carrier gets a wider band.
     """
     completed, new = _bookings(shipments, cutoff)
-    encoder = Encoder.learn(completed, TRANSIT_INPUTS)
-    typical = _typical_log_hours(completed, encoder)
-    residuals = completed.select("carrier_name", (F.col("log_hours") - typical).alias("residual"))
-    spread = _residual_percentiles(residuals, list(encoder.levels["carrier_name"]))
-    bands = [
-        F.greatest(F.expm1(F.col("typical") + F.col("spread")[place]), F.lit(0.0)).alias(name)
-        for place, name in enumerate(TRANSIT_PERCENTILES)
-    ]
-    placed = new.withColumns({"typical": typical, "spread": spread})
+    planned = F.zeroifnull("log_planned_hours")
+    completed, new = _with_typical_overrun(
+        completed.withColumn("log_overrun", F.col("log_hours") - planned), new
+    )
+    residuals = completed.selectExpr("carrier_name", "log_overrun - typical AS residual")
+    overall, per_carrier = _residual_percentiles(checkpoint(residuals))
+
+    trust = F.zeroifnull(F.col("shipments") / (F.col("shipments") + _PRIOR_SHIPMENTS))
+    bands = []
+    for place, name in enumerate(TRANSIT_PERCENTILES):
+        spread = trust * F.zeroifnull(F.col("cuts")[place]) + (1 - trust) * overall[place]
+        hours = F.expm1(planned + F.col("typical") + spread)
+        bands.append(F.greatest(hours, F.lit(0.0)).alias(name))
+    placed = per_carrier.join_to(new, ["carrier_name"], spread_by=_KEY)
     return placed.select("shipment_id", F.col("transit_hours").alias("actual_hours"), *bands)
 
 
@@ -112,25 +120,32 @@ def _bookings(shipments: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFr
     return planned.where(is_completed), planned.where("is_new")
 
 
-def _typical_log_hours(completed: DataFrame, encoder: Encoder) -> Column:
-    if encoder.rows == 0:
-        return F.zeroifnull("log_planned_hours")
-    vectors = completed.select("log_hours", encoder.vector(one_hot=True).alias("features"))
-    line = LinearRegression(labelCol="log_hours", solver="normal", regParam=1e-4).fit(vectors)
-    terms = zip(line.coefficients.toArray().tolist(), encoder.components(one_hot=True))
-    return F.expr(" + ".join(f"{weight!r}D * {value}" for weight, value in terms)) + line.intercept
-
-
-def _residual_percentiles(residuals: DataFrame, frequent_carriers: list[str]) -> Column:
-    """The percentiles of a row's carrier if it is a frequent one, else those of all carriers."""
-    carrier = F.col("carrier_name")
-    everyone = F.array(F.lit(None).cast("string"))
-    pools = F.when(carrier.isin(frequent_carriers), F.array_append(everyone, carrier))
-    pooled = residuals.select(
-        F.explode(pools.otherwise(everyone)).alias("pool"), F.round("residual", 3).alias("residual")
+def _with_typical_overrun(completed: DataFrame, new: DataFrame) -> list[DataFrame]:
+    """Both tables with the ``typical`` log overrun that a regression on the first one gives."""
+    encoder = Encoder.learn(completed, TRANSIT_INPUTS)
+    if not encoder.statistics.label_deviation:
+        return [rows.withColumn("typical", F.lit(0.0)) for rows in (completed, new)]
+    regression = LinearRegression(
+        labelCol=TRANSIT_INPUTS.label, predictionCol="typical", solver="normal", regParam=1e-4
     )
+    encoded = encoder.encode(completed, out_of_fold=True)
+    encoded = checkpoint(encoded.select("carrier_name", TRANSIT_INPUTS.label, "features"))
+    line = regression.fit(encoded)
+    return [line.transform(encoded), line.transform(encoder.encode(new))]
+
+
+def _residual_percentiles(residuals: DataFrame) -> tuple[list[float], Lookup]:
+    """The percentiles of all residuals, and each carrier's ``cuts`` and number of ``shipments``."""
+    own = F.struct(F.lit(False).alias("is_network"), "carrier_name")
+    network = F.struct(F.lit(True).alias("is_network"), F.lit("").alias("carrier_name"))
+    pool = ["is_network", "carrier_name"]
+    pooled = residuals.select(F.inline(F.array(own, network)), "residual")
     cuts = F.array(*[interpolated_percentile(percent) for percent in TRANSIT_PERCENTILES.values()])
-    found = dict(value_ladder(pooled, ["pool"], "residual").groupBy("pool").agg(cuts).collect())
-    overall = found.pop(None, [0.0] * len(TRANSIT_PERCENTILES))
-    own = [F.when(carrier == name, F.lit(values)) for name, values in found.items()]
-    return F.coalesce(*own, F.lit(overall))
+    pools = Lookup.of(
+        value_ladder(pooled, pool, "residual")
+        .groupBy(*pool)
+        .agg(cuts.alias("cuts"), F.sum("ties").alias("shipments"))
+    )
+    overall = pools.rows.where("is_network").first()
+    per_carrier = pools.narrowed(lambda rows: rows.where("NOT is_network").drop("is_network"))
+    return (overall.cuts if overall else [0.0] * len(TRANSIT_PERCENTILES)), per_carrier

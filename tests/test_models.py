@@ -1,7 +1,7 @@
 """Failure models are accurate on unseen assets, leak nothing, and survive storage."""
 
 import json
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import timedelta
 
 import numpy as np
@@ -14,9 +14,9 @@ from haulcast.features.engineering import V1, V2
 from haulcast.features.jobs import random_holdout
 from haulcast.models import training_jobs as jobs
 from haulcast.models.encoding import Inputs
-from haulcast.models.learners import BoostedTrees, Logistic, learner_named
-from haulcast.models.registry import ModelRegistry
-from haulcast.models.training import PROBABILITY, train
+from haulcast.models.learners import VALIDATED_TREES, BoostedTrees, Logistic, learner_named
+from haulcast.models.registry import FAILURE_PROJECT, ModelRegistry, TrainingRun
+from haulcast.models.training import PROBABILITY, TrainingSet, train
 from haulcast.oracles import oracle_for
 from haulcast.reviews.jobs import apply_review_overrides
 from haulcast.schemas import LABEL, MEASURES, SNAPSHOT_KEY
@@ -37,6 +37,7 @@ from tests.support import (
 
 # These tests are about what happens around a fit, which does not depend on the number of trees.
 FEW_TREES = BoostedTrees(n_estimators=4, max_depth=3, learning_rate=0.5)
+STUMP = BoostedTrees(n_estimators=1, max_depth=1)
 TOY_INPUTS = Inputs("toy", ["id"], "failed", ["wear", "unused"], ["kind"])
 
 
@@ -87,14 +88,71 @@ def test_the_main_model_is_300_trees_of_depth_6():
 @pytest.mark.parametrize(
     "job", [jobs.train_logistic_challenger, jobs.train_svm, jobs.train_neural_net]
 )
-def test_learners_rank_and_calibrate_held_out_assets(spark, small_dir, labelled, job):
+def test_learners_rank_and_calibrate_held_out_assets(spark, small_dir, labelled, caplog, job):
     predicted = job(spark, small_dir).toPandas()
+    assert "not converged" not in caplog.text
     assert len(predicted) == labelled.held_out.sum()
     assert predicted[PROBABILITY].between(0, 1).all()
     assert 0.75 < roc_auc(predicted[LABEL], predicted[PROBABILITY]) < 0.95
     assert predicted[PROBABILITY].mean() == pytest.approx(predicted[LABEL].mean(), abs=0.03)
 
 
+def test_a_fit_that_is_cut_short_says_so(toy_rows, caplog):
+    train(toy_rows, TOY_INPUTS, Logistic(max_iterations=2))
+    assert "not converged after 2 steps" in caplog.text
+
+
+def test_boosting_stops_once_validation_stops_improving(spark):
+    noisy = spark.range(3_000).selectExpr(
+        "id", "id % 10 AS wear", "int(pmod(hash(id), 20) < id % 10) AS failed"
+    )
+    model = train(noisy, Inputs("toy", ["id"], "failed", ["wear"]), VALIDATED_TREES)
+    assert model.pipeline.stages[0].getNumTrees < 30 < VALIDATED_TREES.n_estimators
+
+
+@pytest.mark.parametrize("learner", [FEW_TREES, Logistic()], ids=lambda each: each.family)
+def test_every_one_of_many_small_depots_reaches_the_model(spark, as_if_large, learner):
+    rows = spark.range(12_000).selectExpr(
+        "id",
+        "id % 7 AS wear",
+        "concat('depot ', id % 500) AS depot",
+        "pmod(hash(id % 500), 2) AS failed",
+    )
+    inputs = Inputs("toy", ["id"], "failed", ["wear"], ["depot"])
+    registry = ModelRegistry(Warehouse(spark))
+    version = registry.save(train(rows.where("id < 10000"), inputs, learner), "run")
+    predicted = registry.load(version).predict(rows.where("id >= 10000")).toPandas()
+    assert roc_auc(predicted.failed, predicted[PROBABILITY]) > 0.95
+
+
+def test_a_row_is_never_encoded_with_its_own_label(spark):
+    rows = spark.range(200).selectExpr("id", "string(id) AS serial", "int(id % 2) AS failed")
+    prepared = TrainingSet.prepare(rows, Inputs("toy", ["id"], "failed", [], ["serial"]))
+    assert {row.features[0] for row in prepared.examples.vectors.collect()} == {0.0}
+
+
+def test_a_saved_model_stands_in_only_for_the_same_rows(toy_rows, warehouse):
+    def version_for(rows, **options):
+        run = TrainingRun("same run", rows, TOY_INPUTS, STUMP, **options)
+        [version] = ModelRegistry(warehouse).train_once([run])
+        return version
+
+    corrected = toy_rows.withColumn("wear", F.expr("if(id = 5, 9, wear)"))
+    assert version_for(toy_rows) == version_for(toy_rows.repartition(3)) == "v1_trees"
+    assert version_for(corrected, pinned=True) == "v1_trees"
+    assert version_for(corrected) == "v2_trees"
+
+
+def test_retraining_keeps_the_main_settings_after_scoring_and_tuning(spark, tiny_dir, warehouse):
+    options = {"warehouse_dir": warehouse.root}
+    jobs.train_failure_model(spark, tiny_dir, settings=asdict(FEW_TREES), **options)
+    score_fleet(spark, tiny_dir, learner=STUMP, **options)
+    grid = {"depths": [2], "learning_rates": [0.1]}
+    jobs.tune_boosted_trees(spark, tiny_dir, base=STUMP, **grid, **options)
+    assert ModelRegistry(warehouse).load("v3_trees").learner.max_depth == 2
+    assert ModelRegistry(warehouse).settings_in_use(VALIDATED_TREES) == FEW_TREES
+
+
 def test_a_random_test_share_replaces_the_stored_split(spark, tiny_dir):
     predicted = jobs.train_failure_model(spark, tiny_dir, algorithm="logistic", test_share=0.3)
     drawn = random_holdout(spark, tiny_dir, test_share=0.3).where(f"is_test AND {LABEL} IN (0, 1)")
@@ -158,9 +216,10 @@ def test_cards_are_measured_stored_once_and_can_be_approved(spark, small_dir, la
     assert card.accuracy == pytest.approx(is_right.mean())
 
     stored = Warehouse(spark, str(tmp_path)).table(MODEL_CARDS).read().toPandas()
-    assert len(stored) == stored.model_id.nunique() == 2
+    assert len(stored) == stored.model_id.nunique() == len(sample(small_dir, MODEL_CARDS)) + 2
+    stored = stored[stored.project_name == FAILURE_PROJECT]
     assert all(json.loads(text) for text in [*stored.hyperparameters, *stored.performance_metrics])
-    signed = jobs.approve_model(spark, str(tmp_path), version="v1_trees", approver="Safety board")
+    signed = jobs.sign_off_model(spark, str(tmp_path), version="v1_trees", approver="Safety board")
     assert tuples(signed, "model_version", "approved_by") == [
         ("v1_logistic", None),
         ("v1_trees", "Safety board"),
@@ -196,7 +255,7 @@ def test_feedback_corrects_training_labels_only(spark, small_dir, labelled, tmp_
     assert set(predicted.corrected_rows) == {training.label_changed.sum()} != {0}
     assert predicted[LABEL].sum() == labelled[labelled.held_out][LABEL].sum()
     assert roc_auc(predicted[LABEL], predicted[PROBABILITY]) > 0.75
-    assert Warehouse(spark, str(tmp_path)).table(MODEL_CARDS).read().count() == 1
+    assert jobs.list_model_cards(spark, str(tmp_path)).count() == 1
 
 
 def test_feature_versions_give_different_good_models(spark, small_dir, tmp_path):
