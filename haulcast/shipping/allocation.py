@@ -1,34 +1,37 @@
-"""Assigning new shipments to carriers by expected cost, within each carrier's capacity.
+"""Assigning new shipments to carriers' offers by expected cost, within each offer's capacity.
 
-A shipment's expected cost is its quote times the carrier's unit cost, which covers billing, delay
-and damage. For such a product, giving the dearest shipments to the cheapest carrier until it is
-full is the optimal assignment. So one sort per day does the work, and no shipment is ever paired
-with every carrier.
+Each lane and day is settled by itself. Its offers are ranked by what they would cost for its mean
+parcel, delay and damage included, and taken until they hold all its parcels. The heaviest parcels
+then get the lowest rates per kilogram, which is the cheapest way to fill those places. So two sorts
+do the work, and no shipment is ever paired with every offer.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.functions.arithmetic import share
-from haulcast.functions.dates import utc_day, utc_week
-from haulcast.operators.joins import Lookup
-from haulcast.operators.ordering import running_totals
-from haulcast.shipping.outcomes import ROUTE, all_totals
+from haulcast.functions.dates import utc_day
+from haulcast.operators.ordering import number_within, running_totals
+from haulcast.session import checkpoint
+from haulcast.shipping.outcomes import ROUTE
+from haulcast.shipping.standings import route_records, with_risks
 
-_TOTALS = ["shipment_count", "timed", "late", "inspected", "damaged", "quoted", "billed"]
-_OFFER = ["reach", "carrier_name", "late_risk", "damage_risk", "unit_cost"]
+_LANE_DAY = [*ROUTE, "ship_date"]
+_TERMS = ["offer_id", "carrier_name", "via_hub", "capacity", "base_rate", "rate_per_kg"]
+
+# Places and offers meet in blocks of this many places, so a busy lane is spread over many tasks.
+_PLACES_PER_BLOCK = 64
 
 
 @dataclass(frozen=True)
 class AllocationPolicy:
-    """How carriers are judged and how much each may carry.
+    """How carriers are judged.
 
-    A late or damaged shipment costs its penalty times the quote. Carriers are judged each week on
-    the deliveries of the ``lookback_weeks`` before it, as if they had ``prior_shipments`` more at
-    the network's rates. One may take ``headroom`` times its share of those deliveries, and one with
-    less than ``min_share`` of them is not used.
+    A late or damaged shipment costs its penalty times the quote. Risks come from the deliveries of
+    the ``lookback_weeks`` before each week, with ``prior_shipments`` at the wider rate. If nobody
+    offers capacity on a lane, a carrier can take ``headroom`` times what it delivered there a day.
     """
 
     late_penalty: float = 0.5
@@ -36,76 +39,116 @@ class AllocationPolicy:
     lookback_weeks: int = 8
     prior_shipments: int = 20
     headroom: float = 1.25
-    min_share: float = 0.005
 
     def __post_init__(self) -> None:
-        if self.headroom < 1 or self.min_share <= 0 or self.prior_shipments <= 0:
-            raise ValueError("Headroom must be at least 1, and share and prior must be positive.")
-
-
-def weekly_standings(shipments: DataFrame, policy: AllocationPolicy) -> DataFrame:
-    """Per ``week_start`` and usable carrier: risks, ``unit_cost`` and ``reach``.
-
-    ``reach`` is the part of a day's shipments that this carrier and all cheaper ones can take.
-    """
-    weeks_later = F.explode(F.sequence(F.lit(1), F.lit(policy.lookback_weeks)))
-    trailing = (
-        shipments.dropna(subset=["carrier_name", "transit_hours"])
-        .groupBy("carrier_name", utc_week("delivered_at").alias("delivered_week"))
-        .agg(*all_totals())
-        .withColumn("weeks_later", weeks_later)
-        .groupBy("carrier_name", F.expr("date_add(delivered_week, 7 * weeks_later) AS week_start"))
-        .agg(*[F.sum(name).alias(name) for name in _TOTALS])
-    )
-    network = trailing.groupBy("week_start").agg(
-        *[F.sum(name).alias(f"all_{name}") for name in _TOTALS]
+        if self.headroom < 1 or min(self.lookback_weeks, self.prior_shipments) < 1:
+            raise ValueError("Headroom, lookback and prior must each be at least 1.")
+
+    def expected_cost(self, weight: Column, quote: Column) -> Column:
+        """An offer's price for a parcel, plus what its risks of delay and damage are worth."""
+        risk = self.late_penalty * F.col("late_risk") + self.damage_penalty * F.col("damage_risk")
+        price = F.col("base_rate") + F.col("rate_per_kg") * F.zeroifnull(weight)
+        return price + F.coalesce(quote, F.greatest(price, F.lit(1.0))) * risk
+
+
+def assign_carriers(
+    new: DataFrame, shipments: DataFrame, offers: DataFrame, policy: AllocationPolicy
+) -> DataFrame:
+    """One row per new shipment with the offer it gets, or nulls if its lane is full that day."""
+    bookings = checkpoint(
+        new.select(
+            "shipment_id",
+            utc_day("shipped_at").alias("ship_date"),
+            *ROUTE,
+            F.col("carrier_name").alias("booked_carrier"),
+            _positive("parcel.weight_kg").alias("weight"),
+            _positive("quoted_cost_usd").alias("quote"),
+        )
     )
-
-    def smoothed(part: str, whole: str) -> Column:
-        prior = policy.prior_shipments * F.zeroifnull(share(f"all_{part}", f"all_{whole}"))
-        return (F.col(part) + prior) / (F.col(whole) + policy.prior_shipments)
-
-    late_risk, damage_risk = smoothed("late", "timed"), smoothed("damaged", "inspected")
-    billing = F.coalesce(share("billed", "quoted"), F.lit(1.0))
-    unit_cost = billing + policy.late_penalty * late_risk + policy.damage_penalty * damage_risk
-
-    # The minimum share leaves at most 1 / min_share carriers in a week.
-    week = Window.partitionBy("week_start")
-    cheapest_first = week.orderBy("unit_cost", "carrier_name")
-    volume_so_far = F.sum("shipment_count").over(cheapest_first)
-    return (
-        trailing.join(network, "week_start")
-        .where(share("shipment_count", "all_shipment_count") >= policy.min_share)
-        .withColumns({"late_risk": late_risk, "damage_risk": damage_risk, "unit_cost": unit_cost})
-        .withColumn("reach", policy.headroom * (volume_so_far / F.sum("shipment_count").over(week)))
-        .select("week_start", *_OFFER)
+    demand = (
+        bookings.groupBy(*_LANE_DAY)
+        .agg(
+            F.count("*").alias("parcels"),
+            F.avg("weight").alias("mean_weight"),
+            F.avg("quote").alias("mean_quote"),
+        )
+        .withColumn("week_start", F.trunc("ship_date", "week"))
     )
-
-
-def assign_carriers(new: DataFrame, standings: DataFrame) -> DataFrame:
-    """One carrier for each new shipment. In a week without standings the booked one stays."""
-    by_reach = F.sort_array(F.collect_list(F.struct(*_OFFER)))
-    offers = standings.groupBy("week_start").agg(by_reach.alias("offers"))
-    bookings = new.select(
+    records = route_records(shipments, policy.lookback_weeks)
+    open_offers = _open_offers(demand, offers, records, policy)
+    rated = with_risks(open_offers, records, policy.prior_shipments)
+    taken = _taken_places(checkpoint(rated), policy)
+
+    heaviest_first = [F.desc_nulls_last("weight"), "shipment_id"]
+    queued = number_within(bookings, _LANE_DAY, heaviest_first, "place")
+    queued = queued.withColumn("block", _block_of(F.col("place")))
+    same_block = [queued[name] == F.col(f"offer.{name}") for name in [*_LANE_DAY, "block"]]
+    in_range = F.col("place").between(F.col("offer.first_place"), F.col("offer.last_place"))
+    taken = taken.select(F.struct("*").alias("offer"))
+    matched = queued.join(taken, [*same_block, in_range], "left")
+    terms = [*_TERMS, "late_risk", "damage_risk", "mean_weight", "mean_quote"]
+    weight, quote = F.coalesce("weight", "mean_weight"), F.coalesce("quote", "mean_quote")
+    cost = policy.expected_cost(weight, quote)
+    next_hub = F.when(F.isnotnull("carrier_name"), F.coalesce("via_hub", "destination_hub"))
+    return matched.select(*bookings.columns, *[f"offer.{name}" for name in terms]).select(
         "shipment_id",
-        utc_day("shipped_at").alias("ship_date"),
+        "ship_date",
         *ROUTE,
-        "quoted_cost_usd",
-        F.col("carrier_name").alias("booked_carrier"),
+        "booked_carrier",
+        F.col("carrier_name").alias("assigned_carrier"),
+        "offer_id",
+        next_hub.alias("next_hub"),
+        "late_risk",
+        "damage_risk",
+        cost.alias("expected_cost_usd"),
     )
-    dearest_first = [F.desc_nulls_last("quoted_cost_usd"), "shipment_id"]
-    queued = running_totals(bookings, ["ship_date"], dearest_first, {"place": F.lit(1)})
-    weekly = queued.withColumn("week_start", F.trunc("ship_date", "week"))
-    with_room = F.filter("offers", lambda offer: offer["reach"] >= share("place", "place_total"))
-    return (
-        Lookup.of(offers)
-        .join_to(weekly, ["week_start"], spread_by=["shipment_id"])
-        .withColumn("offer", F.get(with_room, 0))
-        .select(
-            *bookings.columns,
-            F.coalesce("offer.carrier_name", "booked_carrier").alias("assigned_carrier"),
-            "offer.late_risk",
-            "offer.damage_risk",
-            (F.col("quoted_cost_usd") * F.col("offer.unit_cost")).alias("expected_cost_usd"),
-        )
+
+
+def _open_offers(
+    demand: DataFrame, offers: DataFrame, records: DataFrame, policy: AllocationPolicy
+) -> DataFrame:
+    """The usable offers of each lane and day with demand, or else its carriers' usual volume."""
+    rates = {"base_rate": "base_rate_usd", "rate_per_kg": "rate_per_kg_usd"}
+    offered = checkpoint(
+        offers.where("capacity_parcels > 0 AND base_rate_usd >= 0 AND rate_per_kg_usd >= 0")
+        .where("base_rate_usd + rate_per_kg_usd > 0")
+        .distinct()
+        .withColumnsRenamed({"service_date": "ship_date", "capacity_parcels": "capacity"})
+        .withColumns({name: F.col(source).cast("double") for name, source in rates.items()})
+        .join(demand, _LANE_DAY)
+        .select(*demand.columns, *_TERMS)
     )
+    usual_terms = {
+        "offer_id": F.lit(None),
+        "capacity": F.ceil(policy.headroom * share("shipment_count", "days")),
+        "base_rate": F.zeroifnull("mean_quote") * F.coalesce(share("billed", "quoted"), F.lit(1.0)),
+        "rate_per_kg": F.lit(0.0),
+    }
+    unserved = demand.join(offered.select(*_LANE_DAY).distinct(), _LANE_DAY, "left_anti")
+    usual = unserved.join(records, [*ROUTE, "week_start"]).withColumns(usual_terms)
+    return offered.unionByName(usual.select(*offered.columns))
+
+
+def _taken_places(offers: DataFrame, policy: AllocationPolicy) -> DataFrame:
+    """The offers in use with ``first_place`` and ``last_place``, once per ``block`` of those."""
+    cost = policy.expected_cost(F.col("mean_weight"), F.col("mean_quote"))
+    costed = offers.withColumn("cost", cost)
+    ties = ["carrier_name", "offer_id"]
+    ranked = running_totals(costed, _LANE_DAY, ["cost", *ties], {"reach": F.col("capacity")})
+    still_waiting = F.col("parcels") - (F.col("reach") - F.col("capacity"))
+    used = ranked.withColumn("used", F.least("capacity", still_waiting))
+    used = checkpoint(used.where("used > 0"))
+
+    order = ["rate_per_kg", "cost", *ties]
+    placed = running_totals(used, _LANE_DAY, order, {"last_place": F.col("used")})
+    placed = placed.withColumn("first_place", F.col("last_place") - F.col("used") + 1)
+    blocks = F.sequence(_block_of(F.col("first_place")), _block_of(F.col("last_place")))
+    return placed.withColumn("block", F.explode(blocks))
+
+
+def _block_of(place: Column) -> Column:
+    return F.floor(place / _PLACES_PER_BLOCK)
+
+
+def _positive(name: str) -> Column:
+    return F.when(F.col(name) > 0, F.col(name))

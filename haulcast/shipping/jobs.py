@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.functions.dates import instant
-from haulcast.models.learners import COMPACT_TREES, Learner, Logistic
-from haulcast.operators.joins import Lookup
+from haulcast.models.learners import VALIDATED_TREES, Learner, Logistic
+from haulcast.schemas import ddl
 from haulcast.shipping import allocation, carriers, damage, prediction, routes
 from haulcast.shipping.allocation import AllocationPolicy
 from haulcast.shipping.carriers import RiskWeights
-from haulcast.shipping.outcomes import ROUTE, with_outcomes
-from haulcast.sources.inputs import read_shipments
+from haulcast.shipping.outcomes import with_outcomes
+from haulcast.sources.inputs import has_table, read_shipments, read_table
+from haulcast.sources.tables import CARRIER_OFFERS
 
 # Unless a job is told otherwise, shipments from this time on are the new ones to predict for.
 DEFAULT_CUTOFF = datetime(2026, 7, 1, tzinfo=UTC)
@@ -71,7 +72,7 @@ def damage_risk_scores(
     data_dir: str,
     *,
     cutoff: datetime = DEFAULT_CUTOFF,
-    learner: Learner = COMPACT_TREES,
+    learner: Learner = VALIDATED_TREES,
 ) -> DataFrame:
     """Predict each new parcel's risk of damage or shortage and its sorting priority at its hub."""
     return prediction.damage_priorities(_read(spark, data_dir), cutoff, learner)
@@ -113,17 +114,19 @@ def carrier_allocation(
     cutoff: datetime = DEFAULT_CUTOFF,
     policy: AllocationPolicy = AllocationPolicy(),
 ) -> DataFrame:
-    """Give each new shipment a carrier by risk, cost and capacity, and a dependable route.
+    """Give each new shipment a carrier and that carrier's route, by risk, price and capacity.
 
-    Carriers are judged anew each week on earlier deliveries. The route is the chain that was
-    fastest on slow days before the cutoff, given by its ``next_hub``; null if none is known.
+    Carriers are judged anew each week on their earlier deliveries over the same route. Capacity and
+    rates come from ``carrier_offers``, and from past volume where that has nothing for a lane and
+    day. A shipment for which no capacity is left gets no carrier.
     """
     shipments = _read(spark, data_dir)
+    if has_table(spark, data_dir, CARRIER_OFFERS):
+        offers = read_table(spark, data_dir, CARRIER_OFFERS)
+    else:
+        offers = spark.createDataFrame([], ddl(CARRIER_OFFERS.columns))
     new = shipments.where(F.col("shipped_at") >= instant(cutoff))
-    assigned = allocation.assign_carriers(new, allocation.weekly_standings(shipments, policy))
-    completed = shipments.where(F.greatest("shipped_at", "delivered_at") < instant(cutoff))
-    paths = Lookup.of(routes.dependable_paths(completed, SLOW_DAY_PERCENT))
-    return paths.join_to(assigned, ROUTE, spread_by=["shipment_id"])
+    return allocation.assign_carriers(new, shipments, offers, policy)
 
 
 def _read(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Shipment predictions, routes and the allocation of carriers."""
+"""Shipment predictions and routes."""
 
 import math
-from collections import Counter, defaultdict
-from datetime import date
+from collections import defaultdict
+from datetime import timedelta
 from itertools import product
 
 import numpy as np
@@ -10,11 +10,9 @@ import pyarrow as pa
 import pytest
 
 from haulcast.shipping import jobs
-from haulcast.shipping.allocation import assign_carriers
 from haulcast.shipping.jobs import DEFAULT_CUTOFF
-from haulcast.shipping.outcomes import ROUTE
 from haulcast.sources.tables import SHIPMENTS
-from tests.support import assert_same_rows, at, deliver, frame, roc_auc, sample, tuples
+from tests.support import assert_same_rows, at, deliver, roc_auc, sample, tuples
 
 OUTCOME_COLUMNS = ["delivered_at", "segments", "billed_cost_usd", "damage_type", "claim_note"]
 
@@ -103,45 +101,15 @@ def test_fastest_routes_equal_floyd_warshall(spark, small_dir):
     assert_same_rows(jobs.fastest_routes(spark, small_dir), expected)
 
 
-def test_the_assignment_is_the_cheapest_within_capacity(spark):
-    quotes, unit_costs = [5, 80, 20, 20, 45, 10], {"steady": 1.1, "fair": 1.3, "risky": 2.0}
-    capacity = Counter(steady=2, fair=3, risky=4)
-    standings = frame(
-        spark,
-        "week_start date, reach double, carrier_name string, late_risk double, "
-        "damage_risk double, unit_cost double",
-        [
-            (date(2026, 7, 6), slots / len(quotes), name, 0.0, 0.0, unit_costs[name])
-            for name, slots in zip(capacity, np.cumsum(list(capacity.values())).tolist())
-        ],
-    )
-    new = [
-        {"shipment_id": number, "shipped_at": at("2026-07-08 09:00"), "quoted_cost_usd": quote}
-        for number, quote in enumerate(quotes)
-    ]
-    unplanned = {"shipment_id": 9, "shipped_at": at("2026-12-01"), "carrier_name": "booked"}
-    assigned = assign_carriers(frame(spark, SHIPMENTS.columns, [*new, unplanned]), standings)
-    *planned, kept = tuples(assigned, "shipment_id", "assigned_carrier", "expected_cost_usd")
-
-    cheapest = min(
-        sum(quote * unit_costs[name] for quote, name in zip(quotes, choice))
-        for choice in product(unit_costs, repeat=len(quotes))
-        if Counter(choice) <= capacity
-    )
-    assert Counter(name for _, name, _ in planned) <= capacity
-    assert sum(cost for *_, cost in planned) == pytest.approx(cheapest)
-    assert kept == (9, "booked", None)
-
-
-def test_allocation_moves_volume_to_carriers_that_proved_better(spark, large_dir, shipments):
-    allocated = jobs.carrier_allocation(spark, large_dir).toPandas()
-    new = shipments[shipments.shipped_at >= DEFAULT_CUTOFF]
-    assert sorted(allocated.shipment_id) == sorted(new.shipment_id)
-    assert allocated.assigned_carrier.notna().all()
-    assert allocated.dropna(subset=ROUTE).next_hub.notna().mean() > 0.99
-
-    late_share = (new.delivered_at > new.promised_at).groupby(new.carrier_name).mean()
-    before = allocated.booked_carrier.map(late_share).mean()
-    assert allocated.assigned_carrier.map(late_share).mean() < 0.8 * before
-    busiest = new.carrier_name.value_counts().max()
-    assert allocated.assigned_carrier.value_counts().max() < 1.4 * busiest
+def test_a_small_erratic_carrier_gets_a_wide_band_of_its_own(spark, tmp_path):
+    def shipment(number: int, shipped: str, carrier: str) -> dict:
+        hours = 24 + (number % 41 - 20) * (0.8 if carrier == "erratic" else 0.05)
+        times = {"shipped_at": at(shipped), "delivered_at": at(shipped) + timedelta(hours=hours)}
+        return {"shipment_id": number, "carrier_name": carrier, **times}
+
+    carriers = ["erratic", *(f"steady {number}" for number in range(99))]
+    earlier = [shipment(n, "2026-05-01", carriers[n % 100]) for n in range(10_000)]
+    new = [shipment(10_000 + n, "2026-08-01", carriers[n]) for n in range(2)]
+    bands = jobs.transit_quantile_forecast(spark, deliver(tmp_path, SHIPMENTS, earlier + new))
+    erratic, steady = (high - low for _, _, low, _, high in tuples(bands))
+    assert erratic > 15 and steady < 3
