@@ -57,7 +57,11 @@ def exact_mean(name: str, data_type: DataType) -> Column:
         digits, places = 20, 0
     else:
         return _fraction(F.avg(column), F.lit(None), F.lit(None))
-    total, count = F.sum(column.cast(DecimalType(digits, places))), F.count(column)
+    return mean_of_sum(F.sum(column.cast(DecimalType(digits, places))), F.count(column), places)
+
+
+def mean_of_sum(total: Column, count: Column, places: int) -> Column:
+    """The mean of a decimal sum with so many ``places``, in the form of :func:`exact_mean`."""
     return _fraction(share(total.cast("double"), count), total * 10**places, count * 10**places)
 
 

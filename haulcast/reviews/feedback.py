@@ -36,15 +36,14 @@ def latest_verdict() -> Column:
     return F.max(F.when(is_labelled(OVERRIDE), F.struct("reviewed_at", "review_id", OVERRIDE)))
 
 
-def fold_verdicts(standing: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each asset's review count and standing verdict after adding further reviews."""
-    arrived = reviews.withColumn("review_count", F.lit(1)).select(*standing.columns)
+def fold_verdicts(parts: DataFrame) -> DataFrame:
+    """Each asset's review count and standing verdict, from reviews or earlier folds of them."""
+    count = F.sum("review_count") if "review_count" in parts.columns else F.count("*")
     return (
-        standing.unionByName(arrived)
-        .groupBy("asset_id")
-        .agg(F.sum("review_count").alias("review_count"), latest_verdict().alias("verdict"))
+        parts.groupBy("asset_id")
+        .agg(count.alias("review_count"), latest_verdict().alias("verdict"))
         .select("asset_id", "review_count", "verdict.*")
-        .select(*standing.columns)
+        .select("asset_id", "review_count", "review_id", OVERRIDE, "reviewed_at")
     )
 
 

@@ -1,72 +1,72 @@
 """The streaming jobs. Each returns its table as it stands when the stream ends."""
 
+from collections.abc import Sequence
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulcast.clock import DEFAULT_NOW, as_utc
 from haulcast.features.engineering import with_row_features
 from haulcast.functions.risk import STANDARD_CUTS, TierCuts
-from haulcast.ingest.curation import rows_with_keys, snapshot_dates
 from haulcast.models.fleet import SINGLE_ROW_INPUTS
 from haulcast.models.learners import Learner, Logistic
 from haulcast.models.registry import ModelRegistry, TrainingRun
 from haulcast.models.training import PROBABILITY
-from haulcast.monitoring.drift import THRESHOLD_PCT, drift_per_snapshot, features_named_in
-from haulcast.operators.means import feature_means
+from haulcast.monitoring.drift import THRESHOLD_PCT
 from haulcast.operators.merge import upsert
 from haulcast.quality.rules import (
+    INVALID_BRAKE_WEAR,
     ROW_RULES,
-    as_duplicates,
+    Rule,
     breaks_any,
-    key_verdicts,
-    row_violations,
     with_asset_class,
 )
-from haulcast.reviews.feedback import REFUSED_REVIEWS, fold_verdicts, split_by_known_asset
-from haulcast.schemas import LABEL, SNAPSHOT_KEY
-from haulcast.scoring.scores import merge_outputs, newest_outputs
-from haulcast.session import checkpoint
+from haulcast.schemas import SNAPSHOT_KEY
+from haulcast.scoring.scores import as_scores, newest_outputs
 from haulcast.shipping.carriers import WarningLimits, deliveries, weekly_warnings
 from haulcast.shipping.outcomes import with_outcomes
 from haulcast.sources import tables
-from haulcast.sources.inputs import read_history, read_table, read_to_update, stream_table
+from haulcast.sources.changes import append_changes, fold_in_changes, pending_changes
+from haulcast.sources.inputs import (
+    open_to_extend,
+    read_history,
+    read_table,
+    read_to_update,
+    stream_table,
+    take_over,
+)
 from haulcast.sources.warehouse import Warehouse
 from haulcast.streaming import tables as kept
-from haulcast.streaming.runner import Pace, run_stream, without_copies
+from haulcast.streaming.curation import Curator
+from haulcast.streaming.drift import DriftWatch
+from haulcast.streaming.landing import add_new_files
+from haulcast.streaming.runner import Pace, Stream, arriving, run_streams, without_copies
+from haulcast.streaming.verdicts import VerdictKeeper
 
 
 def stream_ingest_snapshots(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: Sequence[Rule] = ROW_RULES,
+    warehouse_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Check and curate landing rows as they arrive, and return the verdict on each key.
 
-    A batch appends its clean rows. Stored rows are rewritten only where a late duplicate withdraws
+    If ``data_dir`` is a warehouse, the stream follows what is loaded into its landing table. A
+    batch appends its clean rows. Stored rows are rewritten only where a late duplicate withdraws
     one that was curated before.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    asset_types = read_table(spark, data_dir, tables.ASSET_TYPES)
-    arrivals = warehouse.table(kept.ARRIVALS)
-    quarantine = warehouse.table(kept.SNAPSHOT_QUARANTINE)
-    history = warehouse.table(tables.HISTORY)
-
-    def curate(batch: DataFrame, run: str) -> None:
-        arrivals.append(batch.select(*kept.ARRIVALS.columns), run)
-        dates, arrived = arrivals.periods_of(run), arrivals.read_run(run)
-        new_rows = arrived.groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias("new_rows"))
-        judged = key_verdicts(arrivals.read(dates), asset_types)
-        # For a small batch Spark moves the semi join to the scan, so other keys are not shuffled.
-        of_batch = judged.join(new_rows, SNAPSHOT_KEY, "left_semi")
-        verdicts = checkpoint(of_batch.join(new_rows, SNAPSHOT_KEY))
-
-        now_repeated = verdicts.where("landed_rows > 1 AND landed_rows - new_rows <= 1")
-        found = row_violations(arrived, asset_types).unionByName(as_duplicates(now_repeated))
-        quarantine.append(found, run)
-        if not history.has_run(run):
-            history.withdraw(verdicts.select(*SNAPSHOT_KEY), dates)
-            history.append(rows_with_keys(batch, verdicts.where("clean")), run)
-
-    rows = stream_table(spark, data_dir, tables.LANDING, pace.files_per_batch)
-    run_stream(rows, warehouse, "ingest", curate, pace)
-    return key_verdicts(arrivals.read(), asset_types).withColumnRenamed("clean", "curated")
+    open_to_extend(warehouse, data_dir, tables.HISTORY)
+    curator = Curator(warehouse, data_dir, rules)
+    if (landing := Warehouse(spark, data_dir).table(tables.LANDING)).exists():
+        run_streams(warehouse, pace, curator.of_stored_table(landing, pace))
+    else:
+        run_streams(warehouse, pace, curator.of_delivered_files(pace))
+    return curator.verdicts()
 
 
 def stream_feature_drift(
@@ -80,24 +80,68 @@ def stream_feature_drift(
 ) -> DataFrame:
     """Keep a drift check of every snapshot up to date as its curated rows arrive.
 
-    The stream's state holds the keys seen, for ``copy_horizon`` if given, and exact running sums.
+    If ``data_dir`` is a warehouse, the stream follows its curated table, withdrawals included.
+    Delivered files may hold copies, so their keys are remembered, for ``copy_horizon`` if given.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    baseline = read_table(spark, data_dir, tables.BASELINE)
-    drift = warehouse.table(kept.SNAPSHOT_DRIFT)
+    watch = DriftWatch(warehouse, data_dir, threshold_pct)
+    if (history := Warehouse(spark, data_dir).table(tables.HISTORY)).exists():
+        run_streams(warehouse, pace, watch.of_stored_table(history, pace))
+    else:
+        run_streams(warehouse, pace, watch.of_delivered_files(pace, copy_horizon))
+    return watch.checks()
 
-    def revise(changed: DataFrame, _run: str) -> None:
-        means = checkpoint(changed)
-        checks = drift_per_snapshot(baseline, means, snapshot_dates(means), threshold_pct)
-        drift.replace(upsert(drift.read(), checks, ["snapshot_date", "feature_name"]))
 
-    rows = stream_table(spark, data_dir, tables.HISTORY, pace.files_per_batch)
-    # Some column has to be averaged for a snapshot to show, even if the baseline names none.
-    features = features_named_in(baseline, rows) or [LABEL]
-    distinct = without_copies(rows.select(*SNAPSHOT_KEY, *features), SNAPSHOT_KEY, copy_horizon)
-    running_means = feature_means(distinct, features, ["snapshot_date"])
-    run_stream(running_means, warehouse, "drift", revise, pace, output_mode="update")
-    return drift.read()
+def stream_extract_to_drift(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: Sequence[Rule] = (*ROW_RULES, INVALID_BRAKE_WEAR),
+    threshold_pct: float = THRESHOLD_PCT,
+    snapshot_date: date | None = None,
+    warehouse_dir: str | None = None,
+    now: datetime = DEFAULT_NOW,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Load, curate and watch for drift as one chain, each stage following the table before it.
+
+    New extract files are landed at the start, dated on the day of ``now`` unless told otherwise,
+    and delivered landing rows as they arrive. Returns each landed date's counts and drift checks.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if warehouse.lies_in(data_dir):
+        take_over(warehouse, data_dir, tables.HISTORY)
+    landing, history = warehouse.table(tables.LANDING), warehouse.table(tables.HISTORY)
+    lines = read_table(spark, data_dir, tables.EXTRACT_LINES)
+    add_new_files(warehouse, lines, snapshot_date or as_utc(now).date(), now)
+    for followed in (landing, history):
+        if not followed.exists():
+            followed.replace(followed.read())
+
+    rows = stream_table(spark, data_dir, tables.LANDING, pace.files_per_batch)
+    watch = DriftWatch(warehouse, data_dir, threshold_pct)
+    run_streams(
+        warehouse,
+        pace,
+        Stream("landing", rows, landing.append),
+        Curator(warehouse, data_dir, rules).of_stored_table(landing, pace),
+        watch.of_stored_table(history, pace),
+    )
+
+    landed, curated = (
+        table.read().groupBy("snapshot_date").agg(F.count("*").alias(name))
+        for table, name in ((landing, "landed_rows"), (history, "curated_rows"))
+    )
+    each_date = F.explode(F.lit(landing.periods()).cast("array<date>")).alias("snapshot_date")
+    return (
+        watch.baseline()
+        .select(each_date, "feature_name")
+        .join(landed, "snapshot_date")
+        .join(curated, "snapshot_date", "left")
+        .fillna(0, ["curated_rows"])
+        .join(watch.baseline(), "feature_name")
+        .join(watch.checks().drop("baseline_mean"), ["snapshot_date", "feature_name"], "left")
+    )
 
 
 def stream_critical_alerts(
@@ -117,22 +161,22 @@ def stream_critical_alerts(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     history = with_row_features(read_history(spark, data_dir))
-    training = TrainingRun(model_name, history, SINGLE_ROW_INPUTS, learner)
+    training = TrainingRun(model_name, history, SINGLE_ROW_INPUTS, learner, pinned=True)
     [(version, model)] = ModelRegistry(warehouse).train_once([training]).items()
     scores, alerts = warehouse.table(kept.ARRIVAL_SCORES), warehouse.table(kept.CRITICAL_ALERTS)
     highest = F.max(PROBABILITY).alias(PROBABILITY)
     is_critical = F.col(PROBABILITY) >= cuts.critical
 
     def alert(batch: DataFrame, run: str) -> None:
-        scores.append(batch, run)
+        typed = with_asset_class(batch, read_table(spark, data_dir, tables.ASSET_TYPES))
+        scored = model.predict(with_row_features(typed.where(~breaks_any(ROW_RULES))))
+        scores.append(scored.select(*SNAPSHOT_KEY, PROBABILITY), run)
         critical = scores.read_run(run).where(is_critical).groupBy(*SNAPSHOT_KEY).agg(highest)
         new = critical.join(alerts.read(scores.periods_of(run)), SNAPSHOT_KEY, "left_anti")
         alerts.append(new.withColumn("model_version", F.lit(version)), run)
 
-    rows = stream_table(spark, data_dir, tables.LANDING, pace.files_per_batch)
-    typed = with_asset_class(rows, read_table(spark, data_dir, tables.ASSET_TYPES))
-    scored = model.predict(with_row_features(typed.where(~breaks_any(ROW_RULES))))
-    run_stream(scored.select(*SNAPSHOT_KEY, PROBABILITY), warehouse, "alerts", alert, pace)
+    source = Warehouse(spark, data_dir)
+    run_streams(warehouse, pace, arriving(source, tables.LANDING, "alerts", alert, pace))
     per_key = scores.read().groupBy(*SNAPSHOT_KEY).agg(F.count("*").alias("scored_rows"), highest)
     return per_key.withColumn("alerted", is_critical)
 
@@ -147,40 +191,38 @@ def stream_score_upsert(
 ) -> DataFrame:
     """Keep the score table current from a feed of model outputs.
 
-    The stream's state holds each asset's newest output, so a late one never replaces it.
+    The stream's state holds each asset's newest output, so a late one never replaces it. A batch
+    appends only the scores it changes. Jobs see them at once, and catalog views after compaction,
+    which a published table also gets when the stream ends.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    scores = take_over(warehouse, data_dir, tables.SCORES)
 
     def merge(newest: DataFrame, _run: str) -> None:
-        scores = read_to_update(warehouse, data_dir, tables.SCORES)
-        warehouse.table(tables.SCORES).replace(merge_outputs(scores, newest, cuts))
+        if pending_changes(warehouse, tables.SCORES).version() >= pace.compact_every:
+            fold_in_changes(warehouse, tables.SCORES)
+        append_changes(warehouse, tables.SCORES, as_scores(newest, cuts))
 
     outputs = stream_table(spark, data_dir, tables.MODEL_OUTPUTS, pace.files_per_batch)
-    run_stream(newest_outputs(outputs), warehouse, "scores", merge, pace, output_mode="update")
+    run_streams(warehouse, pace, Stream("scores", newest_outputs(outputs), merge, "update"))
+    if scores.is_published():
+        fold_in_changes(warehouse, tables.SCORES)
     return read_to_update(warehouse, data_dir, tables.SCORES)
 
 
 def stream_review_feedback(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each curated asset's standing verdict current; set aside reviews of other assets.
+    """Keep each curated asset's standing verdict current as reviews arrive.
 
-    The history is searched for its assets once, when the stream starts.
+    Reviews of other assets are set aside, and count as soon as their asset is curated.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    verdicts = warehouse.table(kept.STANDING_VERDICTS)
-    curated = checkpoint(read_table(spark, data_dir, tables.HISTORY).select("asset_id").distinct())
-
-    def fold(batch: DataFrame, run: str) -> None:
-        named = batch.where(F.isnotnull("asset_id"))
-        known, unknown = split_by_known_asset(named, curated)
-        unnamed = batch.where(F.isnull("asset_id"))
-        warehouse.table(REFUSED_REVIEWS).append(unknown.unionByName(unnamed), run)
-        verdicts.replace(fold_verdicts(verdicts.read(), known), run)
-
+    keeper = VerdictKeeper(warehouse, data_dir, pace.compact_every)
     reviews = stream_table(spark, data_dir, tables.REVIEWS, pace.files_per_batch)
-    run_stream(reviews, warehouse, "reviews", fold, pace)
-    return verdicts.read()
+    run_streams(warehouse, pace, Stream("reviews", reviews, keeper.store))
+    keeper.catch_up()
+    return keeper.standing()
 
 
 def stream_carrier_warnings(
@@ -205,5 +247,5 @@ def stream_carrier_warnings(
     shipments = stream_table(spark, data_dir, tables.SHIPMENTS, pace.files_per_batch)
     delivered = without_copies(deliveries(with_outcomes(shipments)), ["shipment_id"], copy_horizon)
     warnings = weekly_warnings(delivered, limits)
-    run_stream(warnings, warehouse, "carriers", revise, pace, output_mode="update")
+    run_streams(warehouse, pace, Stream("carriers", warnings, revise, "update"))
     return weeks.read()

@@ -1,14 +1,17 @@
 """Running a stream so that it resumes after a stop without losing or repeating rows."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from haulcast.sources.warehouse import Warehouse
+from haulcast.sources.inputs import stream_table
+from haulcast.sources.tables import TableSpec
+from haulcast.sources.warehouse import Table, Warehouse
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,10 +22,58 @@ class Pace:
     """How a stream consumes its files.
 
     Without an ``interval``, such as ``"1 minute"``, it works off what has arrived and returns.
+    Streams that append changes to a table fold them in every ``compact_every`` batches.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    compact_every: int = 50
+
+
+@dataclass(frozen=True)
+class Stream:
+    """Arriving rows, and the function that stores each micro-batch of them under a run id.
+
+    A batch that was cut short is handed over again under the same run id, which lets ``store`` skip
+    the writes that it had finished.
+    """
+
+    name: str
+    rows: DataFrame
+    store: Callable[[DataFrame, str], None]
+    output_mode: str = "append"
+
+
+def following(
+    table: Table, name: str, store: Callable[[DataFrame, DataFrame, str], None], pace: Pace
+) -> Stream:
+    """A stream that hands ``store`` the rows added to a warehouse table and those removed from it.
+
+    It watches the table's journal and not its files, so it never sees a write that did not finish.
+    """
+    reader = table.spark.readStream.option("pathGlobFilter", "*.json")
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    number = F.substring_index("_metadata.file_name", ".", 1).cast("long").alias("version")
+
+    def store_changes(versions: DataFrame, run: str) -> None:
+        store(*table.read_changes(row.version for row in versions.collect()), run)
+
+    writes = reader.text(table.journal_path).select(number)
+    return Stream(f"{name}-of-stored", writes, store_changes)
+
+
+def arriving(
+    source: Warehouse,
+    spec: TableSpec,
+    name: str,
+    store: Callable[[DataFrame, str], None],
+    pace: Pace,
+) -> Stream:
+    """A stream of a table's new rows, from the warehouse if it is stored and else from files."""
+    if (table := source.table(spec)).exists():
+        return following(table, name, lambda added, _removed, run: store(added, run), pace)
+    return Stream(name, stream_table(source.spark, source.root, spec, pace.files_per_batch), store)
 
 
 def without_copies(stream: DataFrame, key: Sequence[str], horizon: str | None) -> DataFrame:
@@ -54,32 +105,32 @@ def thin_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct_rows, rows.schema)
 
 
-def run_stream(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    store: Callable[[DataFrame, str], None],
-    pace: Pace,
-    output_mode: str = "append",
-) -> None:
-    """Hand each micro-batch to ``store`` along with a run id.
+def run_streams(warehouse: Warehouse, pace: Pace, *streams: Stream) -> None:
+    """Work the streams off in order, or with an interval run them together until one stops.
 
-    Progress is kept in the warehouse beside the tables. A batch that was cut short is handed over
-    again under the same run id, which lets ``store`` skip the writes that it had finished.
+    Their progress is kept in the warehouse beside the tables.
     """
+    with ExitStack() as running:
+        queries = []
+        for stream in streams:
+            queries.append(_start(warehouse, pace, stream))
+            running.callback(queries[-1].stop)
+            if not pace.interval:
+                queries[-1].awaitTermination()
+        while not any(query.awaitTermination(1) for query in queries):
+            continue
+
+
+def _start(warehouse: Warehouse, pace: Pace, stream: Stream) -> StreamingQuery:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
-        .foreachBatch(lambda batch, number: store(batch, f"{name}-{number}"))
+        stream.rows.writeStream.outputMode(stream.output_mode)
+        .option("checkpointLocation", f"{warehouse.root}/streams/{stream.name}")
+        .foreachBatch(lambda batch, number: stream.store(batch, f"{stream.name}-{number}"))
         .trigger(**trigger)
     )
-    with _state_on_disk(stream.sparkSession):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with _state_on_disk(warehouse.spark):
+        return writer.start()
 
 
 @contextmanager

@@ -1,14 +1,21 @@
 """The tables that the streams keep."""
 
-from haulcast.sources.tables import RUN, TableSpec
+from haulcast.sources.tables import REVIEWS, RUN, TableSpec
 
 _SNAPSHOT_KEY = {"asset_id": "string", "snapshot_date": "date"}
 
+LANDED_FILES = TableSpec(
+    "raw",
+    "landed_extract_files",
+    "The extract files whose rows have been added to the landing table.",
+    {"file_name": "string"},
+    partition_by=(RUN,),
+)
 ARRIVALS = TableSpec(
     "raw",
     "snapshot_arrivals",
-    "The key and the checked columns of every landing row that the ingest stream has received.",
-    {**_SNAPSHOT_KEY, "asset_type": "string", "utilization_rate_pct": "decimal(5,1)"},
+    "How many landing rows of each key each batch of the ingest stream has received.",
+    {**_SNAPSHOT_KEY, "landed_rows": "bigint"},
     partition_by=("snapshot_date", RUN),
 )
 SNAPSHOT_QUARANTINE = TableSpec(
@@ -19,6 +26,17 @@ SNAPSHOT_QUARANTINE = TableSpec(
     partition_by=("snapshot_date", RUN),
 )
 
+SNAPSHOT_SUMS = TableSpec(
+    "monitoring",
+    "snapshot_sums",
+    "The number and the exact sum of the curated readings of each snapshot and numeric column.",
+    {
+        "snapshot_date": "date",
+        "feature_name": "string",
+        "readings": "bigint",
+        "total": "decimal(32,4)",
+    },
+)
 SNAPSHOT_DRIFT = TableSpec(
     "monitoring",
     "snapshot_drift",
@@ -51,7 +69,7 @@ CRITICAL_ALERTS = TableSpec(
 STANDING_VERDICTS = TableSpec(
     "predictions",
     "standing_verdicts",
-    "Each reviewed asset's number of reviews and its latest decided one.",
+    "Per batch and asset, the number of reviews and the latest decided one. Fold them to read.",
     {
         "asset_id": "string",
         "review_count": "bigint",
@@ -59,6 +77,14 @@ STANDING_VERDICTS = TableSpec(
         "reviewer_override_class": "smallint",
         "reviewed_at": "timestamp",
     },
+    partition_by=(RUN,),
+)
+WAITING_REVIEWS = TableSpec(
+    "monitoring",
+    "waiting_reviews",
+    "Streamed reviews that are set aside until their asset is curated.",
+    REVIEWS.columns,
+    partition_by=(RUN,),
 )
 
 CARRIER_WEEKS = TableSpec(

@@ -1,33 +1,47 @@
 """Streams end with the batch result, whatever the arrival order and wherever they stop."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from itertools import count
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from haulcast.clock import DEFAULT_NOW
+from haulcast.ingest.jobs import load_csv_extract
 from haulcast.oracles import oracle_for
 from haulcast.quality.jobs import quality_violations
-from haulcast.reviews.feedback import REFUSED_REVIEWS
 from haulcast.schemas import LABEL, SNAPSHOT_KEY
 from haulcast.sources import tables
+from haulcast.sources.changes import pending_changes
 from haulcast.sources.warehouse import Warehouse
 from haulcast.streaming import jobs
 from haulcast.streaming import tables as kept
 from haulcast.streaming.runner import Pace, thin_copies
-from tests.support import JUNE, assert_same_rows, asset, deliver, roc_auc, run_sql, sample, tuples
-
-
-@pytest.fixture
-def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+from haulcast.streaming.verdicts import VerdictKeeper
+from tests.support import (
+    JUNE,
+    assert_same_rows,
+    asset,
+    at,
+    deliver,
+    frame,
+    roc_auc,
+    run_sql,
+    sample,
+    tuples,
+)
 
 
 @pytest.fixture
 def run_roughly(spark, small_dir, tmp_path, warehouse, monkeypatch):
-    """Run a stream on shuffled thirds of its table, with a stop and a replay in the second."""
+    """Run a stream on shuffled thirds of its table, with a stop and a replay at some batches."""
 
-    def run(job, streamed, *static, **options):
+    def run(job, streamed, *static, stops=(2,), **options):
         for spec in static:
             deliver(tmp_path, spec, sample(small_dir, spec))
         rows = sample(small_dir, streamed)
@@ -35,21 +49,25 @@ def run_roughly(spark, small_dir, tmp_path, warehouse, monkeypatch):
         for third in (0, 1):
             deliver(tmp_path, streamed, rows.take(order[third::3]))
 
-        run_stream, batches = jobs.run_stream, count(1)
+        run_streams, batches = jobs.run_streams, count(1)
 
-        def stop_in_the_second_batch(stream, target, name, store, *rest, **mode):
+        def stopping(stream):
             def store_then_stop(batch, run_id):
-                store(batch, run_id)
-                if next(batches) == 2:
+                stream.store(batch, run_id)
+                if next(batches) in stops:
                     raise InterruptedError("stopped for the test")
 
-            run_stream(stream, target, name, store_then_stop, *rest, **mode)
+            return replace(stream, store=store_then_stop)
 
-        options.update(warehouse_dir=warehouse.root, pace=Pace(files_per_batch=1))
+        def run_with_stops(target, pace, *streams):
+            run_streams(target, pace, *map(stopping, streams))
+
+        options.update(warehouse_dir=warehouse.root, pace=Pace(files_per_batch=1, compact_every=2))
         with monkeypatch.context() as patch:
-            patch.setattr(jobs, "run_stream", stop_in_the_second_batch)
-            with pytest.raises(StreamingQueryException, match="stopped for the test"):
-                job(spark, str(tmp_path), **options)
+            patch.setattr(jobs, "run_streams", run_with_stops)
+            for _ in stops:
+                with pytest.raises(StreamingQueryException, match="stopped for the test"):
+                    job(spark, str(tmp_path), **options)
         deliver(tmp_path, streamed, rows.take(order[2::3]))
         return job(spark, str(tmp_path), **options)
 
@@ -104,7 +122,7 @@ def test_every_review_is_counted_or_set_aside(small_dir, run_roughly, warehouse)
     verdicts = run_roughly(job, tables.REVIEWS, tables.HISTORY)
     assert_same_rows(verdicts, run_sql(small_dir, oracle_for(job)))
     counted = sum(verdicts.toArrow()["review_count"].to_pylist())
-    set_aside = warehouse.table(REFUSED_REVIEWS).read().count()
+    set_aside = warehouse.table(kept.WAITING_REVIEWS).read().count()
     assert set_aside and counted + set_aside == len(sample(small_dir, tables.REVIEWS))
 
 
@@ -127,3 +145,120 @@ def test_each_critical_asset_is_alerted_once(spark, small_dir, run_roughly, ware
     assert_same_rows(scored.select(*SNAPSHOT_KEY, "scored_rows"), valid.drop_columns(LABEL))
     outcomes = scored.toPandas().merge(valid.to_pandas())
     assert roc_auc(outcomes[LABEL], outcomes.predicted_probability) > 0.75
+
+
+@pytest.mark.parametrize(
+    "job, column, inputs",
+    [
+        (jobs.stream_ingest_snapshots, "snapshot_date", [tables.LANDING, tables.ASSET_TYPES]),
+        (jobs.stream_feature_drift, "snapshot_date", [tables.HISTORY, tables.BASELINE]),
+        (jobs.stream_score_upsert, "snapshot_date", [tables.MODEL_OUTPUTS, tables.SCORES]),
+        (jobs.stream_review_feedback, "model_predicted_class", [tables.REVIEWS, tables.HISTORY]),
+        (jobs.stream_carrier_warnings, "damage_type", [tables.SHIPMENTS]),
+        (
+            jobs.stream_critical_alerts,
+            "snapshot_date",
+            [tables.LANDING, tables.HISTORY, tables.ASSET_TYPES],
+        ),
+    ],
+    ids=["ingest", "drift", "scores", "reviews", "carriers", "alerts"],
+)
+def test_a_partitioned_folder_reads_like_one_file(spark, tiny_dir, tmp_path, job, column, inputs):
+    streamed, *static = inputs
+    for spec in static:
+        deliver(tmp_path, spec, sample(tiny_dir, spec))
+    rows = spark.read.parquet(f"{tiny_dir}/{streamed.name}.parquet")
+    rows.write.partitionBy(column).parquet(str(tmp_path / f"{streamed.name}.parquet"))
+    assert_same_rows(job(spark, str(tmp_path)), job(spark, tiny_dir))
+
+
+def test_one_output_does_not_rewrite_the_score_table(spark, tmp_path, warehouse):
+    deliver(tmp_path, tables.SCORES, [(str(n), "v0", 0.1, 0, "Low", "wear") for n in range(100)])
+    for score in (0.9, 0.4):
+        output = ("7", JUNE, "v1", score, at(f"2026-06-0{10 - int(10 * score)}"))
+        data_dir = deliver(tmp_path, tables.MODEL_OUTPUTS, [output])
+        scores = jobs.stream_score_upsert(spark, data_dir, warehouse_dir=warehouse.root)
+    assert warehouse.table(tables.SCORES).version() == 1
+    assert pending_changes(warehouse, tables.SCORES).read().count() == 2
+    changed = scores.where("model_version = 'v1'")
+    [score] = tuples(changed, "asset_id", "risk_tier", "top_contributing_feature")
+    assert score == ("7", "High", "wear")
+
+
+def test_reviews_count_once_their_asset_is_curated(spark, tmp_path, warehouse):
+    keeper = VerdictKeeper(warehouse, deliver(tmp_path, tables.HISTORY, [asset("old")]), 50)
+    keeper.store(frame(spark, tables.REVIEWS.columns, [(1, "old"), (2, "new"), (3, None)]), "first")
+    assert tuples(keeper.standing(), "asset_id", "review_count") == [("old", 1)]
+    deliver(tmp_path, tables.HISTORY, [asset("new")])
+    keeper.store(frame(spark, tables.REVIEWS.columns, [(4, "new")]), "second")
+    assert tuples(keeper.standing(), "asset_id", "review_count") == [("new", 2), ("old", 1)]
+    assert warehouse.table(kept.STANDING_VERDICTS).read_run("second").count() == 1
+    assert tuples(warehouse.table(kept.WAITING_REVIEWS).read(), "review_id") == [(3,)]
+
+
+def test_load_ingest_and_drift_chain_through_one_warehouse(spark, tiny_dir, tmp_path):
+    for spec in (tables.EXTRACT_LINES, tables.ASSET_TYPES, tables.BASELINE):
+        root = deliver(tmp_path, spec, sample(tiny_dir, spec))
+    for month in (9, 9, 10):
+        load_csv_extract(spark, root, warehouse_dir=root, now=DEFAULT_NOW.replace(month=month))
+    verdicts = jobs.stream_ingest_snapshots(spark, root, warehouse_dir=root)
+    checks = jobs.stream_feature_drift(spark, root, warehouse_dir=root)
+
+    curated = Warehouse(spark, root).table(tables.HISTORY).read().toArrow()
+    assert len(curated) == verdicts.where("curated").count() > 0.9 * verdicts.count()
+    deliver(tmp_path, tables.HISTORY, curated)
+    assert len(set(tuples(checks, "snapshot_date"))) == 2
+    assert_same_rows(checks, run_sql(root, oracle_for(jobs.stream_feature_drift)))
+
+
+def test_the_whole_chain_resumes_after_a_stop_in_each_stage(spark, tiny_dir, tmp_path, run_roughly):
+    static = [tables.EXTRACT_LINES, tables.ASSET_TYPES, tables.BASELINE]
+    found = run_roughly(jobs.stream_extract_to_drift, tables.LANDING, *static, stops=(2, 5, 9))
+
+    extract = load_csv_extract(spark, str(tmp_path)).toArrow()
+    days = pa.array([DEFAULT_NOW.date()] * len(extract))
+    deliver(tmp_path, tables.LANDING, extract.append_column("snapshot_date", days))
+    clean = """
+        SELECT * FROM fleet_health_snapshot
+        QUALIFY count(*) OVER (PARTITION BY asset_id, snapshot_date) = 1
+            AND asset_type IN (SELECT asset_type FROM dim_asset_type)
+            AND coalesce(utilization_rate_pct, 0) BETWEEN 0 AND 100
+            AND coalesce(brake_wear_pct, 0) BETWEEN 0 AND 100
+    """
+    pq.write_table(run_sql(str(tmp_path), clean), tmp_path / "fleet_health.parquet")
+    expected = f"""
+        SELECT snapshot_date, feature_name,
+            (SELECT count(*) FROM fleet_health_snapshot WHERE snapshot_date = checks.snapshot_date)
+                AS landed_rows,
+            (SELECT count(*) FROM fleet_health WHERE snapshot_date = checks.snapshot_date)
+                AS curated_rows,
+            * EXCLUDE (snapshot_date, feature_name)
+        FROM ({oracle_for(jobs.stream_feature_drift)}) AS checks
+    """
+    assert_same_rows(found, run_sql(str(tmp_path), expected))
+
+
+def test_a_running_chain_takes_a_withdrawn_row_out_of_the_means(spark, tmp_path, warehouse):
+    deliver(tmp_path, tables.EXTRACT_LINES, [])
+    deliver(tmp_path, tables.ASSET_TYPES, [("Tractor", "Road")])
+    deliver(tmp_path, tables.BASELINE, [("brake_wear_pct", 10.0)])
+    landed = [asset("a", brake_wear_pct=10), asset("b", brake_wear_pct=50)]
+    deliver(tmp_path, tables.LANDING, landed)
+    options = {"warehouse_dir": warehouse.root, "pace": Pace(interval="1 second")}
+
+    def await_mean(mean: float) -> None:
+        deadline = time.monotonic() + 180
+        while tuples(warehouse.table(kept.SNAPSHOT_DRIFT).read(), "current_mean") != [(mean,)]:
+            assert not chain.done() and time.monotonic() < deadline
+            time.sleep(1)
+
+    with ThreadPoolExecutor() as pool:
+        chain = pool.submit(jobs.stream_extract_to_drift, spark, str(tmp_path), **options)
+        try:
+            await_mean(30.0)
+            deliver(tmp_path, tables.LANDING, [asset("b")])
+            await_mean(10.0)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuples(chain.result(), "landed_rows", "curated_rows", "drift_flag") == [(3, 1, False)]
