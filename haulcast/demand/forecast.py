@@ -1,9 +1,9 @@
 """One regression across all series that forecasts demand 7, 14 and 30 days ahead.
 
 Every day of every series is a training example. The model starts from a series' 90-day demand rate
-and learns how shorter and longer rates, recent promotions and a month of silence correct it. Each
-stretch of days (1-7, 8-14, 15-30) is predicted on its own and floored at zero, so that a longer
-horizon never forecasts less.
+and learns how shorter and longer rates, the same month a year ago, recent promotions and a month of
+silence correct it. Each stretch of days (1-7, 8-14, 15-30) is predicted on its own and floored at
+zero, so that a longer horizon never forecasts less.
 """
 
 from itertools import accumulate, pairwise
@@ -19,6 +19,8 @@ from haulcast.session import checkpoint
 RATE_DAYS = (7, 30, 90, 365)
 PROMOTION_DAYS = (7, 30)
 
+# The last 365 days less the last 335 are the coming 30 days, one year ago.
+_SUMMED_DAYS = (*RATE_DAYS, 335)
 _STRETCHES = {f"days_{start + 1}_to_{end}": (start, end) for start, end in pairwise((0, *HORIZONS))}
 
 
@@ -87,6 +89,8 @@ def _inputs() -> dict[str, Column]:
         inputs[f"promoted_rate_{days}"] = per_day(f"promoted_past_{days}", days)
     for rate in ("rate_90", "rate_365"):
         inputs[f"silent_{rate}"] = F.when(F.col("past_30") == 0, inputs[rate]).otherwise(0.0)
+    season = (F.col("past_365") - F.col("past_335")) / 30 - inputs["rate_365"]
+    inputs["season_a_year_ago"] = F.when(F.col("age") >= 365, season).otherwise(0.0)
     return inputs
 
 
@@ -94,7 +98,7 @@ def _examples(daily: DataFrame, origin: Column) -> DataFrame:
     """Every day whose next 30 days are known, with inputs, targets and weight."""
     days = series.without_gaps(daily, origin).select(
         "age",
-        *[past_sum(n).alias(f"past_{n}") for n in RATE_DAYS],
+        *[past_sum(n).alias(f"past_{n}") for n in _SUMMED_DAYS],
         *[past_sum(n, "promoted_so_far").alias(f"promoted_past_{n}") for n in PROMOTION_DAYS],
         *[next_sum(n).alias(f"next_{n}") for n in HORIZONS],
     )
@@ -117,6 +121,6 @@ def _sums_at_origin(daily: DataFrame, origin: Column) -> DataFrame:
 
     return daily.groupBy(*SERIES).agg(
         (F.max(days_ago) + 1).alias("age"),
-        *[trailing(F.col("demand"), days).alias(f"past_{days}") for days in RATE_DAYS],
+        *[trailing(F.col("demand"), days).alias(f"past_{days}") for days in _SUMMED_DAYS],
         *[trailing(promoted_demand(), n).alias(f"promoted_past_{n}") for n in PROMOTION_DAYS],
     )

@@ -1,9 +1,12 @@
 """Jobs that forecast demand and recommend stock."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcast.demand import forecast, series
+from haulcast.clock import DEFAULT_NOW
+from haulcast.demand import forecast, seasonal, series
 from haulcast.demand.series import HORIZONS, LEAD_TIME_DAYS, SAFETY_FACTOR, SERIES
 from haulcast.sources.inputs import read_postings
 from haulcast.sources.tables import TableSpec
@@ -15,6 +18,21 @@ FORECASTS = TableSpec(
     "Demand forecasts per SKU and center, and per center, kept by the day they start from.",
     partition_by=("origin_date",),
 )
+DAILY_PLANS = TableSpec(
+    "predictions",
+    "daily_demand_plans",
+    "Daily demand per SKU and center without and with a promotion, kept by the plan's origin.",
+    {
+        "sku_id": "bigint",
+        "center_name": "string",
+        "demand_date": "date",
+        "regular_units": "double",
+        "promoted_units": "double",
+        "season_factor": "double",
+        "origin_date": "date",
+    },
+    partition_by=("origin_date",),
+)
 
 
 def demand_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +65,34 @@ def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def seasonal_demand_plan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    origin: date | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Plan and store 30 days of demand from weekday, season and promotion effects.
+
+    The plan starts after ``origin`` and sees nothing later. By default that is 30 days before the
+    last posting, so that each planned day stands beside its ``actual_units``.
+    """
+    postings = read_postings(spark, data_dir)
+    if origin is None:
+        last_day = postings.agg(F.max("demand_date")).first()[0] or DEFAULT_NOW.date()
+        origin = last_day - timedelta(seasonal.PLAN_DAYS)
+    table = Warehouse(spark, warehouse_dir).table(DAILY_PLANS)
+    plan = seasonal.daily_plan(postings, origin)
+    table.replace_periods(plan.withColumn("origin_date", F.lit(origin)), [origin])
+
+    key = [*SERIES, "demand_date"]
+    planned_days = F.col("demand_date").between(origin, origin + timedelta(seasonal.PLAN_DAYS))
+    actual = series.daily_demand(postings.where(planned_days))
+    compared = table.read([origin]).join(actual, key, "left")
+    actual_units = F.zeroifnull("demand").alias("actual_units")
+    return compared.select(*key, actual_units, "regular_units", "promoted_units", "season_factor")
+
+
 def safety_stock_triggers(
     spark: SparkSession,
     data_dir: str,

@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
+import pyarrow.compute as pc
 import pytest
 
 from haulcast.demand import jobs
 from haulcast.sources.tables import DEMAND
 from haulcast.sources.warehouse import Warehouse
-from tests.support import AUGUST, assert_same_rows, at, deliver, sample, tuples
+from tests.support import AUGUST, JUNE, assert_same_rows, at, deliver, sample, tuples
 
 SERIES = ["sku_id", "center_name"]
 
@@ -80,3 +81,38 @@ def test_orders_top_stock_up_to_forecast_demand(spark, tmp_path):
     counted = [(*row[:6], stock[row[1]], row[7]) for row in steady]
     orders = jobs.replenishment_orders(spark, deliver(tmp_path, DEMAND, counted))
     assert tuples(orders, "sku_id", "order_units") == [(1, 14 * 3 - 12), (2, 0), (3, None)]
+
+
+def test_the_daily_plan_follows_weekdays_seasons_and_promotions(spark, large_dir):
+    plan = jobs.seasonal_demand_plan(spark, large_dir).toPandas()
+    postings = sample(large_dir, DEMAND).to_pandas().drop_duplicates("posting_id")
+    origin = postings.demand_date.max() - timedelta(30)
+    known = postings[postings.demand_date <= origin]
+
+    def demand_of(key: list[str] | str, first: int, last: int):
+        days = known.demand_date.between(origin + timedelta(first), origin + timedelta(last))
+        return known.assign(quantity=known.quantity * days).groupby(key).quantity.sum()
+
+    assert len(plan) == 30 * known.groupby(SERIES).ngroups
+    assert (plan[["regular_units", "promoted_units", "season_factor"]] >= 0).all(axis=None)
+    per_day = plan.groupby("demand_date").sum(numeric_only=True)
+    assert per_day.regular_units.corr(per_day.actual_units) > 0.8
+    assert 1.4 < plan.promoted_units.sum() / plan.regular_units.sum() < 3
+
+    totals = plan.groupby(SERIES).sum(numeric_only=True)
+    naive_error = (demand_of(SERIES, -29, 0) - totals.actual_units).abs().sum()
+    assert (totals.regular_units - totals.actual_units).abs().sum() < 0.8 * naive_error
+    a_year_ago = demand_of("sku_id", -364, -335) / demand_of("sku_id", -729, 0)
+    assert plan.groupby("sku_id").season_factor.mean().corr(a_year_ago) > 0.3
+
+
+def test_the_daily_plan_sees_nothing_after_its_origin(spark, tiny_dir, tmp_path, warehouse):
+    postings = sample(tiny_dir, DEMAND)
+    earlier = postings.filter(pc.field("demand_date") <= JUNE)
+    plans = [
+        jobs.seasonal_demand_plan(spark, data_dir, origin=JUNE, warehouse_dir=warehouse.root)
+        for data_dir in (tiny_dir, deliver(tmp_path, DEMAND, earlier))
+    ]
+    assert_same_rows(*(plan.drop("actual_units") for plan in plans))
+    assert warehouse.table(jobs.DAILY_PLANS).periods() == [JUNE]
+    assert jobs.seasonal_demand_plan(spark, deliver(tmp_path / "none", DEMAND, [])).count() == 0
