@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulcast.functions.arithmetic import share
@@ -66,22 +66,28 @@ def tier_shares(overview: DataFrame, breakdowns: Sequence[str]) -> DataFrame:
 
 
 def expected_losses(assets: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per depot, the failures that the scores add up to, priced at the depot's own last year."""
-    hours, events = F.col("downtime_hours_last_12m"), F.col("downtime_events_last_12m")
-    is_timed = F.isnotnull(hours) & (events > 0)
-    hours_per_event = share(
-        F.sum(F.when(is_timed, hours)).cast("double"), F.sum(F.when(is_timed, events))
-    )
-    repair_cost = F.avg(F.col("avg_repair_cost_last_12m_usd").cast("double"))
-    failures = F.sum(F.col("predicted_probability").cast("double"))
+    """Per depot, the failures that the scores add up to, each priced at its asset's last year.
+
+    An asset with no repair cost or downtime of its own is priced at its depot's mean.
+    """
+    chance = F.col("predicted_probability").cast("double")
+
+    def expected(own: Column, usual: Column) -> Column:
+        by_own, by_usual = F.sum(chance * own), F.sum(F.when(own.isNull(), chance)) * usual
+        return F.coalesce(by_own + by_usual, by_own, by_usual)
+
+    events = F.col("downtime_events_last_12m")
+    hours = F.when(events > 0, F.col("downtime_hours_last_12m").cast("double"))
+    usual_hours = share(F.sum(hours), F.sum(F.when(hours.isNotNull(), events)))
+    cost = F.col("avg_repair_cost_last_12m_usd").cast("double")
     return (
         assets.join(scores, "asset_id", "left")
         .groupBy("depot_location")
         .agg(
             F.count("*").alias("asset_count"),
-            F.count("predicted_probability").alias("scored_assets"),
-            failures.alias("expected_failures"),
-            (failures * hours_per_event).alias("expected_downtime_hours"),
-            (failures * repair_cost).alias("expected_repair_cost_usd"),
+            F.count(chance).alias("scored_assets"),
+            F.sum(chance).alias("expected_failures"),
+            expected(share(hours, events), usual_hours).alias("expected_downtime_hours"),
+            expected(cost, F.avg(cost)).alias("expected_repair_cost_usd"),
         )
     )
