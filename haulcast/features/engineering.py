@@ -12,6 +12,7 @@ from haulcast.functions.arithmetic import moments, rounded_ratio, sample_deviati
 from haulcast.operators.joins import Lookup
 from haulcast.operators.ordering import ntile_within
 from haulcast.quality.rules import with_asset_class
+from haulcast.session import checkpoint
 from haulcast.sources.tables import TableSpec
 
 QUINTILES = 5
@@ -55,11 +56,21 @@ def with_row_features(snapshots: DataFrame) -> DataFrame:
     return _with_ratios(snapshots.withColumns(flags), RATIOS)
 
 
-def with_z_score(snapshots: DataFrame, column: str, cohort: Sequence[str], name: str) -> DataFrame:
-    """Add how many standard deviations an integer column lies from the mean of its cohort."""
+def with_z_score(
+    snapshots: DataFrame,
+    column: str,
+    cohort: Sequence[str],
+    name: str,
+    narrow: DataFrame | None = None,
+) -> DataFrame:
+    """Add how many standard deviations an integer column lies from the mean of its cohort.
+
+    The cohorts are measured on ``narrow``, if given: a stored copy of just the columns needed.
+    """
     n, total, squares = F.col("n"), F.col("total"), F.col("squares")
     cohorts = (
-        snapshots.groupBy(*cohort)
+        (snapshots if narrow is None else narrow)
+        .groupBy(*cohort)
         .agg(*moments(column))
         .select(
             *cohort,
@@ -72,9 +83,15 @@ def with_z_score(snapshots: DataFrame, column: str, cohort: Sequence[str], name:
     return joined.withColumn(name, z_score.cast("decimal(18,3)")).drop("_mean", "_deviation")
 
 
-def with_quintile(snapshots: DataFrame, column: str, cohort: Sequence[str], name: str) -> DataFrame:
+def with_quintile(
+    snapshots: DataFrame,
+    column: str,
+    cohort: Sequence[str],
+    name: str,
+    narrow: DataFrame | None = None,
+) -> DataFrame:
     """Add the exact quintile within the cohort. Nulls and the greatest values are in quintile 1."""
-    return ntile_within(snapshots, cohort, -F.col(column), "asset_id", QUINTILES, name)
+    return ntile_within(snapshots, cohort, -F.col(column), "asset_id", QUINTILES, name, narrow)
 
 
 def with_approximate_quintile(
@@ -95,11 +112,11 @@ def with_approximate_quintile(
 def features_v1(history: DataFrame, asset_types: DataFrame) -> DataFrame:
     """Add class, flags, ratios, fault z-score by type, maintenance quintile and split."""
     rows = with_row_features(with_asset_class(history, asset_types))
-    by_type = ["snapshot_date", "asset_type"]
-    rows = with_z_score(rows, "active_fault_code_count", by_type, "fault_codes_z_within_type")
-    rows = with_quintile(
-        rows, "days_since_last_maintenance", ["snapshot_date"], "maintenance_recency_quintile"
-    )
+    by_date, by_type = ["snapshot_date"], ["snapshot_date", "asset_type"]
+    faults, recency = "active_fault_code_count", "days_since_last_maintenance"
+    narrow = checkpoint(history.select("asset_id", *by_type, faults, recency))
+    rows = with_z_score(rows, faults, by_type, "fault_codes_z_within_type", narrow)
+    rows = with_quintile(rows, recency, by_date, "maintenance_recency_quintile", narrow)
     return rows.withColumn("data_split", hash_split())
 
 
@@ -107,8 +124,10 @@ def features_v2(history: DataFrame, asset_types: DataFrame) -> DataFrame:
     """Add class, lifetime cost ratio, fault z-score by class and age quintile by type."""
     rows = _with_ratios(with_asset_class(history, asset_types), RATIOS_V2)
     by_class, by_type = ["snapshot_date", "asset_class"], ["snapshot_date", "asset_type"]
-    rows = with_z_score(rows, "active_fault_code_count", by_class, "fault_codes_z_within_class")
-    return with_quintile(rows, "asset_age_years", by_type, "age_quintile_within_type")
+    faults, age = "active_fault_code_count", "asset_age_years"
+    narrow = checkpoint(rows.select("asset_id", "asset_class", *by_type, faults, age))
+    rows = with_z_score(rows, faults, by_class, "fault_codes_z_within_class", narrow)
+    return with_quintile(rows, age, by_type, "age_quintile_within_type", narrow)
 
 
 def _with_ratios(rows: DataFrame, ratios: Mapping[str, Ratio]) -> DataFrame:

@@ -3,15 +3,21 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haulcast.functions.arithmetic import exact_mean
 
 
 def feature_means(rows: DataFrame, features: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
     """One row per group and ``feature_name`` with its exact ``mean``; no rows for no input."""
-    if features:
-        readings = rows.unpivot(list(group), list(features), "feature_name", "reading")
-    else:
-        readings = rows.limit(0).selectExpr(*group, "'' AS feature_name", "0 AS reading")
-    mean = exact_mean("reading", readings.schema["reading"].dataType)
-    return readings.groupBy(*group, "feature_name").agg(mean.alias("mean"))
+    if not features:
+        return feature_means(rows.limit(0).withColumn("none", F.lit(0)), ["none"], group)
+    means = [
+        F.struct(
+            F.lit(name).alias("feature_name"),
+            exact_mean(name, rows.schema[name].dataType).alias("mean"),
+        )
+        for name in features
+    ]
+    per_group = rows.groupBy(*group).agg(F.count("*").alias("rows"), F.array(*means).alias("means"))
+    return per_group.where("rows > 0").select(*group, F.inline("means"))

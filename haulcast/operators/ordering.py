@@ -13,6 +13,7 @@ from haulcast.operators.joins import Lookup, join_null_safe
 from haulcast.session import checkpoint
 
 _RANGE = "_range"
+_POSITION = "_position"
 
 
 def running_totals(
@@ -60,7 +61,7 @@ def number_within(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Number each group's rows from 1, like ``row_number`` over a window."""
-    return running_totals(rows, group, order, {name: F.lit(1)}).drop(f"{name}_total")
+    return _numbered(rows, group, order, name).drop(f"{name}_total")
 
 
 def ntile_within(
@@ -70,17 +71,18 @@ def ntile_within(
     tie_breaker: str,
     buckets: int,
     name: str,
+    narrow: DataFrame | None = None,
 ) -> DataFrame:
     """Put each group's rows into two or more equal-count buckets, like ``ntile`` over a window.
 
     Rows are ordered by ascending ``value``, nulls first, and then by ``tie_breaker``, which must be
     unique in the group. Only these two columns are sorted, to find the first row of each bucket;
-    the full rows are then compared with those borders where they lie.
+    the full rows are then compared with those borders where they lie. ``narrow`` may be a stored
+    copy of the rows with just the columns needed for that.
     """
     order = [value.alias("value"), F.col(tie_breaker).alias("tie_breaker")]
-    numbered = running_totals(
-        rows.select(*group, *order), group, ["value", "tie_breaker"], {"place": F.lit(1)}
-    )
+    sorted_columns = (rows if narrow is None else narrow).select(*group, *order)
+    numbered = _numbered(sorted_columns, group, ["value", "tie_breaker"], "place")
 
     size, remainder = F.expr(f"place_total div {buckets}"), F.col("place_total") % buckets
     borders = {}
@@ -99,3 +101,30 @@ def first_listed(rows: DataFrame, order: Sequence[Column | str], count: int) ->
     """The first ``count`` rows in ``order``, numbered from 1 in ``list_position``."""
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(count).select(position.alias("list_position"), "*")
+
+
+def _numbered(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Add each row's number in its group as ``name``, and the group's size as ``name_total``.
+
+    A row's position in its sorted range gives its number, so the rows cross a single shuffle.
+    """
+    place = {_RANGE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    ranged = checkpoint(ranged.withColumns(place))
+
+    all_ranges = Window.partitionBy(*group)
+    numbered_so_far = F.sum("_rows").over(all_ranges.orderBy(_RANGE))
+    stretches = (
+        ranged.groupBy(_RANGE, *group)
+        .agg(F.count("*").alias("_rows"), F.max(_POSITION).alias("_last"))
+        .select(
+            _RANGE,
+            *group,
+            (numbered_so_far - F.col("_last")).alias("_shift"),
+            F.sum("_rows").over(all_ranges).alias(f"{name}_total"),
+        )
+    )
+    joined = Lookup.of(stretches).join_to(ranged, [_RANGE, *group], spread_by=[_POSITION])
+    return joined.withColumn(name, F.col(_POSITION) + F.col("_shift")).drop(*place, "_shift")
