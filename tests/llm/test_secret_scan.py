@@ -13,6 +13,7 @@ from haulcast.llm.secret_scan import name_sensitivity, scan_secrets
 from tests.llm.corpora import ODD_ROWS, documents, no_documents, odd_documents
 from tests.support import tuples
 
+KINDS = ["assign", "access", "hex"]
 LITERALS = {
     'part = "k7#Vq9"\nother = part\ndb_pass = other + "!x2"': ["k7#Vq9", "!x2"],
     'a = "first!1"\na = load()\npassword = a': [],
@@ -39,10 +40,13 @@ LITERALS = {
 
 def pattern_spans(text: str) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(m, 0, "assign") for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
-    found += [(m, 1, "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
-    found += [(m, 2, "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
-    return [(kind, *m.span()) for m, _, kind in sorted(found, key=lambda x: (x[0].start(), x[1]))]
+    matches = [
+        [m.span(2) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6],
+        [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
+        [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
+    ]
+    found = [(kind, *span) for kind, spans in zip(KINDS, matches) for span in spans]
+    return sorted(found, key=lambda each: each[1])
 
 
 def test_literals_are_judged_by_the_names_they_reach(spark):
@@ -75,7 +79,7 @@ def test_pattern_matches_all_stay_and_are_counted_in_code_points(spark, tmp_path
         spans = pattern_spans(texts[row.doc_id])
         listed = [":".join(map(str, span)) for span in spans]
         kinds = [kind for kind, _, _ in spans]
-        assert row[1:4] == tuple(map(kinds.count, ["assign", "access", "hex"]))
+        assert row[1:4] == tuple(map(kinds.count, KINDS))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span[:1] not in "l"] == listed
 
