@@ -2,16 +2,21 @@
 
 import itertools
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Comparing a fingerprint with this many others costs about as much as shuffling it once more.
 BUCKET_SIZE = 256
 
-# A 64-bit sum holds two counters of 32 bits, so 32 sums count the votes for all 64 bits.
-_LANES = 32
-_BOTH_COUNTERS = 1 << _LANES | 1
+# No word weighs more than this, so a long address does not decide its line's fingerprint alone.
+HEAVIEST_WORD = 31
+
+# A 64-bit sum holds four counters of 16 bits for up to 1,024 words, and beyond that two of 32.
+_WORDS_PER_PART_BITS = 10
+_FOUR_COUNTERS = 0x0001_0001_0001_0001
+_TWO_COUNTERS = 0x0000_0001_0000_0001
 _CARRY_BIT = 30
 
 
@@ -21,26 +26,30 @@ def fingerprints(lines: DataFrame, key: Sequence[str], carried: Sequence[str]) -
     The features are the different words of the line. Each weighs its length, which is also what it
     weighs in an edit distance. If the lines are partitioned by ``key``, no word is shuffled.
     """
-    words = lines.withColumn("word", F.explode(F.array_distinct(F.split("line", " "))))
-    votes = words.withColumns({"hash": F.xxhash64("word"), "weight": F.octet_length("word")})
-    lanes = [
-        F.sum(F.shiftright("hash", lane).bitwiseAND(_BOTH_COUNTERS) * F.col("weight"))
-        for lane in reversed(range(_LANES))
+    words = F.posexplode(F.array_distinct(F.split("line", " "))).alias("position", "word")
+    weight = F.least(F.octet_length("word"), F.lit(HEAVIEST_WORD))
+    votes = lines.select("*", words).withColumns({"hash": F.xxhash64("word"), "weight": weight})
+    also = [*[F.max(name).alias(name) for name in carried], F.sum("weight").alias("weight")]
+
+    narrow = [F.shiftright("hash", bit).bitwiseAND(_FOUR_COUNTERS) for bit in range(16)]
+    parts = votes.groupBy(*key, F.shiftright("position", _WORDS_PER_PART_BITS)).agg(
+        *also, *[F.sum(ones * votes.weight).alias(f"votes_{n}") for n, ones in enumerate(narrow)]
+    )
+    wide = [
+        F.shiftright(f"votes_{bit % 16}", bit & 16).bitwiseAND(0xFFFF * _TWO_COUNTERS)
+        for bit in range(32)
     ]
-    # With this added, a counter carries into the carry bit if it holds over half of the weight.
-    head_start = (2**_CARRY_BIT - 1 - F.shiftright(F.sum("weight"), 1)) * _BOTH_COUNTERS
-    counted = votes.groupBy(*key).agg(
-        *[F.max(name).alias(name) for name in carried],
-        F.array(*lanes).alias("lanes"),
-        head_start.alias("head_start"),
+    whole = parts.groupBy(*key).agg(
+        *also, *[F.sum(counts).alias(f"votes_{n}") for n, counts in enumerate(wide)]
     )
 
-    def with_next_bits(bits: Column, lane: Column) -> Column:
-        majorities = F.shiftright(lane + F.col("head_start"), _CARRY_BIT).bitwiseAND(_BOTH_COUNTERS)
-        return F.shiftleft(bits, 1).bitwiseOR(majorities)
-
-    fingerprint = F.aggregate("lanes", F.lit(0).cast("long"), with_next_bits)
-    return counted.select(*key, *carried, fingerprint.alias("fingerprint"))
+    # With this added, a counter reaches the carry bit if it holds over half of the weight.
+    head_start = (2**_CARRY_BIT - 1 - F.shiftright("weight", 1)) * _TWO_COUNTERS
+    whole = whole.withColumn("head_start", head_start)
+    carries = [F.shiftright(F.expr(f"votes_{bit} + head_start"), _CARRY_BIT) for bit in range(32)]
+    bits = [F.shiftleft(each.bitwiseAND(_TWO_COUNTERS), bit) for bit, each in enumerate(carries)]
+    fingerprint = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    return whole.select(*key, *carried, fingerprint.alias("fingerprint"))
 
 
 def close_fingerprints(distinct: DataFrame, count: int, max_bits: int) -> DataFrame:
@@ -65,7 +74,7 @@ def close_fingerprints(distinct: DataFrame, count: int, max_bits: int) -> DataFr
 def pigeonhole_masks(count: int, max_bits: int) -> list[int]:
     """Masks under at least one of which any two close fingerprints are equal (Manku et al., 2007).
 
-    Of the blocks that the bits are dealt into, ``max_bits`` can differ, and each mask leaves out one
+    Of the blocks that the bits are dealt into, ``max_bits`` can differ. Each mask leaves out one
     such choice. More fingerprints get more blocks, whose longer keys keep the buckets small. The
     pairs found are the same.
     """

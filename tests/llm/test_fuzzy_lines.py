@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from haulcast.llm.edit_similarity import is_similar
 from haulcast.llm.fuzzy_lines import dedup_lines
-from haulcast.llm.simhash import close_fingerprints, fingerprints
+from haulcast.llm.simhash import HEAVIEST_WORD, close_fingerprints, fingerprints
 from tests.llm.corpora import (
     documents,
     edited,
@@ -25,8 +25,8 @@ from tests.support import frame, plan_of, tuples
 def simhash(line: str) -> int:
     votes = [0] * 64
     for word in set(line.encode().split()):
-        hashed = xxhash.xxh64_intdigest(word, seed=42)
-        votes = [vote + len(word) * (2 * (hashed >> bit & 1) - 1) for bit, vote in enumerate(votes)]
+        hashed, weight = xxhash.xxh64_intdigest(word, seed=42), min(len(word), HEAVIEST_WORD)
+        votes = [vote + weight * (2 * (hashed >> bit & 1) - 1) for bit, vote in enumerate(votes)]
     return sum(1 << bit for bit, vote in enumerate(votes) if vote > 0)
 
 
@@ -34,7 +34,8 @@ def all_pairs_result(spark, texts: list[str]) -> list[tuple]:
     first_place = {}
     for doc_id, text in enumerate(texts):
         for line_no, line in enumerate(text.split("\n")):
-            first_place.setdefault(" ".join(re.findall(r"[^\W_]+", line.lower())), (doc_id, line_no))
+            normalised = " ".join(re.findall(r"[^\W_]+", line.lower()))
+            first_place.setdefault(normalised, (doc_id, line_no))
     prints = {line: simhash(line) for line in first_place if line}
     close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
     similar = frame(spark, "a string, b string", close).where(
@@ -55,6 +56,7 @@ def all_pairs_result(spark, texts: list[str]) -> list[tuple]:
 def test_fingerprints_are_weighted_majorities(spark):
     chance = random.Random(6)
     lines = [" ".join(words(chance, count)) for count in (1, 2, 3, 40, 20_000)] + ["é é ü"]
+    lines.append(" ".join(word * 20 for word in words(chance, 3_000)))
     found = fingerprints(frame(spark, "id int, line string", enumerate(lines)), ["id"], [])
     assert [value % 2**64 for _, value in tuples(found)] == list(map(simhash, lines))
 
@@ -63,7 +65,8 @@ def test_fingerprints_are_weighted_majorities(spark):
 def test_every_block_layout_finds_exactly_the_close_pairs(spark, planned_for):
     chance, values = random.Random(7), set()
     for centre in [chance.getrandbits(64) for _ in range(30)]:
-        values |= {centre ^ sum(1 << bit for bit in chance.sample(range(64), n % 5)) for n in range(15)}
+        flips = [chance.sample(range(64), n % 5) for n in range(15)]
+        values |= {centre ^ sum(1 << bit for bit in bits) for bits in flips}
     signed = sorted(value - 2**63 for value in values)
     expected = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= 3]
     prints = frame(spark, "fingerprint long", zip(signed))
@@ -103,7 +106,8 @@ def test_odd_rows(spark):
     odd = odd_documents(spark)
     result = dedup_lines(odd)
     assert result.columns == [*odd.columns, "lines_removed"]
-    assert tuples(result.where("lines_removed > 0"), "doc_id", "text") == [(None, ""), (5, ""), (7, "")]
+    shortened = result.where("lines_removed > 0")
+    assert tuples(shortened, "doc_id", "text") == [(None, ""), (5, ""), (7, "")]
     whole = tuples(result.where("lines_removed = 0").drop("lines_removed"))
     assert len(whole) == 10 and set(whole) <= set(tuples(odd))
     assert dedup_lines(no_documents(spark)).collect() == []
