@@ -123,7 +123,9 @@ def _is_bare_literal(target: re.Match, term: re.Match) -> bool:
     return ends_statement or target["operator"] != ":"
 
 
-def _read_literal(text: str, start: int, end: int, latest: dict[str, int], into: Assignment) -> None:
+def _read_literal(
+    text: str, start: int, end: int, latest: dict[str, int], into: Assignment
+) -> None:
     """Split a literal into its own text and the known names that are interpolated in it."""
     for placeholder in _PLACEHOLDER.finditer(text, start, end):
         if (name := placeholder[placeholder.lastindex]) in latest:

@@ -1,4 +1,4 @@
-"""Exact nearest neighbours of sparse vectors in a block-max inverted index (Ding and Suel, 2011)."""
+"""Exact nearest neighbours in a block-max inverted index (Ding and Suel, 2011)."""
 
 from dataclasses import dataclass
 
@@ -30,7 +30,8 @@ class BlockMaxIndex:
     ) -> "BlockMaxIndex":
         """Index postings (example, term, positive weight). Blocks follow the examples' numbers."""
         order = np.lexsort((examples, terms))
-        (blocks, places), terms, weights = divmod(examples[order], BLOCK), terms[order], weights[order]
+        terms, weights = terms[order], weights[order]
+        blocks, places = divmod(examples[order], BLOCK)
         starts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
         return cls(
             cells_of_term=np.searchsorted(terms[starts], np.arange(vocabulary_size + 1)),

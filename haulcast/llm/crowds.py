@@ -46,7 +46,9 @@ def crowd_links(members: DataFrame, minhash: MinHash, size: BlockSize) -> DataFr
     others = hopeful.join(anchors.select(*_MEMBER), _MEMBER, "left_anti")
 
     families = Lookup.of(
-        others.groupBy("family").agg(size.blocks().alias("blocks"), F.min("private").alias("fewest"))
+        others.groupBy("family").agg(
+            size.blocks().alias("blocks"), F.min("private").alias("fewest")
+        )
     )
     others = families.join_to(others, ["family"], spread_by=["key"], how="inner")
     every_block = F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1))

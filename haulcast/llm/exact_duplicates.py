@@ -57,7 +57,7 @@ def without_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataF
 
 
 def heavy_winners(digests: DataFrame, counters: int) -> DataFrame:
-    """The winner and exact size of each repeated digest with over ``1 / (counters + 1)`` of rows."""
+    """Winner and exact size of each repeated digest with over ``1 / (counters + 1)`` of rows."""
     block = F.shiftright("claim.row_no", _BLOCK_BITS)
     items = digests.select(block.alias("block"), F.xxhash64("digest").alias("item"))
     blocks, rows = items.groupBy("block").count().agg(F.count("*"), F.sum("count")).first()

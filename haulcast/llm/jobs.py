@@ -28,7 +28,14 @@ TOXIC_FROM = 0.5
 
 # Shares of the mix: good prose by language, good prose in any other, and text of low quality.
 OTHER_LANGUAGES, NOISY = "other", "noisy"
-DOMAIN_WEIGHTS = {"en": 0.45, "de": 0.17, "fr": 0.17, "es": 0.15, OTHER_LANGUAGES: 0.03, NOISY: 0.03}
+DOMAIN_WEIGHTS = {
+    "en": 0.45,
+    "de": 0.17,
+    "fr": 0.17,
+    "es": 0.15,
+    OTHER_LANGUAGES: 0.03,
+    NOISY: 0.03,
+}
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +114,7 @@ def line_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of pattern matches."""
+    """Each document's secrets as ``kind:start:end``, with a digest and counts by pattern."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda each: each.kind.isin(*kinds))

@@ -107,7 +107,8 @@ class Mixture:
         """
         member = self.classifier.membership(docs.sparkSession)
         rate = self.descent.rate(member)
-        chance = F.pmod(F.xxhash64(F.lit(f"mix {self.seed}"), document_key()), F.lit(_DRAWS)) / _DRAWS
+        draw = F.xxhash64(F.lit(f"mix {self.seed}"), document_key())
+        chance = F.pmod(draw, F.lit(_DRAWS)) / _DRAWS
         names = F.lit(list(self.classifier.domains))
         mix = F.struct(
             member["tokens"].alias("tokens"),

@@ -58,7 +58,7 @@ class PieceCodec:
 
         # No piece reaches from a word into the next, so each is encoded with the spaces before it.
         # Closing punctuation is cut off as well, except after characters that a piece joins it to.
-        joined = {left for text in self._id_of for left, right in pairwise(text) if right in _CLOSERS}
+        joined = {a for text in self._id_of for a, b in pairwise(text) if b in _CLOSERS}
         closers, joined = re.escape(_CLOSERS), re.escape("".join(joined))
         self._word = re.compile(f" *+[^ {closers}]++(?<![ {joined}])| *+[^ ]++| +")
 

@@ -18,7 +18,7 @@ def distinct_terms(texts: pa.Array) -> pa.ListArray:
 
 
 def term_counts(texts: pa.Array, vocabulary: pa.Array) -> pa.StructArray:
-    """Per text: the places in ``vocabulary`` of its terms, their counts, and its number of words."""
+    """Per text: its terms' places in ``vocabulary``, their counts, and its number of words."""
     rows, codes, spellings = _words(texts)
     bounds, *values = _counted(len(texts), rows, codes, spellings, vocabulary)
     lists = [pa.ListArray.from_arrays(bounds, each) for each in values]

@@ -60,7 +60,9 @@ def _first_connected(rows: pa.Table, minhash: MinHash) -> np.ndarray:
     return first
 
 
-def _exact_test(texts: pa.ChunkedArray, minhash: MinHash) -> Callable[[int, np.ndarray], np.ndarray]:
+def _exact_test(
+    texts: pa.ChunkedArray, minhash: MinHash
+) -> Callable[[int, np.ndarray], np.ndarray]:
     """A test of which other rows reach the threshold with one row, on their full sets."""
     sets = minhash.shingle_sets(texts.combine_chunks())
     sizes = np.array([len(each) for each in sets])

@@ -81,7 +81,7 @@ class ToxicityModel:
         )("text")
         idf = _inverse_frequencies(docs.select(counted["terms"].alias("terms")), len(vocabulary))
 
-        vectors = checkpoint(examples.select("doc_id", "label", "text_hash", counted.alias("counted")))
+        vectors = checkpoint(examples.withColumn("counted", counted).drop("text"))
         vectors = _within_postings(vectors, settings.max_postings)
         model = cls._of(vectors.toArrow(), vocabulary, idf, settings.neighbours)
         return replace(model, calibration=model._calibration_on(vectors))
@@ -89,7 +89,7 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``toxicity``: the ``score`` from 0 to 1, its main ``terms`` and the ``neighbours``.
 
-        A text that is null, empty or like no example gets the toxic share of such texts. Each row is
+        A text that is null, empty or like no example gets the toxic share of such texts. A row is
         handled by itself, an input column ``toxicity`` is replaced and all others pass through.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
@@ -121,7 +121,7 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Index the examples in the order of their main term, which makes block maxima tight."""
         vectors = unit_vectors(examples["counted"].combine_chunks(), idf)
-        main_terms = [terms[weights[:-1].argmax()] if len(terms) else -1 for terms, weights in vectors]
+        main_terms = [each[weights[:-1].argmax()] if len(each) else -1 for each, weights in vectors]
         rests, labels = [weights[-1:].sum() for _, weights in vectors], examples["label"].to_numpy()
         order = np.lexsort((labels, examples["text_hash"].to_numpy(), rests, main_terms))
         empty = (np.empty(0, np.int32), np.empty(0))
@@ -181,7 +181,7 @@ def _grouped(values: pa.Array, groups: list[np.ndarray]) -> pa.ListArray:
 
 
 def _without_variants(examples: DataFrame) -> DataFrame:
-    """One of each group of similar examples, or every word of a much copied one would seem toxic."""
+    """One of each group of similar examples, or all words of a much copied one would seem toxic."""
     rough = MinHash(band_rows=4, miss_probability=0.01)
     bands = text_function(examples.sparkSession, rough.sketch, SKETCH_TYPE)("text")["bands"]
     first = F.min("text_hash").over(Window.partitionBy("label", "band"))

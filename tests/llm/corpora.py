@@ -25,7 +25,8 @@ def edited(chance: random.Random, original: list[str], edits: int) -> list[str]:
     """The words with some replaced, inserted or deleted."""
     changed = list(original)
     for _ in range(edits):
-        at, (removed, added) = chance.randrange(len(changed)), chance.choice([(1, 1), (0, 1), (1, 0)])
+        at = chance.randrange(len(changed))
+        removed, added = chance.choice([(1, 1), (0, 1), (1, 0)])
         changed[at : at + removed] = words(chance, added)
     return changed
 

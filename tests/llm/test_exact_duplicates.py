@@ -51,7 +51,8 @@ def test_odd_rows(spark):
         (5, 5, 4, True),
     ]
     tied = odd.where("doc_id = 4")
-    assert tuples(exact_duplicates(tied), "group_size", "kept") == [(1, True), (2, False), (2, True)]
+    verdicts = tuples(exact_duplicates(tied), "group_size", "kept")
+    assert verdicts == [(1, True), (2, False), (2, True)]
     kept = without_exact_duplicates(odd)
     assert kept.columns == odd.columns
     assert [each for (each,) in tuples(kept, "doc_id")] == [None, 2, 3, 4, 5, 6, 7, 8]

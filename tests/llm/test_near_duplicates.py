@@ -70,7 +70,7 @@ def test_the_estimate_is_corrected_for_chance_collisions(bits, shift):
     texts = [" ".join(part) for pair in pairs for part in (pair[:204], pair[shift:])]
     packed = as_matrix(minhash.sketch(pa.array(texts)).field("signature"))
     assert packed.shape[1] * 64 == bits * minhash.permutations
-    estimates = [minhash.estimate(packed[at], packed[at + 1 : at + 2])[0] for at in range(0, 200, 2)]
+    estimates = [minhash.estimate(one, other)[0] for one, other in zip(packed[::2], packed[1::2])]
     assert sum(estimates) / 100 == pytest.approx((200 - shift) / (200 + shift), abs=0.02)
 
 

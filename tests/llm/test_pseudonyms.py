@@ -70,10 +70,12 @@ def test_pseudonyms_are_valid_values():
 
 def test_spellings_of_one_value_stay_linked():
     assert hidden("4111-1111-1111-1111").replace("-", "") == hidden("4111111111111111")
-    assert re.sub(r"\D", "", hidden("+1 (415) 555-0132"))[1:] == hidden("415.555.0132").replace(".", "")
+    full, local = (re.sub(r"\D", "", hidden(n)) for n in ("+1 (415) 555-0132", "415.555.0132"))
+    assert full == f"1{local}"
     assert hidden("JO@Example.com").lower() == hidden("jo@example.com")
     day = date.fromisoformat(hidden("1987-06-15"))
-    assert hidden("15 June 1987 or Jun 15, 1987") == f"{day.day} {day:%B %Y or %b} {day.day}, {day:%Y}"
+    assert hidden("15 June 1987") == f"{day.day} {day:%B %Y}"
+    assert hidden("Jun 15, 1987") == f"{day:%b} {day.day}, {day:%Y}"
     assert hidden("1987-06-15T10:00") == f"{day}T10:00"
 
 

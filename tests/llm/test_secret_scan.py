@@ -61,7 +61,8 @@ def test_a_flow_names_its_most_sensitive_target():
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "a=", "a = a + a\n", 'a = "', "a = `", 'a="""', "<a>", "a=${", '"a="+', "a:a(", "-"]
+    "unit",
+    ["a", "a=", "a = a + a\n", 'a = "', "a = `", 'a="""', "<a>", "a=${", '"a="+', "a:a(", "-"],
 )
 def test_hostile_texts_take_linear_time(unit):
     start = time.process_time()

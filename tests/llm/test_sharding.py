@@ -59,7 +59,8 @@ def test_the_input_order_leaves_no_trace_and_the_seed_decides(spark):
 def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path, as_if_large):
     write_shards(shuffle_into_shards(spark.range(101), 2), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards" / "shard=0").glob("*.parquet"))
-    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [*range(51)]
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert slots == [*range(51)]
 
 
 def test_the_sample_corpus(spark, small_dir):

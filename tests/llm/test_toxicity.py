@@ -32,7 +32,8 @@ def test_the_index_finds_what_a_full_scan_finds(levels):
         products = examples @ query
         expected = np.argsort(-products, kind="stable")[: min(15, np.count_nonzero(products))]
         found, scores = index.nearest(np.flatnonzero(query), query[query > 0], 15)
-        assert found.tolist() == expected.tolist() and scores.tolist() == products[expected].tolist()
+        assert found.tolist() == expected.tolist()
+        assert scores.tolist() == products[expected].tolist()
 
 
 def test_terms_are_words_and_stems():
@@ -52,7 +53,9 @@ def test_neighbours_have_the_highest_tf_idf_cosines(spark):
     chance = random.Random(11)
     # Three-letter words have no stem. The rude ones are made up.
     rude, plain = ["zug", "zog", "zag", "zig"], [word[:3] for word in words(chance, 50)]
-    texts = [chance.choices(plain, k=20) + chance.choices(rude, k=4 * (n % 4 == 0)) for n in range(400)]
+    texts = [
+        chance.choices(plain, k=20) + chance.choices(rude, k=4 * (n % 4 == 0)) for n in range(400)
+    ]
     docs = documents(spark, map(" ".join, texts))
     labels = frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(300)])
     model = ToxicityModel.fit(docs, labels, ToxicitySettings(neighbours=5))
@@ -69,7 +72,8 @@ def test_neighbours_have_the_highest_tf_idf_cosines(spark):
     for row in model.score(docs.where("doc_id >= 300")).collect():
         cosines = vectors[:300] @ vectors[row.doc_id]
         found = row.toxicity.neighbours
-        assert [each.cosine for each in found] == pytest.approx(sorted(cosines[cosines > 0])[:-6:-1])
+        highest = sorted(cosines[cosines > 0], reverse=True)[:5]
+        assert [each.cosine for each in found] == pytest.approx(highest)
         assert all(each.cosine == pytest.approx(cosines[each.doc_id]) for each in found)
         assert (row.toxicity.score >= 0.5) == (row.doc_id % 4 == 0)
 
@@ -78,7 +82,7 @@ def test_neighbours_have_the_highest_tf_idf_cosines(spark):
 
 
 def test_held_out_documents_are_judged_well(spark, large_dir):
-    scored = jobs.toxicity_scores(spark, large_dir).select("doc_id", "held_out", "score", "predicted")
+    scored = jobs.toxicity_scores(spark, large_dir).drop("terms", "neighbours")
     scored = scored.toPandas().merge(read_labels(spark, large_dir).toPandas())
     assert scored.held_out.tolist() == [zlib.crc32(b"%d" % n) % 5 == 0 for n in scored.doc_id]
     unseen = scored[scored.held_out]
@@ -106,5 +110,6 @@ def test_odd_rows_all_get_a_score(spark, labels):
     model = ToxicityModel.fit(odd, frame(spark, LABELS, labels))
     scored = model.score(odd)
     assert tuples(scored.drop("toxicity")) == tuples(odd)
-    assert all(0 < score < (1 if labels else 0.5) for (score,) in scored.select("toxicity.score").collect())
+    scores = scored.select("toxicity.score").collect()
+    assert all(0 < score < (1 if labels else 0.5) for (score,) in scores)
     assert model.score(no_documents(spark)).collect() == []
