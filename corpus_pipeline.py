@@ -16,7 +16,7 @@ from haulcast.session import staged
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not. Null and empty texts are scored too."""
+    """Drop the documents that are more likely toxic than not. A null text is scored as empty."""
     wrapped = docs.select("text", F.struct("*").alias("row"))
     scored = toxicity_model(docs, sf_dir).score(wrapped)
     return scored.where(F.col("toxicity.score") < TOXIC_FROM).select("row.*")
