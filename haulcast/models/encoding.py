@@ -5,7 +5,7 @@ value. Every value has one, however many there are: they stay in a table that is
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -85,17 +85,17 @@ class Encoder:
 
     def encode(self, rows: DataFrame, out_of_fold: bool = False) -> DataFrame:
         """Add the vector ``features``. Null is a level too, and an unseen level has no effect."""
-        key = self.inputs.key
-        effect = f"_fold_effects[{_fold(self.inputs)}]" if out_of_fold else "_effect"
-        effects = [f"_effect_of_{name}" for name in self.inputs.categories]
-        for category, name in zip(self.inputs.categories, effects):
-            keyed = rows.selectExpr("*", f"{_level(category)} AS _level")
-            rows = self.levels.join_to(keyed, ["_level"], spread_by=key).selectExpr(
-                "* EXCEPT (_level, _effect, _fold_effects)", f"coalesce({effect}, 0D) AS {name}"
-            )
+        categories = self.inputs.categories
+        effect = f"_fold_effects_{{}}[{_fold(self.inputs)}]" if out_of_fold else "_effect_{}"
+        encoded = rows.selectExpr("*", *[f"{_level(name)} AS _level_{name}" for name in categories])
+        for name in categories:
+            own = self.levels.rows.toDF(*[f"{each}_{name}" for each in self.levels.rows.columns])
+            lookup = replace(self.levels, rows=own)
+            encoded = lookup.join_to(encoded, [f"_level_{name}"], spread_by=self.inputs.key)
+        effects = [f"coalesce({effect.format(name)}, 0D)" for name in categories]
         components = ", ".join([*self.standardized().values(), *effects])
         vector = array_to_vector(F.expr(f"array({components})"))
-        return rows.withColumn("features", vector).drop(*effects)
+        return encoded.withColumn("features", vector).selectExpr(*rows.columns, "features")
 
 
 def _levels(training: DataFrame, inputs: Inputs, mean: float, deviation: float) -> DataFrame:

@@ -211,8 +211,8 @@ class Table:
 
     def _scan(self, folders: list[str], columns: dict[str, str]) -> DataFrame:
         if not folders:
-            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            no_rows = F.array().cast(f"array<struct<{ddl(columns)}>>")
+            return self.spark.range(0).select(F.inline(no_rows)).limit(0)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self._folder.path)
         paths = [f"{self._folder.path}/{each}" for each in folders]
         return reader.parquet(*paths).selectExpr(*[f"`{name}`" for name in columns])

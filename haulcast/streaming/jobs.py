@@ -132,15 +132,14 @@ def stream_extract_to_drift(
         table.read().groupBy("snapshot_date").agg(F.count("*").alias(name))
         for table, name in ((landing, "landed_rows"), (history, "curated_rows"))
     )
-    each_date = F.explode(F.lit(landing.periods()).cast("array<date>")).alias("snapshot_date")
+    each_date = F.explode(F.lit(landing.periods()).cast("array<date>"))
+    key = ["snapshot_date", "feature_name"]
     return (
         watch.baseline()
-        .select(each_date, "feature_name")
-        .join(landed, "snapshot_date")
-        .join(curated, "snapshot_date", "left")
-        .fillna(0, ["curated_rows"])
-        .join(watch.baseline(), "feature_name")
-        .join(watch.checks().drop("baseline_mean"), ["snapshot_date", "feature_name"], "left")
+        .withColumn("snapshot_date", each_date)
+        .join(landed.join(curated, "snapshot_date", "left").fillna(0), "snapshot_date")
+        .select(*key, "landed_rows", "curated_rows", "baseline_mean")
+        .join(watch.checks().drop("baseline_mean"), key, "left")
     )
 
 

@@ -1,4 +1,4 @@
-"""Adding extract files and arriving rows to the stored landing table, each once."""
+"""Adding extract files to the stored landing table, each once."""
 
 from datetime import date, datetime
 
@@ -21,15 +21,17 @@ def add_new_files(
     """
     named, landing = warehouse.table(LANDED_FILES), warehouse.table(LANDING)
 
+    def lines_by(files: DataFrame, how: str) -> DataFrame:
+        return Lookup.stored(files).join_to(lines, ["file_name"], spread_by=["line_no"], how=how)
+
     def land_last_batch() -> None:
         run = f"extract-{named.version()}"
         if named.exists() and not landing.has_run(run):
-            files = Lookup.stored(named.read_run(run))
-            chosen = files.join_to(lines, ["file_name"], spread_by=["line_no"], how="left_semi")
+            chosen = lines_by(named.read_run(run), "left_semi")
             landing.append(stamped_rows(chosen, snapshot_date, named.version(), now), run)
 
     land_last_batch()
-    report = checkpoint(file_report(lines.join(named.read(), "file_name", "left_anti")))
+    report = checkpoint(file_report(lines_by(named.read(), "left_anti")))
     warehouse.table(REJECTED_FILES).replace(report.where("NOT loadable"))
     if not (new := report.where("loadable").select("file_name")).isEmpty():
         named.append(new, f"extract-{named.version() + 1}")
