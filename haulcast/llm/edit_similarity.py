@@ -15,18 +15,35 @@ _RUN = 3
 def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether ``1 - levenshtein / longer length`` of two lines reaches ``min_similarity``.
 
-    The distance takes quadratic time, so it is computed only where two linear bounds disagree: the
-    difference in length below it, and the cost of a greedy alignment of words above it.
+    The distance takes quadratic time. So equal beginnings and ends are cut off, which leaves it
+    unchanged, and it is computed only where two linear bounds disagree: the difference in length
+    below it, and the cost of a greedy alignment of words above it.
     """
     spare, whole = (1 - Fraction(str(min_similarity))).as_integer_ratio()
     lengths = [F.length(line).cast("long") for line in (one, other)]
     allowed = F.call_function("div", F.greatest(*lengths) * spare, F.lit(whole))
-    aligned = let(
-        F.split(one, " "), lambda left: let(F.split(other, " "), lambda right: _aligned(left, right))
-    )
-    at_least, at_most = F.abs(lengths[0] - lengths[1]), lengths[0] + lengths[1] + 2 - 2 * aligned
-    exact = F.call_function("levenshtein", one, other, allowed.cast("int"))
-    return F.when(at_least > allowed, False).when(at_most <= allowed, True).otherwise(exact >= 0)
+
+    def is_within_allowed(words: Column) -> Column:
+        left, right = (F.array_join(F.array_append(words[side], ""), " ") for side in (0, 1))
+        unaligned = F.length(left) + F.length(right) - 2 * _aligned(words[0], words[1])
+        is_short = F.greatest(F.length(left), F.length(right)) <= allowed
+        exact = F.call_function("levenshtein", left, right, allowed.cast("int"))
+        return is_short | (unaligned <= allowed) | (exact >= 0)
+
+    middles = F.array(F.split(one, " "), F.split(other, " "))
+    for _ in ("beginning", "end"):
+        middles = let(middles, _reversed_after_equal_beginning)
+    return (F.abs(lengths[0] - lengths[1]) <= allowed) & let(middles, is_within_allowed)
+
+
+def _reversed_after_equal_beginning(words: Column) -> Column:
+    are_equal = F.zip_with(words[0], words[1], lambda left, right: left.eqNullSafe(right))
+    first_difference = F.array_position(F.array_append(are_equal, False), False).cast("int")
+
+    def from_there(start: Column) -> Column:
+        return F.transform(words, lambda side: F.reverse(F.slice(side, start, F.size(side))))
+
+    return let(first_difference, from_there)
 
 
 def _aligned(left: Column, right: Column) -> Column:
@@ -39,9 +56,11 @@ def _aligned(left: Column, right: Column) -> Column:
             return F.when(partner.isNull(), state).otherwise(moved)
 
         ahead = F.sequence(state.next, state.next + _LOOKAHEAD)
-        runs = F.filter(ahead, lambda to: F.slice(right, to + 1, _RUN) == F.slice(left, at + 1, _RUN))
+        wanted = F.slice(left, at + 1, _RUN)
+        starts = F.filter(ahead, lambda to: F.get(right, to) == left[at])
+        runs = F.filter(starts, lambda to: F.slice(right, to + 1, _RUN) == wanted)
         goes_on = F.get(right, state.next) == left[at]
-        return let(F.when(goes_on, state.next).otherwise(F.get(runs, 0)), matched)
+        return F.when(goes_on, matched(state.next)).otherwise(let(F.get(runs, 0), matched))
 
     start = F.struct(F.lit(0).alias("next"), F.lit(0).cast("long").alias("characters"))
-    return F.aggregate(F.sequence(F.lit(0), F.size(left) - 1), start, step)["characters"]
+    return F.aggregate(F.transform(left, lambda _, at: at), start, step)["characters"]

@@ -1,10 +1,13 @@
 """Removing lines that repeat across a corpus, also with small changes.
 
-Lines are lower-cased and reduced to their words. Two are linked if their SimHash fingerprints
+Lines are lower-cased and stripped of punctuation. Two are linked if their SimHash fingerprints
 differ in few bits and their edit similarity is high. Of each connected group the first occurrence
 stays, by document id and then line number. Only Spark's own functions run on the executors.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +20,7 @@ from haulcast.operators.joins import Lookup
 from haulcast.operators.merge import one_per_key
 from haulcast.session import staged
 
-# A run of characters between words, unless it is a single space already.
-_UNTIDY_GAP = r"(?U)\P{Alnum}(?:\P{Alnum}++|(?<! ))"
+_UNTIDY_GAPS = ["  ", "\t", "\r", "\xa0"]
 _PLACE = ["lacks_id", "doc_id", "text_hash", "line_no"]
 
 
@@ -31,25 +33,33 @@ def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8)
     """
     lines = staged(_first_occurrences(docs))
     later = _later_variants(lines, docs, max_bits, min_similarity)
-    staying = lines.join(later, "place", "left_anti").groupBy(_document_of("place"))
-    staying = Lookup.of(staying.agg(F.collect_list("place.line_no").alias("staying")))
+    staying = _per_document(lines.join(later, "place", "left_anti"), F.col("place.line_no"))
 
     joined = packed(docs, key=document_key()).join(staying.as_join_side(), "key", "left")
-    cut = let(F.split("row.text", "\n"), lambda parts: _with_only(parts, F.col("staying")))
+    cut = let(F.split("row.text", "\n"), lambda parts: _with_only(parts, F.col("items")))
     return joined.select(F.inline(F.array(cut)))
 
 
 def normalised(line: Column) -> Column:
-    """A line's words in lower case, with one space between them."""
-    return F.trim(F.regexp_replace(F.lower(line), _UNTIDY_GAP, " "))
+    """A line in lower case, without punctuation and with one space between its words."""
+
+    def tidied(bare: Column) -> Column:
+        # Looking for a fixed text is much faster than matching a pattern, and few lines need one.
+        is_untidy = reduce(operator.or_, map(bare.contains, _UNTIDY_GAPS))
+        return F.when(is_untidy, F.regexp_replace(bare, "[ \t\r\xa0]+", " ")).otherwise(bare)
+
+    return F.trim(let(F.regexp_replace(F.lower(line), r"\p{P}", ""), tidied))
 
 
 def _has_word(line: Column) -> Column:
     return line.rlike(r"(?U)\p{Alnum}")
 
 
-def _document_of(place: str) -> Column:
-    return F.col(place).dropFields("line_no").alias("key")
+def _per_document(lines: DataFrame, item: Column) -> Lookup:
+    """The ``key`` of each document of some lines, with the list of their ``items``."""
+    # Grouping sorts the lines, which is several times faster with a number in front.
+    grouped = lines.groupBy("place.text_hash", F.col("place").dropFields("line_no").alias("key"))
+    return Lookup.of(grouped.agg(F.collect_list(item).alias("items")).drop("text_hash"))
 
 
 def _first_occurrences(docs: DataFrame) -> DataFrame:
@@ -100,14 +110,13 @@ def _later_variants(
 
 def _with_line(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the normalised ``line`` to some places, by reading their documents again."""
-    wanted = lines.groupBy(_document_of("place"))
-    wanted = Lookup.of(wanted.agg(F.collect_list(F.struct("place", "fingerprint")).alias("wanted")))
+    wanted = _per_document(lines, F.struct("place", "fingerprint"))
     keyed = docs.select(document_key().alias("key"), "text")
     found = one_per_key(keyed.join(wanted.as_join_side(), "key"), ["key"])
 
     def picked(parts: Column) -> Column:
         return F.transform(
-            "wanted", lambda each: each.withField("line", normalised(parts[each.place.line_no]))
+            "items", lambda each: each.withField("line", normalised(parts[each.place.line_no]))
         )
 
     return found.select(F.inline(let(F.split("text", "\n"), picked)))

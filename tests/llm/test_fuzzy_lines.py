@@ -77,6 +77,7 @@ def test_the_bounds_never_change_what_the_edit_distance_says(spark):
     chance = random.Random(8)
     originals = [chance.choices(words(chance, 6), k=chance.randint(8, 40)) for _ in range(1_500)]
     pairs = [(" ".join(x), " ".join(edited(chance, x, chance.randrange(8)))) for x in originals]
+    pairs += [("a", "a"), ("a", "b"), ("a b c d e f", "a b c d e"), ("a a a a a a", "a a a a a")]
     verdicts = frame(spark, "a string, b string", pairs).select(
         is_similar(F.col("a"), F.col("b"), 0.8).alias("found"),
         F.expr("5 * levenshtein(a, b) <= greatest(length(a), length(b)) AS expected"),
