@@ -1,6 +1,6 @@
 """Connected components of a graph of any size, in DataFrame operations only."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.session import staged
@@ -42,6 +42,6 @@ def _parents(links: DataFrame) -> tuple[DataFrame, bool]:
         F.min("low").alias("parent"),
         ((F.max("is_high") == 1) & (F.count("*") > 1)).alias("is_inner"),
     )
-    seen = Observation()
-    counted = nodes.observe(seen, F.count_if("is_inner").alias("inner_nodes"))
-    return staged(counted.drop("is_inner")), not seen.get["inner_nodes"]
+    # Not an Observation: in Spark 4.1, using one breaks fitted MLlib models in the same session.
+    nodes = staged(nodes)
+    return nodes.drop("is_inner"), nodes.where("is_inner").isEmpty()
