@@ -58,13 +58,17 @@ class DomainClassifier:
         model = cls(domains, log_priors, _log_likelihoods(examples.where(~is_held_out), domains))
         return model._tempered_on(examples.where(is_held_out))
 
+    def posteriors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of tokens (words), and a row with its probability of each domain."""
+        tokens, evidence = self._evidence(texts)
+        return tokens, np.exp(self._log_posteriors(tokens, evidence))
+
     def membership(self, spark: SparkSession) -> Column:
-        """A struct of the ``tokens`` (words) of ``text`` and the ``values`` of its posteriors."""
+        """A struct of the ``tokens`` of ``text`` and the ``values`` of its posteriors."""
         model = spark.sparkContext.broadcast(self)
 
         def classify(texts: pa.Array) -> pa.Array:
-            tokens, evidence = model.value._evidence(texts)
-            return _as_rows(tokens, np.exp(model.value._log_posteriors(tokens, evidence)))
+            return _as_rows(*model.value.posteriors(texts))
 
         return text_function(spark, classify, _ROW_TYPE)("text")
 

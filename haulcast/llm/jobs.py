@@ -98,8 +98,7 @@ def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text decoded from them."""
-    tokenizer = Tokenizer(spark, model_file)
-    coded = tokenizer.decode(tokenizer.encode(read_documents(spark, data_dir)))
+    coded = Tokenizer(spark, model_file).round_trip(read_documents(spark, data_dir))
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

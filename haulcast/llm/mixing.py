@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulcast.llm.arrays import as_matrix
+from haulcast.llm.arrays import as_lists, as_matrix
 from haulcast.llm.corpus import document_key
 from haulcast.llm.domains import DomainClassifier
+from haulcast.llm.workers import text_function
 from haulcast.session import staged
 
 _DRAWS = 2**40
@@ -49,18 +50,22 @@ class Descent:
     max_rate: float
     steps: tuple[tuple[float, np.ndarray], ...] = ()
 
+    def replay(self, tokens: np.ndarray, posteriors: np.ndarray) -> np.ndarray:
+        """The rates of some documents after these steps. One without tokens has rate 0."""
+        rates = before = np.full(len(tokens), self.start)
+        for momentum, gradient in self.steps:
+            ahead = rates + momentum * (rates - before)
+            rates, before = np.clip(ahead - posteriors @ gradient, 0, self.max_rate), rates
+        return np.where(tokens > 0, rates, 0.0)
+
     def rate(self, membership: Column) -> Column:
-        """A document's rate after these steps. It is 0 for a document without tokens."""
+        """The rate that goes with a stored membership."""
 
-        def replay(rows: pa.Array) -> pa.Array:
-            posteriors = as_matrix(rows.field("values"))
-            rates = before = np.full(len(rows), self.start)
-            for momentum, gradient in self.steps:
-                ahead = rates + momentum * (rates - before)
-                rates, before = np.clip(ahead - posteriors @ gradient, 0, self.max_rate), rates
-            return pa.array(np.where(rows.field("tokens").to_numpy() > 0, rates, 0.0))
+        def replayed(rows: pa.Array) -> pa.Array:
+            tokens, posteriors = rows.field("tokens").to_numpy(), as_matrix(rows.field("values"))
+            return pa.array(self.replay(tokens, posteriors))
 
-        return F.arrow_udf(replay, "double")(membership)
+        return F.arrow_udf(replayed, "double")(membership)
 
 
 @dataclass(frozen=True)
@@ -105,8 +110,17 @@ class Mixture:
         rate and repeated rows get the same. A null or empty text has rate 0. An input column
         ``mix`` is replaced and all others pass through; no rows give no rows.
         """
-        member = self.classifier.membership(docs.sparkSession)
-        rate = self.descent.rate(member)
+        shipped = docs.sparkSession.sparkContext.broadcast(self)
+
+        def rated(texts: pa.Array) -> pa.Array:
+            tokens, posteriors = shipped.value.classifier.posteriors(texts)
+            rates = shipped.value.descent.replay(tokens, posteriors)
+            fields = {"tokens": tokens, "values": as_lists(posteriors), "rate": rates}
+            return pa.StructArray.from_arrays(fields.values(), fields.keys())
+
+        returns = "tokens long, values array<double>, rate double"
+        member = text_function(docs.sparkSession, rated, returns)("text")
+        rate = member["rate"]
         draw = F.xxhash64(F.lit(f"mix {self.seed}"), document_key())
         chance = F.pmod(draw, F.lit(_DRAWS)) / _DRAWS
         names = F.lit(list(self.classifier.domains))

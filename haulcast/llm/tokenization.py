@@ -57,6 +57,18 @@ class Tokenizer:
 
         return rows.withColumn("decoded", F.arrow_udf(texts_of, "string")("token_ids"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """The same as ``decode`` after ``encode``, with one Python worker per task and not two."""
+        content = self._content
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            codec = _codec(content.value)
+            ids = codec.encode(texts)
+            return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "text"])
+
+        coded = text_function(docs.sparkSession, both_ways, "ids array<int>, text string")("text")
+        return docs.withColumns({"token_ids": coded["ids"], "decoded": coded["text"]})
+
 
 @lru_cache(maxsize=1)
 def _codec(content: bytes) -> PieceCodec:

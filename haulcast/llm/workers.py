@@ -18,6 +18,9 @@ from haulcast.sources.files import Folder
 # Working memory is some tens of times the text in hand, so batches are handled in slices.
 SLICE_BYTES = 2**20
 
+# A batch is held several times over, outside the heap. Spark's default is too large for texts.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
+
 _ARCHIVE = "haulcast-sources.zip"
 
 
@@ -40,13 +43,17 @@ def text_function(
 ) -> Callable[[Column | str], Column]:
     """A column function that gives ``work`` whole texts, about a megabyte at a time.
 
-    Null reaches ``work`` as the empty text.
+    Null reaches ``work`` as the empty text. The session's Arrow batches are limited to a few
+    megabytes from here on, unless it has a limit of its own.
     """
     ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(work, slices(batch))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_slices, returns)
 

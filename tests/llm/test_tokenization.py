@@ -85,6 +85,7 @@ def test_odd_rows(spark, library):
     tokenizer, odd = Tokenizer(spark), odd_documents(spark)
     coded = tokenizer.decode(tokenizer.encode(odd))
     assert coded.columns == [*odd.columns, "token_ids", "decoded"]
+    assert tuples(tokenizer.round_trip(odd)) == tuples(coded)
     for row in coded.collect():
         assert row.token_ids == library.encode(row.text or "")
         assert row.decoded == (row.text or "").replace("▁", " ")
