@@ -48,8 +48,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text has no ids."""
-    tokenizer = Tokenizer(spark)
-    return tokenizer.decode(tokenizer.encode(docs.select("doc_id", "text"))).select(
+    coded = Tokenizer(spark).round_trip(docs.select("doc_id", "text"))
+    return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
