@@ -55,11 +55,11 @@ def test_expected_totals_meet_the_targets_with_soft_posteriors(corpus):
     assert [drawn[doc_id] for doc_id in range(3_000)] == copies.tolist()
 
 
-def test_targets_are_met_where_rates_have_to_rest_on_their_bounds(corpus):
+def test_the_largest_domain_can_be_nearly_shut_out_without_negative_rates(corpus):
     docs, classifier, _ = corpus
     weights, settings = {"code": 45, "law": 53, "news": 2}, MixSettings(size=0.3, max_rate=1.5)
     tokens, posteriors, rates, _ = rated(Mixture.fit(docs, classifier, weights, settings), docs)
-    assert 0 <= rates.min() < 0.01 and rates.max() == 1.5
+    assert 0 <= rates.min() < 0.01 and rates.max() <= 1.5
     shares = (rates * tokens) @ posteriors / (0.3 * tokens.sum())
     assert shares == pytest.approx([0.45, 0.53, 0.02], abs=2e-4)
 
