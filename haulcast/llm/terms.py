@@ -6,15 +6,17 @@ import pyarrow.compute as pc
 
 STEM_LETTERS = (4, 6)
 
+USES_TYPE = "array<struct<term: string, uses: int>>"
 COUNTS_TYPE = "terms array<int>, counts array<int>, words int"
 
 
-def distinct_terms(texts: pa.Array) -> pa.ListArray:
-    """The different terms of each text. A stem is written with a star, as in ``idio*``."""
+def term_uses(texts: pa.Array) -> pa.ListArray:
+    """Each text's terms and how often it uses them. A stem has a star, as in ``idio*``."""
     rows, codes, spellings = _words(texts)
     vocabulary = pc.unique(pa.concat_arrays(spellings)).drop_null()
-    bounds, terms, _ = _counted(len(texts), rows, codes, spellings, vocabulary)
-    return pa.ListArray.from_arrays(bounds, vocabulary.take(terms))
+    bounds, terms, counts = _counted(len(texts), rows, codes, spellings, vocabulary)
+    uses = pa.StructArray.from_arrays([vocabulary.take(terms), counts], ["term", "uses"])
+    return pa.ListArray.from_arrays(bounds, uses)
 
 
 def term_counts(texts: pa.Array, vocabulary: pa.Array) -> pa.StructArray:

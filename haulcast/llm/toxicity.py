@@ -22,13 +22,15 @@ from haulcast.llm.block_max import BlockMaxIndex
 from haulcast.llm.calibration import Calibration
 from haulcast.llm.corpus import labelled_examples
 from haulcast.llm.minhash import SKETCH_TYPE, MinHash
-from haulcast.llm.terms import COUNTS_TYPE, distinct_terms, term_counts
+from haulcast.llm.terms import COUNTS_TYPE, USES_TYPE, term_counts, term_uses
 from haulcast.llm.workers import text_function
 from haulcast.session import checkpoint
 
 # An identical example outweighs the share of toxic examples, which votes with weight 1, ten times.
 _NEAREST_DISTANCE = 0.1
 _TERMS_SHOWN = 5
+# Repeating a term is evidence too, but one example cannot give more than this many uses of it.
+_USES_COUNTED = 5
 
 _VERDICT_TYPE = (
     "score double, terms array<string>,"
@@ -198,26 +200,29 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
     1994), so a term has to exceed that. Of those that do, the strongest are taken.
     """
     total, toxic = examples.agg(F.count("*"), F.count_if("label")).first()
-    terms_of = text_function(examples.sparkSession, distinct_terms, "array<string>")
+    uses_of = text_function(examples.sparkSession, term_uses, USES_TYPE)
+    counted = F.least("uses", F.lit(_USES_COUNTED))
     presence = checkpoint(
-        examples.select("label", F.explode(terms_of("text")).alias("term"))
+        examples.select("label", F.inline(uses_of("text")))
         .groupBy("term")
-        .agg(F.count("*").alias("present"), F.count_if("label").alias("in_toxic"))
-        .where("present > 1")
+        .agg(
+            F.count_if("label").alias("in_toxic"),
+            F.count_if(~F.col("label")).alias("in_clean"),
+            F.sum(F.when(F.col("label"), counted).otherwise(0)).alias("toxic_uses"),
+            F.sum(counted).alias("uses"),
+        )
+        .where("in_toxic + in_clean > 1")
     )
 
-    def cell(observed: Column, of_term: Column, of_label: int) -> Column:
-        ratio = F.try_divide(observed * float(total), of_term * float(of_label))
-        return F.when(observed > 0, 2 * observed * F.log(ratio)).otherwise(0.0)
+    def deviance(uses: Column, texts: int) -> Column:
+        chances = float(texts * _USES_COUNTED)
+        expected = F.col("uses") * (texts / max(total, 1))
+        cells = [(uses, expected), (chances - uses, chances - expected)]
+        return 2 * sum(F.zeroifnull(seen * F.log(F.try_divide(seen, due))) for seen, due in cells)
 
-    present, in_toxic, clean = F.col("present"), F.col("in_toxic"), total - toxic
-    statistic = (
-        cell(in_toxic, present, toxic)
-        + cell(present - in_toxic, present, clean)
-        + cell(toxic - in_toxic, total - present, toxic)
-        + cell(clean - present + in_toxic, total - present, clean)
-    )
-    is_marked = in_toxic * float(clean) >= settings.min_lift * (present - in_toxic) * toxic
+    toxic_uses, clean = F.col("toxic_uses"), total - toxic
+    statistic = deviance(toxic_uses, toxic) + deviance(F.col("uses") - toxic_uses, clean)
+    is_marked = F.col("in_toxic") * float(clean) >= settings.min_lift * toxic * F.col("in_clean")
     telling = presence.where(is_marked & (statistic > 2 * math.log1p(presence.count())))
     strongest = telling.orderBy(statistic.desc(), "term").limit(settings.max_terms).collect()
     return pa.array([row.term for row in strongest], pa.string())

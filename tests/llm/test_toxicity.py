@@ -13,7 +13,7 @@ from haulcast.llm import jobs
 from haulcast.llm.block_max import BlockMaxIndex
 from haulcast.llm.calibration import Calibration
 from haulcast.llm.corpus import read_documents, read_labels
-from haulcast.llm.terms import distinct_terms
+from haulcast.llm.terms import term_uses
 from haulcast.llm.toxicity import ToxicityModel, ToxicitySettings
 from tests.llm.corpora import documents, no_documents, odd_documents, words
 from tests.support import frame, roc_auc, tuples
@@ -37,8 +37,9 @@ def test_the_index_finds_what_a_full_scan_finds(levels):
 
 
 def test_terms_are_words_and_stems():
-    [terms, none] = distinct_terms(pa.array(["Ähnlich, ÄHNLICHE—so so", " ?! "])).to_pylist()
-    assert sorted(terms) == ["so", "ähnl*", "ähnlic*", "ähnlich", "ähnliche"] and none == []
+    [terms, none] = term_uses(pa.array(["Ähnlich, ÄHNLICHE—so so", " ?! "])).to_pylist()
+    uses = {each["term"]: each["uses"] for each in terms}
+    assert uses == {"so": 2, "ähnl*": 2, "ähnlic*": 2, "ähnlich": 1, "ähnliche": 1} and none == []
 
 
 def test_calibration_recovers_a_known_curve():
