@@ -44,7 +44,9 @@ def without_near_duplicates(
 ) -> DataFrame:
     """The first document of each group with all its columns, once even if its row is repeated."""
     dropped = _with_components(docs, minhash, block).where("key != root").select("key")
-    unique = one_per_key(packed(docs, key=document_key()), ["key"])
+    # With the very type of the stored key, the join needs no second shuffle of the texts.
+    key = document_key().cast(dropped.schema["key"].dataType)
+    unique = one_per_key(packed(docs, key=key), ["key"])
     return unique.join(dropped.distinct(), "key", "left_anti").select("row.*")
 
 
