@@ -1,21 +1,23 @@
 """Removing lines that repeat across a corpus, also with small changes.
 
-Lines are lower-cased and stripped of punctuation. Two are linked if their SimHash fingerprints
-differ in few bits and their edit similarity is high. Of each connected group the first occurrence
+Lines are lower-cased and stripped of punctuation. Two are linked if their edit similarity is high.
+They are compared if their SimHash fingerprints differ in few bits or, since a few edits can change
+many bits, if they share one of their ``line_keys``. Of each connected group the first occurrence
 stays, by document id and then line number. Only Spark's own functions run on the executors.
 """
 
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulcast.llm.components import component_roots, with_root
 from haulcast.llm.corpus import document_key, packed
 from haulcast.llm.edit_similarity import is_similar
 from haulcast.llm.expressions import let
-from haulcast.llm.simhash import close_fingerprints, fingerprints
+from haulcast.llm.line_keys import is_prose, line_keys
+from haulcast.llm.simhash import close_fingerprints, fingerprints, likely_radius
 from haulcast.operators.joins import Lookup
 from haulcast.operators.merge import one_per_key
 from haulcast.session import staged
@@ -31,8 +33,8 @@ def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8)
     Rows that agree in id and text are one document and get the same result. An input column
     ``lines_removed`` is replaced and all others pass through; no rows give no rows.
     """
-    lines = staged(_first_occurrences(docs))
-    later = _later_variants(lines, docs, max_bits, min_similarity)
+    lines, keys = _sketches(_first_occurrences(docs), min_similarity)
+    later = _later_variants(*_candidates(lines, keys, max_bits), docs, min_similarity)
     staying = _per_document(lines.join(later, "place", "left_anti"), F.col("place.line_no"))
 
     joined = packed(docs, key=document_key()).join(staying.as_join_side(), "key", "left")
@@ -63,7 +65,7 @@ def _per_document(lines: DataFrame, item: Column) -> Lookup:
 
 
 def _first_occurrences(docs: DataFrame) -> DataFrame:
-    """The ``place`` where each different line first occurs, and its ``fingerprint``.
+    """Each different ``line``, with its ``digest`` and ``checksum`` and where it first occurs.
 
     Each task sends at most one copy of a line, so a line that is everywhere is no hot key.
     """
@@ -75,34 +77,58 @@ def _first_occurrences(docs: DataFrame) -> DataFrame:
         .withColumn("line", normalised(F.col("line")))
         .withColumns({"digest": F.xxhash64("line"), "checksum": F.crc32("line")})
     )
-    firsts = one_per_key(occurrences, ["digest", "checksum"], _PLACE)
-    printed = fingerprints(firsts, ["digest", "checksum"], carried=_PLACE)
-    return printed.select(F.struct(*_PLACE).alias("place"), "fingerprint")
+    return one_per_key(occurrences, ["digest", "checksum"], _PLACE)
+
+
+def _sketches(firsts: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
+    """By ``digest``, each line's ``place`` and ``fingerprint``, and each ``key`` that it shares."""
+    traits = {"length": F.length("line"), "is_prose": is_prose(F.col("line"))}
+    printed = fingerprints(firsts.withColumns(traits), ["digest", "checksum"], [*_PLACE, *traits])
+    lines = printed.select("digest", F.struct(*_PLACE).alias("place"), "fingerprint", *traits)
+    keys = (
+        line_keys(firsts, "digest", min_similarity)
+        .withColumn("holders", F.count("*").over(Window.partitionBy("key")))
+        .where("holders > 1")
+        .drop("holders")
+    )
+    # Staged together, both are computed from one shuffle of the lines.
+    both = staged(lines.unionByName(keys, allowMissingColumns=True))
+    return both.where("key IS NULL")[lines.columns], both.where("key IS NOT NULL")[keys.columns]
+
+
+def _candidates(lines: DataFrame, keys: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``fingerprint`` under which a ``place`` has a partner, and the pairs of close ones.
+
+    A shared key counts as one more fingerprint of its lines, which is close only to itself.
+    """
+    counts = staged(lines.groupBy("fingerprint").count())
+    shared = counts.where("count > 1").select("fingerprint").union(keys.select("key").distinct())
+    shared = shared.select("fingerprint", "fingerprint")
+    close = staged(close_fingerprints(counts, counts.count(), max_bits).union(shared))
+    involved = close.select(F.explode(F.array("one", "other")).alias("fingerprint")).distinct()
+    described = ["place", "length", F.expr("if(is_prose, fingerprint, NULL) AS prose_print")]
+    printed = lines.join(involved, "fingerprint").select(*described, "fingerprint")
+    return staged(printed.union(lines.join(keys, "digest").select(*described, "key"))), close
 
 
 def _later_variants(
-    lines: DataFrame, docs: DataFrame, max_bits: int, min_similarity: float
+    variants: DataFrame, close: DataFrame, docs: DataFrame, min_similarity: float
 ) -> DataFrame:
     """The ``place`` of each different line that is connected with an earlier one.
 
     Verifying every close pair would be quadratic in the variants of one line. So a sparse choice
     of pairs goes first, and then only the pairs that it has not connected.
     """
-    counts = staged(lines.groupBy("fingerprint").count())
-    shared = counts.where("count > 1").select("fingerprint", "fingerprint")
-    close = staged(close_fingerprints(counts, counts.count(), max_bits).union(shared))
-    involved = close.select(F.explode(F.array("one", "other")).alias("fingerprint")).distinct()
-    variants = staged(_with_line(lines.join(involved, "fingerprint"), docs))
+    spelled = staged(_with_line(variants.select("place").distinct(), docs))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        spelled = variants.select("place", "line")
         both = pairs.join(spelled.toDF("a", "line_a"), "a").join(spelled.toDF("b", "line_b"), "b")
         return both.where(is_similar(F.col("line_a"), F.col("line_b"), min_similarity))["a", "b"]
 
     sparse = staged(_sparse_pairs(variants, close))
     roots = component_roots(verified(sparse))
-    untried = _unconnected_pairs(variants, close, roots).join(sparse, ["a", "b"], "left_anti")
-    further = staged(verified(untried))
+    unconnected = _unconnected_pairs(variants, close, roots, min_similarity)
+    further = staged(verified(unconnected.join(sparse, ["a", "b"], "left_anti")))
     if not further.isEmpty():
         roots = component_roots(roots.union(further))
     return roots.select(F.col("node").alias("place"))
@@ -110,7 +136,7 @@ def _later_variants(
 
 def _with_line(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the normalised ``line`` to some places, by reading their documents again."""
-    wanted = _per_document(lines, F.struct("place", "fingerprint"))
+    wanted = _per_document(lines, F.struct("place"))
     keyed = docs.select(document_key().alias("key"), "text")
     found = one_per_key(keyed.join(wanted.as_join_side(), "key"), ["key"])
 
@@ -137,17 +163,31 @@ def _sparse_pairs(variants: DataFrame, close: DataFrame) -> DataFrame:
     return _ordered(stars.union(neighbours.select("leader", F.explode("ends"))))
 
 
-def _unconnected_pairs(variants: DataFrame, close: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs of lines with close fingerprints that lie in different components.
+def _unconnected_pairs(
+    variants: DataFrame, close: DataFrame, roots: DataFrame, min_similarity: float
+) -> DataFrame:
+    """The pairs of lines with close fingerprints that may be similar, in different components.
 
     Lines are matched by fingerprint and component first, so no pair within a component is formed.
+    Long lines that only quote the same passage share keys too; their SimHash sets most apart.
     """
-    rooted = staged(with_root(variants.select("place", "fingerprint"), roots, "place"))
-    cells = rooted.select("fingerprint", "root").distinct()
+    rooted = staged(with_root(variants, roots, "place"))
+    outline = F.struct(
+        F.min("length").alias("shortest"),
+        F.max("length").alias("longest"),
+        F.when(F.count("*") == 1, F.max("prose_print")).alias("prose_print"),
+    )
+    cells = rooted.groupBy("fingerprint", "root").agg(outline)
+    rooted = rooted.select("place", "fingerprint", "root")
+    bits = F.expr("bit_count(of_a.prose_print ^ of_b.prose_print)")
+    radius = likely_radius(min_similarity)
+    needed_length = F.floor(F.greatest("of_a.shortest", "of_b.shortest") * min_similarity)
     apart = (
-        close.join(cells.toDF("one", "root_a"), "one")
-        .join(cells.toDF("other", "root_b"), "other")
-        .where("root_a != root_b")
+        close.join(cells.toDF("one", "root_a", "of_a"), "one")
+        .join(cells.toDF("other", "root_b", "of_b"), "other")
+        .where(F.least("of_a.longest", "of_b.longest") >= needed_length)
+        .where((F.col("one") != F.col("other")) | (F.zeroifnull(bits) <= radius))
+        .where("root_a < root_b OR (one != other AND root_a > root_b)")
         .join(rooted.toDF("a", "one", "root_a"), ["one", "root_a"])
         .join(rooted.toDF("b", "other", "root_b"), ["other", "root_b"])
     )

@@ -1,6 +1,7 @@
 """SimHash fingerprints of lines (Charikar, 2002) and the search for close ones."""
 
 import itertools
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -71,6 +72,13 @@ def close_fingerprints(distinct: DataFrame, count: int, max_bits: int) -> DataFr
     return pairs.select("one", "other")
 
 
+def likely_radius(shared_weight: float) -> int:
+    """The bits within which 98% of the pairs of lines lie that share this much of their words."""
+    flip = math.acos(shared_weight) / math.pi
+    chances = (math.comb(64, bits) * flip**bits * (1 - flip) ** (64 - bits) for bits in range(65))
+    return sum(within < 0.98 for within in itertools.accumulate(chances))
+
+
 def pigeonhole_masks(count: int, max_bits: int) -> list[int]:
     """Masks under at least one of which any two close fingerprints are equal (Manku et al., 2007).
 

@@ -36,13 +36,12 @@ def all_pairs_result(spark, texts: list[str]) -> list[tuple]:
         for line_no, line in enumerate(text.split("\n")):
             normalised = " ".join(re.findall(r"[^\W_]+", line.lower()))
             first_place.setdefault(normalised, (doc_id, line_no))
-    prints = {line: simhash(line) for line in first_place if line}
-    close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
-    similar = frame(spark, "a string, b string", close).where(
+    pairs = list(combinations(filter(None, first_place), 2))
+    similar = frame(spark, "a string, b string", pairs).repartition(8).localCheckpoint().where(
         "5 * levenshtein(a, b) <= greatest(length(a), length(b))"
     )
     links = [(first_place[a], first_place[b]) for a, b in tuples(similar)]
-    assert 0 < len(links) < len(close)
+    assert 0 < len(links) < len(pairs)
     staying = set(smallest_reachable(first_place.values(), links).values())
 
     expected = []
@@ -103,6 +102,34 @@ def test_one_occurrence_stays_of_each_connected_group(spark, as_if_large):
     assert "Python" not in plan_of(result)
 
 
+def test_nine_in_ten_similar_lines_go_whatever_their_length_and_edits(spark):
+    # All lines and their misspellings are made up for the test.
+    chance, pairs = random.Random(10), []
+
+    def misspelt(line: str, edits: int) -> str:
+        wrong = chance.sample([at for at, letter in enumerate(line) if letter != " "], edits)
+        return "".join("0" if at in wrong else letter for at, letter in enumerate(line))
+
+    for _ in range(100):
+        for count in (6, 10, 25, 60, 150):
+            line = words(chance, count)
+            changed = edited(chance, line, chance.randint(1, count // 4))
+            pairs.append((f"{count} words", " ".join(line), " ".join(changed)))
+        for count in (1, 2, 4, 15, 60):
+            line = " ".join(words(chance, count))
+            pairs.append((f"{count} words, misspelt", line, misspelt(line, 1 + len(line) // 30)))
+        line = "".join(chr(chance.randrange(0x4E00, 0x5E00)) for _ in range(250))
+        pairs.append(("no spaces", line, misspelt(line, 12)))
+
+    result = dedup_lines(documents(spark, [f"{a}\n{b}" for _, a, b in pairs]))
+    numbered = [(doc_id, *pair) for doc_id, pair in enumerate(pairs)]
+    judged = frame(spark, "doc_id long, kind string, a string, b string", numbered)
+    is_due = F.expr("5 * levenshtein(a, b) <= greatest(length(a), length(b)) AS is_due")
+    removed = tuples(judged.join(result, "doc_id").groupBy("kind", is_due).avg("lines_removed"))
+    assert sum(due for _, due, _ in removed) == 11
+    assert all(share >= 0.9 if due else share == 0 for _, due, share in removed), str(removed)
+
+
 def test_odd_rows(spark):
     odd = odd_documents(spark)
     result = dedup_lines(odd)
