@@ -1,14 +1,11 @@
 """Removing lines that repeat across a corpus, also with small changes.
 
-Lines are lower-cased and stripped of punctuation. Two are linked if their edit similarity is high.
+Lines are lower-cased and reduced to their words. Two are linked if their edit similarity is high.
 They are compared if their SimHash fingerprints differ in few bits or, since a few edits can change
 many bits, if they share one of their ``line_keys``. Of each connected group the first occurrence
 stays, by document id and then line number. Only Spark's own functions run on the executors.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +19,8 @@ from haulcast.operators.joins import Lookup
 from haulcast.operators.merge import one_per_key
 from haulcast.session import staged
 
-_UNTIDY_GAPS = ["  ", "\t", "\r", "\xa0"]
+# A run of characters between words, unless it is a single space already.
+_UNTIDY_GAP = r"(?U)\P{Alnum}(?:\P{Alnum}++|(?<! ))"
 _PLACE = ["lacks_id", "doc_id", "text_hash", "line_no"]
 
 
@@ -43,14 +41,8 @@ def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8)
 
 
 def normalised(line: Column) -> Column:
-    """A line in lower case, without punctuation and with one space between its words."""
-
-    def tidied(bare: Column) -> Column:
-        # Looking for a fixed text is much faster than matching a pattern, and few lines need one.
-        is_untidy = reduce(operator.or_, map(bare.contains, _UNTIDY_GAPS))
-        return F.when(is_untidy, F.regexp_replace(bare, "[ \t\r\xa0]+", " ")).otherwise(bare)
-
-    return F.trim(let(F.regexp_replace(F.lower(line), r"\p{P}", ""), tidied))
+    """A line's words in lower case, with one space between them."""
+    return F.trim(F.regexp_replace(F.lower(line), _UNTIDY_GAP, " "))
 
 
 def _has_word(line: Column) -> Column:

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from haulcast.llm.edit_similarity import is_similar
-from haulcast.llm.fuzzy_lines import dedup_lines
+from haulcast.llm.fuzzy_lines import dedup_lines, normalised
 from haulcast.llm.simhash import HEAVIEST_WORD, close_fingerprints, fingerprints
 from tests.llm.corpora import (
     documents,
@@ -130,6 +130,19 @@ def test_nine_in_ten_similar_lines_go_whatever_their_length_and_edits(spark):
     assert all(share >= 0.9 if due else share == 0 for _, due, share in removed), str(removed)
 
 
+def test_lines_with_the_same_words_are_equal_whatever_stands_between_them(spark):
+    spellings = {
+        "terms privacy and cookies": ["Terms,privacy and cookies", "Terms, privacy and cookies"],
+        "up to a day": ["up-to-a-day", "Up to a day"],
+        "buy now": ["$$$ buy now $$$", "buy | now", "<buy>\u2003+\tnow ★★★"],
+    }
+    rows = [(line, plain) for plain, lines in spellings.items() for line in lines]
+    spelled = frame(spark, "line string, plain string", rows)
+    assert tuples(spelled.where(normalised(F.col("line")) != F.col("plain"))) == []
+    result = dedup_lines(documents(spark, map("\n".join, spellings.values())))
+    assert [text for _, text, _ in tuples(result)] == [lines[0] for lines in spellings.values()]
+
+
 def test_odd_rows(spark):
     odd = odd_documents(spark)
     result = dedup_lines(odd)
