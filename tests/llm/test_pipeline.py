@@ -1,11 +1,13 @@
 """Every stage of the pipeline acts on what the one before kept."""
 
+import random
+
 import pytest
 
 import corpus_pipeline
 from haulcast.llm.corpus import read_documents, read_labels
 from haulcast.session import staged
-from tests.llm.corpora import no_documents, odd_documents
+from tests.llm.corpora import documents, no_documents, odd_documents, words
 from tests.support import tuples
 
 
@@ -34,6 +36,21 @@ def test_the_decisions_of_each_stage_take_effect(spark, small_dir):
     assert sorted(encoded.doc_id) == sorted(mixed.doc_id) and encoded.round_trips.all()
 
 
+def test_a_near_copy_leaves_none_of_its_lightly_edited_lines(spark, tiny_dir):
+    # The document and its edited copy are made up for the test.
+    chance = random.Random(11)
+    original = [words(chance, count) for count in (90, 60, 12, 15, 20, 30, 40, 90)]
+    copy = [list(line) for line in original]
+    for line in copy[2:]:
+        line[chance.randrange(len(line))] = "changed"
+    own_line = words(chance, 20)
+    texts = ["\n".join(map(" ".join, lines)) for lines in (original, [*copy, own_line])]
+
+    cut = corpus_pipeline.drop_repeated_lines(spark, documents(spark, texts), tiny_dir)
+    unique = corpus_pipeline.drop_near_duplicates(spark, staged(cut), tiny_dir)
+    assert tuples(unique) == [(0, texts[0]), (1, " ".join(own_line))]
+
+
 @pytest.mark.filterwarnings("ignore:The targets")
 def test_odd_rows_go_through_all_stages(spark, tiny_dir):
     results = stage_results(spark, odd_documents(spark), tiny_dir)
