@@ -2,13 +2,14 @@
 
 A document of ``t`` tokens with posteriors ``p`` that is drawn at rate ``r`` adds ``r * t * p`` to
 the expected token totals of the domains. The rates are the least-squares fit of those totals to
-the targets, between zero and a largest rate, found by accelerated projected gradient descent.
+the targets, with no rate below zero, found by accelerated projected gradient descent.
 
 Each step is one Spark aggregate over the posteriors. The gradient of a rate is its document's
 posteriors times one small vector, so only those vectors are kept: any executor gets the rates of
 its documents by replaying them, and nothing per document is rewritten or collected.
 """
 
+import math
 import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
@@ -32,11 +33,12 @@ class MixSettings:
     """The size of the mix, as a multiple of the corpus' tokens, and the limits of the fit.
 
     The fit ends when every total is within ``tolerance`` of its target, as a share of the mix, or
-    when the totals have stopped moving because the targets cannot be met.
+    when the totals have stopped moving because the targets cannot be met. A ``max_rate`` limits how
+    often a document is repeated, at the price that a scarce domain can miss its weight.
     """
 
     size: float = 1.0
-    max_rate: float = 4.0
+    max_rate: float = math.inf
     tolerance: float = 1e-4
     max_steps: int = 500
     seed: int = 0

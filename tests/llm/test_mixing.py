@@ -64,6 +64,20 @@ def test_the_largest_domain_can_be_nearly_shut_out_without_negative_rates(corpus
     assert shares == pytest.approx([0.45, 0.53, 0.02], abs=2e-4)
 
 
+@pytest.mark.filterwarnings("error:The targets")
+def test_a_scarce_domain_gets_its_weight_beside_a_much_copied_text(spark):
+    chance = random.Random(13)
+    vocabularies = [words(chance, 40) for _ in DOMAINS]
+    texts = [" ".join(chance.choices(vocabularies[at % 3], k=30)) for at in range(150)]
+    docs = documents(spark, texts + texts[-1:] * 1_500)
+    labels = frame(spark, LABELS, [(at, DOMAINS[at % 3]) for at in range(150)])
+    classifier = DomainClassifier.fit(docs, labels, DOMAINS)
+    mixture = Mixture.fit(docs, classifier, {"code": 4, "law": 4, "news": 2})
+    tokens, posteriors, rates, copies = rated(mixture, docs)
+    assert (rates * tokens) @ posteriors / tokens.sum() == pytest.approx([0.4, 0.4, 0.2], abs=2e-4)
+    assert copies.max() > 10 and mixture.sample(docs).count() == copies.sum()
+
+
 def test_targets_out_of_reach_are_reported(corpus):
     docs, classifier, _ = corpus
     weights, settings = {"code": 1, "law": 0, "news": 0}, MixSettings(max_rate=2, tolerance=0.05)
