@@ -16,7 +16,7 @@ from haulcast.quality.rules import ROW_RULES, Rule, log_violations, violations,
 from haulcast.schemas import LABEL, SNAPSHOT_KEY
 from haulcast.session import checkpoint
 from haulcast.sources.csv_lines import read_lines
-from haulcast.sources.inputs import open_to_extend, read_table, read_to_update, run_over, take_over
+from haulcast.sources.inputs import read_table, read_to_update, run_over, take_over
 from haulcast.sources.tables import (
     ASSET_TYPES,
     EXTRACT_LINES,
@@ -109,7 +109,7 @@ def curate_snapshots(
     log_violations(quarantine, found, now)
 
     dates = curation.snapshot_dates(landing)
-    history = open_to_extend(warehouse, data_dir, HISTORY)
+    history = take_over(warehouse, data_dir, HISTORY)
     curation.write_snapshots(history, curation.unbarred_rows(landing, quarantine.read()), dates)
     return history.read(dates)
 

@@ -30,7 +30,7 @@ from haulcast.schemas import SNAPSHOT_KEY
 from haulcast.scoring.scores import merge_outputs, model_outputs
 from haulcast.sources import tables
 from haulcast.sources.changes import read_with_changes
-from haulcast.sources.inputs import open_to_extend, read_table, run_over, take_over
+from haulcast.sources.inputs import read_table, run_over, take_over
 from haulcast.sources.warehouse import Warehouse
 
 PUBLISHED_TABLES = (
@@ -102,7 +102,7 @@ class MonthlyRun:
         """Store the rows that the quarantine does not bar."""
         quarantine = self.warehouse.table(tables.QUARANTINE).read()
         admitted = unbarred_rows(self._snapshot(tables.LANDING), quarantine)
-        history = open_to_extend(self.warehouse, self.data_dir, tables.HISTORY)
+        history = take_over(self.warehouse, self.data_dir, tables.HISTORY)
         write_snapshots(history, admitted, [self.snapshot_date], self.run)
 
     def build_features(self) -> None:

@@ -100,14 +100,6 @@ def take_over(warehouse: Warehouse, data_dir: str, spec: TableSpec) -> Table:
     return table
 
 
-def open_to_extend(warehouse: Warehouse, data_dir: str, spec: TableSpec) -> Table:
-    """A table that a job adds to without reading it. Later jobs need its earlier rows too.
-
-    No job comes after a trial, which is therefore spared the copy.
-    """
-    return warehouse.table(spec) if warehouse.is_trial else take_over(warehouse, data_dir, spec)
-
-
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated history with one row per asset and snapshot date."""
     rows = read_table(spark, data_dir, HISTORY)
