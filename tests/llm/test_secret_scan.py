@@ -41,7 +41,7 @@ LITERALS = {
 def pattern_spans(text: str) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     matches = [
-        [m.span(2) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6],
+        [m.span() for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6],
         [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
         [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     ]
@@ -85,6 +85,14 @@ def test_pattern_matches_all_stay_and_are_counted_in_code_points(spark, tmp_path
         assert [span for span in row.spans.split(",") if span[:1] not in "l"] == listed
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark):
+    # The credentials are made up for the test.
+    value = "0123456789abcdef01234567"
+    [row] = scan_secrets(documents(spark, [f"😀 Token = '{value}' passwd=short"])).collect()
+    found = [(each.kind, row.text[each.start : each.end]) for each in row.secrets]
+    assert found == [("assign", f"Token = '{value}"), ("hex", value), ("literal", value)]
+
+
 def test_odd_rows_pass_through(spark):
     odd = odd_documents(spark)
     result = scan_secrets(odd)
