@@ -11,13 +11,18 @@ from haulcast.llm.expressions import let
 _LOOKAHEAD = 32
 _RUN = 3
 
+# Up to these lengths, the distance of the lines or of their beginnings is cheaper than aligning.
+_LONGEST_MEASURED = 320
+_LONGEST_PROBED = 4_000
+
 
 def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
     """Whether ``1 - levenshtein / longer length`` of two lines reaches ``min_similarity``.
 
     The distance takes quadratic time. So equal beginnings and ends are cut off, which leaves it
     unchanged, and it is computed only where two linear bounds disagree: the difference in length
-    below it, and the cost of a greedy alignment of words above it.
+    below it, and the cost of a greedy alignment of words above it. Short lines skip the bounds.
+    Longer ones must first pass without equally long endings, which never adds distance.
     """
     spare, whole = (1 - Fraction(str(min_similarity))).as_integer_ratio()
     lengths = [F.length(line).cast("long") for line in (one, other)]
@@ -33,7 +38,18 @@ def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
     middles = F.array(F.split(one, " "), F.split(other, " "))
     for _ in ("beginning", "end"):
         middles = let(middles, _reversed_after_equal_beginning)
-    return (F.abs(lengths[0] - lengths[1]) <= allowed) & let(middles, is_within_allowed)
+
+    def are_within_allowed(*lines: Column) -> Column:
+        return F.call_function("levenshtein", *lines, allowed.cast("int")) >= 0
+
+    longest = F.greatest(*lengths)
+    cut = F.greatest(longest - F.floor(allowed * 1.75), F.lit(0))
+    beginnings = [F.left(line, (F.length(line) - cut).cast("int")) for line in (one, other)]
+    may_be_within = (longest > _LONGEST_PROBED) | are_within_allowed(*beginnings)
+    is_within = F.when(longest <= _LONGEST_MEASURED, are_within_allowed(one, other)).otherwise(
+        may_be_within & let(middles, is_within_allowed)
+    )
+    return (F.abs(lengths[0] - lengths[1]) <= allowed) & is_within
 
 
 def _reversed_after_equal_beginning(words: Column) -> Column:

@@ -9,7 +9,7 @@ stays, by document id and then line number. Only Spark's own functions run on th
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulcast.llm.components import component_roots, with_root
+from haulcast.llm.components import component_roots
 from haulcast.llm.corpus import document_key, packed
 from haulcast.llm.edit_similarity import is_similar
 from haulcast.llm.expressions import let
@@ -17,12 +17,15 @@ from haulcast.llm.line_keys import is_prose, line_keys
 from haulcast.llm.simhash import close_fingerprints, fingerprints, likely_radius
 from haulcast.operators.joins import Lookup
 from haulcast.operators.merge import one_per_key
-from haulcast.session import staged
+from haulcast.session import shuffles_released, staged
 
 # A run of characters between words, unless it is a single space already.
 _UNTIDY_GAP = r"(?U)\P{Alnum}(?:\P{Alnum}++|(?<! ))"
 _PLACE = ["lacks_id", "doc_id", "text_hash", "line_no"]
 
+# A crowd of lines with one fingerprint is compared in blocks of this many, each with each.
+BLOCK_LINES = 1_024
+
 
 def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8) -> DataFrame:
     """``docs`` with later occurrences cut out of ``text``, and their number in ``lines_removed``.
@@ -31,9 +34,11 @@ def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8)
     Rows that agree in id and text are one document and get the same result. An input column
     ``lines_removed`` is replaced and all others pass through; no rows give no rows.
     """
-    lines, keys = _sketches(_first_occurrences(docs), min_similarity)
-    later = _later_variants(*_candidates(lines, keys, max_bits), docs, min_similarity)
-    staying = _per_document(lines.join(later, "place", "left_anti"), F.col("place.line_no"))
+    with shuffles_released(docs.sparkSession):
+        lines = staged(_first_occurrences(docs), compression="zstd")
+        holders, close = _candidates(lines, max_bits, min_similarity)
+        later = _later_variants(lines, holders, close, min_similarity)
+        staying = _per_document(lines.join(later, "id", "left_anti"), F.col("place.line_no"))
 
     joined = packed(docs, key=document_key()).join(staying.as_join_side(), "key", "left")
     cut = let(F.split("row.text", "\n"), lambda parts: _with_only(parts, F.col("items")))
@@ -57,9 +62,10 @@ def _per_document(lines: DataFrame, item: Column) -> Lookup:
 
 
 def _first_occurrences(docs: DataFrame) -> DataFrame:
-    """Each different ``line``, with its ``digest`` and ``checksum`` and where it first occurs.
+    """Each different ``line``, with an ``id`` and the ``place`` where it first occurs.
 
     Each task sends at most one copy of a line, so a line that is everywhere is no hot key.
+    Ids are consecutive within a task, because they then take little room beside each key.
     """
     split = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     occurrences = (
@@ -69,75 +75,65 @@ def _first_occurrences(docs: DataFrame) -> DataFrame:
         .withColumn("line", normalised(F.col("line")))
         .withColumns({"digest": F.xxhash64("line"), "checksum": F.crc32("line")})
     )
-    return one_per_key(occurrences, ["digest", "checksum"], _PLACE)
+    firsts = one_per_key(occurrences, ["digest", "checksum"], _PLACE)
+    place = F.struct(*_PLACE).alias("place")
+    return firsts.select(F.monotonically_increasing_id().alias("id"), place, "line")
 
 
-def _sketches(firsts: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
-    """By ``digest``, each line's ``place`` and ``fingerprint``, and each ``key`` that it shares."""
-    traits = {"length": F.length("line"), "is_prose": is_prose(F.col("line"))}
-    printed = fingerprints(firsts.withColumns(traits), ["digest", "checksum"], [*_PLACE, *traits])
-    lines = printed.select("digest", F.struct(*_PLACE).alias("place"), "fingerprint", *traits)
-    keys = (
-        line_keys(firsts, "digest", min_similarity)
+def _shared_keys(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Each line's ``id`` with each ``key`` that another line has too."""
+    return (
+        line_keys(lines, "id", min_similarity)
         .withColumn("holders", F.count("*").over(Window.partitionBy("key")))
         .where("holders > 1")
         .drop("holders")
     )
-    # Staged together, both are computed from one shuffle of the lines.
-    both = staged(lines.unionByName(keys, allowMissingColumns=True))
-    return both.where("key IS NULL")[lines.columns], both.where("key IS NOT NULL")[keys.columns]
 
 
-def _candidates(lines: DataFrame, keys: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
-    """Each ``fingerprint`` under which a ``place`` has a partner, and the pairs of close ones.
+def _candidates(
+    lines: DataFrame, max_bits: int, min_similarity: float
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``fingerprint`` under which an ``id`` has a partner, and the pairs of close ones.
 
     A shared key counts as one more fingerprint of its lines, which is close only to itself.
     """
-    counts = staged(lines.groupBy("fingerprint").count())
+    keys = staged(_shared_keys(lines, min_similarity))
+    traits = {"length": F.length("line"), "is_prose": is_prose(F.col("line"))}
+    prints = staged(fingerprints(lines.withColumns(traits), ["id"], list(traits)))
+    counts = staged(prints.groupBy("fingerprint").count())
     shared = counts.where("count > 1").select("fingerprint").union(keys.select("key").distinct())
     shared = shared.select("fingerprint", "fingerprint")
     close = staged(close_fingerprints(counts, counts.count(), max_bits).union(shared))
     involved = close.select(F.explode(F.array("one", "other")).alias("fingerprint")).distinct()
-    described = ["place", "length", F.expr("if(is_prose, fingerprint, NULL) AS prose_print")]
-    printed = lines.join(involved, "fingerprint").select(*described, "fingerprint")
-    return staged(printed.union(lines.join(keys, "digest").select(*described, "key"))), close
+    described = ["id", "length", F.expr("if(is_prose, fingerprint, NULL) AS prose_print")]
+    printed = prints.join(involved, "fingerprint").select(*described, "fingerprint")
+    return staged(printed.union(prints.join(keys, "id").select(*described, "key"))), close
 
 
 def _later_variants(
-    variants: DataFrame, close: DataFrame, docs: DataFrame, min_similarity: float
+    lines: DataFrame, holders: DataFrame, close: DataFrame, min_similarity: float
 ) -> DataFrame:
-    """The ``place`` of each different line that is connected with an earlier one.
+    """The ``id`` of each different line that is connected with an earlier one.
 
     Verifying every close pair would be quadratic in the variants of one line. So a sparse choice
     of pairs goes first, and then only the pairs that it has not connected.
     """
-    spelled = staged(_with_line(variants.select("place").distinct(), docs))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(spelled.toDF("a", "line_a"), "a").join(spelled.toDF("b", "line_b"), "b")
-        return both.where(is_similar(F.col("line_a"), F.col("line_b"), min_similarity))["a", "b"]
-
+    wanted = Lookup.of(holders.select("id").distinct())
+    in_order = lines.join(wanted.as_join_side(), "id").orderBy("place")
+    # From here on a place is one number, which joins and aggregates much faster than a struct.
+    spelled = staged(in_order.withColumn("place", F.monotonically_increasing_id()))
+    variants = staged(holders.join(spelled["id", "place"], "id").drop("id"))
+    texts = spelled["place", "line"]
+
+    alike = is_similar(F.col("line_a"), F.col("line_b"), min_similarity)
     sparse = staged(_sparse_pairs(variants, close))
-    roots = component_roots(verified(sparse))
-    unconnected = _unconnected_pairs(variants, close, roots, min_similarity)
-    further = staged(verified(unconnected.join(sparse, ["a", "b"], "left_anti")))
+    both = sparse.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    roots = component_roots(both.where(alike)["a", "b"])
+    members = staged(_tile_members(_with_component(variants, roots), close, min_similarity))
+    further = staged(_tile_links(members, texts, min_similarity))
     if not further.isEmpty():
         roots = component_roots(roots.union(further))
-    return roots.select(F.col("node").alias("place"))
-
-
-def _with_line(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the normalised ``line`` to some places, by reading their documents again."""
-    wanted = _per_document(lines, F.struct("place"))
-    keyed = docs.select(document_key().alias("key"), "text")
-    found = one_per_key(keyed.join(wanted.as_join_side(), "key"), ["key"])
-
-    def picked(parts: Column) -> Column:
-        return F.transform(
-            "items", lambda each: each.withField("line", normalised(parts[each.place.line_no]))
-        )
-
-    return found.select(F.inline(let(F.split("text", "\n"), picked)))
+    return spelled.join(roots.select(F.col("node").alias("place")), "place").select("id")
 
 
 def _sparse_pairs(variants: DataFrame, close: DataFrame) -> DataFrame:
@@ -155,35 +151,73 @@ def _sparse_pairs(variants: DataFrame, close: DataFrame) -> DataFrame:
     return _ordered(stars.union(neighbours.select("leader", F.explode("ends"))))
 
 
-def _unconnected_pairs(
-    variants: DataFrame, close: DataFrame, roots: DataFrame, min_similarity: float
-) -> DataFrame:
-    """The pairs of lines with close fingerprints that may be similar, in different components.
+def _with_component(variants: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each line's ``root``. Only the lines without any link keep their ``prose_print``."""
+    linked = roots.union(roots.select("root", "root").distinct()).toDF("place", "root")
+    lone_print = F.when(F.isnull("root"), F.col("prose_print"))
+    rooted = variants.join(linked, "place", "left")
+    return rooted.withColumns({"prose_print": lone_print, "root": F.coalesce("root", "place")})
+
+
+def _tile_members(rooted: DataFrame, close: DataFrame, min_similarity: float) -> DataFrame:
+    """The lines of each ``tile``: two blocks with close fingerprints that may hold a new link.
 
-    Lines are matched by fingerprint and component first, so no pair within a component is formed.
-    Long lines that only quote the same passage share keys too; their SimHash sets most apart.
+    A fingerprint's lines are cut into blocks in the order of their components, so a large component
+    fills blocks that need not meet. Its first line has met all the others and is a block apart.
     """
-    rooted = staged(with_root(variants, roots, "place"))
+    same = Window.partitionBy("fingerprint")
+    number = F.floor((F.row_number().over(same.orderBy("root", "place")) - 1) / BLOCK_LINES)
+    block = F.when(F.col("place") == F.min("place").over(same), -1).otherwise(number)
+    lines = staged(rooted.withColumn("block", block))
     outline = F.struct(
         F.min("length").alias("shortest"),
         F.max("length").alias("longest"),
-        F.when(F.count("*") == 1, F.max("prose_print")).alias("prose_print"),
+        F.min("root").alias("first"),
+        F.max("root").alias("last"),
+    )
+    blocks = lines.groupBy("fingerprint", "block").agg(outline)
+    needed_length = F.floor(F.greatest("a.shortest", "b.shortest") * min_similarity)
+    tiles = (
+        close.join(blocks.toDF("one", "block_a", "a"), "one")
+        .join(blocks.toDF("other", "block_b", "b"), "other")
+        .where("one != other OR block_a BETWEEN 0 AND block_b")
+        .where("least(a.first, b.first) < greatest(a.last, b.last)")
+        .where(F.least("a.longest", "b.longest") >= needed_length)
+    )
+    sides = staged(tiles.withColumn("tile", F.monotonically_increasing_id())).selectExpr(
+        "tile",
+        "one = other AS is_shared",
+        "one != other OR block_a != block_b AS across",
+        "stack(2, 0, one, block_a, 1, other, block_b) AS (side, fingerprint, block)",
     )
-    cells = rooted.groupBy("fingerprint", "root").agg(outline)
-    rooted = rooted.select("place", "fingerprint", "root")
-    bits = F.expr("bit_count(of_a.prose_print ^ of_b.prose_print)")
-    radius = likely_radius(min_similarity)
-    needed_length = F.floor(F.greatest("of_a.shortest", "of_b.shortest") * min_similarity)
-    apart = (
-        close.join(cells.toDF("one", "root_a", "of_a"), "one")
-        .join(cells.toDF("other", "root_b", "of_b"), "other")
-        .where(F.least("of_a.longest", "of_b.longest") >= needed_length)
-        .where((F.col("one") != F.col("other")) | (F.zeroifnull(bits) <= radius))
-        .where("root_a < root_b OR (one != other AND root_a > root_b)")
-        .join(rooted.toDF("a", "one", "root_a"), ["one", "root_a"])
-        .join(rooted.toDF("b", "other", "root_b"), ["other", "root_b"])
+    return sides.where("across OR side = 0").join(lines, ["fingerprint", "block"]).drop("block")
+
+
+def _tile_links(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The similar pairs in different components. A text travels once per tile, not once per pair.
+
+    Lines that share several fingerprints are compared under the smallest. Long lines that only
+    quote the same passage share keys too; their SimHash sets most apart, if neither has a link.
+    """
+    shared = F.collect_set(F.when(F.col("is_shared"), F.col("fingerprint"))).alias("shared")
+    described = members.groupBy("place").agg(shared).join(texts, "place")
+    smaller = F.filter("shared", lambda each: each < F.col("fingerprint"))
+    rows = members.join(described, "place").withColumn("smaller", smaller)
+    rows = staged(rows.drop("shared", "fingerprint"), compression="zstd").hint("merge")
+
+    bits = F.zeroifnull(F.expr("bit_count(a.prose_print ^ b.prose_print)"))
+    is_first_meeting = ~F.arrays_overlap("a.smaller", "b.smaller")
+    is_due_by_key = (bits <= likely_radius(min_similarity)) & is_first_meeting
+    needed_length = F.floor(F.greatest("a.length", "b.length") * min_similarity)
+    # Both sides use the same columns, so that they share one shuffle.
+    is_due = (
+        F.expr("if(a.across AND b.across, a.side < b.side AND a.root != b.root, a.root < b.root)")
+        & (F.least("a.length", "b.length") >= needed_length)
+        & (F.expr("NOT (a.is_shared AND b.is_shared)") | is_due_by_key)
     )
-    return _ordered(apart.select("a", "b"))
+    is_link = F.when(is_due, is_similar(F.col("a.line"), F.col("b.line"), min_similarity))
+    pairs = rows.alias("a").join(rows.alias("b"), "tile")
+    return _ordered(pairs.where(is_link).selectExpr("a.place AS one", "b.place AS other"))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -70,13 +72,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers prune it, and the planner knows its size."""
     path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends, and not at some later collection.
+
+    A chain of staged steps then needs the disk of its largest shuffle instead of their sum.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def unique_name() -> str:
     """A name for a new folder that no other run uses."""
     # The letter matters. Spark tries to read partition folder names as numbers, and takes minutes

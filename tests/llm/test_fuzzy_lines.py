@@ -3,11 +3,13 @@
 import random
 import re
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from haulcast.llm import fuzzy_lines
 from haulcast.llm.edit_similarity import is_similar
 from haulcast.llm.fuzzy_lines import dedup_lines, normalised
 from haulcast.llm.simhash import HEAVIEST_WORD, close_fingerprints, fingerprints
@@ -143,6 +145,43 @@ def test_lines_with_the_same_words_are_equal_whatever_stands_between_them(spark)
     assert [text for _, text, _ in tuples(result)] == [lines[0] for lines in spellings.values()]
 
 
+def test_long_lines_are_judged_by_their_distance_wherever_the_edits_lie(spark):
+    chance, pairs = random.Random(11), []
+    for _ in range(400):
+        line = [word + chance.choice(["", "é", "漢"]) for word in words(chance, 90)]
+        at, removed = chance.choice([0, 30, 65]), chance.randrange(25)
+        changed = line[:at] + words(chance, chance.randrange(25)) + line[at + removed :]
+        pairs.append((" ".join(line), " ".join(changed)))
+    verdicts = frame(spark, "a string, b string", pairs).select(
+        is_similar(F.col("a"), F.col("b"), 0.8).alias("found"),
+        F.expr("5 * levenshtein(a, b) <= greatest(length(a), length(b)) AS expected"),
+    )
+    assert set(tuples(verdicts)) == {(False, False), (True, True)}
+
+
+def test_a_crowd_of_several_blocks_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "BLOCK_LINES", 7)
+    chance = random.Random(12)
+    vocabulary = words(chance, 12)
+    orders = [chance.sample(vocabulary, 12) for _ in range(30)]
+    texts = [" ".join(line) for line in orders + [[*each, each[0]] for each in orders]]
+    assert tuples(dedup_lines(documents(spark, texts))) == all_pairs_result(spark, texts)
+
+
+def test_the_search_leaves_less_shuffled_data_than_it_read(spark, as_if_large):
+    def shuffle_files() -> set[Path]:
+        manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+        folders = [Path(each) for each in manager.localDirsString()]
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    chance, before = random.Random(13), shuffle_files()
+    texts = [" ".join(words(chance, 100)) for _ in range(2_000)]
+    result = dedup_lines(frame(spark, "doc_id long, text string", enumerate(texts)))
+    left = sum(file.stat().st_size for file in shuffle_files() - before if file.exists())
+    assert left < sum(map(len, texts)) / 2
+    assert tuples(result, "text") == sorted(zip(texts))
+
+
 def test_odd_rows(spark):
     odd = odd_documents(spark)
     result = dedup_lines(odd)
