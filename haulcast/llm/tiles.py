@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from haulcast.llm.arrays import as_matrix, bounds_of
 from haulcast.llm.minhash import MinHash
-from haulcast.llm.workers import ship_package
+from haulcast.sources.package import ship_package
 
 
 def tile_links(members: DataFrame, tile: Sequence[str], minhash: MinHash) -> DataFrame:
