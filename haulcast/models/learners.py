@@ -2,6 +2,8 @@
 
 import logging
 import math
+from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple, Protocol
 
@@ -10,15 +12,17 @@ from pyspark.ml.classification import (
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
+    MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
 )
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Matrices
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Matrices, Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.models.boosting import boost
+from haulcast.models.network import validated_weights
 
 log = logging.getLogger(__name__)
 
@@ -174,16 +178,14 @@ class NeuralNet:
             maxIter=self.validate_every,
             seed=self.seed,
         )
-        chance_of_label = vector_to_array("probability")[F.col("label").cast("int")]
-        log_loss = F.avg(-F.log(F.greatest(chance_of_label, F.lit(1e-15))))
+        fits = _fits_on_blocks if examples.rows >= MANY_ROWS else _fits_on_rows
         best, least_loss, iterations = None, math.inf, 0
-        while iterations < self.max_iterations:
-            model = network.fit(vectors.where("NOT is_validation"))
-            [loss] = model.transform(vectors.where("is_validation")).agg(log_loss).first()
-            if loss >= least_loss - _NEGLIGIBLE_LOSS:
-                break
-            best, least_loss, iterations = model, loss, iterations + self.validate_every
-            network.setInitialWeights(model.weights)
+        with closing(fits(network, vectors)) as validated:
+            while iterations < self.max_iterations:
+                model, loss = next(validated)
+                if loss >= least_loss - _NEGLIGIBLE_LOSS:
+                    break
+                best, least_loss, iterations = model, loss, iterations + self.validate_every
         _warn_unless_converged(self, iterations)
         return PipelineModel([best])
 
@@ -201,6 +203,31 @@ def learner_named(algorithm: str, **settings: float) -> Learner:
     return LEARNERS[algorithm](**settings)
 
 
+def _fits_on_rows(
+    network: MultilayerPerceptronClassifier, vectors: DataFrame
+) -> Iterator[tuple[MultilayerPerceptronClassificationModel, float]]:
+    """The network after each further run of steps, with its validation loss."""
+    chance_of_label = vector_to_array("probability")[F.col("label").cast("int")]
+    log_loss = F.avg(-F.log(F.greatest(chance_of_label, F.lit(1e-15))))
+    while True:
+        model = network.fit(vectors.where("NOT is_validation"))
+        yield model, model.transform(vectors.where("is_validation")).agg(log_loss).first()[0]
+        network.setInitialWeights(model.weights)
+
+
+def _fits_on_blocks(
+    network: MultilayerPerceptronClassifier, vectors: DataFrame
+) -> Iterator[tuple[MultilayerPerceptronClassificationModel, float]]:
+    """The same for many rows. A fit of no steps gives MLlib's first weights, or wraps others."""
+    blank = array_to_vector(F.array_repeat(F.lit(0.0), network.getLayers()[0])).alias("features")
+    one_row = vectors.sparkSession.range(0, 1, numPartitions=1).toDF("label").select("*", blank)
+    unfitted = network.copy().setMaxIter(0)
+    start = unfitted.fit(one_row).weights.toArray()
+    with closing(validated_weights(vectors, start, network.getMaxIter())) as validated:
+        for weights, loss in validated:
+            yield unfitted.setInitialWeights(Vectors.dense(weights)).fit(one_row), loss
+
+
 def _warn_unless_converged(learner: Logistic | SupportVectors | NeuralNet, iterations: int) -> None:
     if iterations >= learner.max_iterations:
         log.warning("The %s had not converged after %d steps.", learner.description, iterations)
