@@ -27,12 +27,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A document that loses no line, such as a null or empty one, passes unchanged.
     """
-    cut = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    # The text stays out of the struct, or a shuffle would carry it twice.
+    others = F.struct("*").withField("text", F.lit(""))
+    cut = dedup_lines(docs.select("doc_id", "text", others.alias("row")))
     is_whole = F.col("lines_removed") == 0
-    shortened = F.col("row").withField("text", F.col("text"))
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length("text").cast("long"))
-    row = F.when(is_whole, F.col("row")).otherwise(shortened)
+        shortened = row.withField("n_chars", F.length("text").cast("long"))
+        row = F.when(is_whole, row).otherwise(shortened)
     return cut.where(is_whole | F.col("text").rlike(r"\S")).select(F.inline(F.array(row)))
 
 

@@ -63,3 +63,17 @@ def test_no_documents_give_no_tokens(spark, tiny_dir, tmp_path):
     no_documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
     read_labels(spark, tiny_dir).write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_line_stage_carries_each_text_once(spark, monkeypatch):
+    given, dedup_lines = [], corpus_pipeline.dedup_lines
+
+    def recorded(docs):
+        given.extend(docs.toJSON().collect())
+        return dedup_lines(docs)
+
+    monkeypatch.setattr(corpus_pipeline, "dedup_lines", recorded)
+    docs = documents(spark, ["one line\n--", "One line\nanother", None])
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert tuples(kept) == [(0, "one line\n--"), (1, "another"), (2, None)]
+    assert "".join(given).count("another") == 1
