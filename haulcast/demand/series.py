@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from haulcast.functions.arithmetic import moments, sample_deviation, settled
+from haulcast.operators.clustering import in_bounded_tasks
+from haulcast.session import staged
 
 SERIES = ["sku_id", "center_name"]
 HORIZONS = (7, 14, 30)
@@ -53,8 +55,12 @@ def without_gaps(daily: DataFrame, last_day: Column) -> DataFrame:
     """One row per series and day from its first to ``last_day``; added days have no demand.
 
     Rows also carry the series' ``age`` in days and the running totals ``demand_so_far`` and
-    ``promoted_so_far``, which are worked out on the few days with postings.
+    ``promoted_so_far``, which are worked out on the few days with postings. ``daily`` is read
+    twice, first to size the tasks for the days that are added.
     """
+    starts = daily.groupBy(*SERIES).agg(F.min("demand_date").alias("start"))
+    [days] = starts.agg(F.sum(F.datediff(last_day, "start") + 1)).first()
+    daily = in_bounded_tasks(daily, SERIES, days or 0)
     so_far = _in_date_order().rowsBetween(Window.unboundedPreceding, 0)
     next_posted = F.coalesce(F.lead("demand_date").over(_in_date_order()), F.date_add(last_day, 1))
     spans = daily.withColumns(
@@ -94,7 +100,7 @@ def next_sum(days: int, running: str = "demand_so_far") -> Column:
 
 def training_table(postings: DataFrame) -> DataFrame:
     """Gap-free daily demand with calendar features, trailing sums and the three targets."""
-    return without_gaps(daily_demand(postings), last_demand_date(postings)).select(
+    return without_gaps(staged(daily_demand(postings)), last_demand_date(postings)).select(
         *SERIES,
         "demand_date",
         "demand",

@@ -1,7 +1,13 @@
-"""Arranging rows for a write that is partitioned by date."""
+"""Arranging rows in tasks of an even size."""
+
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+ROWS_PER_TASK_SETTING = "spark.haulcast.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
+
 
 def clustered_by_snapshot(rows: DataFrame) -> DataFrame:
     """Bring each snapshot's rows together before a job writes many snapshots at once.
@@ -10,3 +16,16 @@ def clustered_by_snapshot(rows: DataFrame) -> DataFrame:
     the advised size, so the files come out even.
     """
     return rows.hint("rebalance", "snapshot_date")
+
+
+def in_bounded_tasks(rows: DataFrame, key: Sequence[str], load: int) -> DataFrame:
+    """Deal rows by ``key`` to as many tasks as a step that holds ``load`` rows in all needs.
+
+    With the session's fixed number of partitions, each task's memory would grow with the table.
+    """
+    settings = rows.sparkSession.conf
+    per_task = int(settings.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    if load <= per_task:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(load / per_task), cores), *key)

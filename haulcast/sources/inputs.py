@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcast.clock import run_id
-from haulcast.operators.clustering import clustered_by_snapshot
+from haulcast.operators.clustering import clustered_by_snapshot, in_bounded_tasks
 from haulcast.operators.merge import one_per_key
 from haulcast.schemas import SNAPSHOT_KEY, ddl
 from haulcast.sources.changes import pending_changes, read_with_changes
@@ -128,7 +128,8 @@ def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     # The id is the key. Adding the text column lets Spark aggregate by hashing instead of sorting,
     # and adding the date lets filters on it reach the scan.
     key = ["posting_id", "center_name", "demand_date"]
-    return read_table(spark, data_dir, DEMAND).dropDuplicates(key)
+    postings = read_table(spark, data_dir, DEMAND)
+    return in_bounded_tasks(postings, key, postings.count()).dropDuplicates(key)
 
 
 def read_shipments(spark: SparkSession, data_dir: str) -> DataFrame:

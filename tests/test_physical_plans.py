@@ -3,13 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from haulcast.demand.jobs import demand_training_features
 from haulcast.features.jobs import temporal_split
 from haulcast.ingest.jobs import curate_snapshots
 from haulcast.monitoring.jobs import drift_by_cohort
+from haulcast.operators.clustering import ROWS_PER_TASK_SETTING
 from haulcast.reports.jobs import model_quality_backtest, sample_scores
 from haulcast.shipping.jobs import best_carrier_per_route, carrier_scorecard
-from tests.support import plan_of
+from haulcast.sources.inputs import read_postings
+from haulcast.sources.tables import DEMAND
+from tests.support import plan_of, session_settings
 
 
 @pytest.mark.parametrize("job", [temporal_split, carrier_scorecard])
@@ -40,3 +45,37 @@ def test_a_top_list_needs_no_full_sort(spark, tiny_dir):
 def test_a_job_does_not_write_a_file_per_task_and_date(spark, tiny_dir, as_if_large):
     curated = curate_snapshots(spark, tiny_dir)
     assert len(curated.inputFiles()) == curated.select("snapshot_date").distinct().count()
+
+
+def test_postings_are_dealt_to_more_tasks_as_they_grow(spark, tmp_path):
+    deliver_postings(spark, tmp_path, series=4_000)
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "40"}):
+        postings = read_postings(spark, str(tmp_path))
+    assert postings.count() == 8_000
+    assert largest_task(postings) <= 80
+
+
+def test_added_days_are_dealt_to_more_tasks_as_they_grow(spark, tmp_path):
+    deliver_postings(spark, tmp_path, series=2_000)
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "10000"}):
+        days = demand_training_features(spark, str(tmp_path))
+    assert days.count() == 400_000
+    assert largest_task(days) <= 20_000
+
+
+def deliver_postings(spark, folder, series: int) -> None:
+    """Two postings per series, 199 days apart, and a copy of each."""
+    nulls = {name: F.lit(None).cast(kind) for name, kind in DEMAND.columns.items()}
+    given = {
+        "posting_id": F.expr("id div 2"),
+        "sku_id": F.expr("id div 4"),
+        "center_name": F.lit("North"),
+        "demand_date": F.expr("date_add(DATE '2026-01-01', int(id div 2 % 2 * 199))"),
+    }
+    rows = spark.range(4 * series).withColumns(nulls | given).drop("id")
+    rows.write.parquet(str(folder / f"{DEMAND.name}.parquet"))
+
+
+def largest_task(rows) -> int:
+    tasks = rows.withColumn("task", F.spark_partition_id()).toPandas()
+    return tasks.task.value_counts().max()
