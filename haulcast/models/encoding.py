@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulcast.operators.joins import Lookup
+from haulcast.session import keep_wide_rows_compiled
 
 # A value's mean label is smoothed as if it had this many more rows at the mean of all rows.
 PRIOR_ROWS = 20
@@ -64,11 +65,9 @@ class Encoder:
 
     @classmethod
     def learn(cls, training: DataFrame, inputs: Inputs) -> "Encoder":
-        """Measure the training rows. Only one row of statistics comes back from Spark."""
-        columns = [inputs.label, *inputs.numbers]
-        moments = [F.expr(f"array(avg(double({n})), stddev(double({n})))") for n in columns]
-        rows, digest, *measured = training.agg(F.count("*"), inputs.digest(), *moments).first()
-        scales = {name: _repeatable(*pair) for name, pair in zip(columns, measured)}
+        """Measure the training rows. Only one row per column comes back from Spark."""
+        rows, digest = training.agg(F.count("*"), inputs.digest()).first()
+        scales = _scales(training, [inputs.label, *inputs.numbers])
         label_scale = scales.pop(inputs.label)
         levels = Lookup.of(_levels(training, inputs, *label_scale)) if inputs.categories else None
         return cls(inputs, Statistics(rows, digest, *label_scale, scales), levels)
@@ -85,19 +84,34 @@ class Encoder:
 
     def encode(self, rows: DataFrame, out_of_fold: bool = False) -> DataFrame:
         """Add the vector ``features``. Null is a level too, and an unseen level has no effect."""
+        keep_wide_rows_compiled(rows.sparkSession)
         categories = self.inputs.categories
         effect = f"_fold_effects_{{}}[{_fold(self.inputs)}]" if out_of_fold else "_effect_{}"
-        encoded = rows.selectExpr("*", *[f"{_level(name)} AS _level_{name}" for name in categories])
+        # The numbers pass the joins as one array, or each join would copy every one of them.
+        numbers = f"array({', '.join(self.standardized().values())}) AS _numbers"
+        levels = [f"{_level(name)} AS _level_{name}" for name in categories]
+        encoded = rows.selectExpr("*", numbers, *levels)
         for name in categories:
             own = self.levels.rows.toDF(*[f"{each}_{name}" for each in self.levels.rows.columns])
             lookup = replace(self.levels, rows=own)
             encoded = lookup.join_to(encoded, [f"_level_{name}"], spread_by=self.inputs.key)
         effects = [f"coalesce({effect.format(name)}, 0D)" for name in categories]
-        components = ", ".join([*self.standardized().values(), *effects])
-        vector = array_to_vector(F.expr(f"array({components})"))
+        vector = array_to_vector(F.expr(f"concat(_numbers, array({', '.join(effects)}))"))
         return encoded.withColumn("features", vector).selectExpr(*rows.columns, "features")
 
 
+def _scales(training: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
+    """Each column's mean and deviation.
+
+    The columns are stacked, since Spark cannot fuse an aggregate with hundreds of running values.
+    """
+    values = ", ".join(f"double({name})" for name in columns)
+    stacked = training.selectExpr(f"posexplode(array({values})) AS (place, value)")
+    moments = stacked.groupBy("place").agg(F.array(F.avg("value"), F.stddev("value")))
+    measured = dict(moments.collect())
+    return {name: _repeatable(*measured.get(at, (None, None))) for at, name in enumerate(columns)}
+
+
 def _levels(training: DataFrame, inputs: Inputs, mean: float, deviation: float) -> DataFrame:
     """Per level, how far its smoothed mean label lies from the mean, also without each fold."""
     levels = ", ".join(map(_level, inputs.categories))

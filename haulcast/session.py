@@ -14,6 +14,10 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
+
+# The JVM interprets any method with more bytecode than this, however often it runs.
+_LONGEST_COMPILED_METHOD = 8_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -93,6 +97,12 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
+def keep_wide_rows_compiled(spark: SparkSession) -> None:
+    """From here on, fuse steps only into methods that the JVM compiles, unless a limit is set."""
+    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(METHOD_LIMIT_SETTING, _LONGEST_COMPILED_METHOD)
+
+
 def unique_name() -> str:
     """A name for a new folder that no other run uses."""
     # The letter matters. Spark tries to read partition folder names as numbers, and takes minutes
