@@ -18,7 +18,8 @@ def require_snapshot_key(features: DataFrame) -> None:
 
 def compute_features(spark: SparkSession, data_dir: str, version: FeatureVersion) -> DataFrame:
     """The whole curated history with a version's features."""
-    return version.build(read_history(spark, data_dir), read_table(spark, data_dir, ASSET_TYPES))
+    history = read_history(spark, data_dir, wide=True)
+    return version.build(history, read_table(spark, data_dir, ASSET_TYPES))
 
 
 def rebuild_features(

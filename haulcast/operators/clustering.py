@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.haulcast.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
@@ -18,13 +18,17 @@ def clustered_by_snapshot(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "snapshot_date")
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The number of rows that one task should hold at most."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def in_bounded_tasks(rows: DataFrame, key: Sequence[str], load: int) -> DataFrame:
     """Deal rows by ``key`` to as many tasks as a step that holds ``load`` rows in all needs.
 
     With the session's fixed number of partitions, each task's memory would grow with the table.
     """
-    settings = rows.sparkSession.conf
-    per_task = int(settings.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    per_task = rows_per_task(rows.sparkSession)
     if load <= per_task:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism

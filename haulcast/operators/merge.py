@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulcast.operators.clustering import rows_per_task
+from haulcast.operators.joins import Lookup
+
 
 def one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str] = ()
@@ -19,6 +22,25 @@ def one_per_key(
     return rows.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 
+def without_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``one_per_key`` for wide rows in files, which shuffles only the rows whose key repeats.
+
+    Those are found by the key's hash, so a collision merely shuffles a row more. Few rows, or rows
+    with too many repeated keys to broadcast, are all shuffled.
+    """
+    if rows.count() <= rows_per_task(rows.sparkSession):
+        return one_per_key(rows, key)
+    hashed = F.xxhash64(*key)
+    repeated = Lookup.of(rows.groupBy(hashed.alias("_hash")).count().where("count > 1")[["_hash"]])
+    if not repeated.fits_broadcast:
+        return one_per_key(rows, key)
+    single, copied = (
+        rows.join(repeated.as_join_side(), hashed == F.col("_hash"), how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.unionByName(one_per_key(copied, key))
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in the ``recency`` columns, null counting as oldest.
 

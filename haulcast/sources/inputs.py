@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from haulcast.clock import run_id
 from haulcast.operators.clustering import clustered_by_snapshot, in_bounded_tasks
-from haulcast.operators.merge import one_per_key
+from haulcast.operators.merge import one_per_key, without_copies
 from haulcast.schemas import SNAPSHOT_KEY, ddl
 from haulcast.sources.changes import pending_changes, read_with_changes
 from haulcast.sources.files import Folder
@@ -100,12 +100,16 @@ def take_over(warehouse: Warehouse, data_dir: str, spec: TableSpec) -> Table:
     return table
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated history with one row per asset and snapshot date."""
+def read_history(spark: SparkSession, data_dir: str, *, wide: bool = False) -> DataFrame:
+    """The curated history with one row per asset and snapshot date.
+
+    A ``wide`` reader uses most columns, so a pass over the keys that spares their shuffle pays.
+    """
     rows = read_table(spark, data_dir, HISTORY)
     # Every job that writes the stored history enforces its key; delivered files may hold copies.
     is_stored = Warehouse(spark, data_dir).table(HISTORY).exists()
-    return rows if is_stored else one_per_key(rows, SNAPSHOT_KEY)
+    drop_copies = without_copies if wide else one_per_key
+    return rows if is_stored else drop_copies(rows, SNAPSHOT_KEY)
 
 
 def read_current_assets(spark: SparkSession, data_dir: str) -> DataFrame:
