@@ -1,5 +1,6 @@
 """Jobs that forecast demand and recommend stock."""
 
+from contextlib import AbstractContextManager
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from haulcast.clock import DEFAULT_NOW
 from haulcast.demand import forecast, seasonal, series
 from haulcast.demand.series import HORIZONS, LEAD_TIME_DAYS, SAFETY_FACTOR, SERIES
-from haulcast.sources.inputs import read_postings
-from haulcast.sources.tables import TableSpec
+from haulcast.operators.clustering import bounded_shuffles
+from haulcast.sources.inputs import read_postings, read_table
+from haulcast.sources.tables import DEMAND, TableSpec
 from haulcast.sources.warehouse import Warehouse
 
 FORECASTS = TableSpec(
@@ -37,7 +39,8 @@ DAILY_PLANS = TableSpec(
 
 def demand_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gap-free daily demand table with its features and 7, 14 and 30-day targets."""
-    return series.training_table(read_postings(spark, data_dir))
+    with _sized_for_postings(spark, data_dir):
+        return series.training_table(read_postings(spark, data_dir))
 
 
 def demand_forecast(
@@ -46,7 +49,8 @@ def demand_forecast(
     """Forecast and store the next 7, 14 and 30 days of demand per SKU and center and per center."""
     postings = read_postings(spark, data_dir)
     origin = series.last_demand_date(postings)
-    per_series = forecast.forecast_series(postings, origin)
+    with _sized_for_postings(spark, data_dir):
+        per_series = forecast.forecast_series(postings, origin)
     table = Warehouse(spark, warehouse_dir).table(FORECASTS)
     table.replace_periods(forecast.with_center_totals(per_series))
     return table.read().where(F.col("origin_date") == origin)
@@ -57,9 +61,10 @@ def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     postings = read_postings(spark, data_dir)
     origin = F.date_sub(series.last_demand_date(postings), max(HORIZONS))
     key = [*SERIES, "horizon_days"]
+    with _sized_for_postings(spark, data_dir):
+        forecasts = forecast.forecast_series(postings, origin)
     return (
-        forecast.forecast_series(postings, origin)
-        .join(forecast.demand_around(postings, origin), key, "left")
+        forecasts.join(forecast.demand_around(postings, origin), key, "left")
         .fillna(0, ["actual_units", "naive_units"])
         .select(*key, "origin_date", "actual_units", "naive_units", "forecast_units")
     )
@@ -82,7 +87,8 @@ def seasonal_demand_plan(
         last_day = postings.agg(F.max("demand_date")).first()[0] or DEFAULT_NOW.date()
         origin = last_day - timedelta(seasonal.PLAN_DAYS)
     table = Warehouse(spark, warehouse_dir).table(DAILY_PLANS)
-    plan = seasonal.daily_plan(postings, origin)
+    with _sized_for_postings(spark, data_dir):
+        plan = seasonal.daily_plan(postings, origin)
     table.replace_periods(plan.withColumn("origin_date", F.lit(origin)), [origin])
 
     key = [*SERIES, "demand_date"]
@@ -118,6 +124,12 @@ def replenishment_orders(
     if cover_days not in HORIZONS:
         raise ValueError(f"Demand is forecast for {HORIZONS} days, not for {cover_days}.")
     postings = read_postings(spark, data_dir)
-    forecasts = forecast.forecast_series(postings, series.last_demand_date(postings))
+    with _sized_for_postings(spark, data_dir):
+        forecasts = forecast.forecast_series(postings, series.last_demand_date(postings))
     levels = series.stock_levels(postings, cover_days, safety_factor)
     return series.order_quantities(levels, forecasts.where(F.col("horizon_days") == cover_days))
+
+
+def _sized_for_postings(spark: SparkSession, data_dir: str) -> AbstractContextManager[None]:
+    """Shuffles that are wide enough for the sums per day, which are about as many as postings."""
+    return bounded_shuffles(spark, read_table(spark, data_dir, DEMAND).count())

@@ -1,13 +1,17 @@
 """Arranging rows in tasks of an even size."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.haulcast.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_MERGING_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 def clustered_by_snapshot(rows: DataFrame) -> DataFrame:
     """Bring each snapshot's rows together before a job writes many snapshots at once.
@@ -33,3 +37,22 @@ def in_bounded_tasks(rows: DataFrame, key: Sequence[str], load: int) -> DataFram
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(math.ceil(load / per_task), cores), *key)
+
+
+@contextmanager
+def bounded_shuffles(spark: SparkSession, load: int) -> Iterator[None]:
+    """Give the actions inside as many shuffle partitions as ``load`` rows need, if that is more.
+
+    Unlike ``in_bounded_tasks``, this lets an aggregate reduce a hot key before its shuffle.
+    """
+    before = {name: spark.conf.get(name) for name in (_PARTITIONS_SETTING, _MERGING_SETTING)}
+    tasks = math.ceil(load / rows_per_task(spark))
+    are_too_few = tasks > int(before[_PARTITIONS_SETTING])
+    changes = {_PARTITIONS_SETTING: tasks, _MERGING_SETTING: False} if are_too_few else {}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in changes:
+            spark.conf.set(name, before[name])

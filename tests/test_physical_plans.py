@@ -1,11 +1,13 @@
 """Properties of the physical plans that large tables depend on."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from haulcast.demand.jobs import demand_training_features
+from haulcast.demand import forecast
+from haulcast.demand.jobs import demand_forecast_backtest, demand_training_features
 from haulcast.features.jobs import temporal_split
 from haulcast.ingest.jobs import curate_snapshots
 from haulcast.monitoring.jobs import drift_by_cohort
@@ -63,6 +65,17 @@ def test_added_days_are_dealt_to_more_tasks_as_they_grow(spark, tmp_path):
     assert largest_task(days) <= 20_000
 
 
+def test_daily_sums_are_made_in_more_tasks_as_they_grow(spark, tmp_path, monkeypatch):
+    deliver_postings(spark, tmp_path, series=1_000)
+    monkeypatch.setattr(forecast, "_examples", examples := Mock(wraps=forecast._examples))
+    settings = {ROWS_PER_TASK_SETTING: "1000", "spark.sql.shuffle.partitions": "1"}
+    with session_settings(spark, settings):
+        assert demand_forecast_backtest(spark, str(tmp_path)).count() == 3_000
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    daily, _ = examples.call_args.args
+    assert largest_task(daily) <= 400
+
+
 def deliver_postings(spark, folder, series: int) -> None:
     """Two postings per series, 199 days apart, and a copy of each."""
     nulls = {name: F.lit(None).cast(kind) for name, kind in DEMAND.columns.items()}
