@@ -10,6 +10,7 @@ from haulcast.clock import DEFAULT_NOW
 from haulcast.demand import forecast, seasonal, series
 from haulcast.demand.series import HORIZONS, LEAD_TIME_DAYS, SAFETY_FACTOR, SERIES
 from haulcast.operators.clustering import bounded_shuffles
+from haulcast.session import staged
 from haulcast.sources.inputs import read_postings, read_table
 from haulcast.sources.tables import DEMAND, TableSpec
 from haulcast.sources.warehouse import Warehouse
@@ -107,7 +108,9 @@ def safety_stock_triggers(
     safety_factor: float = SAFETY_FACTOR,
 ) -> DataFrame:
     """Recommend safety stock and a reorder point per SKU and center, and flag stock below it."""
-    return series.stock_levels(read_postings(spark, data_dir), lead_time_days, safety_factor)
+    postings = read_postings(spark, data_dir)
+    with _sized_for_postings(spark, data_dir):
+        return staged(series.stock_levels(postings, lead_time_days, safety_factor))
 
 
 def replenishment_orders(
@@ -126,7 +129,7 @@ def replenishment_orders(
     postings = read_postings(spark, data_dir)
     with _sized_for_postings(spark, data_dir):
         forecasts = forecast.forecast_series(postings, series.last_demand_date(postings))
-    levels = series.stock_levels(postings, cover_days, safety_factor)
+        levels = staged(series.stock_levels(postings, cover_days, safety_factor))
     return series.order_quantities(levels, forecasts.where(F.col("horizon_days") == cover_days))
 
 

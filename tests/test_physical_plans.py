@@ -7,7 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulcast.demand import forecast
-from haulcast.demand.jobs import demand_forecast_backtest, demand_training_features
+from haulcast.demand.jobs import (
+    demand_forecast_backtest,
+    demand_training_features,
+    safety_stock_triggers,
+)
 from haulcast.features.jobs import temporal_split
 from haulcast.ingest.jobs import curate_snapshots
 from haulcast.monitoring.jobs import drift_by_cohort
@@ -76,6 +80,15 @@ def test_daily_sums_are_made_in_more_tasks_as_they_grow(spark, tmp_path, monkeyp
     assert largest_task(daily) <= 400
 
 
+def test_stock_levels_are_made_in_more_tasks_as_they_grow(spark, tmp_path):
+    deliver_postings(spark, tmp_path, series=1_000)
+    settings = {ROWS_PER_TASK_SETTING: "1000", "spark.sql.shuffle.partitions": "1"}
+    with session_settings(spark, settings):
+        levels = safety_stock_triggers(spark, str(tmp_path))
+    assert levels.count() == 1_000
+    assert len(levels.inputFiles()) == 4
+
+
 def deliver_postings(spark, folder, series: int) -> None:
     """Two postings per series, 199 days apart, and a copy of each."""
     nulls = {name: F.lit(None).cast(kind) for name, kind in DEMAND.columns.items()}
