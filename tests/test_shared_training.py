@@ -8,6 +8,7 @@ from haulcast.models.encoding import Inputs
 from haulcast.models.learners import BoostedTrees, Logistic
 from haulcast.models.registry import ModelRegistry, TrainingRun
 from haulcast.models.training import TrainingSet
+from haulcast.plans.jobs import fleet_risk_end_to_end
 
 INPUTS = Inputs("toy", ["id"], "failed", ["wear"])
 STUMP = BoostedTrees(n_estimators=1, max_depth=1)
@@ -30,3 +31,8 @@ def test_only_different_rows_are_encoded_again(spark, warehouse, preparing):
     fitted_on = [(version, model.train_rows) for version, model in models.items()]
     assert fitted_on == [("v1_trees", 200), ("v2_trees", 100), ("v1_logistic", 200)]
     assert preparing.call_count == 2
+
+
+def test_the_monthly_run_encodes_once_for_both_models(spark, tiny_dir, preparing):
+    assert not fleet_risk_end_to_end(spark, tiny_dir, champion=STUMP).isEmpty()
+    assert preparing.call_count == 1
