@@ -3,7 +3,7 @@
 Lines are lower-cased and reduced to their words. Two are linked if their edit similarity is high.
 They are compared if their SimHash fingerprints differ in few bits or, since a few edits can change
 many bits, if they share one of their ``line_keys``. Of each connected group the first occurrence
-stays, by document id and then line number. Only Spark's own functions run on the executors.
+stays, by document id and then line number.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -215,7 +215,7 @@ def _tile_links(members: DataFrame, texts: DataFrame, min_similarity: float) ->
         & (F.least("a.length", "b.length") >= needed_length)
         & (F.expr("NOT (a.is_shared AND b.is_shared)") | is_due_by_key)
     )
-    is_link = F.when(is_due, is_similar(F.col("a.line"), F.col("b.line"), min_similarity))
+    is_link = is_due & is_similar(F.col("a.line"), F.col("b.line"), min_similarity)
     pairs = rows.alias("a").join(rows.alias("b"), "tile")
     return _ordered(pairs.where(is_link).selectExpr("a.place AS one", "b.place AS other"))
 

@@ -17,6 +17,13 @@ SLICE_BYTES = 2**20
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and limit the session's Arrow batches unless it has a limit of its own."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def text_function(
     spark: SparkSession, work: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column | str], Column]:
@@ -25,9 +32,7 @@ def text_function(
     Null reaches ``work`` as the empty text. The session's Arrow batches are limited to a few
     megabytes from here on, unless it has a limit of its own.
     """
-    ship_package(spark)
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    prepare_workers(spark)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
