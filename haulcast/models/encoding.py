@@ -6,13 +6,19 @@ value. Every value has one, however many there are: they stay in a table that is
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulcast.models.batches import BatchEncoder
 from haulcast.operators.joins import Lookup
 from haulcast.session import keep_wide_rows_compiled
+from haulcast.sources.package import ship_package
 
 # A value's mean label is smoothed as if it had this many more rows at the mean of all rows.
 PRIOR_ROWS = 20
@@ -21,6 +27,9 @@ FOLDS = 5
 
 LEVEL_COLUMNS = "_level string, _effect double, _fold_effects array<double>"
 
+# From this many training rows on, encoding whole batches repays the start of Python workers.
+BATCHED_FROM_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -85,6 +94,8 @@ class Encoder:
     def encode(self, rows: DataFrame, out_of_fold: bool = False) -> DataFrame:
         """Add the vector ``features``. Null is a level too, and an unseen level has no effect."""
         keep_wide_rows_compiled(rows.sparkSession)
+        if self.statistics.rows >= BATCHED_FROM_ROWS and self.levels and self.levels.fits_broadcast:
+            return self._in_batches(rows, out_of_fold)
         categories = self.inputs.categories
         effect = f"_fold_effects_{{}}[{_fold(self.inputs)}]" if out_of_fold else "_effect_{}"
         # The numbers pass the joins as one array, or each join would copy every one of them.
@@ -99,6 +110,28 @@ class Encoder:
         vector = array_to_vector(F.expr(f"concat(_numbers, array({', '.join(effects)}))"))
         return encoded.withColumn("features", vector).selectExpr(*rows.columns, "features")
 
+    def _in_batches(self, rows: DataFrame, out_of_fold: bool) -> DataFrame:
+        ship_package(rows.sparkSession)
+        batches = self._batch_encoder
+
+        def vectors(*columns: pa.Array) -> pa.Array:
+            return batches.vectors(*columns)
+
+        choice = _fold(self.inputs) if out_of_fold else str(FOLDS)
+        numbers = [f"double({name})" for name in self.statistics.scales]
+        levels = [f"binary({_level(name)})" for name in self.inputs.categories]
+        features = F.arrow_udf(vectors, VectorUDT())(*map(F.expr, [choice, *numbers, *levels]))
+        return rows.withColumn("features", features)
+
+    @cached_property
+    def _batch_encoder(self) -> BatchEncoder:
+        """Each level has its effect without each fold, and then that of all folds."""
+        rows = self.levels.rows.selectExpr("binary(_level)", "array_append(_fold_effects, _effect)")
+        levels, effects = (column.combine_chunks() for column in rows.toArrow().columns)
+        effects = effects.flatten().fill_null(0.0).to_numpy().reshape(-1, FOLDS + 1)
+        scales = list(self.statistics.scales.values())
+        return BatchEncoder(scales, self.inputs.clip, levels, np.pad(effects, [(0, 1), (0, 0)]))
+
 
 def _scales(training: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
     """Each column's mean and deviation.

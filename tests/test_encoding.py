@@ -1,10 +1,15 @@
 """Wide rows are measured exactly, and encoded in a form that stays fast."""
 
 import statistics
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
+from haulcast.models import encoding, learners
 from haulcast.models.encoding import Encoder, Inputs
+from haulcast.models.learners import BoostedTrees, Logistic
+from haulcast.models.training import PROBABILITY, train
 from haulcast.session import METHOD_LIMIT_SETTING
 from tests.support import plan_of
 
@@ -28,3 +33,31 @@ def test_the_numbers_pass_the_joins_as_one_column_in_compiled_code(spark, rows):
     encoded = Encoder.learn(rows, WIDE_INPUTS).encode(rows).select("features")
     assert "measure_" not in plan_of(encoded).rpartition("BroadcastHashJoin")[2]
     assert int(spark.conf.get(METHOD_LIMIT_SETTING)) <= 8_000
+
+
+@pytest.mark.parametrize(("clip", "out_of_fold"), [(1.0, True), (None, False)])
+def test_many_rows_get_the_same_vectors_without_a_join(rows, monkeypatch, clip, out_of_fold):
+    rows = rows.withColumns({"measure_2": F.lit(7), "site": F.expr("nullif(id % 4, 0)")})
+    inputs = replace(WIDE_INPUTS, categories=["kind", "site"], clip=clip)
+    encoder = Encoder.learn(rows.where("kind != '2'"), inputs)
+    odd = rows.withColumn("measure_1", F.expr("double(array('NaN', '-inf', '3', NULL)[id % 4])"))
+
+    def vectors() -> list[bytes]:
+        return [row.features.values.tobytes() for row in encoder.encode(odd, out_of_fold).collect()]
+
+    joined = vectors()
+    monkeypatch.setattr(encoding, "BATCHED_FROM_ROWS", 0)
+    assert vectors() == joined
+    assert "Join" not in plan_of(encoder.encode(odd, out_of_fold))
+
+
+@pytest.mark.parametrize("learner", [Logistic(), BoostedTrees(2, max_depth=1, min_leaf_rows=2)])
+def test_vectors_from_batches_give_the_same_model(rows, monkeypatch, learner):
+    def chances() -> list[float]:
+        model = train(rows, replace(WIDE_INPUTS, numbers=NUMBERS[:1]), learner)
+        return [row[PROBABILITY] for row in model.predict(rows).collect()]
+
+    monkeypatch.setattr(learners, "MANY_ROWS", 0)
+    joined = chances()
+    monkeypatch.setattr(encoding, "BATCHED_FROM_ROWS", 0)
+    assert chances() == pytest.approx(joined, abs=1e-9)
