@@ -95,7 +95,7 @@ def take_over(warehouse: Warehouse, data_dir: str, spec: TableSpec) -> Table:
     if not table.exists() and has_table(spark, data_dir, spec):
         rows = read_table(spark, data_dir, spec)
         if spec is HISTORY:
-            rows = clustered_by_snapshot(one_per_key(rows, SNAPSHOT_KEY))
+            rows = clustered_by_snapshot(without_copies(rows, SNAPSHOT_KEY))
         table.replace(rows, ADOPTION_RUN)
     return table
 
