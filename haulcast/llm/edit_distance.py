@@ -1,92 +1,95 @@
-"""Edit distances of many pairs of lines at once, with 64 cells to a machine word (Myers, 1999)."""
+"""An exact test of edit distance in built-in functions, which spares most pairs the full table."""
 
-import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_BLOCK_ROWS = 64
-_DIGIT_BITS = 6
+from haulcast.llm.expressions import let
 
-# Pairs are measured together up to this many characters, if their lengths are within this factor.
-_GROUP_CHARACTERS = 2**19
-_GROUP_SPREAD = 1.5
+# Up to this length the distance itself is cheaper than its bounds.
+_LONGEST_MEASURED = 64
+
+# Lines are cut into pieces of at least this length, where this many characters agree.
+_SHORTEST_PIECE, _ANCHOR = 24, 10
+
+# More pieces than this in a row without such a place count as replaced whole.
+_MEASURED_PIECES = 3
 
 # Unrelated lines have used up their edits after this many characters for each edit allowed.
-_PROBED_PER_EDIT = 1.75
+_PROBED_PER_EDIT = 1.6
 
 
-def are_within(ones: np.ndarray, others: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-    """Whether each pair of strings is at most its ``allowed`` number of edits apart.
+def are_within(one: Column, other: Column, allowed: Column) -> Column:
+    """Whether two strings are at most ``allowed`` edits apart, or null if one of them is null.
 
-    A pair must first pass without equally long endings, which never adds distance.
-    """
-    lengths = np.array([list(map(len, ones)), list(map(len, others))], np.int64)
-    pairs = np.where(lengths[0] <= lengths[1], [ones, others], [others, ones])
-    longest, gaps = lengths.max(axis=0), np.ptp(lengths, axis=0)
-    is_within = gaps <= allowed
-    classes = np.log(longest + _BLOCK_ROWS) // np.log(_GROUP_SPREAD)
-    for each in np.unique(classes):
-        is_member = classes == each
-        whole = max(longest[is_member].max(), 1)
-        probed = min(int(allowed[is_member].max() * _PROBED_PER_EDIT) + 1, whole)
-        for width in (probed, whole):
-            left, size = np.flatnonzero(is_member & is_within), _GROUP_CHARACTERS // width + 1
-            for start in range(0, len(left), size):
-                group = left[start : start + size]
-                distances = _distances(pairs[:, group], gaps[group], allowed[group], width)
-                is_within[group] = distances <= allowed[group]
-    return is_within
-
-
-def _distances(pairs: np.ndarray, gaps: np.ndarray, allowed: np.ndarray, width: int) -> np.ndarray:
-    """The distances, exact up to ``allowed``, with the longer lines cut or padded to ``width``.
-
-    The shorter lines are the rows of the usual table, and bits mark where a column rises or falls.
-    A block of rows visits only the columns that a path of ``allowed`` edits can reach. It runs one
-    column behind the block above it, so that all blocks advance in one step.
+    The distance takes quadratic time, so long strings get it only where its bounds disagree.
+    Editing them piece by piece or word by word never takes fewer edits, and cutting equally much
+    off the same end of both never adds any.
     """
-    blocks = np.arange(-(-width // _BLOCK_ROWS))
-    tops = blocks * _BLOCK_ROWS
-    first_step = blocks + np.maximum(tops - (allowed - gaps).max() // 2, 0)
-    end_step = blocks + np.minimum(tops + _BLOCK_ROWS + (allowed + gaps).max() // 2, width)
-    steps = np.arange(end_step[-1])
-    ended, begun = (each.searchsorted(steps, "right").tolist() for each in (end_step, first_step))
-
-    places, digits = _match_tables(pairs, len(blocks))
-    rises, falls = ~np.zeros(places.shape, np.uint64), np.zeros(places.shape, np.uint64)
-    gain_above, loss_above = np.zeros((2, len(blocks) + 1, len(gaps)), np.uint64)
-    gain_above[:] = 1
-    for step, (low, high) in enumerate(zip(ended, begun)):
-        own, below, equal = slice(low, high), slice(low + 1, high + 1), ~np.uint64(0)
-        for table, columns in digits:
-            equal = equal & table.take(places[own] + columns[step - low :: -1][: high - low])
-        rise, fall = rises[own], falls[own]
-        free = equal | loss_above[own]
-        level = (((free & rise) + rise) ^ rise) | free | fall
-        gain, loss = fall | ~(level | rise), rise & level
-        gained, lost = gain << 1 | gain_above[own], loss << 1 | loss_above[own]
-        rises[own], falls[own] = lost | ~(level | gained), gained & level
-        gain_above[below], loss_above[below] = gain >> _BLOCK_ROWS - 1, loss >> _BLOCK_ROWS - 1
-        gain_above[low], loss_above[low] = 1, 0
-
-    rows = np.clip(width - gaps - tops[:, None], 0, _BLOCK_ROWS).astype(np.uint64)
-    up, down = np.bitwise_count([rises, falls] & ~(~np.uint64(0) << rows)).sum(1, np.int64)
-    return width + up - down
-
-
-def _match_tables(pairs: np.ndarray, blocks: int) -> tuple[np.ndarray, list[tuple]]:
-    """Each block's place in the tables, and per digit of a character its table and the columns.
-
-    A table has the rows of a block that hold each digit. Digits keep it small in any alphabet.
-    """
-    points = pairs.astype(f"U{blocks * _BLOCK_ROWS}", order="C").view(np.uint32)
-    numbers = np.cumsum(np.bincount(points.ravel()) > 0)
-    numbered = numbers.astype(np.min_scalar_type(numbers[-1])).take(points)
-    numbered = numbered.reshape(*pairs.shape, -1).transpose(0, 2, 1).copy()
-    places = np.arange(blocks * pairs.shape[1]).reshape(blocks, -1) << _DIGIT_BITS
-    digits = []
-    for shift in range(0, int(numbers[-1]).bit_length(), _DIGIT_BITS):
-        rows, columns = numbered >> shift & 2**_DIGIT_BITS - 1
-        table = np.zeros(places.size << _DIGIT_BITS, np.uint64)
-        for row in range(_BLOCK_ROWS):
-            table[places + rows[row::_BLOCK_ROWS]] |= np.uint64(1 << row)
-        digits.append((table, columns))
-    return places, digits
+    allowed = allowed.cast("int")
+    lengths = F.length(one), F.length(other)
+    longest = F.greatest(*lengths)
+    cut = F.greatest(longest - (allowed * _PROBED_PER_EDIT).cast("int"), F.lit(0))
+    beginnings_fit, endings_fit = (
+        _distance(part(one, lengths[0] - cut), part(other, lengths[1] - cut), allowed) >= 0
+        for part in (F.left, F.right)
+    )
+    whole_fits = _distance(one, other, allowed) >= 0
+    begin_alike = other.startswith(F.substring(one, 1, _ANCHOR))
+    ends_fit = F.when(begin_alike, endings_fit & beginnings_fit)
+    ends_fit = ends_fit.when(~begin_alike, beginnings_fit & endings_fit)
+    parts_fit = _pieces_fit(one, other, allowed) | _words_fit(one, other, allowed)
+    return (
+        F.when(F.abs(lengths[0] - lengths[1]) > allowed, False)
+        .when(longest <= _LONGEST_MEASURED, whole_fits)
+        .when(one.isNotNull() & other.isNotNull(), parts_fit | (ends_fit & whole_fits))
+    )
+
+
+def _distance(one: Column, other: Column, limit: Column) -> Column:
+    """The edit distance, or -1 if it is over ``limit``."""
+    return F.call_function("levenshtein", one, other, limit)
+
+
+def _words_fit(one: Column, other: Column, allowed: Column) -> Column:
+    """Whether ``allowed`` edits suffice word by word, which repetitive text cannot mislead."""
+    left, right = F.split(one, " "), F.split(other, " ")
+    edits = F.zip_with(left, right, lambda word, partner: F.levenshtein(word, partner))
+    total = F.aggregate(edits, F.lit(0), lambda so_far, more: so_far + more)
+    return (F.size(left) == F.size(right)) & (total <= allowed)
+
+
+def _pieces_fit(one: Column, other: Column, allowed: Column) -> Column:
+    """Whether ``allowed`` edits suffice when both strings are cut at places where they agree."""
+    # Reaching a place scans the string up to it, so longer strings get longer pieces.
+    stride = F.greatest(F.sqrt(F.octet_length(one)).cast("int"), F.lit(_SHORTEST_PIECE))
+
+    def cut(at: Column, to: Column, spare: Column) -> Column:
+        return F.struct(at.alias("at"), to.alias("to"), spare.alias("spare"))
+
+    def edits(piece: Column, partner: Column) -> Column:
+        sizes = F.length(piece), F.length(partner)
+        is_small = F.sqrt(sizes[0].cast("long") * sizes[1]) <= stride * _MEASURED_PIECES
+        return F.when(is_small, F.levenshtein(piece, partner)).otherwise(F.greatest(*sizes))
+
+    def step(last: Column, at: Column) -> Column:
+        size = at - last.at
+        piece = one.substr(last.at, size)
+
+        def edited_up_to(to: Column) -> Column:
+            spare = last.spare - edits(piece, other.substr(last.to, to - last.to))
+            is_in_reach = (to > 0) & (F.abs(to - last.to - size) <= last.spare)
+            return F.when(is_in_reach, cut(at, to, spare)).otherwise(last)
+
+        anchor = F.position(F.substring(one, at, _ANCHOR), other, last.to)
+        is_lost = (last.spare < 0) | (size > last.spare + stride * _MEASURED_PIECES)
+        return (
+            F.when(is_lost, last)
+            .when(piece == other.substr(last.to, size), cut(at, last.to + size, last.spare))
+            .otherwise(let(anchor, edited_up_to))
+        )
+
+    def rests_fit(last: Column) -> Column:
+        return edits(F.substr(one, last.at), F.substr(other, last.to)) <= last.spare
+
+    places = F.sequence(F.lit(1), F.greatest(F.length(one), F.lit(1)), stride)
+    return F.aggregate(places, cut(F.lit(1), F.lit(1), allowed), step, rests_fit)

@@ -1,100 +1,15 @@
 """An exact test of edit similarity that is fast on long, nearly equal lines."""
 
-from collections.abc import Iterator
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from haulcast.llm.edit_distance import are_within
-from haulcast.llm.workers import prepare_workers
-
-# After a difference, an alignment looks this far ahead for a run of this many equal words.
-_LOOKAHEAD = 32
-_RUN = 3
-
-# Spark's own distance is the cheapest up to the first length, and aligning pays beyond the second.
-_LONGEST_MEASURED = 64
-_LONGEST_UNALIGNED = 320
-
-# Pairs are gathered up to this size, so that many of about one length are measured together.
-_GATHERED_BYTES = 2**23
 
 
 def is_similar(one: Column, other: Column, min_similarity: float) -> Column:
-    """Whether ``1 - levenshtein / longer length`` of two lines reaches ``min_similarity``.
-
-    The distance takes quadratic time, so all but short lines get it 64 cells at a time. Long ones
-    get it only where two linear bounds disagree: the difference in length below it, and the cost of
-    a greedy alignment of words above it.
-    """
+    """Whether ``1 - levenshtein / longer length`` of two lines reaches ``min_similarity``."""
     spare, whole = (1 - Fraction(str(min_similarity))).as_integer_ratio()
-    lengths = [F.length(line).cast("long") for line in (one, other)]
-    allowed = F.call_function("div", F.greatest(*lengths) * spare, F.lit(whole))
-
-    is_long = F.greatest(*lengths) > _LONGEST_MEASURED
-    distance = F.call_function("levenshtein", one, other, allowed.cast("int"))
-    lengths_fit = F.abs(lengths[0] - lengths[1]) <= allowed
-    prepare_workers(SparkSession.active())
-    confirmed = F.arrow_udf(_confirmed, "boolean")
-    is_confirmed = confirmed(one, other, F.when(lengths_fit & is_long, allowed))
-    return lengths_fit & (is_long | (distance >= 0)) & is_confirmed
-
-
-def _confirmed(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Whether two lines are within a number of edits. Pairs without a number pass."""
-    for pairs in _gathered(batches):
-        is_within = np.array(pairs["allowed"].is_null())
-        due = np.flatnonzero(~is_within)
-        ones, others = (pairs[side].to_numpy()[due] for side in ("one", "other"))
-        allowed = pairs["allowed"].drop_null().to_numpy()
-        is_within[due] = list(map(_is_aligned_within, ones, others, allowed.tolist()))
-        is_open = ~is_within[due]
-        is_within[due[is_open]] = are_within(ones[is_open], others[is_open], allowed[is_open])
-        yield pa.array(is_within)
-    pa.default_memory_pool().release_unused()
-
-
-def _gathered(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Table]:
-    waiting, size = [], 0
-    for columns in batches:
-        waiting.append(pa.record_batch(list(columns), ["one", "other", "allowed"]))
-        size += waiting[-1].nbytes
-        if size >= _GATHERED_BYTES:
-            yield pa.Table.from_batches(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
-def _is_aligned_within(one: str, other: str, allowed: int) -> bool:
-    """Whether long lines need no more edits than ``allowed`` even if only whole words change."""
-    if len(one) <= _LONGEST_UNALIGNED:
-        return False
-    left, right = one.split(" "), other.split(" ")
-    for _ in ("end", "beginning"):
-        while left and right and left[-1] == right[-1]:
-            del left[-1], right[-1]
-        left, right = left[::-1], right[::-1]
-    sizes = [sum(map(len, words)) + len(words) for words in (left, right)]
-    return max(sizes) <= allowed or _skips_at_most(left, right, (allowed + sizes[0] - sizes[1]) / 2)
-
-
-def _skips_at_most(left: list[str], right: list[str], spare: float) -> bool:
-    """Whether all but ``spare`` characters of ``left``, a space to a word, follow ``right``."""
-    to = 0
-    for at, word in enumerate(left):
-        if to == len(right) or right[to] != word:
-            ahead = right[to : to + _LOOKAHEAD + _RUN]
-            starts = [n for n, each in enumerate(ahead) if each == word] if word in ahead else []
-            runs = [n for n in starts if ahead[n : n + _RUN] == left[at : at + _RUN]]
-            if not runs:
-                spare -= len(word) + 1
-                if spare < 0:
-                    break
-                continue
-            to += runs[0]
-        to += 1
-    return spare >= 0
+    longest = F.greatest(F.length(one), F.length(other)).cast("long")
+    return are_within(one, other, F.call_function("div", longest * spare, F.lit(whole)))

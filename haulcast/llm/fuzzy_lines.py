@@ -81,12 +81,17 @@ def _first_occurrences(docs: DataFrame) -> DataFrame:
 
 
 def _shared_keys(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """Each line's ``id`` with each ``key`` that another line has too."""
+    """Each line's ``id`` with one ``key`` for each different set of lines that it shares keys with.
+
+    Near copies share most of their keys, and would otherwise meet again under each of them.
+    """
+    same = Window.partitionBy("key")
     return (
         line_keys(lines, "id", min_similarity)
-        .withColumn("holders", F.count("*").over(Window.partitionBy("key")))
+        .withColumn("holders", F.count("*").over(same))
         .where("holders > 1")
-        .drop("holders")
+        .select("id", F.bit_xor(F.xxhash64("id")).over(same).alias("key"))
+        .distinct()
     )
 
 
@@ -164,6 +169,7 @@ def _tile_members(rooted: DataFrame, close: DataFrame, min_similarity: float) ->
 
     A fingerprint's lines are cut into blocks in the order of their components, so a large component
     fills blocks that need not meet. Its first line has met all the others and is a block apart.
+    A block that meets itself has its first component on one ``side`` only, and likewise its last.
     """
     same = Window.partitionBy("fingerprint")
     number = F.floor((F.row_number().over(same.orderBy("root", "place")) - 1) / BLOCK_LINES)
@@ -188,9 +194,11 @@ def _tile_members(rooted: DataFrame, close: DataFrame, min_similarity: float) ->
         "tile",
         "one = other AS is_shared",
         "one != other OR block_a != block_b AS across",
-        "stack(2, 0, one, block_a, 1, other, block_b) AS (side, fingerprint, block)",
+        "stack(2, 0, one, block_a, a.last, 1, other, block_b, b.first)"
+        " AS (side, fingerprint, block, spared)",
     )
-    return sides.where("across OR side = 0").join(lines, ["fingerprint", "block"]).drop("block")
+    members = sides.join(lines, ["fingerprint", "block"]).where("across OR root != spared")
+    return members.drop("block", "spared")
 
 
 def _tile_links(members: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
@@ -209,14 +217,13 @@ def _tile_links(members: DataFrame, texts: DataFrame, min_similarity: float) ->
     is_first_meeting = ~F.arrays_overlap("a.smaller", "b.smaller")
     is_due_by_key = (bits <= likely_radius(min_similarity)) & is_first_meeting
     needed_length = F.floor(F.greatest("a.length", "b.length") * min_similarity)
-    # Both sides use the same columns, so that they share one shuffle.
     is_due = (
-        F.expr("if(a.across AND b.across, a.side < b.side AND a.root != b.root, a.root < b.root)")
+        F.expr("if(a.across, a.root != b.root, a.root < b.root)")
         & (F.least("a.length", "b.length") >= needed_length)
-        & (F.expr("NOT (a.is_shared AND b.is_shared)") | is_due_by_key)
+        & (~F.col("a.is_shared") | is_due_by_key)
     )
     is_link = is_due & is_similar(F.col("a.line"), F.col("b.line"), min_similarity)
-    pairs = rows.alias("a").join(rows.alias("b"), "tile")
+    pairs = rows.where("side = 0").alias("a").join(rows.where("side = 1").alias("b"), "tile")
     return _ordered(pairs.where(is_link).selectExpr("a.place AS one", "b.place AS other"))
 
 

@@ -23,14 +23,16 @@ def test_the_verdict_turns_exactly_at_the_distance(spark):
                 added = chance.choices(alphabet, k=chance.randrange(70))
                 changed[at : at + chance.randrange(70)] = added
             pairs.append(("".join(line), "".join(changed)))
-    measured = frame(spark, "a string, b string", pairs).select("*", F.levenshtein("a", "b"))
-    ones, others, distances = (column.to_numpy() for column in measured.toArrow().columns)
+    measured = frame(spark, "a string, b string", pairs)
+    one, other, distance = F.col("a"), F.col("b"), F.levenshtein("a", "b")
+    is_within = are_within(one, other, distance).alias("is_within")
+    is_closer = are_within(one, other, distance - 1).alias("is_closer")
 
-    assert are_within(ones, others, distances).all()
-    assert not are_within(ones, others, distances - 1).any()
-    for at in range(0, len(pairs), 7):
-        assert are_within(ones[[at]], others[[at]], distances[[at]]).all()
-    assert len(are_within(ones[:0], others[:0], distances[:0])) == 0
+    assert tuples(measured.select(is_within)) == [(True,)] * len(pairs)
+    assert tuples(measured.select(is_closer)) == [(False,)] * len(pairs)
+    for pair in pairs[::7]:
+        assert tuples(frame(spark, "a string, b string", [pair]).select(is_within)) == [(True,)]
+    assert tuples(frame(spark, "a string, b string", []).select(is_within)) == []
 
 
 def test_long_lines_are_judged_in_batches_as_by_the_full_table(spark):
@@ -45,4 +47,19 @@ def test_long_lines_are_judged_in_batches_as_by_the_full_table(spark):
         F.expr("5 * levenshtein(a, b) <= greatest(length(a), length(b)) AS expected"),
     )
     assert set(tuples(verdicts)) == {(False, False), (True, True), (None, None)}
-    assert "ArrowEvalPython" in plan_of(verdicts)
+    assert "Python" not in plan_of(verdicts)
+
+
+def test_repetitive_lines_turn_exactly_at_the_distance(spark):
+    chance, pairs = random.Random(19), []
+    for repeats in [1, 2, 5, 20] * 40:
+        line = chance.choices(words(chance, 5), k=12)
+        misspelt = [word + "é" * (word == line[3]) for word in line]
+        for changed in (misspelt, edited(chance, line, chance.randrange(4))):
+            pairs.append(["".join(f"{x} " * repeats for x in each) for each in (line, changed)])
+    one, other, distance = F.col("a"), F.col("b"), F.levenshtein("a", "b")
+    verdicts = frame(spark, "a string, b string", pairs).select(
+        are_within(one, other, distance).alias("is_within"),
+        are_within(one, other, distance - 1).alias("is_closer"),
+    )
+    assert set(tuples(verdicts)) == {(True, False)}

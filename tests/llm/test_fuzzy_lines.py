@@ -9,10 +9,11 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from haulcast.llm import fuzzy_lines
+from haulcast.llm import components, fuzzy_lines
 from haulcast.llm.edit_similarity import is_similar
 from haulcast.llm.fuzzy_lines import dedup_lines, normalised
 from haulcast.llm.simhash import HEAVIEST_WORD, close_fingerprints, fingerprints
+from haulcast.session import staged
 from tests.llm.corpora import (
     documents,
     edited,
@@ -168,6 +169,36 @@ def test_a_crowd_of_several_blocks_loses_no_link(spark, monkeypatch):
     assert tuples(dedup_lines(documents(spark, texts))) == all_pairs_result(spark, texts)
 
 
+def test_no_step_runs_python_on_the_executors(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows, **options):
+        plans.append(plan_of(rows))
+        return staged(rows, **options)
+
+    for module in (fuzzy_lines, components):
+        monkeypatch.setattr(module, "staged", recorded)
+    line = " ".join(words(random.Random(16), 80))
+    result = dedup_lines(documents(spark, [line, f"{line} more"]))
+    assert tuples(result) == [(0, line, 0), (1, "", 1)]
+    assert plans and not any("Python" in plan for plan in plans)
+
+
+def test_near_copies_meet_under_one_key(spark):
+    chance = random.Random(17)
+    line, unrelated = (" ".join(words(chance, 80)) for _ in range(2))
+    lines = frame(spark, "id long, line string", enumerate([line, f"{line} more", unrelated]))
+    ids, keys = zip(*tuples(fuzzy_lines._shared_keys(lines, 0.8)))
+    assert ids == (0, 1) and len(set(keys)) == 1
+
+
+def test_one_stray_line_does_not_pair_a_linked_group_with_itself(spark):
+    rows = [(1, place, 0, 100) for place in range(500)] + [(1, 500, 500, 100)]
+    rooted = frame(spark, "fingerprint long, place long, root long, length int", rows)
+    members = fuzzy_lines._tile_members(rooted, frame(spark, "one long, other long", [(1, 1)]), 0.8)
+    assert tuples(members.groupBy("side", "root").count()) == [(0, 0, 499), (1, 500, 1)]
+
+
 def test_the_search_leaves_less_shuffled_data_than_it_read(spark, as_if_large):
     def shuffle_files() -> set[Path]:
         manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
