@@ -38,7 +38,10 @@ def line_keys(lines: DataFrame, carried: str, min_similarity: float) -> DataFram
         .when(kind == _WORD_PAIRS, _smallest(_word_pair_hashes(line)))
         .otherwise(_smallest(_gram_hashes(line, kind)))
     )
-    kinds = lines.select(carried, line, F.explode_outer(_kinds(line, similarity)).alias("kind"))
+    # Counting characters scans the line, and a generator would repeat that for every mention.
+    measured = lines.select(carried, line, F.length(line).alias("length"))
+    listed = _kinds(line, F.col("length"), similarity)
+    kinds = measured.select(carried, line, F.explode_outer(listed).alias("kind"))
     hashed = kinds.select(carried, kind, features.alias("hashes"))
 
     run = F.when(kind == _DELETIONS, 1).otherwise(_RUN)
@@ -50,23 +53,25 @@ def line_keys(lines: DataFrame, carried: str, min_similarity: float) -> DataFram
 
 def is_prose(line: Column) -> Column:
     """Whether a line has so many words that they, and not its characters, are its features."""
-    return (F.length(line) >= _PROSE_FROM) & ~_is_unspaced(line)
+    length = F.length(line)
+    return (length >= _PROSE_FROM) & ~_is_unspaced(line, length)
 
 
-def _is_unspaced(line: Column) -> Column:
+def _is_unspaced(line: Column, length: Column) -> Column:
     spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
-    return F.length(line) > (spaces + 1) * _LONGEST_MEAN_WORD
+    return length > (spaces + 1) * _LONGEST_MEAN_WORD
 
 
-def _kinds(line: Column, similarity: Fraction) -> Column:
+def _kinds(line: Column, length: Column, similarity: Fraction) -> Column:
     """The features for a line's own length, and those of any longer line that it may resemble."""
-    length, ends = F.length(line), [*_FEATURES, math.inf][1:]
+    ends = [*_FEATURES, math.inf][1:]
     kinds = [
         F.when((length >= math.ceil(start * similarity)) & (length < end), kind)
         for (start, kind), end in zip(_FEATURES.items(), ends)
     ]
     is_long = length >= math.ceil(_PROSE_FROM * similarity)
-    return F.array_compact(F.array(*kinds, F.when(is_long & _is_unspaced(line), _UNSPACED_GRAM)))
+    unspaced = F.when(is_long & _is_unspaced(line, length), _UNSPACED_GRAM)
+    return F.array_compact(F.array(*kinds, unspaced))
 
 
 def _smallest(hashes: Column) -> Column:

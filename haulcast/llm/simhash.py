@@ -14,43 +14,43 @@ BUCKET_SIZE = 256
 # No word weighs more than this, so a long address does not decide its line's fingerprint alone.
 HEAVIEST_WORD = 31
 
-# A 64-bit sum holds four counters of 16 bits for up to 1,024 words, and beyond that two of 32.
-_WORDS_PER_PART_BITS = 10
-_FOUR_COUNTERS = 0x0001_0001_0001_0001
-_TWO_COUNTERS = 0x0000_0001_0000_0001
-_CARRY_BIT = 30
+# A 64-bit sum holds four counters for a line of fewer bytes than this, and beyond that two.
+_NARROW_BYTES = 2**15
 
 
 def fingerprints(lines: DataFrame, key: Sequence[str], carried: Sequence[str]) -> DataFrame:
     """The ``key``, the ``carried`` columns and the 64-bit ``fingerprint`` of each ``line``.
 
     The features are the different words of the line. Each weighs its length, which is also what it
-    weighs in an edit distance. If the lines are partitioned by ``key``, no word is shuffled.
+    weighs in an edit distance. Votes are summed before the shuffle, so no word is shuffled.
     """
-    words = F.posexplode(F.array_distinct(F.split("line", " "))).alias("position", "word")
+    is_narrow = F.octet_length("line") < _NARROW_BYTES
+    narrow = _majorities(lines.where(is_narrow), key, carried, width=16)
+    return narrow.union(_majorities(lines.where(~is_narrow), key, carried, width=32))
+
+
+def _majorities(
+    lines: DataFrame, key: Sequence[str], carried: Sequence[str], width: int
+) -> DataFrame:
+    """``fingerprints`` of lines whose whole weight fits a counter of ``width - 1`` bits."""
+    counters = sum(1 << bit for bit in range(0, 64, width))
+    words = F.explode(F.array_distinct(F.split("line", " "))).alias("word")
     weight = F.least(F.octet_length("word"), F.lit(HEAVIEST_WORD))
     votes = lines.select("*", words).withColumns({"hash": F.xxhash64("word"), "weight": weight})
-    also = [*[F.max(name).alias(name) for name in carried], F.sum("weight").alias("weight")]
-
-    narrow = [F.shiftright("hash", bit).bitwiseAND(_FOUR_COUNTERS) for bit in range(16)]
-    parts = votes.groupBy(*key, F.shiftright("position", _WORDS_PER_PART_BITS)).agg(
-        *also, *[F.sum(ones * votes.weight).alias(f"votes_{n}") for n, ones in enumerate(narrow)]
-    )
-    wide = [
-        F.shiftright(f"votes_{bit % 16}", bit & 16).bitwiseAND(0xFFFF * _TWO_COUNTERS)
-        for bit in range(32)
-    ]
-    whole = parts.groupBy(*key).agg(
-        *also, *[F.sum(counts).alias(f"votes_{n}") for n, counts in enumerate(wide)]
+    ones = [F.shiftright("hash", bit).bitwiseAND(counters) for bit in range(width)]
+    sums = votes.groupBy(*key).agg(
+        *[F.max(name).alias(name) for name in carried],
+        F.sum("weight").alias("weight"),
+        *[F.sum(each * votes.weight).alias(f"votes_{bit}") for bit, each in enumerate(ones)],
     )
 
     # With this added, a counter reaches the carry bit if it holds over half of the weight.
-    head_start = (2**_CARRY_BIT - 1 - F.shiftright("weight", 1)) * _TWO_COUNTERS
-    whole = whole.withColumn("head_start", head_start)
-    carries = [F.shiftright(F.expr(f"votes_{bit} + head_start"), _CARRY_BIT) for bit in range(32)]
-    bits = [F.shiftleft(each.bitwiseAND(_TWO_COUNTERS), bit) for bit, each in enumerate(carries)]
+    carry = width - 2
+    sums = sums.withColumn("head_start", (2**carry - 1 - F.shiftright("weight", 1)) * counters)
+    carries = [F.shiftright(F.expr(f"votes_{bit} + head_start"), carry) for bit in range(width)]
+    bits = [F.shiftleft(each.bitwiseAND(counters), bit) for bit, each in enumerate(carries)]
     fingerprint = reduce(lambda some, more: some.bitwiseOR(more), bits)
-    return whole.select(*key, *carried, fingerprint.alias("fingerprint"))
+    return sums.select(*key, *carried, fingerprint.alias("fingerprint"))
 
 
 def close_fingerprints(distinct: DataFrame, count: int, max_bits: int) -> DataFrame:
